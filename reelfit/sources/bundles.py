@@ -1,0 +1,144 @@
+"""Bundles: named results that are saved together and replaced as a whole.
+
+::
+
+    <location>/v000002/<name>/part-*.parquet
+    <location>/v000002/_manifest.json
+
+Every save goes to a new version folder and ends by writing its manifest. Readers take the newest
+version that has one, so a save that stops halfway leaves the previous results readable, and a job
+may read a bundle while it writes the next version. A location takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reelfit.concurrency import map_concurrently
+from reelfit.sources import files
+
+_MANIFEST = "_manifest.json"
+_VERSION_FOLDER = re.compile(r"v[0-9]{6,}")
+_RESULT_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+
+
+class BundleError(RuntimeError):
+    """A bundle is missing, or some of its files are."""
+
+
+@dataclass(frozen=True, eq=False)
+class Bundle(Mapping[str, DataFrame]):
+    """One saved version: its tables by name, plus fitted MLlib models and JSON notes."""
+
+    spark: SparkSession
+    location: str
+    version: str
+    manifest: dict[str, Any]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        schema = StructType.fromJson(self.manifest["schemas"][name])
+        return self.spark.read.schema(schema).parquet(*self.folders(name))
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.manifest["schemas"])
+
+    def __len__(self) -> int:
+        return len(self.manifest["schemas"])
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """The settings and figures that were saved with the tables."""
+        return self.manifest["notes"]
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table or model: one, and one more for each append."""
+        return [f"{self.location}/{version}/{name}" for version in self.manifest["bytes"][name]]
+
+    def versions_in_use(self) -> set[str]:
+        """The version folders that hold some of this bundle."""
+        return {self.version}.union(*self.manifest["bytes"].values())
+
+    def require_intact(self) -> Bundle:
+        """This bundle, if every folder still has the size with which it was saved."""
+        for name, sizes in self.manifest["bytes"].items():
+            for folder, size in zip(self.folders(name), sizes.values()):
+                if files.size_in_bytes(self.spark, folder) != size:
+                    raise BundleError(f"{folder} is missing or has changed since it was saved")
+        return self
+
+
+def save_bundle(
+    spark: SparkSession,
+    location: str,
+    results: Mapping[str, DataFrame | MLWritable],
+    *,
+    notes: Mapping[str, Any] | None = None,
+    append_to: Bundle | None = None,
+    check: Callable[[Bundle], None] | None = None,
+) -> Bundle:
+    """Save named tables and models as the new content of ``location``, creating it if need be.
+
+    With ``append_to``, an earlier version at this location, its rows stay part of the tables
+    without being copied. ``check`` sees the written results first; if it raises, readers never do.
+    """
+    for name in results:
+        if not _RESULT_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} cannot name a result")
+    taken = _versions(spark, location)
+    version = f"v{int(taken[0][1:]) + 1 if taken else 1:06d}"
+    earlier = append_to.manifest if append_to is not None else {"schemas": {}, "bytes": {}}
+    schemas, sizes = dict(earlier["schemas"]), dict(earlier["bytes"])
+
+    def write(name: str) -> int | None:
+        result, folder = results[name], f"{location}/{version}/{name}"
+        if isinstance(result, DataFrame):
+            result.write.parquet(folder)
+        else:
+            result.save(folder)
+        return files.size_in_bytes(spark, folder)
+
+    for name, result in results.items():
+        if name in schemas and dict(append_to[name].dtypes) != dict(result.dtypes):
+            raise ValueError(f"rows appended to {name!r} must have its columns")
+        if isinstance(result, DataFrame):
+            schemas.setdefault(name, result.schema.jsonValue())
+    for name, size in zip(results, map_concurrently(spark, write, results)):
+        sizes[name] = {**sizes.get(name, {}), version: size}
+
+    manifest = {"schemas": schemas, "bytes": sizes, "notes": dict(notes or {})}
+    bundle = Bundle(spark, location, version, manifest)
+    if check is not None:
+        check(bundle)
+    files.create_text(spark, f"{location}/{version}/{_MANIFEST}", json.dumps(manifest))
+    return bundle
+
+
+def find_bundle(spark: SparkSession, location: str) -> Bundle | None:
+    """The newest finished version at ``location``, or None if no save has finished there."""
+    for version in _versions(spark, location):
+        manifest = f"{location}/{version}/{_MANIFEST}"
+        if files.exists(spark, manifest):
+            return Bundle(spark, location, version, json.loads(files.read_text(spark, manifest)))
+    return None
+
+
+def load_bundle(spark: SparkSession, location: str) -> Bundle:
+    """Restore a bundle from its location alone, refusing one that is missing or incomplete."""
+    bundle = find_bundle(spark, location)
+    if bundle is None:
+        raise BundleError(f"no finished bundle at {location}")
+    return bundle.require_intact()
+
+
+def _versions(spark: SparkSession, location: str) -> list[str]:
+    """All version folders, finished or not, newest first."""
+    names = filter(_VERSION_FOLDER.fullmatch, files.list_names(spark, location))
+    return sorted(names, key=lambda name: int(name[1:]), reverse=True)

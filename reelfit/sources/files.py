@@ -1,0 +1,66 @@
+"""Small file operations through Hadoop's file system, so every path Spark accepts will do."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, or none if it is missing."""
+    file_system, target = _resolve(spark, folder)
+    if not file_system.exists(target):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(target)]
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int | None:
+    """The total length of the files under a folder, or None if it is missing."""
+    file_system, target = _resolve(spark, folder)
+    if not file_system.exists(target):
+        return None
+    return file_system.getContentSummary(target).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all."""
+    file_system, target = _resolve(spark, path)
+    draft = target.suffix(".draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(f"{path} was written by another run")
+
+
+def remove_own_folder(spark: SparkSession, folder: str, *, at_exit: bool = False) -> None:
+    """Remove a folder that this run created, now or when the application ends."""
+    file_system, target = _resolve(spark, folder)
+    if at_exit:
+        file_system.deleteOnExit(target)
+    else:
+        file_system.delete(target, True)

@@ -1,0 +1,47 @@
+"""Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelfit.sources import files
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelfit-"))
+    return context.getCheckpointDir()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make sure that Spark's own checkpoints have a place, even if it was named after startup."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark).rstrip('/')}/reelfit/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a table once and return it as a Parquet scan, with its lineage cut.
+
+    Later passes read only the columns they need. The files go when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, "scratch")
+    frame.write.parquet(folder)
+    files.remove_own_folder(spark, folder, at_exit=True)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -1,0 +1,56 @@
+"""Saved stages, which let a long job restart where it stopped."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelfit.sources.bundles import Bundle, find_bundle, save_bundle
+
+
+@dataclass(frozen=True)
+class Stages:
+    """A folder with one bundle per finished stage.
+
+    Each bundle carries a fingerprint of the input files and settings behind it. A stage is reused
+    only while that still matches, so a restart is cheap and a run on changed input is never stale.
+    """
+
+    spark: SparkSession
+    folder: str
+    fingerprint: str
+
+    @classmethod
+    def reading(cls, spark: SparkSession, folder: str, inputs: Sequence[str]) -> Stages:
+        """Stages that depend on the names, sizes and change times of the files in ``inputs``."""
+        listing = spark.read.format("binaryFile").load(list(inputs), recursiveFileLookup=True)
+        state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return cls(spark, folder, str(listing.agg(state).collect()[0][0]))
+
+    def depending_on(self, settings: object) -> Stages:
+        """Stages that also depend on ``settings``, which must have a stable ``repr``."""
+        digest = hashlib.sha256(repr((self.fingerprint, settings)).encode()).hexdigest()
+        return replace(self, fingerprint=digest)
+
+    def within(self, name: str) -> Stages:
+        """Stages in a subfolder."""
+        return replace(self, folder=f"{self.folder}/{name}")
+
+    def run(
+        self,
+        name: str,
+        build: Callable[[], Mapping[str, DataFrame]],
+        settings: object = None,
+        check: Callable[[Bundle], None] | None = None,
+    ) -> Bundle:
+        """The saved tables of a stage, calling ``build`` only if they are missing or stale."""
+        stage = self.within(name).depending_on(settings)
+        saved = find_bundle(self.spark, stage.folder)
+        if saved is not None and saved.notes.get("fingerprint") == stage.fingerprint:
+            return saved.require_intact()
+        notes = {"fingerprint": stage.fingerprint}
+        return save_bundle(self.spark, stage.folder, build(), notes=notes, check=check)
