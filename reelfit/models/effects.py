@@ -144,14 +144,16 @@ class EffectModel:
         scored = attach(rows.withColumn("mu", double(self.movies.mu)), *lookups)
         return scored.withColumn("prediction", F.expr("mu + b_movie + b_user"))
 
-    def predict_with_fallback(self, rows: DataFrame, catalog: Catalog) -> DataFrame:
+    def predict_with_fallback(
+        self, rows: DataFrame, catalog: Catalog, details: Sequence[str] = ()
+    ) -> DataFrame:
         """Like ``predict``, but an unseen user gets no effect and an unseen movie its genres'.
 
-        Also adds ``user_known``, ``movie_known`` and the catalogue's ``genre_bits``.
+        Also adds ``user_known``, ``movie_known`` and the catalogue's columns.
         """
         if self.movies.genre_effects.effects and catalog.genres != self.genres:
             raise ValueError("the catalogue must use the vocabulary that the model was fitted with")
-        scored = self.predict(attach(rows, Lookup(catalog.table, "movie_id").select("genre_bits")))
+        scored = self.predict(attach(rows, Lookup(catalog.table, "movie_id")), details)
         b_movie = F.coalesce("b_movie", self.movies.genre_effects.total())
         return scored.withColumns(
             {

@@ -13,6 +13,7 @@ from reelfit.models.comparison import plain_and_regularized
 from reelfit.models.effects import EffectModel, Shrinkage
 from reelfit.models.families import BASIC, TWO_GENRE, all_genre
 from reelfit.models.grid import Experiment, across_splits
+from reelfit.models.neighbors import NeighborhoodModel, gain_by_support
 from reelfit.models.search import tune_additive
 from reelfit.models.totals import training_totals
 from reelfit.operators.correlations import strongest_genres
@@ -116,6 +117,14 @@ def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.error_per_genre(by_name, holdout.test())
 
 
+def neighborhood_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on the hold-out what borrowing from neighbours gains, where ratings are few or many."""
+    inputs = Inputs(spark, data_dir)
+    holdout, family, catalog = inputs.holdout().stored(), all_genre(inputs.genres), inputs.catalog()
+    effects = EffectModel.fit(holdout.train(), family.preset, catalog, family.genres)
+    return gain_by_support(NeighborhoodModel.fit(holdout.train(), effects, catalog), holdout.test())
+
+
 def residual_by_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the additive model misses by release decade and review year."""
     inputs = Inputs(spark, data_dir)

@@ -8,6 +8,7 @@ from reelfit.functions.columns import double, is_usable
 from reelfit.models.effects import EffectModel, MovieEffects, fit_movie_effects, fit_user_effects
 from reelfit.models.families import ALL_GENRE_PRESET, BASIC_PRESET
 from reelfit.models.joint import fit_joint_effects
+from reelfit.models.neighbors import NeighborhoodModel
 from reelfit.models.recommend import recommend
 from reelfit.models.refresh import refresh_model
 from reelfit.models.totals import training_totals
@@ -66,6 +67,15 @@ def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("event_id", "user_known", "movie_known", "prediction")
 
 
+def neighborhood_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each feed event, borrowing from similar users and movies where ratings are few."""
+    inputs = Inputs(spark, data_dir)
+    catalog = inputs.catalog()
+    effects = _all_genre_model(inputs, catalog)
+    model = NeighborhoodModel.fit(inputs.usable_ratings(), effects, catalog)
+    return model.predict(inputs.events()).drop("rated_at", "received_at")
+
+
 def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to every user the ten best-predicted movies they haven't rated."""
     ratings = Inputs(spark, data_dir).usable_ratings()
