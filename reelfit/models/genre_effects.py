@@ -8,6 +8,7 @@ co-occurrence counts therefore serves any choice and order of genres, instead of
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -81,14 +82,16 @@ class GenreEffects:
 
     def total(self) -> Column:
         """A movie's summed genre effect, from its ``genre_bits``."""
-        unknown = sum((step.effect for step in self.effects if step.flag == UNKNOWN), 0.0)
-        known = "".join(
-            f" + IF(genre_bits & {self.genres.bit(step.genre)} {'!=' if step.flag == YES else '='}"
-            f" 0, {step.effect!r}D, 0D)"
-            for step in self.effects
-            if step.flag != UNKNOWN
+        effect = defaultdict(float, {(step.genre, step.flag): step.effect for step in self.effects})
+        unknown, outside_all = (
+            sum((effect[label, flag] for label in self.labels), 0.0) for flag in (UNKNOWN, NO)
         )
-        return F.expr(f"IF(genre_bits IS NULL, {unknown!r}D, 0D{known})")
+        for_being_inside = "".join(
+            f" + getbit(genre_bits, {self.genres.labels.index(label)})"
+            f" * {effect[label, YES] - effect[label, NO]!r}D"
+            for label in self.labels
+        )
+        return F.expr(f"IF(genre_bits IS NULL, {unknown!r}D, {outside_all!r}D{for_being_inside})")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per genre and flag that has ratings."""

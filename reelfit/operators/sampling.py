@@ -1,14 +1,15 @@
 """Reproducible samples with an exact count from each rating stratum.
 
-A sample takes the rows of each stratum that have the lowest MD5 of ``<seed>:<sample>:<row_id>``,
-so it depends on neither row order nor partitioning. It is described by its last ticket in each
-stratum, which makes membership a comparison per row: the ratings are never sorted or shuffled.
+A row's ticket for a sample is the MD5 of ``<seed>:<sample>:<row_id>`` followed by its id, and the
+sample takes the lowest tickets of each stratum. It thus depends on neither row order nor
+partitioning. Hashes are uniform, so the last ticket taken lies in a narrow band around the sampled
+share. Only that band, a few times the square root of a stratum's rows, is ever ranked.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
@@ -19,12 +20,15 @@ from pyspark.sql import functions as F
 from reelfit.functions.columns import constant
 from reelfit.operators.ordering import number_rows
 from reelfit.operators.quantiles import Quantiles, exact_quantiles
+from reelfit.sources.scratch import materialize
 
 _QUARTILES = (0.25, 0.5, 0.75)
 _NO_RATINGS = Quantiles(0, (0.0, 0.0, 0.0), (0, 0, 0))
 
-# The last ticket is looked for within this many standard deviations of where it is expected.
+# The band reaches this many standard deviations to either side.
 _BAND_DEVIATIONS = 6
+# Tickets outside the band are stored as these, which take up next to no space.
+_BELOW, _ABOVE = -1, 1 << 60
 
 
 @dataclass(frozen=True)
@@ -48,82 +52,45 @@ class Draw:
         """The share of ``n_rows``, rounded up in exact decimal arithmetic."""
         return math.ceil(n_rows * Fraction(str(self.share)))
 
-    def ticket(self, sample_no: int) -> Column:
-        """What orders the rows for one sample: their hash, then their id."""
-        text = F.concat(F.lit(f"{self.seed}:{sample_no}:"), F.col("row_id").cast("string"))
-        return F.struct(F.md5(text).alias("hash"), "row_id")
 
+def draw_samples(ratings: DataFrame, draw: Draw) -> DataFrame:
+    """Add ``stratum``, ``stratum_rows`` and ``is_candidate_<n>``: whether sample n drew the row.
 
-@dataclass(frozen=True)
-class StratifiedSamples:
-    """Expressions over the sampled table: a row's stratum, its size, and which samples drew it."""
-
-    stratum: Column
-    stratum_rows: Column
-    is_drawn: dict[int, Column]
-
-
-def draw_samples(ratings: DataFrame, draw: Draw) -> StratifiedSamples:
-    """Draw from usable ratings with a unique ``row_id``, which may be a number or a text.
-
-    A row's stratum is the number of rating quartiles that it exceeds.
+    The ratings must be usable and have a unique ``row_id``, which may be a number or a text. A
+    row's stratum is the number of rating quartiles it exceeds. Rows are hashed once and stored, so
+    the result is cheap to read again.
     """
     quartiles = exact_quantiles(ratings, "rating", _QUARTILES).get(0, _NO_RATINGS)
     sizes = [b - a for a, b in pairwise([0, *quartiles.n_at_or_below, quartiles.n_rows])]
-    stratum = sum((F.col("rating") > quartile).cast("int") for quartile in quartiles.values)
-    tickets = ratings.select(
-        stratum.alias("stratum"),
-        F.posexplode(F.array(*map(draw.ticket, draw.sample_numbers))).alias("sample", "ticket"),
+    stratum = " + ".join(f"int(rating > {quartile!r}D)" for quartile in quartiles.values)
+    hashed = ratings.selectExpr(
+        "*",
+        f"{stratum} AS stratum",
+        *(f"md5('{draw.seed}:{no}:' || row_id) AS hash_{no}" for no in draw.sample_numbers),
     )
 
-    found = _last_tickets_near_share(tickets, sizes, draw)
-    if len(found) < draw.times * sum(size > 0 for size in sizes):
-        found = _last_tickets_by_sorting(tickets, sizes, draw)
-    last_tickets = [[None] * len(sizes) for _ in draw.sample_numbers]
-    for row in found:
-        last_tickets[row["sample"]][row.stratum] = row.ticket.asDict()
-
-    per_stratum = f"array<{tickets.schema['ticket'].dataType.simpleString()}>"
-    is_drawn = {
-        sample_no: draw.ticket(sample_no) <= constant(last, per_stratum)[stratum]
-        for sample_no, last in zip(draw.sample_numbers, last_tickets)
-    }
-    return StratifiedSamples(stratum, constant(sizes, "array<bigint>")[stratum], is_drawn)
+    columns = [*ratings.columns, "stratum"]
+    flagged = _flag_within_band(hashed, columns, sizes, draw)
+    if flagged is None:
+        flagged = _flag_by_sorting(hashed, columns, sizes, draw)
+    return flagged.withColumn("stratum_rows", _of_stratum(sizes, "bigint"))
 
 
 def sampled_rows(ratings: DataFrame, draw: Draw) -> DataFrame:
     """One row per sample and drawn rating, with ``sample_no``, ``stratum``, ``stratum_rows``."""
-    samples = draw_samples(ratings, draw)
-    drawn_by = F.array(*(F.when(drawn, no) for no, drawn in samples.is_drawn.items()))
-    return ratings.select(
-        F.explode(drawn_by).alias("sample_no"),
-        "*",
-        samples.stratum.alias("stratum"),
-        samples.stratum_rows.alias("stratum_rows"),
-    ).where(F.col("sample_no").isNotNull())
-
-
-def _last_tickets_near_share(tickets: DataFrame, sizes: Sequence[int], draw: Draw) -> list[Row]:
-    """Find the last tickets in one pass, by ranking only the hashes close to the sampled share.
-
-    Hashes are uniform, so that band holds a few times the square root of a stratum's rows. The
-    rows below it are merely counted. A stratum whose last ticket lies outside gives no row.
-    """
-    bands = [{**_hash_band(size, draw.share), "quota": draw.quota(size)} for size in sizes]
-    band = constant(bands, "array<struct<low:string,high:string,quota:bigint>>")[F.col("stratum")]
-    in_band = F.when(F.col("ticket.hash") >= band["low"], F.col("ticket"))
-    in_order = Window.partitionBy("sample", "stratum").orderBy(F.asc_nulls_first("ticket"))
+    drawn_by = F.array(*(F.when(F.col(f"is_candidate_{no}"), no) for no in draw.sample_numbers))
     return (
-        tickets.where(F.col("ticket.hash") <= band["high"])
-        .groupBy("sample", "stratum", in_band.alias("ticket"))
-        .count()
-        .withColumn("rank", F.sum("count").over(in_order))
-        .where((F.col("rank") == band["quota"]) & F.col("ticket").isNotNull())
-        .collect()
+        draw_samples(ratings, draw)
+        .select(F.explode(drawn_by).alias("sample_no"), *ratings.columns, "stratum", "stratum_rows")
+        .where(F.col("sample_no").isNotNull())
     )
 
 
-def _hash_band(n_rows: int, share: float) -> dict[str, str]:
+def _of_stratum(values: Sequence, data_type: str) -> Column:
+    return constant(values, f"array<{data_type}>")[F.col("stratum")]
+
+
+def _band(n_rows: int, share: float) -> dict[str, str]:
     deviation = (math.sqrt(n_rows * share * (1 - share)) + 2) / max(n_rows, 1)
     margin = _BAND_DEVIATIONS * deviation
 
@@ -133,13 +100,66 @@ def _hash_band(n_rows: int, share: float) -> dict[str, str]:
     return {"low": as_hash(share - margin), "high": as_hash(share + margin)}
 
 
-def _last_tickets_by_sorting(tickets: DataFrame, sizes: Sequence[int], draw: Draw) -> list[Row]:
-    """Find the last tickets by a distributed sort.
+def _flag_within_band(
+    hashed: DataFrame, columns: Sequence[str], sizes: Sequence[int], draw: Draw
+) -> DataFrame | None:
+    """Flag the drawn rows by ranking the band on the leading 60 bits of the hash.
+
+    Gives None if that doesn't fill every quota exactly.
+    """
+    numbers = draw.sample_numbers
+    bands = _of_stratum([_band(size, draw.share) for size in sizes], "struct<low:string,high:string>")
+    shortened = (
+        f"""CASE WHEN hash_{no} > band.high THEN {_ABOVE} WHEN hash_{no} < band.low THEN {_BELOW}
+        ELSE bigint(conv(left(hash_{no}, 15), 16, 10)) END AS ticket_{no}"""
+        for no in numbers
+    )
+    stored = materialize(hashed.withColumn("band", bands).selectExpr(*columns, *shortened))
+
+    in_order = Window.partitionBy("sample_no", "stratum").orderBy("ticket")
+    found = (
+        _per_sample(stored, [f"ticket_{no}" for no in numbers])
+        .where(F.col("ticket") != _ABOVE)
+        .groupBy("sample_no", "stratum", "ticket")
+        .count()
+        .withColumn("rank", F.sum("count").over(in_order))
+        .where(F.col("rank") == _of_stratum([draw.quota(size) for size in sizes], "bigint"))
+        .collect()
+    )
+    if len(found) < draw.times * sum(size > 0 for size in sizes):
+        return None
+    return stored.select(
+        *columns, *(_is_drawn(no, f"ticket_{no}", "bigint", found) for no in numbers)
+    )
+
+
+def _flag_by_sorting(
+    hashed: DataFrame, columns: Sequence[str], sizes: Sequence[int], draw: Draw
+) -> DataFrame:
+    """Flag the drawn rows by a distributed sort of all tickets in full.
 
     This is for hashes that aren't uniform, such as what is left after a draw with the same seed.
     """
+    tickets = {no: f"struct(hash_{no} AS hash, row_id)" for no in draw.sample_numbers}
+    ranked = number_rows(_per_sample(hashed, tickets.values()), ["sample_no", "stratum", "ticket"])
     group_sizes = list(sizes) * draw.times
     starts = accumulate(group_sizes, initial=0)
     wanted = [start + draw.quota(size) for start, size in zip(starts, group_sizes) if size]
-    ranked = number_rows(tickets, ["sample", "stratum", "ticket"])
-    return ranked.where(F.col("row_no").isin(wanted)).collect()
+    found = ranked.where(F.col("row_no").isin(wanted)).collect()
+    ticket_type = dict(ranked.dtypes)["ticket"]
+    flags = (_is_drawn(no, ticket, ticket_type, found) for no, ticket in tickets.items())
+    return materialize(hashed.select(*columns, *flags))
+
+
+def _per_sample(rows: DataFrame, tickets: Iterable[str]) -> DataFrame:
+    each = (f"struct({no} AS sample_no, {ticket} AS ticket)" for no, ticket in enumerate(tickets, 1))
+    return rows.selectExpr("stratum", f"inline(array({', '.join(each)}))")
+
+
+def _is_drawn(sample_no: int, ticket: str, ticket_type: str, last: Sequence[Row]) -> Column:
+    """Whether a row's ticket is at most the last one that the sample takes from its stratum."""
+    limits = [None] * (len(_QUARTILES) + 1)
+    for row in last:
+        if row.sample_no == sample_no:
+            limits[row.stratum] = row.asDict(recursive=True)["ticket"]
+    return (F.expr(ticket) <= _of_stratum(limits, ticket_type)).alias(f"is_candidate_{sample_no}")

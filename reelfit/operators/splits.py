@@ -43,10 +43,6 @@ class Splits:
         """True for the rows of ``table`` on which the split tests."""
         return F.col(f"is_test_{split_id}")
 
-    def stored(self) -> Splits:
-        """The same splits, computed once for several passes."""
-        return Splits(materialize(self.table))
-
     def pair(self, split_id: int = 1) -> DataFrame:
         """All ratings, with one split's ``is_candidate`` and ``is_test``."""
         return self.table.select(*self._rating_columns(), *self._flags(split_id))
@@ -76,13 +72,13 @@ def split_ratings(ratings: DataFrame, draw: Draw) -> Splits:
     """Draw stratified test candidates and return to training those a model couldn't score.
 
     A candidate stays in the test set if its user and its movie each occur among the rows that
-    weren't drawn. Only the exceptions are looked up: the ids all of whose rows were drawn.
+    weren't drawn. Only the exceptions are looked up: the ids all of whose rows were drawn. The
+    result is cheap to read many times.
     """
-    samples = draw_samples(ratings, draw)
-    flags = {f"is_candidate_{no}": drawn for no, drawn in samples.is_drawn.items()}
-    flagged = ratings.withColumns(flags)
+    flags = [f"is_candidate_{no}" for no in draw.sample_numbers]
+    flagged = draw_samples(ratings, draw).select(*ratings.columns, *flags)
 
-    exceptions = materialize(_ids_flagged_throughout(flagged, list(flags)))
+    exceptions = materialize(_ids_flagged_throughout(flagged, flags))
     n_exceptions = exceptions.count()
     lookups = [
         Lookup(
@@ -97,11 +93,9 @@ def split_ratings(ratings: DataFrame, draw: Draw) -> Splits:
     if all(lookup.fits_broadcast for lookup in lookups):
         checked = attach(flagged, *lookups)
     else:
-        # Only the candidates go through the shuffle joins.
-        flagged = materialize(flagged)
-        checked = attach(flagged.where(_any_of(flags)), *lookups).unionByName(
-            flagged.where(~_any_of(flags)), allowMissingColumns=True
-        )
+        # Only the candidates go through the shuffle joins, and only once.
+        candidates = materialize(attach(flagged.where(_any_of(flags)), *lookups))
+        checked = candidates.unionByName(flagged.where(~_any_of(flags)), allowMissingColumns=True)
 
     def stays(flag: str) -> Column:
         user_is_lost, movie_is_lost = (F.col(f"{key}_{flag}").eqNullSafe(True) for key in _KEYS)

@@ -74,7 +74,7 @@ def feed_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def strongest_genres_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the two genres most correlated with movie means, and score them on the hold-out."""
     inputs = Inputs(spark, data_dir)
-    holdout = inputs.holdout().stored()
+    holdout = inputs.holdout()
     totals = training_totals(holdout.train(), inputs.catalog())
     chosen = strongest_genres(totals.profile(), inputs.genres, 2)
     model = EffectModel.from_totals(holdout.train(), totals, TWO_GENRE.preset, chosen)
@@ -90,14 +90,14 @@ def strongest_genres_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much hold-out error each stage removes: mean, genres, movie and user."""
     inputs = Inputs(spark, data_dir)
-    holdout, family = inputs.holdout().stored(), all_genre(inputs.genres)
+    holdout, family = inputs.holdout(), all_genre(inputs.genres)
     model = EffectModel.fit(holdout.train(), family.preset, inputs.catalog(), family.genres)
     return diagnostics.error_per_stage(model, holdout.pair())
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how hold-out error depends on the training ratings behind a user and a movie."""
-    holdout = Inputs(spark, data_dir).holdout().stored()
+    holdout = Inputs(spark, data_dir).holdout()
     model = EffectModel.fit(holdout.train(), BASIC.preset)
     return diagnostics.error_per_support(model, holdout.test())
 
@@ -105,7 +105,7 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, genre by genre, the hold-out error with and without genre effects."""
     inputs = Inputs(spark, data_dir)
-    holdout, families = inputs.holdout().stored(), [BASIC, all_genre(inputs.genres)]
+    holdout, families = inputs.holdout(), [BASIC, all_genre(inputs.genres)]
     train = holdout.train()
     totals = training_totals(train, inputs.catalog())
     models = map_concurrently(
@@ -120,7 +120,8 @@ def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighborhood_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on the hold-out what borrowing from neighbours gains, where ratings are few or many."""
     inputs = Inputs(spark, data_dir)
-    holdout, family, catalog = inputs.holdout().stored(), all_genre(inputs.genres), inputs.catalog()
+    holdout, catalog = inputs.holdout(with_times=True), inputs.catalog()
+    family = all_genre(inputs.genres)
     effects = EffectModel.fit(holdout.train(), family.preset, catalog, family.genres)
     return gain_by_support(NeighborhoodModel.fit(holdout.train(), effects, catalog), holdout.test())
 
@@ -134,4 +135,4 @@ def residual_by_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _experiment(inputs: Inputs, catalog: Catalog | None = None) -> Experiment:
-    return Experiment.on(inputs.resampled().stored(), catalog)
+    return Experiment.on(inputs.resampled(), catalog)

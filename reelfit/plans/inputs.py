@@ -13,7 +13,6 @@ from reelfit.operators.features import Catalog
 from reelfit.operators.splits import HOLDOUT_DRAW, RESAMPLING_DRAW, Splits, split_ratings
 from reelfit.sources import files
 from reelfit.sources.archives import read_zip_folder
-from reelfit.sources.scratch import materialize
 from reelfit.sources.stages import Stages
 from reelfit.sources.tables import read_table, stream_table, table_path
 from reelfit.sources.text_files import read_text_lines, stream_text_lines
@@ -73,13 +72,17 @@ class Inputs:
             return self.table("export_archives")
         return read_zip_folder(self.spark, self.folder)
 
-    def holdout(self) -> Splits:
-        """The usable ratings, split into development (training) and hold-out (test) rows."""
-        return split_ratings(self.usable_ratings(), HOLDOUT_DRAW)
+    def holdout(self, *, with_times: bool = False) -> Splits:
+        """The usable ratings, split into development (training) and hold-out (test) rows.
 
-    def resampled(self) -> Splits:
+        Splitting stores the rows, so ``rated_at`` is only carried along on request.
+        """
+        ratings = self.usable_ratings()
+        return split_ratings(ratings if with_times else ratings.drop("rated_at"), HOLDOUT_DRAW)
+
+    def resampled(self, *, with_times: bool = False) -> Splits:
         """The train/test pairs on which models are compared. No hold-out row is in them."""
-        return split_ratings(materialize(self.holdout().train()), RESAMPLING_DRAW)
+        return split_ratings(self.holdout(with_times=with_times).train(), RESAMPLING_DRAW)
 
     def stages(self, output_dir: str, *names: str) -> Stages:
         """Restartable stages that are redone when the files of the named tables change."""
@@ -88,4 +91,5 @@ class Inputs:
 
     def saved_splits(self, stages: Stages) -> Splits:
         """``resampled``, drawn once for all jobs and restarts that share the stages."""
-        return Splits(stages.run("splits", lambda: {"splits": self.resampled().table})["splits"])
+        saved = stages.run("splits", lambda: {"splits": self.resampled(with_times=True).table})
+        return Splits(saved["splits"])

@@ -95,13 +95,13 @@ def repeated_splits(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Saves them as ``splits``, one row per rating, which ``Splits`` takes for any model to reuse.
     """
-    tables = {"splits": Inputs(spark, data_dir).resampled().table}
+    tables = {"splits": Inputs(spark, data_dir).resampled(with_times=True).table}
     saved = save_bundle(spark, output_dir or new_folder(spark, "splits"), tables)
     return Splits(saved["splits"]).stacked().select("split_id", *_RATING, "is_test")
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the three pairs' sizes, balance and overlap; fail if a test id is unknown."""
-    splits = Inputs(spark, data_dir).resampled().stored()
+    splits = Inputs(spark, data_dir).resampled()
     require_known_ids(splits)
     return audit_splits(splits)

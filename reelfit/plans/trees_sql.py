@@ -9,3 +9,8 @@ SELECT row_id, is_test, rating, CAST(release_year AS DOUBLE) AS release_year,
     CAST(movie_ratings AS DOUBLE) AS movie_ratings, b_movie,
     CAST(user_ratings AS DOUBLE) AS user_ratings, b_user, {flags("DOUBLE")}
 FROM model"""
+
+HOLDOUT_BASELINE = f"""
+SELECT count(*) FILTER (NOT is_test) AS n_train, count(*) FILTER (is_test) AS n_test,
+    sqrt(avg(pow(baseline - rating, 2)) FILTER (is_test)) AS baseline_rmse
+FROM ({TREE_FEATURE_TABLE})"""

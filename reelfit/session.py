@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # Recording a Python call site for every column expression triples the cost of building plans.
+    # One job generates more classes than the default cache holds, and later jobs share most.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Ratings compress to a few bytes a row, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
+    # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
