@@ -6,13 +6,14 @@ import io
 import math
 import os
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.functions.genres import STANDARD_GENRES
 from reelfit.sources.tables import SCHEMAS
@@ -32,9 +33,26 @@ def given_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def add_rows(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def add_rows(folder: Path, name: str, rows: Iterable[Sequence], text_ids: bool = False) -> None:
     """Add a Parquet file with these rows to a table of a data folder."""
-    fields = [field.split() for field in SCHEMAS[name].split(",")]
+    declared = SCHEMAS[name].replace("row_id bigint", "row_id string") if text_ids else SCHEMAS[name]
+    fields = [field.split() for field in declared.split(",")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
@@ -43,11 +61,11 @@ def add_rows(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), part)
 
 
-def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
+def write_tables(folder: Path, text_ids: bool = False, **tables: Iterable[Sequence]) -> str:
     """A data folder with these rows, the standard genre list, and all other tables empty."""
     tables.setdefault("genre_list", [(g, no) for no, g in enumerate(STANDARD_GENRES.labels, 1)])
     for name in SCHEMAS:
-        add_rows(folder, name, tables.get(name, []))
+        add_rows(folder, name, tables.get(name, []), text_ids)
     return str(folder)
 
 
