@@ -2,11 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reelfit.cli import jobs
-from tests.support import assert_matches_sql, given_data
+from reelfit.operators.lookup import BROADCAST_LIMIT_SETTING
+from tests.support import assert_matches_sql, configured, given_data
 
 JOBS = jobs()
 
@@ -18,23 +20,24 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-STATED = [name for name in JOBS if statement_of(name)]
+@pytest.fixture(scope="module", params=["supplied", "odd_without_broadcast", "empty"])
+def comparisons(request, spark, odd_data, empty_data):
+    """The selected jobs' comparisons on one data folder, run side by side to save time."""
+    folder, settings = {
+        "supplied": (given_data("sf0.001"), {}),
+        "odd_without_broadcast": (odd_data, {BROADCAST_LIMIT_SETTING: "0"}),
+        "empty": (empty_data, {}),
+    }[request.param]
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), folder, statement_of(name))
 
-def check(spark, name: str, folder: str) -> None:
-    assert_matches_sql(JOBS[name](spark, folder), folder, statement_of(name))
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_supplied_tables(spark, name):
-    check(spark, name, given_data("sf0.001"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_nothing_broadcast(spark, odd_data, without_broadcast, name):
-    check(spark, name, odd_data)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
