@@ -1,8 +1,8 @@
 """Rating analytics and rating prediction on Apache Spark.
 
-``reelfit.plans`` holds the runnable jobs. They are assembled from ``sources`` (reading and
-saving), ``functions`` (column expressions), ``operators`` (table to table), ``models`` and
-``streaming``, all of which work on any DataFrame with the documented columns.
+``reelfit.plans`` holds the runnable jobs. They are assembled from ``functions``, ``storage``,
+``operators``, ``sources``, ``models`` and ``streaming``, each of which builds only on those before
+it and works on any DataFrame with the documented columns.
 """
 
 __version__ = "0.1.0"

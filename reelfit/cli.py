@@ -22,7 +22,7 @@ from reelfit.plans import (
 )
 from reelfit.session import build_session
 from reelfit.sources.archives import Members
-from reelfit.sources.bundles import load_bundle, save_bundle
+from reelfit.storage.bundles import load_bundle, save_bundle
 
 _JOB_MODULES = (
     study,

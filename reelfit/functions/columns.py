@@ -2,24 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import math
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(value: Any, data_type: str) -> Column:
-    """A literal array or struct of the given type, from Python lists and dicts."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def double(value: float | None) -> Column:
-    """A literal that is typed as a double even when it is null."""
-    return F.lit(value).cast("double")
-
-
 def is_usable() -> Column:
     """True for a rating with a user, a movie and a finite value; never null."""
     rating = F.col("rating")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.columns import constant
+from reelfit.functions.literals import constant
 
 MAX_GENRES = 63
 

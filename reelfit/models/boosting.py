@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.columns import review_year
 from reelfit.functions.genres import flag_name
+from reelfit.functions.literals import small_table
 from reelfit.models.effects import EffectModel, Shrinkage
 from reelfit.models.families import Family
 from reelfit.models.totals import TrainingTotals
-from reelfit.sources.bundles import Bundle, save_bundle
-from reelfit.sources.scratch import enable_checkpoints
-from reelfit.sources.tables import small_table
+from reelfit.storage.bundles import Bundle, save_bundle
+from reelfit.storage.scratch import enable_checkpoints, materialized
 
 BASE_FEATURES = (
     "release_year",
@@ -77,7 +77,8 @@ def feature_names(flags: Sequence[str]) -> list[str]:
 def tree_features(effects: EffectModel, rows: DataFrame, flags: Sequence[str]) -> DataFrame:
     """``rows`` with the features as doubles, null where a year, genre or effect is unknown."""
     scored = effects.predict(rows, ["movie_ratings", "user_ratings", "release_year", "genre_bits"])
-    return scored.withColumns({"review_year": review_year(), "baseline": F.col("prediction")}).select(
+    named = scored.withColumns({"review_year": review_year(), "baseline": F.col("prediction")})
+    return named.select(
         *rows.columns,
         *(F.col(name).cast("double") for name in BASE_FEATURES),
         *effects.genres.flags(flags, "double"),
@@ -125,8 +126,10 @@ class BoostedModel:
             min(n_cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)),
             math.ceil(n_rows / _MAX_PARTITION_ROWS),
         )
-        examples = model._examples(ratings).select("rating", "features").repartition(n_partitions)
-        return replace(model, trees=settings.estimator().fit(examples))
+        # Each of the fit's tasks carries the plan behind its input, so that plan is cut short.
+        with materialized(model._examples(ratings).select("rating", "features")) as examples:
+            trees = settings.estimator().fit(examples.repartition(n_partitions))
+        return replace(model, trees=trees)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the additive ``baseline`` and the trees' ``prediction``, null for an unseen id."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.concurrency import map_concurrently, run_concurrently
+from reelfit.functions.literals import small_table
 from reelfit.functions.metrics import error, rmse
 from reelfit.models.boosting import BoostedModel, TreeSettings
 from reelfit.models.effects import Shrinkage
@@ -19,8 +20,7 @@ from reelfit.models.search import tune_additive
 from reelfit.models.totals import training_totals
 from reelfit.models.trials import Trial, learning_curves
 from reelfit.operators.features import Catalog
-from reelfit.sources.stages import Stages
-from reelfit.sources.tables import small_table
+from reelfit.storage.stages import Stages
 
 _MODEL = ("model", "lambda_movie", "lambda_user")
 _SPLIT_SCORE = ("split_id", "n_train", "n_test", "baseline_rmse", "rmse")

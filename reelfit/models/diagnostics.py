@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.columns import decade, order_of_magnitude, review_year
@@ -83,7 +83,7 @@ def error_per_genre(models: Mapping[str, EffectModel], test: DataFrame) -> DataF
     no_movie = spark.sql("SELECT string(NULL), bigint(NULL), 0L, 0D")
     rows = genres.unpivot(reduce(DataFrame.union, [*per_combination, no_movie]))
 
-    def total(name: str, column: str):
+    def total(name: str, column: str) -> Column:
         return F.sum(F.when(F.col("in_genre") & (F.col("model") == name), F.col(column)))
 
     return rows.groupBy("genre").agg(

@@ -19,13 +19,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.columns import double
 from reelfit.functions.genres import Genres
+from reelfit.functions.literals import double
 from reelfit.models.genre_effects import GenreEffect, GenreEffects, fit_genre_effects
 from reelfit.models.totals import TrainingTotals, training_totals
 from reelfit.operators.features import Catalog
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.sources.bundles import Bundle, save_bundle
+from reelfit.storage.bundles import Bundle, save_bundle
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.functions.genres import Genres
+from reelfit.functions.literals import small_table
 from reelfit.models.effects import Shrinkage
-from reelfit.sources.tables import small_table
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.functions.genres import Genres
-from reelfit.sources.tables import small_table
+from reelfit.functions.literals import small_table
 
 YES, NO, UNKNOWN = "yes", "no", "unknown"
 

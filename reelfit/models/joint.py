@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.columns import double
+from reelfit.functions.literals import double
 from reelfit.models.effects import Shrinkage, fit_movie_effects
 from reelfit.models.totals import training_totals
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.sources.scratch import materialize
+from reelfit.storage.scratch import materialize
 
 
 def fit_joint_effects(

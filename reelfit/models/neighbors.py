@@ -21,7 +21,7 @@ from reelfit.functions.metrics import error, rmse
 from reelfit.models.effects import EffectModel
 from reelfit.operators.features import Catalog
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.sources.scratch import materialize
+from reelfit.storage.scratch import materialize
 
 # Peer groups: ages in steps of a factor of 1.4, rating counts in steps of a factor of 4.
 # A movie of unknown age has no peers.

@@ -11,11 +11,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfit.functions.columns import double
+from reelfit.functions.literals import double
 from reelfit.models.effects import EffectModel
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ordering import number_rows
-from reelfit.sources.scratch import materialize
+from reelfit.storage.scratch import materialize
 
 _BLOCK = 64
 _COMPARED_DECIMALS = 9

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelfit.models.effects import EffectModel
 from reelfit.operators.features import Catalog
-from reelfit.sources.bundles import Bundle, save_bundle
-from reelfit.sources.scratch import materialize
+from reelfit.storage.bundles import Bundle, save_bundle
+from reelfit.storage.scratch import materialize
 
 _RATING = ("user_id", "movie_id", "rating")
 

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.columns import constant
 from reelfit.functions.genres import Genres
+from reelfit.functions.literals import constant
 from reelfit.models.genre_effects import GenreTotals, GroupTotals
 from reelfit.operators.features import Catalog
 from reelfit.operators.lookup import Lookup
-from reelfit.sources.scratch import materialize
+from reelfit.storage.scratch import materialize
 
 # Groups of movies are numbered by their genre's bit; these two come on top.
 _KNOWN, _UNKNOWN = -1, -2

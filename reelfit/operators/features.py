@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from reelfit.functions.columns import release_year, review_year
 from reelfit.functions.genres import STANDARD_GENRES, Genres
+from reelfit.functions.literals import small_table
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.sources.tables import small_table
 
 
 @dataclass(frozen=True)

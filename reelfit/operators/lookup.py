@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from reelfit.sources.scratch import materialize
+from reelfit.functions.literals import small_table
+from reelfit.storage.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.reelfit.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -94,8 +95,8 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
         .take(n_slots + 1)
     )
     salts = [(row.hot_key, math.ceil(n_slots * row.n / commonest[0].n)) for row in commonest[1:]]
-    schema = StructType().add("hot_key", sample.schema[0].dataType).add("n_salts", "integer")
-    return spark.createDataFrame([entry for entry in salts if entry[1] > 1], schema)
+    schema = f"hot_key {dict(facts.dtypes)[key]}, n_salts int"
+    return small_table(spark, [(value, n) for value, n in salts if n > 1], schema)
 
 
 def colocate(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfit.functions.columns import constant
-from reelfit.sources.scratch import materialize
+from reelfit.functions.literals import constant
+from reelfit.storage.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above this many bits and the row's index below.
 INDEX_BITS = 33

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.columns import constant, review_year
+from reelfit.functions.columns import review_year
 from reelfit.functions.genres import Genres
+from reelfit.functions.literals import constant
 from reelfit.operators.features import Catalog
 from reelfit.operators.lookup import Lookup, attach
 
@@ -105,7 +106,7 @@ def estimate_audience(ratings: DataFrame, catalog: Catalog) -> DataFrame:
     movies = Lookup(catalog.table, "movie_id").select("genre_bits")
     rows = attach(ratings.where(F.col("rated_at").isNotNull()), movies, how="inner")
 
-    def audience(label: str):
+    def audience(label: str) -> Column:
         inside = f"genre_bits & {genres.bit(label)} != 0"
         distinct = f"hll_sketch_estimate(hll_sketch_agg(IF({inside}, {{}}, NULL), {_SKETCH_BITS}))"
         return F.struct(

@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelfit.functions.columns import constant
+from reelfit.functions.literals import constant
 
 _N_BUCKETS = 1024
 
@@ -32,7 +32,7 @@ class Quantiles:
 
 @dataclass(frozen=True)
 class _Bucket:
-    """The values from ``low`` to ``high``, which take the 0-based ranks ``start`` to ``end - 1``."""
+    """The values from ``low`` to ``high``, at the 0-based ranks ``start`` to ``end - 1``."""
 
     low: float
     high: float

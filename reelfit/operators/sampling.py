@@ -17,10 +17,10 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from reelfit.functions.columns import constant
+from reelfit.functions.literals import constant
 from reelfit.operators.ordering import number_rows
 from reelfit.operators.quantiles import Quantiles, exact_quantiles
-from reelfit.sources.scratch import materialize
+from reelfit.storage.scratch import materialize
 
 _QUARTILES = (0.25, 0.5, 0.75)
 _NO_RATINGS = Quantiles(0, (0.0, 0.0, 0.0), (0, 0, 0))
@@ -108,13 +108,14 @@ def _flag_within_band(
     Gives None if that doesn't fill every quota exactly.
     """
     numbers = draw.sample_numbers
-    bands = _of_stratum([_band(size, draw.share) for size in sizes], "struct<low:string,high:string>")
+    bands = [_band(size, draw.share) for size in sizes]
+    banded = hashed.withColumn("band", _of_stratum(bands, "struct<low:string,high:string>"))
     shortened = (
         f"""CASE WHEN hash_{no} > band.high THEN {_ABOVE} WHEN hash_{no} < band.low THEN {_BELOW}
         ELSE bigint(conv(left(hash_{no}, 15), 16, 10)) END AS ticket_{no}"""
         for no in numbers
     )
-    stored = materialize(hashed.withColumn("band", bands).selectExpr(*columns, *shortened))
+    stored = materialize(banded.selectExpr(*columns, *shortened))
 
     in_order = Window.partitionBy("sample_no", "stratum").orderBy("ticket")
     found = (
@@ -152,7 +153,7 @@ def _flag_by_sorting(
 
 
 def _per_sample(rows: DataFrame, tickets: Iterable[str]) -> DataFrame:
-    each = (f"struct({no} AS sample_no, {ticket} AS ticket)" for no, ticket in enumerate(tickets, 1))
+    each = (f"struct({no} AS sample_no, {sql} AS ticket)" for no, sql in enumerate(tickets, 1))
     return rows.selectExpr("stratum", f"inline(array({', '.join(each)}))")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.sampling import Draw, draw_samples
-from reelfit.sources.scratch import materialize
+from reelfit.storage.scratch import materialize
 
 # The study's draws: a tenth as final hold-out, then three 90/10 pairs from the rest.
 HOLDOUT_DRAW = Draw(seed=1, times=1, share=0.1)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.operators import parsing
 from reelfit.operators.quality import count_defects
 from reelfit.plans.inputs import Inputs
+from reelfit.sources import parsing
 from reelfit.sources.archives import Members, check_archives
-from reelfit.sources.bundles import save_bundle
-from reelfit.sources.scratch import new_folder
+from reelfit.storage.bundles import save_bundle
+from reelfit.storage.scratch import new_folder
 
 
 def archive_check(spark: SparkSession, data_dir: str, members: Members = Members()) -> DataFrame:

@@ -11,11 +11,13 @@ from reelfit.functions.columns import is_usable
 from reelfit.functions.genres import STANDARD_GENRES, Genres
 from reelfit.operators.features import Catalog
 from reelfit.operators.splits import HOLDOUT_DRAW, RESAMPLING_DRAW, Splits, split_ratings
-from reelfit.sources import files
-from reelfit.sources.archives import read_zip_folder
-from reelfit.sources.stages import Stages
+from reelfit.sources.archives import ZIP_FILES, read_zip_folder
 from reelfit.sources.tables import read_table, stream_table, table_path
 from reelfit.sources.text_files import read_text_lines, stream_text_lines
+from reelfit.storage import files
+from reelfit.storage.stages import Stages
+
+_ARCHIVES = "export_archives"
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,8 @@ class Inputs:
 
     def archives(self) -> DataFrame:
         """The ``export_archives`` table, or else the folder's zip files."""
-        if self.has("export_archives"):
-            return self.table("export_archives")
+        if self.has(_ARCHIVES):
+            return self.table(_ARCHIVES)
         return read_zip_folder(self.spark, self.folder)
 
     def holdout(self, *, with_times: bool = False) -> Splits:
@@ -84,10 +86,16 @@ class Inputs:
         """The train/test pairs on which models are compared. No hold-out row is in them."""
         return split_ratings(self.holdout(with_times=with_times).train(), RESAMPLING_DRAW)
 
-    def stages(self, output_dir: str, *names: str) -> Stages:
-        """Restartable stages that are redone when the files of the named tables change."""
-        paths = {table_path(self.folder, name) if self.has(name) else self.folder for name in names}
-        return Stages.reading(self.spark, output_dir, sorted(paths))
+    def rating_stages(self, output_dir: str) -> Stages:
+        """Restartable stages that are redone when the stored ratings or movies change."""
+        paths = [table_path(self.folder, name) for name in ("ratings", "movies")]
+        return Stages.reading(self.spark, output_dir, paths)
+
+    def archive_stages(self, output_dir: str) -> Stages:
+        """Restartable stages that are redone when the archives change."""
+        if self.has(_ARCHIVES):
+            return Stages.reading(self.spark, output_dir, [table_path(self.folder, _ARCHIVES)])
+        return Stages.reading(self.spark, output_dir, [self.folder], ZIP_FILES)
 
     def saved_splits(self, stages: Stages) -> Splits:
         """``resampled``, drawn once for all jobs and restarts that share the stages."""

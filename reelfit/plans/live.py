@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfit.models.effects import EffectModel
 from reelfit.models.families import BASIC_PRESET
 from reelfit.plans.inputs import Inputs
-from reelfit.sources.bundles import find_bundle
-from reelfit.sources.scratch import new_folder
+from reelfit.storage.bundles import find_bundle
+from reelfit.storage.scratch import new_folder
 from reelfit.streaming import feeds
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfit.functions.columns import double, is_usable
+from reelfit.functions.columns import is_usable
+from reelfit.functions.literals import double
 from reelfit.models.effects import EffectModel, MovieEffects, fit_movie_effects, fit_user_effects
 from reelfit.models.families import ALL_GENRE_PRESET, BASIC_PRESET
 from reelfit.models.joint import fit_joint_effects
@@ -14,8 +15,8 @@ from reelfit.models.refresh import refresh_model
 from reelfit.models.totals import training_totals
 from reelfit.operators.features import Catalog
 from reelfit.plans.inputs import Inputs
-from reelfit.sources.bundles import find_bundle, load_bundle
-from reelfit.sources.scratch import new_folder
+from reelfit.storage.bundles import find_bundle, load_bundle
+from reelfit.storage.scratch import new_folder
 
 _EVENT = ("event_id", "user_id", "movie_id")
 
@@ -56,7 +57,8 @@ def additive_predictions(
     """Fit the all-genre model, save it, and score each feed event from the saved copy."""
     inputs, location = Inputs(spark, data_dir), output_dir or new_folder(spark, "additive-model")
     _all_genre_model(inputs, inputs.catalog()).save(location)
-    return EffectModel.restore(load_bundle(spark, location)).predict(inputs.events().select(*_EVENT))
+    restored = EffectModel.restore(load_bundle(spark, location))
+    return restored.predict(inputs.events().select(*_EVENT))
 
 
 def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +101,4 @@ def _genre_and_movie_effects(inputs: Inputs) -> MovieEffects:
 
 
 def _all_genre_model(inputs: Inputs, catalog: Catalog) -> EffectModel:
-    return EffectModel.fit(inputs.usable_ratings(), ALL_GENRE_PRESET, catalog, catalog.genres.labels)
+    return EffectModel.fit(inputs.usable_ratings(), ALL_GENRE_PRESET, catalog, inputs.genres.labels)

@@ -16,8 +16,8 @@ from reelfit.operators.profiles import with_movie_stats
 from reelfit.operators.sampling import sampled_rows
 from reelfit.operators.splits import RESAMPLING_DRAW, Splits, audit_splits, require_known_ids
 from reelfit.plans.inputs import Inputs
-from reelfit.sources.bundles import save_bundle
-from reelfit.sources.scratch import new_folder
+from reelfit.storage.bundles import save_bundle
+from reelfit.storage.scratch import new_folder
 
 _RATING = ("row_id", "user_id", "movie_id", "rating")
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfit.functions.genres import STANDARD_GENRES, Genres
 from reelfit.operators import correlations, densities, exploration, profiles, trends
 from reelfit.plans.inputs import Inputs
-from reelfit.sources.bundles import load_bundle, save_bundle
-from reelfit.sources.scratch import materialize, new_folder
+from reelfit.storage.bundles import load_bundle, save_bundle
+from reelfit.storage.scratch import materialize, new_folder
 
 
 def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def flags(data_type: str = "BOOLEAN") -> str:
 def drawn(name: str, source: str, seed: int, times: int) -> str:
     """``source`` once per ``split_id``, with its stratum and ``is_candidate``."""
     return f"""{name}_strata AS (
-        SELECT {source}.*, CAST(len(list_filter(quartiles, lambda q: rating > q)) AS INTEGER) AS stratum
+        SELECT {source}.*,
+            CAST(len(list_filter(quartiles, lambda q: rating > q)) AS INTEGER) AS stratum
         FROM {source}, (SELECT quantile_cont(rating, [0.25, 0.5, 0.75]) AS quartiles FROM {source})
     ), {name} AS (
         SELECT *, count(*) OVER (PARTITION BY split_id, stratum) AS stratum_rows,
@@ -144,9 +145,8 @@ def profile(source: str) -> str:
 def correlations(source: str, target: str, numbers: Sequence[str]) -> str:
     """A subquery that ranks the columns in ``numbers`` and all genres against ``target``."""
     observations = [f"SELECT '{name}', {name}, {target} FROM {source}" for name in numbers]
-    observations.append(
-        f"SELECT genre, CAST(contains(genres, genre) AS INTEGER), {target} FROM {source}, genre_list"
-    )
+    flag = "CAST(contains(genres, genre) AS INTEGER)"
+    observations.append(f"SELECT genre, {flag}, {target} FROM {source}, genre_list")
     return f"""(
         SELECT feature, count(*) AS n_pairs, abs(corr(x, y)) AS abs_correlation,
             CAST(row_number() OVER (ORDER BY round(abs(corr(x, y)), 9) DESC, feature) AS INTEGER)

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.functions.columns import is_usable
-from reelfit.operators import merges, parsing
+from reelfit.operators import merges
 from reelfit.operators.merges import PAIR, RATING_COLUMNS
 from reelfit.operators.quality import unusable_rows
 from reelfit.plans.inputs import Inputs
-from reelfit.sources.bundles import find_bundle, save_bundle
-from reelfit.sources.scratch import new_folder
+from reelfit.sources import parsing
+from reelfit.storage.bundles import find_bundle, save_bundle
+from reelfit.storage.scratch import new_folder
 
 _EVENT = ("event_id", *RATING_COLUMNS)
 

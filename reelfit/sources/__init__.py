@@ -1 +1 @@
-"""Reading input tables, text files and zip archives, and saving results."""
+"""Reading input: tables, text files and zip archives."""

@@ -17,6 +17,8 @@ from reelfit.sources import unzip
 
 cloudpickle.register_pickle_by_value(unzip)
 
+ZIP_FILES = "*.[zZ][iI][pP]"
+
 _UNZIPPED = """archive_id bigint, file_name string, damage string, n_members int,
     n_lines array<bigint>, member string, first_line_no bigint, text string"""
 
@@ -35,8 +37,10 @@ def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     Archives are numbered from 1 in the order of their paths. Spark reads files of up to 2 GB.
     """
     files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True
+        folder, pathGlobFilter=ZIP_FILES, recursiveFileLookup=True
     )
+    if files.isEmpty():
+        raise FileNotFoundError(f"no zip files under {folder}")
     ids = Lookup(number_rows(files.select("path"), ["path"], "archive_id"), "path")
     return attach(files, ids).select(
         "archive_id",

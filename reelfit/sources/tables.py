@@ -2,13 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 _RATING = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
 _LINES = "line_id bigint, file_name string, raw_line string"
@@ -48,10 +42,3 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def bytes_per_batch(spark: SparkSession) -> int:
     """How much input one micro-batch takes, so that a backlog is committed piece by piece."""
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A few rows of settings or fitted figures, as a table that needs no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ordering import INDEX_BITS, index_in_partition, number_rows
-from reelfit.sources.scratch import materialize
 from reelfit.sources.tables import bytes_per_batch
+from reelfit.storage.scratch import materialize
 
 # Only a line feed ends a line, so a stray carriage return stays in the text.
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}

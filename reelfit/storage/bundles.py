@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelfit.concurrency import map_concurrently
-from reelfit.sources import files
+from reelfit.storage import files
 
 _MANIFEST = "_manifest.json"
 _VERSION_FOLDER = re.compile(r"v[0-9]{6,}")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfit.sources import files
+from reelfit.storage import files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,8 +42,20 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Later passes read only the columns they need. The files go when the application ends.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "scratch")
+    return _write(frame, new_folder(frame.sparkSession, "scratch"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the files go at the end of the ``with`` block."""
+    folder = new_folder(frame.sparkSession, "scratch")
+    try:
+        yield _write(frame, folder)
+    finally:
+        files.remove_own_folder(frame.sparkSession, folder)
+
+
+def _write(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
-    files.remove_own_folder(spark, folder, at_exit=True)
-    return spark.read.schema(frame.schema).parquet(folder)
+    files.remove_own_folder(frame.sparkSession, folder, at_exit=True)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.sources.bundles import Bundle, find_bundle, save_bundle
+from reelfit.storage.bundles import Bundle, find_bundle, save_bundle
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,13 @@ class Stages:
     fingerprint: str
 
     @classmethod
-    def reading(cls, spark: SparkSession, folder: str, inputs: Sequence[str]) -> Stages:
-        """Stages that depend on the names, sizes and change times of the files in ``inputs``."""
-        listing = spark.read.format("binaryFile").load(list(inputs), recursiveFileLookup=True)
+    def reading(
+        cls, spark: SparkSession, folder: str, inputs: Sequence[str], pattern: str = "*"
+    ) -> Stages:
+        """Stages that depend on the names, sizes and change times of the matching input files."""
+        listing = spark.read.format("binaryFile").load(
+            list(inputs), pathGlobFilter=pattern, recursiveFileLookup=True
+        )
         state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return cls(spark, folder, str(listing.agg(state).collect()[0][0]))
 

@@ -1,7 +1,7 @@
 """The live tables of the rating feed and of arriving rating files.
 
 An event counts however late it comes and may be delivered again at any time, so there is no
-watermark: the ids seen are the only streaming state. Lookups run inside each batch, where their
+watermark: the events seen are the only streaming state. Lookups run inside each batch, where their
 size is checked and the batch's own hot keys are salted.
 """
 
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from reelfit.functions.columns import is_usable
 from reelfit.functions.metrics import error
 from reelfit.models.effects import EffectModel, fit_user_effects, user_effect
-from reelfit.operators import parsing
 from reelfit.operators.features import Catalog
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ordering import last_per_key
+from reelfit.sources import parsing
 from reelfit.streaming.live_tables import LiveTables
 
+_RATING = ("user_id", "movie_id", "rating")
+
 
 def latest_ratings(feed: DataFrame, location: str) -> LiveTables:
     """``current_ratings``: the latest event per user and movie; ties go to the higher event id.
@@ -50,7 +52,7 @@ def movie_profile(feed: DataFrame, history: DataFrame, location: str) -> LiveTab
         )
 
     return LiveTables(
-        _once(feed.where(is_usable())),
+        _once(feed.where(is_usable()), "movie_id", "rating"),
         location,
         lambda batch: {"movie_profile": as_profile(batch, is_new=True)},
         merge,
@@ -74,7 +76,8 @@ def daily_genre_counts(feed: DataFrame, catalog: Catalog, location: str) -> Live
             )
         }
 
-    events = _once(feed.where(is_usable() & F.col("rated_at").isNotNull()))
+    dated = feed.where(is_usable() & F.col("rated_at").isNotNull())
+    events = _once(dated, "movie_id", "rating", "rated_at")
     merge = _summing(["rated_day", "genre"], {"avg_rating": F.expr("rating_sum / n_ratings")})
     return LiveTables(events, location, increments, merge)
 
@@ -86,7 +89,7 @@ def scored_events(feed: DataFrame, model: EffectModel, location: str) -> LiveTab
         columns = [*batch.columns, "prediction", "rating - prediction AS residual"]
         return {"scored_events": model.predict(batch).selectExpr(*columns)}
 
-    events = _once(feed.select("event_id", "user_id", "movie_id", "rating"))
+    events = _once(feed, *_RATING)
     return LiveTables(events, location, increments)
 
 
@@ -107,7 +110,7 @@ def daily_errors(feed: DataFrame, model: EffectModel, location: str) -> LiveTabl
         )
         return {"daily_errors": rows.withColumns(summaries)}
 
-    events = _once(feed.where(is_usable()))
+    events = _once(feed.where(is_usable()), *_RATING, "received_at")
     return LiveTables(events, location, increments, _summing(["received_day"], summaries))
 
 
@@ -123,7 +126,7 @@ def user_effects(feed: DataFrame, model: EffectModel, location: str) -> LiveTabl
         return {"user_effects": sums.withColumn("n_new", F.col("user_ratings"))}
 
     return LiveTables(
-        _once(feed.where(is_usable())),
+        _once(feed.where(is_usable()), *_RATING),
         location,
         increments,
         _summing(["user_id"], {"b_user": user_effect(shrinkage)}),
@@ -165,8 +168,19 @@ def summarize_files(ingested: LiveTables) -> DataFrame:
     )
 
 
-def _once(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["event_id"])
+def _once(events: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each event, in the first batch that delivers it.
+
+    A stream's ``dropDuplicates`` would send all copies of an event to one task. An aggregate merges
+    them before the shuffle, and an event is new as long as only one batch has touched it.
+    """
+    return (
+        events.withColumn("batch_time", F.current_timestamp())
+        .groupBy("event_id", *columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def _summing(

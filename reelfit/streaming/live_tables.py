@@ -15,9 +15,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelfit.sources import files
-from reelfit.sources.bundles import Bundle, find_bundle, load_bundle, save_bundle
-from reelfit.sources.tables import small_table
+from reelfit.functions.literals import small_table
+from reelfit.storage import files
+from reelfit.storage.bundles import Bundle, find_bundle, load_bundle, save_bundle
 
 # State that must never expire outgrows the heap, so it is kept on disk unless the session says
 # otherwise.
@@ -54,9 +54,9 @@ class LiveTables:
             first = self.initial or self.increments(no_rows)
             save_bundle(spark, self._tables, first, notes={"batch_id": -1, "n_increments": 0})
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.foreachBatch(self._absorb).trigger(**trigger)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._absorb)
         with _defaults(spark, _STATE_DEFAULTS):
-            return writer.start(checkpointLocation=f"{self.location}/progress")
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/progress")
 
     def catch_up(self) -> LiveTables:
         """Process everything that has arrived, then stop."""

@@ -14,7 +14,9 @@ import pandas as pd
 from reelfit.plans.shared_sql import PAIRS, USED
 from tests.support import run_sql
 
-_RATING_LINE = re.compile(r" *(\d{1,18}) *:: *(\d{1,18}) *:: *(\d+(?:\.\d+)?) *:: *(\d{1,11}) *", re.A)
+_RATING_LINE = re.compile(
+    r" *(\d{1,18}) *:: *(\d{1,18}) *:: *(\d+(?:\.\d+)?) *:: *(\d{1,11}) *", re.ASCII
+)
 
 
 def used_ratings(folder: str) -> pd.DataFrame:
@@ -38,7 +40,8 @@ def additive_rmse(pair: pd.DataFrame, genres: Sequence[str]) -> Callable[[float,
 
     def rmse(lambda_movie: float, lambda_user: float) -> float:
         by_movie = (train.rating - prior).groupby(train.movie_id)
-        movie = prior.groupby(train.movie_id).mean() + by_movie.sum() / (by_movie.size() + lambda_movie)
+        movie = prior.groupby(train.movie_id).mean()
+        movie += by_movie.sum() / (by_movie.size() + lambda_movie)
         by_user = (train.rating - train.movie_id.map(movie)).groupby(train.user_id)
         user = by_user.sum() / (by_user.size() + lambda_user)
         errors = test.movie_id.map(movie) + test.user_id.map(user) - test.rating
@@ -131,7 +134,7 @@ def overlap(inside: np.ndarray, outside: np.ndarray) -> float:
 
 
 def spline_trend(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grid, fit and standard error, from a dense truncated-power design and a direct REML search."""
+    """Grid, fit and standard error, from a dense truncated-power design and a REML search."""
     grid, distinct = np.linspace(x.min(), x.max(), 80), np.unique(x)
     knots = np.quantile(distinct, np.linspace(0, 1, min(10, len(distinct))))
     knots, at, on_grid = ((values - x.min()) / np.ptp(x) for values in (knots, x, grid))

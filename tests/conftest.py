@@ -18,8 +18,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # Thousands of tiny jobs are over before the optimizing compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

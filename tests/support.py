@@ -51,7 +51,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def add_rows(folder: Path, name: str, rows: Iterable[Sequence], text_ids: bool = False) -> None:
     """Add a Parquet file with these rows to a table of a data folder."""
-    declared = SCHEMAS[name].replace("row_id bigint", "row_id string") if text_ids else SCHEMAS[name]
+    declared = SCHEMAS[name]
+    if text_ids:
+        declared = declared.replace("row_id bigint", "row_id string")
     fields = [field.split() for field in declared.split(",")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     table = folder / f"{name}.parquet"

@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelfit.sources.bundles import BundleError, find_bundle, load_bundle, save_bundle
-from reelfit.sources.scratch import materialize, shared_folder
-from reelfit.sources.stages import Stages
-from reelfit.sources.tables import small_table
+from reelfit.functions.literals import small_table
+from reelfit.storage.bundles import BundleError, find_bundle, load_bundle, save_bundle
+from reelfit.storage.scratch import materialize, shared_folder
+from reelfit.storage.stages import Stages
 from tests.support import assert_rows
 
 

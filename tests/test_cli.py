@@ -1,7 +1,7 @@
 """The command line."""
 
 from reelfit.cli import jobs, main
-from reelfit.sources.bundles import load_bundle
+from reelfit.storage.bundles import load_bundle
 from tests.support import zipped
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from reelfit.functions.genres import STANDARD_GENRES, Genres
+from reelfit.functions.literals import small_table
 from reelfit.models.diagnostics import coverage_and_error
 from reelfit.models.effects import EffectModel, Shrinkage
 from reelfit.models.joint import fit_joint_effects
@@ -13,8 +14,8 @@ from reelfit.operators.features import Catalog
 from reelfit.plans import evaluation, prediction
 from reelfit.plans.inputs import Inputs
 from reelfit.plans.prediction_sql import COLD_START_PREDICTIONS
-from reelfit.sources.bundles import load_bundle
-from reelfit.sources.tables import SCHEMAS, small_table
+from reelfit.sources.tables import SCHEMAS
+from reelfit.storage.bundles import load_bundle
 from tests import brute_force
 from tests.support import assert_rows, given_data, rows_of, run_sql
 
@@ -142,7 +143,7 @@ def test_iterative_models_without_ratings(spark, empty_data):
 def test_neighbors_lower_the_holdout_error_where_ratings_are_few_and_elsewhere(spark):
     scores = evaluation.neighborhood_holdout_rmse(spark, given_data("sf0.01")).toArrow().to_pandas()
     for _, part in scores.groupby(scores.sparse_user | scores.sparse_movie):
-        before, after = ((part.n_test * part[name] ** 2).sum() for name in ("baseline_rmse", "rmse"))
+        before, after = (part.n_test @ part[name] ** 2 for name in ("baseline_rmse", "rmse"))
         assert after < 0.99 * before
 
 

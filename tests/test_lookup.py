@@ -29,7 +29,8 @@ def largest_partition(frame) -> int:
 def test_salted_join_equals_plain_join(facts, lookup, without_broadcast, how):
     salted, plain = attach(facts, lookup, how=how), facts.join(lookup.table, "key", how)
     assert salted.columns == plain.columns
-    assert_rows(salted.groupBy(salted.columns).count(), rows_of(plain.groupBy(plain.columns).count()))
+    found, wanted = (joined.groupBy(joined.columns).count() for joined in (salted, plain))
+    assert_rows(found, rows_of(wanted))
 
 
 def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup, without_broadcast):

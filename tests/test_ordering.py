@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reelfit.functions.literals import small_table
 from reelfit.operators.ordering import first_per_key, last_per_key, number_rows
 from reelfit.operators.quantiles import exact_quantiles
-from reelfit.sources.tables import small_table
 from tests.support import assert_rows, configured
 
 SHARES = (0, 0.25, 0.5, 0.75, 1)

@@ -40,7 +40,20 @@ def bowl(movie: float, user: float):
 )
 def test_where_the_search_ends(objective, best, n_tried, hit_cap):
     found = search(objective)
-    assert (found.shrinkage, len(found.steps), found.hit_cap) == (Shrinkage(*best), n_tried, hit_cap)
+    assert found.shrinkage == Shrinkage(*best)
+    assert (len(found.steps), found.hit_cap) == (n_tried, hit_cap)
+
+
+@pytest.mark.parametrize("movie", [0.2, 4.0, 4.4, 4.6, 9.9])
+def test_a_smooth_objective_takes_two_passes(movie):
+    passes = []
+
+    def score_grid(*axes):
+        passes.append(axes)
+        return {Shrinkage(*pair): bowl(movie, 5.3)(*pair) for pair in product(*axes)}
+
+    assert search_shrinkage(score_grid).shrinkage == Shrinkage(movie, 5.3)
+    assert len(passes) == 2
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
@@ -49,7 +62,7 @@ def test_batched_search_takes_the_steps_of_a_plain_one(movie, user, ripple):
     def objective(m, u):
         return bowl(movie, user)(m, u) + ripple * ((m + u) * 1.7 % 1)
 
-    steps = [(s.walk, s.movie / 10, s.user / 10, s.score, s.is_accepted) for s in search(objective).steps]
+    steps = [(walk, m / 10, u / 10, *rest) for walk, m, u, *rest in search(objective).steps]
     assert steps == [row[1:] for row in brute_force.search_trace(objective)]
 
 

@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
+from reelfit.functions.literals import small_table
 from reelfit.operators.sampling import Draw, sampled_rows
 from reelfit.operators.splits import (
     SplitError,
@@ -14,8 +15,7 @@ from reelfit.operators.splits import (
     split_ratings,
 )
 from reelfit.plans import preparation
-from reelfit.sources.bundles import load_bundle
-from reelfit.sources.tables import small_table
+from reelfit.storage.bundles import load_bundle
 from tests.support import assert_rows, rows_of, run_sql
 
 
@@ -75,7 +75,9 @@ def test_a_test_user_without_training_rows_is_reported(spark):
         require_known_ids(Splits(table))
 
 
-@pytest.mark.parametrize("parts", [([1], [3]), ([1, 2], [2, 3]), ([1, 1], [3]), ([1, 2, 3], [2, 2])])
+@pytest.mark.parametrize(
+    "parts", [([1], [3]), ([1, 2], [2, 3]), ([1, 1], [3]), ([1, 2, 3], [2, 2])]
+)
 def test_lost_or_doubled_rows_are_reported(spark, parts):
     whole, *tables = (small_table(spark, zip(ids), "row_id long") for ids in ([1, 2, 3], *parts))
     with pytest.raises(SplitError):

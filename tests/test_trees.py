@@ -1,11 +1,13 @@
 """Boosted trees: accuracy with the full settings, and the mechanics with a few rounds."""
 
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
 
 from reelfit.functions.genres import STANDARD_GENRES
+from reelfit.functions.literals import small_table
 from reelfit.functions.metrics import error, rmse
 from reelfit.models.boosting import (
     BoostedModel,
@@ -21,8 +23,8 @@ from reelfit.operators.features import Catalog
 from reelfit.plans import trees
 from reelfit.plans.prediction_sql import ADDITIVE_PREDICTIONS
 from reelfit.plans.trees_sql import HOLDOUT_BASELINE
-from reelfit.sources.bundles import load_bundle
-from reelfit.sources.tables import SCHEMAS, small_table
+from reelfit.sources.tables import SCHEMAS
+from reelfit.storage.bundles import load_bundle
 from tests import brute_force
 from tests.support import assert_rows, given_data, rows_of, run_sql
 
@@ -41,7 +43,8 @@ def by_years(spark, stars):
 
 
 def fit(ratings, catalog, settings: TreeSettings) -> BoostedModel:
-    return BoostedModel.fit(ratings, training_totals(ratings, catalog), BASIC, BASIC.preset, settings)
+    totals = training_totals(ratings, catalog)
+    return BoostedModel.fit(ratings, totals, BASIC, BASIC.preset, settings)
 
 
 def test_final_model_beats_the_additive_one_on_the_holdout(spark, tmp_path):
@@ -120,7 +123,7 @@ def test_grid_search_marks_the_best_and_restarts_without_fitting(
     spark, odd_data, shared_output, monkeypatch
 ):
     rows = rows_of(trees.boosted_grid_search(spark, odd_data, shared_output, (1, 2)))
-    assert [row[:3] for row in rows] == [(n, d, r) for n in (1, 2) for d in (3, 6) for r in (10, 30)]
+    assert [row[:3] for row in rows] == list(product((1, 2), (3, 6), (10, 30)))
     assert [row for row in rows if row[6]] == [min(rows, key=lambda row: row[5])]
     assert np.ptp([row[3] for row in rows]) < 1e-12
     assert all(longer[4] <= shorter[4] for shorter, longer in zip(rows[:4], rows[4:]))
