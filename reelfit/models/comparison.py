@@ -14,8 +14,9 @@ from reelfit.functions.literals import small_table
 from reelfit.functions.metrics import error, rmse
 from reelfit.models.boosting import BoostedModel, TreeSettings
 from reelfit.models.effects import Shrinkage
+from reelfit.models.experiment import Experiment, across_splits
 from reelfit.models.families import Family
-from reelfit.models.grid import Experiment, across_splits
+from reelfit.models.grid import AdditiveScorer
 from reelfit.models.search import tune_additive
 from reelfit.models.totals import training_totals
 from reelfit.models.trials import Trial, learning_curves
@@ -30,19 +31,20 @@ class ScoringError(RuntimeError):
     """A hold-out row got no prediction, several, or one that isn't finite."""
 
 
-def plain_and_regularized(experiment: Experiment, family: Family) -> DataFrame:
+def plain_and_regularized(scorer: AdditiveScorer, family: Family) -> DataFrame:
     """The additive model's scores per split, without shrinkage and with the family's preset."""
-    scores = experiment.scores(family.genres, [Shrinkage(), family.preset])
+    scores = scorer.pairs(family.genres, [Shrinkage(), family.preset])
     regularized = F.expr("lambda_movie != 0 OR lambda_user != 0").alias("regularized")
     return scores.select("split_id", regularized, *scores.columns[1:])
 
 
 def tune_families(stages: Stages, experiment: Experiment, families: Sequence[Family]) -> DataFrame:
     """The outcome of each family's shrinkage search. Each is saved, with its steps, when done."""
+    scorer = AdditiveScorer.on(experiment)
 
     def saved_outcome(family: Family) -> DataFrame:
         def tune() -> dict[str, DataFrame]:
-            search = tune_additive(experiment, family.genres)
+            search = tune_additive(scorer, family.genres)
             outcome = search.outcome(stages.spark, family.name)
             return {"outcome": outcome, "steps": search.trace(stages.spark)}
 
@@ -65,6 +67,7 @@ def compare_models(
     They are the additive and the boosted model, each without shrinkage and (``reg_``) with the
     pair tuned for the additive one.
     """
+    scorer = AdditiveScorer.on(experiment)
     variants = [
         (prefix, family, shrinkage)
         for family in tuned
@@ -75,7 +78,7 @@ def compare_models(
         prefix, family, shrinkage = variant
         name = f"{prefix}additive_{family.name}"
         saved = stages.run(
-            name, lambda: {"scores": experiment.scores(family.genres, [shrinkage])}, variant
+            name, lambda: {"scores": scorer.pairs(family.genres, [shrinkage])}, variant
         )
         return saved["scores"].withColumns({"model": F.lit(name), "baseline_rmse": F.col("rmse")})
 

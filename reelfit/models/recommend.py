@@ -70,7 +70,7 @@ def _search_all_blocks(
     """
     n_spare = math.ceil(k / _BLOCK)
     positions = Lookup(ranked, "movie_id", n_movies).select("position")
-    own = attach(attach(rated, users.select(), how="left_semi"), positions, how="inner")
+    own = attach(rated, users.select(), positions, how="inner")
     before_first = users.table.selectExpr("user_id", "-1L AS block", "0L AS bits")
     with_spares = (
         own.select("user_id", *_block_and_bit())

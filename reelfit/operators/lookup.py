@@ -1,7 +1,8 @@
 """Many-to-one joins that hold up when the lookup table is huge and one key is everywhere.
 
-A table whose measured size is under the broadcast limit is broadcast. Any other is joined by a
-shuffle in which the frequent keys, null among them, are salted across many tasks.
+A table whose measured size is under the broadcast limit is broadcast. If it is larger but the rows
+that need it are few, it is first cut down to their keys. Otherwise it is joined by a shuffle in
+which the frequent keys, null among them, are salted across many tasks.
 """
 
 from __future__ import annotations
@@ -66,6 +67,41 @@ class Lookup:
         limit = _broadcast_limit(self.table.sparkSession)
         return limit > 0 and self.size_in_bytes <= limit
 
+    def narrowed_to(self, facts: DataFrame) -> Lookup:
+        """Just the rows that ``facts`` asks for, if its keys fit a broadcast; otherwise all."""
+        wanted = facts.select(self.key).distinct()
+        keys = Lookup(wanted, self.key, wanted.count())
+        if not keys.fits_broadcast:
+            return self
+        return Lookup(attach(self.table, keys, how="left_semi"), self.key, keys.max_rows)
+
+
+@dataclass(frozen=True, eq=False)
+class KeySample:
+    """What a sample says about a join key: its size in all rows, and the values that are hot.
+
+    ``hot`` has ``hot_key`` and the ``n_salts`` it needs, in under two rows per shuffle partition.
+    """
+
+    key: str
+    estimated_bytes: float
+    hot: DataFrame
+
+    def salt(self, facts: DataFrame) -> DataFrame:
+        """Add a ``salt`` that divides the rows of each hot key."""
+        # Salting by source partition spreads even identical rows. Unlike a random salt, it doesn't
+        # depend on row order, so a task that is run again sends every row where it went before.
+        return self._with_salt(facts, F.spark_partition_id() % F.col("n_salts"))
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat the row of each hot key once for every ``salt``."""
+        return self._with_salt(table, F.expr("explode(sequence(0, n_salts - 1))"))
+
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+        is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
+        marked = frame.join(F.broadcast(self.hot), is_hot, "left").fillna(1, ["n_salts"])
+        return marked.withColumn("salt", salt).drop("hot_key", "n_salts")
+
 
 def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup onto ``facts``; ``how`` is left, inner, left_semi or left_anti."""
@@ -74,57 +110,46 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
         if lookup.fits_broadcast:
             joined = joined.join(F.broadcast(lookup.table), lookup.key, how)
         else:
-            joined = _salted_join(joined, lookup, hot_keys(facts, lookup.key), how)
+            joined = _join_large(joined, lookup, facts, how)
     added = [name for name in joined.columns if name not in facts.columns]
     return joined.select(*facts.columns, *added)
 
 
-def hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The keys that would overload a task, as ``hot_key``, and the ``n_salts`` each needs.
-
-    There are fewer than two per shuffle partition, which bounds the table whatever the data.
-    """
+def sample_keys(facts: DataFrame, key: str) -> KeySample:
+    """Find the keys that would overload a task."""
     spark = facts.sparkSession
     n_slots = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sample = facts.select(F.col(key).alias("hot_key")).sample(_SAMPLED_SHARE, seed=0)
     # The rollup's grand total sorts first, followed by the commonest keys.
-    commonest = (
+    counts = (
         sample.rollup("hot_key")
         .agg(F.grouping("hot_key").alias("is_total"), F.count("*").alias("n"))
         .orderBy(F.desc("is_total"), F.desc("n"))
         .take(n_slots + 1)
     )
-    salts = [(row.hot_key, math.ceil(n_slots * row.n / commonest[0].n)) for row in commonest[1:]]
+    n_sampled = counts[0].n if counts else 0
+    salts = [(row.hot_key, math.ceil(n_slots * row.n / n_sampled)) for row in counts[1:]]
     schema = f"hot_key {dict(facts.dtypes)[key]}, n_salts int"
-    return small_table(spark, [(value, n) for value, n in salts if n > 1], schema)
+    hot = small_table(spark, [(value, n) for value, n in salts if n > 1], schema)
+    return KeySample(key, n_sampled / _SAMPLED_SHARE * _fixed_width(sample.schema), hot)
 
 
-def colocate(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Bring the rows of each key into one partition, and those of a hot key into a few."""
-    return _with_salt(facts, key, hot).repartition(key, "salt").drop("salt")
+def colocate(facts: DataFrame, keys: KeySample) -> DataFrame:
+    """Put the rows of each key next to each other, and those of a hot key in a few runs."""
+    gathered = keys.salt(facts).repartition(keys.key, "salt").drop("salt")
+    return gathered.sortWithinPartitions(keys.key)
 
 
-def _salted_join(facts: DataFrame, lookup: Lookup, hot: DataFrame, how: str) -> DataFrame:
-    copies = (
-        _with_n_salts(lookup.table, lookup.key, hot)
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
-        .drop("n_salts")
-    )
-    salted = _with_salt(facts, lookup.key, hot)
+def _join_large(joined: DataFrame, lookup: Lookup, facts: DataFrame, how: str) -> DataFrame:
+    """Join onto ``joined``, judging its keys by the ``facts`` it comes from, which cost less."""
+    keys = sample_keys(facts, lookup.key)
+    if keys.estimated_bytes < _broadcast_limit(facts.sparkSession):
+        lookup = lookup.narrowed_to(facts)
+        if lookup.fits_broadcast:
+            return joined.join(F.broadcast(lookup.table), lookup.key, how)
     # The hint stops Spark from broadcasting on the strength of a compressed file size.
-    return salted.join(copies.hint("merge"), [lookup.key, "salt"], how).drop("salt")
-
-
-def _with_n_salts(frame: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    marked = frame.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("hot_key")), "left")
-    return marked.drop("hot_key").withColumn("n_salts", F.coalesce("n_salts", F.lit(1)))
-
-
-def _with_salt(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    # Salting by source partition spreads even identical rows. Unlike a random salt, it doesn't
-    # depend on row order, so a task that is run again sends every row where it went before.
-    salt = F.spark_partition_id() % F.col("n_salts")
-    return _with_n_salts(facts, key, hot).withColumn("salt", salt).drop("n_salts")
+    copies = keys.replicate(lookup.table).hint("merge")
+    return keys.salt(joined).join(copies, [lookup.key, "salt"], how).drop("salt")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

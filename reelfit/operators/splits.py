@@ -72,37 +72,22 @@ def split_ratings(ratings: DataFrame, draw: Draw) -> Splits:
     """Draw stratified test candidates and return to training those a model couldn't score.
 
     A candidate stays in the test set if its user and its movie each occur among the rows that
-    weren't drawn. Only the exceptions are looked up: the ids all of whose rows were drawn. The
-    result is cheap to read many times.
+    weren't drawn. The result is cheap to read many times.
     """
     flags = [f"is_candidate_{no}" for no in draw.sample_numbers]
-    flagged = draw_samples(ratings, draw).select(*ratings.columns, *flags)
+    return _keep_scorable(draw_samples(ratings, draw).select(*ratings.columns, *flags), flags)
 
-    exceptions = materialize(_ids_flagged_throughout(flagged, flags))
-    n_exceptions = exceptions.count()
-    lookups = [
-        Lookup(
-            exceptions.where(F.col("kind") == kind).select(
-                F.col("id").alias(key), *(F.col(flag).alias(f"{key}_{flag}") for flag in flags)
-            ),
-            key,
-            n_exceptions,
-        )
-        for kind, key in enumerate(_KEYS)
-    ]
-    if all(lookup.fits_broadcast for lookup in lookups):
-        checked = attach(flagged, *lookups)
-    else:
-        # Only the candidates go through the shuffle joins, and only once.
-        candidates = materialize(attach(flagged.where(_any_of(flags)), *lookups))
-        checked = candidates.unionByName(flagged.where(~_any_of(flags)), allowMissingColumns=True)
 
-    def stays(flag: str) -> Column:
-        user_is_lost, movie_is_lost = (F.col(f"{key}_{flag}").eqNullSafe(True) for key in _KEYS)
-        return F.col(flag) & ~user_is_lost & ~movie_is_lost
+def split_at_positions(numbered: DataFrame, positions: DataFrame, n_splits: int) -> Splits:
+    """Like ``split_ratings``, but with candidates from index lists, such as another tool drew.
 
-    tests = [stays(flag).alias(f"is_test_{no}") for no, flag in zip(draw.sample_numbers, flags)]
-    return Splits(checked.select(*flagged.columns, *tests))
+    ``numbered`` comes from ``number_rows``. ``positions`` lists a ``split_id`` from 1 and a
+    ``row_no`` per candidate.
+    """
+    flags = {f"is_candidate_{no}": F.col("split_id") == no for no in range(1, n_splits + 1)}
+    listed = positions.groupBy("row_no").agg(*(F.bool_or(flags[n]).alias(n) for n in flags))
+    flagged = numbered.join(listed, "row_no", "left").fillna(False, list(flags))
+    return _keep_scorable(materialize(flagged), list(flags))
 
 
 def require_known_ids(splits: Splits) -> None:
@@ -144,6 +129,35 @@ def audit_splits(splits: Splits) -> DataFrame:
     return summary.select(F.inline("splits"))
 
 
+def _keep_scorable(flagged: DataFrame, flags: Sequence[str]) -> Splits:
+    """Decide which candidates test, looking up only the ids all of whose rows are candidates."""
+    exceptions = materialize(_ids_flagged_throughout(flagged, flags))
+    n_exceptions = exceptions.count()
+    lookups = [
+        Lookup(
+            exceptions.where(F.col("kind") == kind).select(
+                F.col("id").alias(key), *(F.col(flag).alias(f"{key}_{flag}") for flag in flags)
+            ),
+            key,
+            n_exceptions,
+        )
+        for kind, key in enumerate(_KEYS)
+    ]
+    if all(lookup.fits_broadcast for lookup in lookups):
+        checked = attach(flagged, *lookups)
+    else:
+        # Only the candidates go through the shuffle joins, and only once.
+        candidates = materialize(attach(flagged.where(_any_of(flags)), *lookups))
+        checked = candidates.unionByName(flagged.where(~_any_of(flags)), allowMissingColumns=True)
+
+    def stays(flag: str) -> Column:
+        user_is_lost, movie_is_lost = (F.col(f"{key}_{flag}").eqNullSafe(True) for key in _KEYS)
+        return F.col(flag) & ~user_is_lost & ~movie_is_lost
+
+    tests = [stays(flag).alias(f"is_test_{no}") for no, flag in enumerate(flags, 1)]
+    return Splits(checked.select(*flagged.columns, *tests))
+
+
 def _ids_flagged_throughout(ratings: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Users (``kind`` 0) and movies (1) that have some flag on all their rows, and which flags."""
     ids = ratings.select(*_KEYS, *flags).select(

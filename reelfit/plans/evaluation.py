@@ -11,8 +11,9 @@ from reelfit.functions.genres import Genres
 from reelfit.models import diagnostics
 from reelfit.models.comparison import plain_and_regularized
 from reelfit.models.effects import EffectModel, Shrinkage
+from reelfit.models.experiment import Experiment, across_splits
 from reelfit.models.families import BASIC, TWO_GENRE, all_genre
-from reelfit.models.grid import Experiment, across_splits
+from reelfit.models.grid import AdditiveScorer
 from reelfit.models.neighbors import NeighborhoodModel, gain_by_support
 from reelfit.models.search import tune_additive
 from reelfit.models.totals import training_totals
@@ -25,34 +26,34 @@ _GRID_LAMBDAS = range(11)
 
 def additive_basic_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score movie and user effects on the three splits, with and without shrinkage."""
-    return plain_and_regularized(_experiment(Inputs(spark, data_dir)), BASIC)
+    return plain_and_regularized(_scorer(Inputs(spark, data_dir)), BASIC)
 
 
 def additive_two_genre_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the model with Drama and Horror effects on the splits, with and without shrinkage."""
     inputs = Inputs(spark, data_dir)
-    experiment = _experiment(inputs, inputs.catalog(Genres(TWO_GENRE.genres)))
-    return plain_and_regularized(experiment, TWO_GENRE)
+    scorer = _scorer(inputs, inputs.catalog(Genres(TWO_GENRE.genres)))
+    return plain_and_regularized(scorer, TWO_GENRE)
 
 
 def additive_all_genre_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the model with all genre effects on the three splits, with and without shrinkage."""
     inputs = Inputs(spark, data_dir)
-    return plain_and_regularized(_experiment(inputs, inputs.catalog()), all_genre(inputs.genres))
+    return plain_and_regularized(_scorer(inputs, inputs.catalog()), all_genre(inputs.genres))
 
 
 def lambda_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every pair of whole movie and user lambdas from 0 to 10 on the splits, in one pass."""
-    experiment, keys = _experiment(Inputs(spark, data_dir)), ["lambda_movie", "lambda_user"]
-    scores = experiment.grid_scores(BASIC.genres, _GRID_LAMBDAS, _GRID_LAMBDAS)
+    scorer, keys = _scorer(Inputs(spark, data_dir)), ["lambda_movie", "lambda_user"]
+    scores = scorer.grid(BASIC.genres, _GRID_LAMBDAS, _GRID_LAMBDAS)
     whole = {key: F.col(key).cast("int") for key in keys}
-    return across_splits(scores, keys, experiment.splits.ids).withColumns(whole)
+    return across_splits(scores, keys, scorer.experiment.splits.ids).withColumns(whole)
 
 
 def lambda_search_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every step of the all-genre shrinkage search, to see where and why it stopped."""
     inputs = Inputs(spark, data_dir)
-    return tune_additive(_experiment(inputs, inputs.catalog()), inputs.genres.labels).trace(spark)
+    return tune_additive(_scorer(inputs, inputs.catalog()), inputs.genres.labels).trace(spark)
 
 
 def feed_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,5 +135,5 @@ def residual_by_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.residual_per_years(model, ratings)
 
 
-def _experiment(inputs: Inputs, catalog: Catalog | None = None) -> Experiment:
-    return Experiment.on(inputs.resampled(), catalog)
+def _scorer(inputs: Inputs, catalog: Catalog | None = None) -> AdditiveScorer:
+    return AdditiveScorer.on(Experiment.on(inputs.resampled(), catalog))

@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.ml.util import MLWritable
@@ -66,6 +66,18 @@ class Bundle(Mapping[str, DataFrame]):
         """The version folders that hold some of this bundle."""
         return {self.version}.union(*self.manifest["bytes"].values())
 
+    def size_in_bytes(self) -> int:
+        """The size of all its files when they were saved."""
+        return sum(size for sizes in self.manifest["bytes"].values() for size in sizes.values())
+
+    def part(self, versions: Collection[str]) -> Bundle:
+        """Only the rows that the given versions added."""
+        sizes = {
+            name: {version: size for version, size in per_version.items() if version in versions}
+            for name, per_version in self.manifest["bytes"].items()
+        }
+        return replace(self, manifest={**self.manifest, "bytes": sizes})
+
     def require_intact(self) -> Bundle:
         """This bundle, if every folder still has the size with which it was saved."""
         for name, sizes in self.manifest["bytes"].items():

@@ -52,7 +52,7 @@ class LiveTables:
         if find_bundle(spark, self._tables) is None:
             no_rows = small_table(spark, [], self.stream.schema.toDDL())
             first = self.initial or self.increments(no_rows)
-            save_bundle(spark, self._tables, first, notes={"batch_id": -1, "n_increments": 0})
+            save_bundle(spark, self._tables, first, notes={"batch_id": -1})
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._absorb)
         with _defaults(spark, _STATE_DEFAULTS):
@@ -86,15 +86,15 @@ class LiveTables:
             batch.unpersist()
 
     def _save(self, saved: Bundle, increments: Mapping[str, DataFrame], batch_id: int) -> None:
-        n_increments, append_to = saved.notes["n_increments"] + 1, saved
-        if self.merge and n_increments > self.max_increments:
-            increments = {name: saved[name].unionByName(rows) for name, rows in increments.items()}
-            n_increments, append_to = 0, None
+        kept = saved
+        if self.merge and len(saved.versions_in_use()) > self.max_increments:
             self._remove_own_versions_before(saved)
+            kept, folded = _keep_and_fold(saved)
+            increments = {name: folded[name].unionByName(rows) for name, rows in increments.items()}
         if self.merge:
             increments = {name: self.merge(rows) for name, rows in increments.items()}
-        notes = {"batch_id": batch_id, "n_increments": n_increments}
-        new = save_bundle(saved.spark, self._tables, increments, notes=notes, append_to=append_to)
+        notes = {"batch_id": batch_id}
+        new = save_bundle(saved.spark, self._tables, increments, notes=notes, append_to=kept)
         self._own_versions.append(new.version)
 
     def _remove_own_versions_before(self, saved: Bundle) -> None:
@@ -104,6 +104,14 @@ class LiveTables:
             self._own_versions.remove(version)
 
 
+def _keep_and_fold(saved: Bundle) -> tuple[Bundle | None, Bundle]:
+    """What to keep and what to fold: the largest version stays until the others outgrow it."""
+    versions = saved.versions_in_use()
+    largest = max(versions, key=lambda version: saved.part({version}).size_in_bytes())
+    base, rest = saved.part({largest}), saved.part(versions - {largest})
+    return (base, rest) if 0 < rest.size_in_bytes() < base.size_in_bytes() else (None, saved)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset. A stream copies them as it starts."""

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelfit.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, attach, colocate, hot_keys
+from reelfit.functions.literals import small_table
+from reelfit.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, attach, colocate, sample_keys
 from tests.support import assert_rows, configured, rows_of
 
 N_FACTS = 60_000
@@ -36,11 +37,22 @@ def test_salted_join_equals_plain_join(facts, lookup, without_broadcast, how):
 def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup, without_broadcast):
     settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with configured(spark, settings):
-        hot = hot_keys(facts, "key")
-        assert {row.hot_key for row in hot.collect()} == {1, None}
+        keys = sample_keys(facts, "key")
+        assert {row.hot_key for row in keys.hot.collect()} == {1, None}
         assert largest_partition(facts.repartition("key")) > N_FACTS / 3
         assert largest_partition(attach(facts, lookup)) < N_FACTS / 8
-        assert largest_partition(colocate(facts, "key", hot)) < N_FACTS / 8
+        assert largest_partition(colocate(facts, keys)) < N_FACTS / 8
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, lookup, capsys, how):
+    few = small_table(spark, [(3,), (3,), (950,), (None,)], "key bigint")
+    with configured(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        assert not lookup.fits_broadcast
+        joined = attach(few, lookup, how=how)
+    assert_rows(joined, rows_of(few.join(lookup.table, "key", how)))
+    joined.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
 
 
 def test_long_texts_count_toward_the_broadcast_limit(spark):

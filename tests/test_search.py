@@ -75,11 +75,11 @@ def test_trace_on_supplied_tables(spark):
 def test_tuning_restarts_with_the_unfinished_family(spark, odd_data, tmp_path, monkeypatch):
     searched = []
 
-    def stopping_once(experiment, genres):
+    def stopping_once(scorer, genres):
         searched.append(genres)
         if genres == TWO_GENRE.genres and searched.count(genres) == 1:
             raise InterruptedError
-        return tune_additive(experiment, genres)
+        return tune_additive(scorer, genres)
 
     monkeypatch.setattr(comparison, "tune_additive", stopping_once)
     with pytest.raises(InterruptedError):

@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 
 from reelfit.functions.literals import small_table
+from reelfit.operators.ordering import number_rows
 from reelfit.operators.sampling import Draw, sampled_rows
 from reelfit.operators.splits import (
     SplitError,
     Splits,
     require_known_ids,
     require_partition,
+    split_at_positions,
     split_ratings,
 )
 from reelfit.plans import preparation
@@ -68,6 +70,16 @@ def test_candidates_return_together_if_they_are_all_a_user_has(spark):
     assert_rows(pair, [(no, no in drawn, no == drawn[3]) for no in range(40)])
 
 
+def test_index_lists_address_rows_by_position(spark):
+    rows = [(50, 1, 1), (10, 1, 1), (30, 2, 1), (20, 1, 1)]
+    ratings = small_table(spark, rows, "row_id long, user_id long, movie_id long")
+    lists = small_table(spark, [(1, 1), (1, 1), (1, 3), (2, 4), (2, 9)], "split_id int, row_no int")
+    splits = split_at_positions(number_rows(ratings, ["row_id"]), lists, 2)
+    candidates = splits.stacked().where("is_candidate").select("split_id", "row_id", "is_test")
+    assert_rows(candidates, [(1, 10, True), (1, 30, False), (2, 50, True)])
+    assert splits.train(1).count() == 3
+
+
 def test_a_test_user_without_training_rows_is_reported(spark):
     rows = [(1, 1, False), (2, 1, True)]
     table = small_table(spark, rows, "user_id long, movie_id long, is_test_1 boolean")
