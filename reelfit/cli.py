@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -53,6 +54,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and carry out the command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reelfit").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -66,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir", help="folder of input tables, text files or zip archives")
     run.add_argument("output_dir", nargs="?", help="where to save the results")
+    run.add_argument("--splits", help="folder of saved train/test pairs to score on")
     boosting = run.add_argument_group("jobs that fit trees")
     boosting.add_argument("--rounds", type=int, default=TreeSettings.n_rounds)
     boosting.add_argument("--depth", type=int, default=TreeSettings.max_depth)
@@ -92,6 +96,7 @@ def _run(options: argparse.Namespace) -> None:
     spark, job = build_session(), jobs()[options.job]
     offered = {
         "output_dir": options.output_dir,
+        "splits_dir": options.splits,
         "trees": TreeSettings(options.rounds, options.depth, options.rate),
         "members": Members(options.ratings_member, options.movies_member),
     }

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from reelfit.functions.metrics import error, rmse
 from reelfit.models.boosting import BoostedModel, TreeSettings
 from reelfit.models.effects import Shrinkage
 from reelfit.models.experiment import Experiment, across_splits
-from reelfit.models.families import Family
+from reelfit.models.families import Family, study_families
 from reelfit.models.grid import AdditiveScorer
 from reelfit.models.search import tune_additive
 from reelfit.models.totals import training_totals
 from reelfit.models.trials import Trial, learning_curves
 from reelfit.operators.features import Catalog
+from reelfit.operators.splits import Splits, saved_splits
+from reelfit.storage.bundles import Bundle
 from reelfit.storage.stages import Stages
 
 _MODEL = ("model", "lambda_movie", "lambda_user")
@@ -38,64 +41,89 @@ def plain_and_regularized(scorer: AdditiveScorer, family: Family) -> DataFrame:
     return scores.select("split_id", regularized, *scores.columns[1:])
 
 
-def tune_families(stages: Stages, experiment: Experiment, families: Sequence[Family]) -> DataFrame:
-    """The outcome of each family's shrinkage search. Each is saved, with its steps, when done."""
-    scorer = AdditiveScorer.on(experiment)
+@dataclass(frozen=True, eq=False)
+class Comparison:
+    """The study's families, tuned and ranked on the same splits in stages that survive a stop.
 
-    def saved_outcome(family: Family) -> DataFrame:
-        def tune() -> dict[str, DataFrame]:
-            search = tune_additive(scorer, family.genres)
-            outcome = search.outcome(stages.spark, family.name)
-            return {"outcome": outcome, "steps": search.trace(stages.spark)}
-
-        return stages.run(family.name, tune, family)["outcome"]
-
-    return reduce(DataFrame.union, map_concurrently(stages.spark, saved_outcome, families))
-
-
-def shrinkage_per_family(lambdas: DataFrame, families: Sequence[Family]) -> dict[Family, Shrinkage]:
-    """The pairs in a table with one row per family."""
-    pairs = {row.family: Shrinkage(row.lambda_movie, row.lambda_user) for row in lambdas.collect()}
-    return {family: pairs[family.name] for family in families}
+    ``draw_splits`` is only called if the stages hold no splits yet.
+    """
 
+    stages: Stages
+    draw_splits: Callable[[], Splits]
+    catalog: Catalog
+
+    def lambdas(self) -> DataFrame:
+        """The outcome of each family's shrinkage search."""
+
+        def tune_all() -> dict[str, DataFrame]:
+            outcomes = self._per_family(partial(self._tune, self._scorer))
+            return {"lambdas": reduce(DataFrame.union, outcomes)}
+
+        return self.stages.run("lambdas", tune_all, self._families)["lambdas"]
+
+    def scores(self, trees: TreeSettings) -> Bundle:
+        """The ``leaderboard`` and ``split_scores`` of four models per family.
+
+        They are the additive and the boosted model, each without shrinkage and (``reg_``) with the
+        pair tuned for the additive one.
+        """
+        return self.stages.run("scores", lambda: self._score_all(trees), (self._families, trees))
+
+    @property
+    def _families(self) -> tuple[Family, ...]:
+        return study_families(self.catalog.genres)
+
+    @cached_property
+    def _scorer(self) -> AdditiveScorer:
+        splits = saved_splits(self.stages, self.draw_splits)
+        return AdditiveScorer.on(Experiment.on(splits, self.catalog))
+
+    def _per_family(self, action: Callable[[Family], DataFrame]) -> list[DataFrame]:
+        return map_concurrently(self.stages.spark, action, self._families)
+
+    def _tune(self, scorer: AdditiveScorer, family: Family) -> DataFrame:
+        def search() -> dict[str, DataFrame]:
+            spark, found = self.stages.spark, tune_additive(scorer, family.genres)
+            return {"outcome": found.outcome(spark, family.name), "steps": found.trace(spark)}
+
+        return self.stages.within("tuning").run(family.name, search, family)["outcome"]
+
+    def _score_all(self, trees: TreeSettings) -> dict[str, DataFrame]:
+        tuned, scorer = shrinkage_per_family(self.lambdas()), self._scorer
+        stages, split_ids = self.stages.within("models"), scorer.experiment.splits.ids
+        variants = [
+            (prefix, family, shrinkage)
+            for family in self._families
+            for prefix, shrinkage in (("", Shrinkage()), ("reg_", tuned[family.name]))
+        ]
+
+        def additive_scores(variant: tuple[str, Family, Shrinkage]) -> DataFrame:
+            prefix, family, shrinkage = variant
+            name = f"{prefix}additive_{family.name}"
+            scores = stages.run(
+                name, lambda: {"scores": scorer.pairs(family.genres, [shrinkage])}, variant
+            )["scores"]
+            return scores.withColumns({"model": F.lit(name), "baseline_rmse": F.col("rmse")})
+
+        trials = [
+            Trial(f"{prefix}boosted_{family.name}", family, shrinkage, trees)
+            for prefix, family, shrinkage in variants
+        ]
+        additive, boosted = run_concurrently(
+            stages.spark,
+            lambda: map_concurrently(stages.spark, additive_scores, variants),
+            lambda: learning_curves(stages, scorer.experiment, trials).where("is_last_round"),
+        )
+        split_scores = reduce(
+            DataFrame.union, (part.select(*_MODEL, *_SPLIT_SCORE) for part in [*additive, boosted])
+        )
+        leaderboard = across_splits(split_scores, _MODEL, split_ids, ["baseline_rmse"])
+        return {"leaderboard": leaderboard, "split_scores": split_scores}
 
-def compare_models(
-    stages: Stages, experiment: Experiment, tuned: Mapping[Family, Shrinkage], trees: TreeSettings
-) -> dict[str, DataFrame]:
-    """The ``leaderboard`` and ``split_scores`` of four models per family.
 
-    They are the additive and the boosted model, each without shrinkage and (``reg_``) with the
-    pair tuned for the additive one.
-    """
-    scorer = AdditiveScorer.on(experiment)
-    variants = [
-        (prefix, family, shrinkage)
-        for family in tuned
-        for prefix, shrinkage in (("", Shrinkage()), ("reg_", tuned[family]))
-    ]
-
-    def additive_scores(variant: tuple[str, Family, Shrinkage]) -> DataFrame:
-        prefix, family, shrinkage = variant
-        name = f"{prefix}additive_{family.name}"
-        saved = stages.run(
-            name, lambda: {"scores": scorer.pairs(family.genres, [shrinkage])}, variant
-        )
-        return saved["scores"].withColumns({"model": F.lit(name), "baseline_rmse": F.col("rmse")})
-
-    trials = [
-        Trial(f"{prefix}boosted_{family.name}", family, shrinkage, trees)
-        for prefix, family, shrinkage in variants
-    ]
-    additive, boosted = run_concurrently(
-        stages.spark,
-        lambda: map_concurrently(stages.spark, additive_scores, variants),
-        lambda: learning_curves(stages, experiment, trials).where("is_last_round"),
-    )
-    split_scores = reduce(
-        DataFrame.union, (scores.select(*_MODEL, *_SPLIT_SCORE) for scores in [*additive, boosted])
-    )
-    leaderboard = across_splits(split_scores, _MODEL, experiment.splits.ids, ["baseline_rmse"])
-    return {"leaderboard": leaderboard, "split_scores": split_scores}
+def shrinkage_per_family(lambdas: DataFrame) -> dict[str, Shrinkage]:
+    """The pairs in a table with one row per family, by the family's name."""
+    return {row.family: Shrinkage(row.lambda_movie, row.lambda_user) for row in lambdas.collect()}
 
 
 def score_holdout(

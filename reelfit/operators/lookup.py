@@ -89,9 +89,11 @@ class KeySample:
 
     def salt(self, facts: DataFrame) -> DataFrame:
         """Add a ``salt`` that divides the rows of each hot key."""
-        # Salting by source partition spreads even identical rows. Unlike a random salt, it doesn't
-        # depend on row order, so a task that is run again sends every row where it went before.
-        return self._with_salt(facts, F.spark_partition_id() % F.col("n_salts"))
+        # The salt comes from another column and from the source partition, which spreads even
+        # identical rows. Unlike a random salt it doesn't depend on row order, so a task that is
+        # run again sends every row where it went before.
+        other = next((name for name in facts.columns if name != self.key), self.key)
+        return self._with_salt(facts, F.pmod(F.hash(other, F.spark_partition_id()), "n_salts"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once for every ``salt``."""

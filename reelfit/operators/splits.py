@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.sampling import Draw, draw_samples
 from reelfit.storage.scratch import materialize
+from reelfit.storage.stages import Stages
 
 # The study's draws: a tenth as final hold-out, then three 90/10 pairs from the rest.
 HOLDOUT_DRAW = Draw(seed=1, times=1, share=0.1)
@@ -90,6 +91,11 @@ def split_at_positions(numbered: DataFrame, positions: DataFrame, n_splits: int)
     return _keep_scorable(materialize(flagged), list(flags))
 
 
+def saved_splits(stages: Stages, draw_splits: Callable[[], Splits]) -> Splits:
+    """Splits that are drawn and written once for all jobs and restarts that share the stages."""
+    return Splits(stages.run("splits", lambda: {"splits": draw_splits().table})["splits"])
+
+
 def require_known_ids(splits: Splits) -> None:
     """Raise ``SplitError`` if a split tests on a user or movie that it doesn't train on."""
     flags = [f"is_test_{split_id}" for split_id in splits.ids]

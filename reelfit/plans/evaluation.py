@@ -1,4 +1,8 @@
-"""Jobs that score the additive models, tune their shrinkage and look into their errors."""
+"""Jobs that score the additive models, tune their shrinkage and look into their errors.
+
+The jobs on the three train/test pairs draw them anew, unless ``splits_dir`` names the output folder
+of a job that saves them, such as ``repeated_splits``.
+"""
 
 from __future__ import annotations
 
@@ -19,41 +23,54 @@ from reelfit.models.search import tune_additive
 from reelfit.models.totals import training_totals
 from reelfit.operators.correlations import strongest_genres
 from reelfit.operators.features import Catalog
+from reelfit.operators.splits import Splits
 from reelfit.plans.inputs import Inputs
 
 _GRID_LAMBDAS = range(11)
 
 
-def additive_basic_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def additive_basic_rmse(
+    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+) -> DataFrame:
     """Score movie and user effects on the three splits, with and without shrinkage."""
-    return plain_and_regularized(_scorer(Inputs(spark, data_dir)), BASIC)
+    return plain_and_regularized(_scorer(Inputs(spark, data_dir).pairs(splits_dir)), BASIC)
 
 
-def additive_two_genre_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def additive_two_genre_rmse(
+    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+) -> DataFrame:
     """Score the model with Drama and Horror effects on the splits, with and without shrinkage."""
     inputs = Inputs(spark, data_dir)
-    scorer = _scorer(inputs, inputs.catalog(Genres(TWO_GENRE.genres)))
+    scorer = _scorer(inputs.pairs(splits_dir), inputs.catalog(Genres(TWO_GENRE.genres)))
     return plain_and_regularized(scorer, TWO_GENRE)
 
 
-def additive_all_genre_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def additive_all_genre_rmse(
+    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+) -> DataFrame:
     """Score the model with all genre effects on the three splits, with and without shrinkage."""
     inputs = Inputs(spark, data_dir)
-    return plain_and_regularized(_scorer(inputs, inputs.catalog()), all_genre(inputs.genres))
+    scorer = _scorer(inputs.pairs(splits_dir), inputs.catalog())
+    return plain_and_regularized(scorer, all_genre(inputs.genres))
 
 
-def lambda_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def lambda_grid_scores(
+    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+) -> DataFrame:
     """Score every pair of whole movie and user lambdas from 0 to 10 on the splits, in one pass."""
-    scorer, keys = _scorer(Inputs(spark, data_dir)), ["lambda_movie", "lambda_user"]
-    scores = scorer.grid(BASIC.genres, _GRID_LAMBDAS, _GRID_LAMBDAS)
+    splits, keys = Inputs(spark, data_dir).pairs(splits_dir), ["lambda_movie", "lambda_user"]
+    scores = _scorer(splits).grid(BASIC.genres, _GRID_LAMBDAS, _GRID_LAMBDAS)
     whole = {key: F.col(key).cast("int") for key in keys}
-    return across_splits(scores, keys, scorer.experiment.splits.ids).withColumns(whole)
+    return across_splits(scores, keys, splits.ids).withColumns(whole)
 
 
-def lambda_search_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def lambda_search_trace(
+    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+) -> DataFrame:
     """List every step of the all-genre shrinkage search, to see where and why it stopped."""
     inputs = Inputs(spark, data_dir)
-    return tune_additive(_scorer(inputs, inputs.catalog()), inputs.genres.labels).trace(spark)
+    scorer = _scorer(inputs.pairs(splits_dir), inputs.catalog())
+    return tune_additive(scorer, inputs.genres.labels).trace(spark)
 
 
 def feed_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +92,7 @@ def feed_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def strongest_genres_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the two genres most correlated with movie means, and score them on the hold-out."""
     inputs = Inputs(spark, data_dir)
-    holdout = inputs.holdout()
+    holdout = inputs.holdout(with_times=False)
     totals = training_totals(holdout.train(), inputs.catalog())
     chosen = strongest_genres(totals.profile(), inputs.genres, 2)
     model = EffectModel.from_totals(holdout.train(), totals, TWO_GENRE.preset, chosen)
@@ -91,14 +108,14 @@ def strongest_genres_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much hold-out error each stage removes: mean, genres, movie and user."""
     inputs = Inputs(spark, data_dir)
-    holdout, family = inputs.holdout(), all_genre(inputs.genres)
+    holdout, family = inputs.holdout(with_times=False), all_genre(inputs.genres)
     model = EffectModel.fit(holdout.train(), family.preset, inputs.catalog(), family.genres)
     return diagnostics.error_per_stage(model, holdout.pair())
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how hold-out error depends on the training ratings behind a user and a movie."""
-    holdout = Inputs(spark, data_dir).holdout()
+    holdout = Inputs(spark, data_dir).holdout(with_times=False)
     model = EffectModel.fit(holdout.train(), BASIC.preset)
     return diagnostics.error_per_support(model, holdout.test())
 
@@ -106,8 +123,8 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, genre by genre, the hold-out error with and without genre effects."""
     inputs = Inputs(spark, data_dir)
-    holdout, families = inputs.holdout(), [BASIC, all_genre(inputs.genres)]
-    train = holdout.train()
+    holdout = inputs.holdout(with_times=False)
+    train, families = holdout.train(), [BASIC, all_genre(inputs.genres)]
     totals = training_totals(train, inputs.catalog())
     models = map_concurrently(
         spark,
@@ -121,7 +138,7 @@ def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighborhood_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on the hold-out what borrowing from neighbours gains, where ratings are few or many."""
     inputs = Inputs(spark, data_dir)
-    holdout, catalog = inputs.holdout(with_times=True), inputs.catalog()
+    holdout, catalog = inputs.holdout(), inputs.catalog()
     family = all_genre(inputs.genres)
     effects = EffectModel.fit(holdout.train(), family.preset, catalog, family.genres)
     return gain_by_support(NeighborhoodModel.fit(holdout.train(), effects, catalog), holdout.test())
@@ -135,5 +152,5 @@ def residual_by_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.residual_per_years(model, ratings)
 
 
-def _scorer(inputs: Inputs, catalog: Catalog | None = None) -> AdditiveScorer:
-    return AdditiveScorer.on(Experiment.on(inputs.resampled(), catalog))
+def _scorer(splits: Splits, catalog: Catalog | None = None) -> AdditiveScorer:
+    return AdditiveScorer.on(Experiment.on(splits, catalog))

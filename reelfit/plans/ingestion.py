@@ -37,7 +37,8 @@ def rating_lines_load(
     Saves the valid lines as ``ratings`` and the others as ``quarantine``.
     """
     parsed = parsing.parse_rating_lines(Inputs(spark, data_dir).lines("rating_lines"))
-    return _load(parsed, "ratings", output_dir or new_folder(spark, "rating-lines"))
+    location = output_dir or new_folder(spark, "rating-lines")
+    return _load(parsed, "ratings", parsing.LOADED_RATINGS, location)
 
 
 def movie_lines_load(
@@ -48,7 +49,8 @@ def movie_lines_load(
     Saves the valid lines as ``movies`` and the others as ``quarantine``.
     """
     parsed = parsing.parse_movie_lines(Inputs(spark, data_dir).lines("movie_lines"))
-    return _load(parsed, "movies", output_dir or new_folder(spark, "movie-lines"))
+    location = output_dir or new_folder(spark, "movie-lines")
+    return _load(parsed, "movies", parsing.LOADED_MOVIES, location)
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +59,10 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_defects(inputs.table("ratings"), inputs.catalog())
 
 
-def _load(parsed: DataFrame, name: str, output_dir: str) -> DataFrame:
-    tables = {name: parsing.valid_rows(parsed), "quarantine": parsing.rejected_rows(parsed)}
-    saved = save_bundle(parsed.sparkSession, output_dir, tables)
+def _load(parsed: DataFrame, name: str, schema: str, location: str) -> DataFrame:
+    """Save the valid and the rejected lines, and read both back as one table."""
+    tables = {name: parsing.valid_rows(parsed, schema), "quarantine": parsing.rejected_rows(parsed)}
+    saved = save_bundle(parsed.sparkSession, location, tables)
     loaded = saved[name].withColumn("is_valid", F.lit(True))
     rejected = saved["quarantine"].drop("raw_line").withColumn("is_valid", F.lit(False))
     return loaded.unionByName(rejected).drop("file_name")

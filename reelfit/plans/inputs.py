@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfit.functions.columns import is_usable
 from reelfit.functions.genres import STANDARD_GENRES, Genres
 from reelfit.operators.features import Catalog
-from reelfit.operators.splits import HOLDOUT_DRAW, RESAMPLING_DRAW, Splits, split_ratings
+from reelfit.operators.splits import (
+    HOLDOUT_DRAW,
+    RESAMPLING_DRAW,
+    Splits,
+    saved_splits,
+    split_ratings,
+)
 from reelfit.sources.archives import ZIP_FILES, read_zip_folder
 from reelfit.sources.tables import read_table, stream_table, table_path
 from reelfit.sources.text_files import read_text_lines, stream_text_lines
@@ -74,15 +80,15 @@ class Inputs:
             return self.table(_ARCHIVES)
         return read_zip_folder(self.spark, self.folder)
 
-    def holdout(self, *, with_times: bool = False) -> Splits:
+    def holdout(self, *, with_times: bool = True) -> Splits:
         """The usable ratings, split into development (training) and hold-out (test) rows.
 
-        Splitting stores the rows, so ``rated_at`` is only carried along on request.
+        Splitting stores the rows, so it pays to leave out ``rated_at`` where it isn't needed.
         """
         ratings = self.usable_ratings()
         return split_ratings(ratings if with_times else ratings.drop("rated_at"), HOLDOUT_DRAW)
 
-    def resampled(self, *, with_times: bool = False) -> Splits:
+    def resampled(self, *, with_times: bool = True) -> Splits:
         """The train/test pairs on which models are compared. No hold-out row is in them."""
         return split_ratings(self.holdout(with_times=with_times).train(), RESAMPLING_DRAW)
 
@@ -97,7 +103,8 @@ class Inputs:
             return Stages.reading(self.spark, output_dir, [table_path(self.folder, _ARCHIVES)])
         return Stages.reading(self.spark, output_dir, [self.folder], ZIP_FILES)
 
-    def saved_splits(self, stages: Stages) -> Splits:
-        """``resampled``, drawn once for all jobs and restarts that share the stages."""
-        saved = stages.run("splits", lambda: {"splits": self.resampled(with_times=True).table})
-        return Splits(saved["splits"])
+    def pairs(self, splits_dir: str | None) -> Splits:
+        """``resampled``, kept in ``splits_dir`` for other jobs to share if that is given."""
+        if splits_dir is None:
+            return self.resampled(with_times=False)
+        return saved_splits(self.rating_stages(splits_dir), self.resampled)

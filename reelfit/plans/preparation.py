@@ -14,7 +14,7 @@ from reelfit.operators.holdout import check_holdout, holdout_tables
 from reelfit.operators.ordering import first_per_key, number_rows
 from reelfit.operators.profiles import with_movie_stats
 from reelfit.operators.sampling import sampled_rows
-from reelfit.operators.splits import RESAMPLING_DRAW, Splits, audit_splits, require_known_ids
+from reelfit.operators.splits import RESAMPLING_DRAW, audit_splits, require_known_ids
 from reelfit.plans.inputs import Inputs
 from reelfit.storage.bundles import save_bundle
 from reelfit.storage.scratch import new_folder
@@ -93,15 +93,14 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def repeated_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Draw three independent 90/10 train/test pairs from the development set.
 
-    Saves them as ``splits``, one row per rating, which ``Splits`` takes for any model to reuse.
+    They are saved, with one row per rating, for all jobs that are given the same folder.
     """
-    tables = {"splits": Inputs(spark, data_dir).resampled(with_times=True).table}
-    saved = save_bundle(spark, output_dir or new_folder(spark, "splits"), tables)
-    return Splits(saved["splits"]).stacked().select("split_id", *_RATING, "is_test")
+    splits = Inputs(spark, data_dir).pairs(output_dir or new_folder(spark, "splits"))
+    return splits.stacked().select("split_id", *_RATING, "is_test")
 
 
-def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_audit(spark: SparkSession, data_dir: str, splits_dir: str | None = None) -> DataFrame:
     """Report the three pairs' sizes, balance and overlap; fail if a test id is unknown."""
-    splits = Inputs(spark, data_dir).resampled()
+    splits = Inputs(spark, data_dir).pairs(splits_dir)
     require_known_ids(splits)
     return audit_splits(splits)

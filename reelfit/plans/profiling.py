@@ -83,8 +83,7 @@ def exploration_bundle(
 ) -> DataFrame:
     """Profile the development set, save every table of the report, and list the main figures."""
     inputs = Inputs(spark, data_dir)
-    development = inputs.holdout(with_times=True).train()
-    tables = exploration.explore(development, inputs.table("movies"), inputs.catalog())
+    tables = exploration.explore(inputs.holdout().train(), inputs.table("movies"), inputs.catalog())
     saved = save_bundle(spark, output_dir or new_folder(spark, "exploration"), tables)
     return exploration.headline_figures(saved)
 

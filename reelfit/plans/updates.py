@@ -74,8 +74,6 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     saved = find_bundle(spark, location)
     movies = inputs.table("movies") if saved is None else saved["movies"]
     delivery = parsing.parse_movie_lines(inputs.table("movie_lines"))
-    tables = {
-        "movies": merges.merge_catalog(movies, parsing.valid_rows(delivery)),
-        "quarantine": parsing.rejected_rows(delivery),
-    }
+    merged = merges.merge_catalog(movies, parsing.valid_rows(delivery, parsing.LOADED_MOVIES))
+    tables = {"movies": merged, "quarantine": parsing.rejected_rows(delivery)}
     return save_bundle(spark, location, tables)["movies"]

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_RATING = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
+RATING_FIELDS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
+MOVIE_FIELDS = "movie_id bigint, title string, genres string"
 _LINES = "line_id bigint, file_name string, raw_line string"
 
 SCHEMAS = {
-    "ratings": f"row_id bigint, {_RATING}",
-    "movies": "movie_id bigint, title string, genres string",
+    "ratings": f"row_id bigint, {RATING_FIELDS}",
+    "movies": MOVIE_FIELDS,
     "genre_list": "genre string, genre_no int",
-    "rating_feed": f"event_id bigint, {_RATING}, received_at timestamp_ntz",
+    "rating_feed": f"event_id bigint, {RATING_FIELDS}, received_at timestamp_ntz",
     "rating_lines": _LINES,
     "movie_lines": _LINES,
     "export_archives": "archive_id bigint, file_name string, zip_bytes binary",

@@ -13,6 +13,7 @@ may read a bundle while it writes the next version. A location takes one writer
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from reelfit.concurrency import map_concurrently
 from reelfit.storage import files
 
+_log = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 _VERSION_FOLDER = re.compile(r"v[0-9]{6,}")
 _RESULT_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
@@ -130,6 +133,7 @@ def save_bundle(
     if check is not None:
         check(bundle)
     files.create_text(spark, f"{location}/{version}/{_MANIFEST}", json.dumps(manifest))
+    _log.info("saved %s in %s/%s", ", ".join(results), location, version)
     return bundle
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from reelfit.storage.bundles import Bundle, find_bundle, save_bundle
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stages:
@@ -55,6 +58,7 @@ class Stages:
         stage = self.within(name).depending_on(settings)
         saved = find_bundle(self.spark, stage.folder)
         if saved is not None and saved.notes.get("fingerprint") == stage.fingerprint:
+            _log.info("reusing %s/%s", stage.folder, saved.version)
             return saved.require_intact()
         notes = {"fingerprint": stage.fingerprint}
         return save_bundle(self.spark, stage.folder, build(), notes=notes, check=check)

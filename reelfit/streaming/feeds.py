@@ -141,7 +141,7 @@ def ingested_lines(lines: DataFrame, location: str) -> LiveTables:
         parsed = parsing.parse_rating_lines(batch)
         blanks = batch.where(parsing.is_blank_line()).groupBy("file_name")
         return {
-            "ratings": parsing.valid_rows(parsed),
+            "ratings": parsing.valid_rows(parsed, parsing.LOADED_RATINGS),
             "quarantine": parsing.rejected_rows(parsed),
             "blank_lines": blanks.agg(F.count("*").alias("n_blank")),
         }

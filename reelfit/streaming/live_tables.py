@@ -48,15 +48,18 @@ class LiveTables:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs at an interval such as ``1 minute``, or else until caught up."""
-        spark = self.stream.sparkSession
-        if find_bundle(spark, self._tables) is None:
+        spark, progress = self.stream.sparkSession, f"{self.location}/progress"
+        saved = find_bundle(spark, self._tables)
+        if saved is None:
             no_rows = small_table(spark, [], self.stream.schema.toDDL())
             first = self.initial or self.increments(no_rows)
             save_bundle(spark, self._tables, first, notes={"batch_id": -1})
+        elif saved.notes["batch_id"] >= 0 and not files.exists(spark, progress):
+            raise RuntimeError(f"{progress} is gone, so it is unknown which rows the tables hold")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._absorb)
         with _defaults(spark, _STATE_DEFAULTS):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/progress")
+            return writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def catch_up(self) -> LiveTables:
         """Process everything that has arrived, then stop."""
@@ -78,8 +81,6 @@ class LiveTables:
             # Counting runs the batch exactly once, which commits its state even on a replay.
             has_rows = batch.count() > 0
             saved = find_bundle(self.stream.sparkSession, self._tables)
-            if batch_id < saved.notes["batch_id"]:
-                raise RuntimeError(f"the tables in {self.location} are ahead of their stream")
             if has_rows and batch_id > saved.notes["batch_id"]:
                 self._save(saved, self.increments(batch), batch_id)
         finally:

@@ -16,9 +16,10 @@ from reelfit.operators.splits import (
     split_at_positions,
     split_ratings,
 )
-from reelfit.plans import preparation
+from reelfit.plans import preparation, preparation_sql
+from reelfit.plans.inputs import Inputs
 from reelfit.storage.bundles import load_bundle
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 def drawn_by_hand(rows: list[tuple], draw: Draw) -> list[tuple]:
@@ -110,3 +111,10 @@ def test_holdout_tables_account_for_every_rating_after_a_rerun(spark, odd_data,
         saved["quarantine"].select("row_id"),
         rows_of(run_sql(odd_data, f"SELECT row_id FROM ratings WHERE NOT {usable}")),
     )
+
+
+def test_saved_pairs_are_reused_by_later_jobs(spark, odd_data, tmp_path, monkeypatch):
+    preparation.repeated_splits(spark, odd_data, str(tmp_path))
+    monkeypatch.setattr(Inputs, "resampled", None)
+    audit = preparation.split_audit(spark, odd_data, str(tmp_path))
+    assert_matches_sql(audit, odd_data, preparation_sql.SPLIT_AUDIT)
