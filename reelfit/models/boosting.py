@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelfit.concurrency import storage_memory
 from reelfit.functions.columns import review_year
 from reelfit.functions.genres import flag_name
 from reelfit.functions.literals import small_table
@@ -38,9 +39,11 @@ BASE_FEATURES = (
 # MLlib's trees take no nulls. This lies below every year and flag, so one split isolates it.
 _MISSING = -1e6
 
-# A partition of training rows is worth its task from the first size, and is cached comfortably by
-# one core up to the second.
+# The sizes between which a partition of training rows is worth a task and still easy to cache.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 15_000, 1_000_000
+
+# The storage memory to allow a fit, which is about twice what MLlib caches for it.
+_BYTES_PER_FIT, _BYTES_PER_ROW = 32 << 20, 800
 _MAX_FITS_AT_ONCE = 24
 
 
@@ -86,11 +89,11 @@ def tree_features(effects: EffectModel, rows: DataFrame, flags: Sequence[str]) -
 
 
 def fits_at_once(spark: SparkSession, n_rows: int, n_fits: int) -> int:
-    """How many of ``n_fits`` to run side by side: as many as the cores can cache, in even waves.
+    """How many of ``n_fits`` to run side by side: as many as fit in memory, in even waves.
 
     A fit is hundreds of short jobs in a row, so small ones leave most of a cluster idle.
     """
-    room = spark.sparkContext.defaultParallelism * _MAX_PARTITION_ROWS // max(n_rows, 1)
+    room = storage_memory(spark) // (_BYTES_PER_FIT + n_rows * _BYTES_PER_ROW)
     n_waves = math.ceil(n_fits / min(max(room, 1), _MAX_FITS_AT_ONCE))
     return math.ceil(n_fits / n_waves)
 
