@@ -152,7 +152,8 @@ def correlations(source: str, target: str, numbers: Sequence[str]) -> str:
             CAST(row_number() OVER (ORDER BY round(abs(corr(x, y)), 9) DESC, feature) AS INTEGER)
                 AS rank_no
         FROM ({" UNION ALL ".join(observations)}) AS observations(feature, x, y)
-        WHERE x IS NOT NULL GROUP BY feature HAVING min(x) < max(x) AND min(y) < max(y)
+        WHERE x IS NOT NULL GROUP BY feature
+        HAVING min(x) < max(x) AND max(y) - min(y) > 1e-12 * abs(max(y))
     )"""
 
 
