@@ -16,6 +16,7 @@ from reelfit.plans.shared_sql import (
     scored,
 )
 
+_PAIR_COLUMNS = "split_id, is_test, user_id, movie_id, rating"
 _CANDIDATE = "split_id, lambda_movie, lambda_user"
 
 
@@ -23,33 +24,37 @@ def _rmse(rows: str = "is_test", prediction: str = "prediction") -> str:
     return f"sqrt(avg(pow({prediction} - rating, 2)) FILTER ({rows}))"
 
 
-def _split_scores(candidates: str, genres: Sequence[str] = ()) -> str:
-    return f"""{PAIRS}, candidates AS ({candidates}), tried AS (SELECT * FROM pairs, candidates),
-    {fitted("model", "tried", "lambda_movie", "lambda_user", quoted(genres), _CANDIDATE)},
-    scores AS (
-        SELECT {_CANDIDATE}, count(*) FILTER (NOT is_test) AS n_train,
-            count(*) FILTER (is_test) AS n_test, any_value(mu) AS mu, {_rmse()} AS rmse
-        FROM (SELECT * FROM split_ids, candidates) LEFT JOIN model USING ({_CANDIDATE})
-        GROUP BY ALL
-    )"""
-
-
 def _plain_and_regularized(lambda_movie: float, genres: Sequence[str]) -> str:
-    candidates = f"""SELECT CAST(m AS DOUBLE) AS lambda_movie, CAST(u AS DOUBLE) AS lambda_user
-        FROM (VALUES (0, 0), ({lambda_movie}, 5.3)) AS presets(m, u)"""
-    return f"""WITH {_split_scores(candidates, genres)}
-    SELECT split_id, lambda_movie > 0 AS regularized, * EXCLUDE (split_id) FROM scores"""
+    return f"""
+    WITH {PAIRS}, candidates AS (
+        SELECT CAST(m AS DOUBLE) AS lambda_movie, CAST(u AS DOUBLE) AS lambda_user
+        FROM (VALUES (0, 0), ({lambda_movie}, 5.3)) AS presets(m, u)
+    ), tried AS (SELECT {_PAIR_COLUMNS}, genres, candidates.* FROM pairs, candidates),
+    {fitted("model", "tried", "lambda_movie", "lambda_user", quoted(genres), _CANDIDATE)}
+    SELECT split_id, lambda_movie > 0 AS regularized, lambda_movie, lambda_user,
+        count(*) FILTER (NOT is_test) AS n_train, count(*) FILTER (is_test) AS n_test,
+        any_value(mu) AS mu, {_rmse()} AS rmse
+    FROM (SELECT * FROM split_ids, candidates) LEFT JOIN model USING ({_CANDIDATE})
+    GROUP BY ALL"""
 
 
 ADDITIVE_BASIC_RMSE = _plain_and_regularized(4.3, ())
 ADDITIVE_TWO_GENRE_RMSE = _plain_and_regularized(4.9, ("Drama", "Horror"))
 ADDITIVE_ALL_GENRE_RMSE = _plain_and_regularized(5.4, ALL_GENRES)
 
-_GRID = """SELECT CAST(m AS INTEGER) AS lambda_movie, CAST(u AS INTEGER) AS lambda_user
-    FROM range(11) AS movie(m), range(11) AS viewer(u)"""
-
 LAMBDA_GRID_SCORES = f"""
-WITH {_split_scores(_GRID)}
+WITH {PAIRS}, whole AS (SELECT CAST(range AS INTEGER) AS strength FROM range(11)),
+tried AS (SELECT {_PAIR_COLUMNS}, strength AS lambda_movie FROM pairs, whole),
+{fitted("model", "tried", "lambda_movie", 0, per="split_id, lambda_movie")}, tests AS (
+    SELECT split_id, lambda_movie, strength AS lambda_user, is_test, rating,
+        mu + b_movie + b_user * user_ratings / (user_ratings + strength) AS prediction
+    FROM model, whole WHERE is_test
+), scores AS (
+    SELECT {_CANDIDATE}, {_rmse()} AS rmse
+    FROM (SELECT * FROM split_ids, whole AS m(lambda_movie), whole AS u(lambda_user))
+        LEFT JOIN tests USING ({_CANDIDATE})
+    GROUP BY ALL
+)
 SELECT lambda_movie, lambda_user, max(rmse) FILTER (split_id = 1) AS rmse_1,
     max(rmse) FILTER (split_id = 2) AS rmse_2, max(rmse) FILTER (split_id = 3) AS rmse_3,
     (rmse_1 + rmse_2 + rmse_3) / 3 AS mean_rmse,
