@@ -18,7 +18,7 @@ from reelfit.operators.splits import (
     split_ratings,
 )
 from reelfit.sources.archives import ZIP_FILES, read_zip_folder
-from reelfit.sources.tables import read_table, stream_table, table_path
+from reelfit.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from reelfit.sources.text_files import read_text_lines, stream_text_lines
 from reelfit.storage import files
 from reelfit.storage.stages import Stages
@@ -65,12 +65,14 @@ class Inputs:
         return Catalog.of(self.table("movies"), genres or self.genres)
 
     def lines(self, name: str) -> DataFrame:
-        """A table of lines, or else the lines of the folder's text files."""
-        return self.table(name) if self.has(name) else read_text_lines(self.spark, self.folder)
+        """A table of lines or, in a folder without any table, the lines of its text files."""
+        if self._has_tables():
+            return self.table(name)
+        return read_text_lines(self.spark, self.folder)
 
     def line_stream(self, name: str) -> DataFrame:
         """``lines`` as a stream."""
-        if self.has(name):
+        if self._has_tables():
             return stream_table(self.spark, self.folder, name)
         return stream_text_lines(self.spark, self.folder)
 
@@ -94,7 +96,7 @@ class Inputs:
 
     def rating_stages(self, output_dir: str) -> Stages:
         """Restartable stages that are redone when the stored ratings or movies change."""
-        paths = [table_path(self.folder, name) for name in ("ratings", "movies")]
+        paths = [table_path(self.folder, name) for name in ("ratings", "movies") if self.has(name)]
         return Stages.reading(self.spark, output_dir, paths)
 
     def archive_stages(self, output_dir: str) -> Stages:
@@ -108,3 +110,6 @@ class Inputs:
         if splits_dir is None:
             return self.resampled(with_times=False)
         return saved_splits(self.rating_stages(splits_dir), self.resampled)
+
+    def _has_tables(self) -> bool:
+        return any(map(self.has, SCHEMAS))

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfit import __version__
 from reelfit.storage.bundles import Bundle, find_bundle, save_bundle
 
 _log = logging.getLogger(__name__)
@@ -19,8 +20,8 @@ _log = logging.getLogger(__name__)
 class Stages:
     """A folder with one bundle per finished stage.
 
-    Each bundle carries a fingerprint of the input files and settings behind it. A stage is reused
-    only while that still matches, so a restart is cheap and a run on changed input is never stale.
+    Each bundle carries a fingerprint of the input files, settings and library version behind it. A
+    stage is reused only while that matches, so a restart is cheap and a rerun is never stale.
     """
 
     spark: SparkSession
@@ -36,7 +37,7 @@ class Stages:
             list(inputs), pathGlobFilter=pattern, recursiveFileLookup=True
         )
         state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return cls(spark, folder, str(listing.agg(state).collect()[0][0]))
+        return cls(spark, folder, __version__).depending_on(listing.agg(state).collect()[0][0])
 
     def depending_on(self, settings: object) -> Stages:
         """Stages that also depend on ``settings``, which must have a stable ``repr``."""
