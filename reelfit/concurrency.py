@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,8 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``action`` to every item, ``width`` at a time, and return the results in order.
 
-    The threads inherit the caller's job group and scheduler pool. A failure is raised once the
-    running actions have ended; actions that haven't started are dropped.
+    The threads inherit the caller's job group, scheduler pool and scratch space. A failure is
+    raised once the running actions have ended; actions that haven't started are dropped.
     """
     items = list(items)
     if len(items) <= 1:
@@ -27,7 +28,10 @@ def map_concurrently(
     pool = ThreadPoolExecutor(width)
     try:
         # Each wrapper holds its own copy of the job properties, which Spark mutates per action.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

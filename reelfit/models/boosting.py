@@ -24,7 +24,7 @@ from reelfit.models.effects import EffectModel, Shrinkage
 from reelfit.models.families import Family
 from reelfit.models.totals import TrainingTotals
 from reelfit.storage.bundles import Bundle, save_bundle
-from reelfit.storage.scratch import enable_checkpoints, materialized
+from reelfit.storage.scratch import enable_checkpoints, materialize, scratch_space
 
 BASE_FEATURES = (
     "release_year",
@@ -130,7 +130,8 @@ class BoostedModel:
             math.ceil(n_rows / _MAX_PARTITION_ROWS),
         )
         # Each of the fit's tasks carries the plan behind its input, so that plan is cut short.
-        with materialized(model._examples(ratings).select("rating", "features")) as examples:
+        with scratch_space(spark):
+            examples = materialize(model._examples(ratings).select("rating", "features"))
             trees = settings.estimator().fit(examples.repartition(n_partitions))
         return replace(model, trees=trees)
 

@@ -1,5 +1,6 @@
 """The runnable jobs. Each takes a session and a data folder and returns a DataFrame.
 
 A job that saves results also takes an ``output_dir``; without one it uses a new folder under
-``spark.checkpoint.dir``. The ``*_sql`` modules state the results once more, for the tests.
+``spark.checkpoint.dir``. Jobs whose intermediate tables outweigh their result free them before they
+return. The ``*_sql`` modules state the results once more, for the tests.
 """

@@ -25,10 +25,12 @@ from reelfit.operators.correlations import strongest_genres
 from reelfit.operators.features import Catalog
 from reelfit.operators.splits import Splits
 from reelfit.plans.inputs import Inputs
+from reelfit.storage.scratch import frees_scratch
 
 _GRID_LAMBDAS = range(11)
 
 
+@frees_scratch
 def additive_basic_rmse(
     spark: SparkSession, data_dir: str, splits_dir: str | None = None
 ) -> DataFrame:
@@ -36,6 +38,7 @@ def additive_basic_rmse(
     return plain_and_regularized(_scorer(Inputs(spark, data_dir).pairs(splits_dir)), BASIC)
 
 
+@frees_scratch
 def additive_two_genre_rmse(
     spark: SparkSession, data_dir: str, splits_dir: str | None = None
 ) -> DataFrame:
@@ -45,6 +48,7 @@ def additive_two_genre_rmse(
     return plain_and_regularized(scorer, TWO_GENRE)
 
 
+@frees_scratch
 def additive_all_genre_rmse(
     spark: SparkSession, data_dir: str, splits_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +58,7 @@ def additive_all_genre_rmse(
     return plain_and_regularized(scorer, all_genre(inputs.genres))
 
 
+@frees_scratch
 def lambda_grid_scores(
     spark: SparkSession, data_dir: str, splits_dir: str | None = None
 ) -> DataFrame:
@@ -64,6 +69,7 @@ def lambda_grid_scores(
     return across_splits(scores, keys, splits.ids).withColumns(whole)
 
 
+@frees_scratch
 def lambda_search_trace(
     spark: SparkSession, data_dir: str, splits_dir: str | None = None
 ) -> DataFrame:
@@ -89,6 +95,7 @@ def feed_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain.union(shrunk).withColumnRenamed("n_ratings", "n_events")
 
 
+@frees_scratch
 def strongest_genres_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the two genres most correlated with movie means, and score them on the hold-out."""
     inputs = Inputs(spark, data_dir)
@@ -105,6 +112,7 @@ def strongest_genres_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much hold-out error each stage removes: mean, genres, movie and user."""
     inputs = Inputs(spark, data_dir)
@@ -113,6 +121,7 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.error_per_stage(model, holdout.pair())
 
 
+@frees_scratch
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how hold-out error depends on the training ratings behind a user and a movie."""
     holdout = Inputs(spark, data_dir).holdout(with_times=False)
@@ -120,6 +129,7 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.error_per_support(model, holdout.test())
 
 
+@frees_scratch
 def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, genre by genre, the hold-out error with and without genre effects."""
     inputs = Inputs(spark, data_dir)
@@ -135,6 +145,7 @@ def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.error_per_genre(by_name, holdout.test())
 
 
+@frees_scratch
 def neighborhood_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on the hold-out what borrowing from neighbours gains, where ratings are few or many."""
     inputs = Inputs(spark, data_dir)

@@ -10,7 +10,7 @@ from reelfit.plans.inputs import Inputs
 from reelfit.sources import parsing
 from reelfit.sources.archives import Members, check_archives
 from reelfit.storage.bundles import save_bundle
-from reelfit.storage.scratch import new_folder
+from reelfit.storage.scratch import frees_scratch, new_folder
 
 
 def archive_check(spark: SparkSession, data_dir: str, members: Members = Members()) -> DataFrame:
@@ -18,6 +18,7 @@ def archive_check(spark: SparkSession, data_dir: str, members: Members = Members
     return check_archives(Inputs(spark, data_dir).archives(), members)
 
 
+@frees_scratch
 def archive_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, members: Members = Members()
 ) -> DataFrame:
@@ -29,6 +30,7 @@ def archive_import(
     return save_bundle(spark, output_dir or new_folder(spark, "import"), tables)["ratings"]
 
 
+@frees_scratch
 def rating_lines_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def rating_lines_load(
     return _load(parsed, "ratings", parsing.LOADED_RATINGS, location)
 
 
+@frees_scratch
 def movie_lines_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from reelfit.models.totals import training_totals
 from reelfit.operators.features import Catalog
 from reelfit.plans.inputs import Inputs
 from reelfit.storage.bundles import find_bundle, load_bundle
-from reelfit.storage.scratch import new_folder
+from reelfit.storage.scratch import frees_scratch, new_folder
 
 _EVENT = ("event_id", "user_id", "movie_id")
 
@@ -46,6 +46,7 @@ def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_user_effects(ratings, movies, BASIC_PRESET.user).drop("residual_sum")
 
 
+@frees_scratch
 def joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit movie and user effects against each other until they settle."""
     return fit_joint_effects(Inputs(spark, data_dir).usable_ratings(), BASIC_PRESET)
@@ -69,6 +70,7 @@ def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("event_id", "user_known", "movie_known", "prediction")
 
 
+@frees_scratch
 def neighborhood_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each feed event, borrowing from similar users and movies where ratings are few."""
     inputs = Inputs(spark, data_dir)
@@ -84,6 +86,7 @@ def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(EffectModel.fit(ratings, BASIC_PRESET), ratings)
 
 
+@frees_scratch
 def effects_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the saved model with the feed's events and show how each effect moved.
 

@@ -17,7 +17,7 @@ from reelfit.operators.sampling import sampled_rows
 from reelfit.operators.splits import RESAMPLING_DRAW, audit_splits, require_known_ids
 from reelfit.plans.inputs import Inputs
 from reelfit.storage.bundles import save_bundle
-from reelfit.storage.scratch import new_folder
+from reelfit.storage.scratch import frees_scratch, new_folder
 
 _RATING = ("row_id", "user_id", "movie_id", "rating")
 
@@ -69,6 +69,7 @@ def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampled_rows(ratings.select("row_id", "rating"), RESAMPLING_DRAW)
 
 
+@frees_scratch
 def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside a stratified tenth whose users and movies all stay in the development set.
 
@@ -90,6 +91,7 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return development.union(holdout)
 
 
+@frees_scratch
 def repeated_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Draw three independent 90/10 train/test pairs from the development set.
 
@@ -99,6 +101,7 @@ def repeated_splits(spark: SparkSession, data_dir: str, output_dir: str | None =
     return splits.stacked().select("split_id", *_RATING, "is_test")
 
 
+@frees_scratch
 def split_audit(spark: SparkSession, data_dir: str, splits_dir: str | None = None) -> DataFrame:
     """Report the three pairs' sizes, balance and overlap; fail if a test id is unknown."""
     splits = Inputs(spark, data_dir).pairs(splits_dir)

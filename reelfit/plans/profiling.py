@@ -8,7 +8,7 @@ from reelfit.functions.genres import STANDARD_GENRES, Genres
 from reelfit.operators import correlations, densities, exploration, profiles, trends
 from reelfit.plans.inputs import Inputs
 from reelfit.storage.bundles import load_bundle, save_bundle
-from reelfit.storage.scratch import materialize, new_folder
+from reelfit.storage.scratch import frees_scratch, materialize, new_folder
 
 
 def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,7 @@ def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.estimate_audience(inputs.usable_ratings(), inputs.catalog())
 
 
+@frees_scratch
 def exploration_bundle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from reelfit.storage import files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -40,22 +45,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table once and return it as a Parquet scan, with its lineage cut.
 
-    Later passes read only the columns they need. The files go when the application ends.
+    Later passes read only the columns they need. The files go at the end of the enclosing
+    ``scratch_space``, or else when the application ends.
     """
-    return _write(frame, new_folder(frame.sparkSession, "scratch"))
+    return _write(frame, _space.get())
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the files go at the end of the ``with`` block."""
-    folder = new_folder(frame.sparkSession, "scratch")
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """A new folder for all that is materialized inside the ``with`` block, removed at its end."""
+    folder = new_folder(spark, "scratch")
+    token = _space.set(folder)
     try:
-        yield _write(frame, folder)
+        yield folder
     finally:
-        files.remove_own_folder(frame.sparkSession, folder)
+        _space.reset(token)
+        files.remove_own_folder(spark, folder)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``scratch_space``. A result that depends on that space is stored first."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        outer = _space.get()
+        with scratch_space(spark) as folder:
+            result, name = job(spark, *arguments, **options), folder.rpartition("/")[2]
+            is_dependent = any(name in path for path in result.inputFiles())
+            return _write(result, outer) if is_dependent else result
+
+    return run
 
 
-def _write(frame: DataFrame, folder: str) -> DataFrame:
+def _write(frame: DataFrame, space: str | None) -> DataFrame:
+    spark = frame.sparkSession
+    folder = f"{space}/{uuid.uuid4().hex}" if space else new_folder(spark, "scratch")
     frame.write.parquet(folder)
-    files.remove_own_folder(frame.sparkSession, folder, at_exit=True)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    if space is None:
+        files.remove_own_folder(spark, folder, at_exit=True)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelfit.concurrency import map_concurrently
 from reelfit.functions.literals import small_table
+from reelfit.storage import files
 from reelfit.storage.bundles import BundleError, find_bundle, load_bundle, save_bundle
-from reelfit.storage.scratch import materialize, shared_folder
+from reelfit.storage.scratch import frees_scratch, materialize, shared_folder
 from reelfit.storage.stages import Stages
 from tests.support import assert_rows
 
@@ -103,3 +105,18 @@ def test_a_stage_is_redone_only_when_its_input_or_settings_change(spark, tmp_pat
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_job_frees_what_its_threads_materialized_but_not_its_result(spark):
+    paths = []
+
+    @frees_scratch
+    def job(session, sizes):
+        tables = map_concurrently(session, lambda size: materialize(session.range(size)), sizes)
+        paths.extend(path for table in tables for path in table.inputFiles())
+        return tables[0].union(tables[1]).agg(F.count("*"))
+
+    earlier = materialize(spark.range(4))
+    assert_rows(job(spark, [2, 3]), [(5,)])
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert earlier.count() == 4

@@ -44,6 +44,14 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup, without_b
         assert largest_partition(colocate(facts, keys)) < N_FACTS / 8
 
 
+def test_a_task_that_meets_its_rows_in_another_order_salts_them_alike(spark):
+    rows = spark.range(5000, numPartitions=3).selectExpr("id", "1L AS key")
+    keys = sample_keys(rows, "key")
+    salted = rows_of(keys.salt(rows))
+    assert len({salt for _, _, salt in salted}) > 1
+    assert_rows(keys.salt(rows.sortWithinPartitions(F.desc("id"))), salted)
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, lookup, capsys, how):
     few = small_table(spark, [(3,), (3,), (950,), (None,)], "key bigint")

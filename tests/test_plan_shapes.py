@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter on a large cluster."""
 
+import inspect
 import re
 
 import pytest
@@ -10,7 +11,8 @@ from reelfit.plans import evaluation, ingestion, preparation, profiling
 @pytest.fixture
 def plan_of(spark, odd_data, capsys):
     def explain(job) -> str:
-        job(spark, odd_data).explain("formatted")
+        # Some jobs are wrapped to store their result, which would leave only a scan to look at.
+        inspect.unwrap(job)(spark, odd_data).explain("formatted")
         return capsys.readouterr().out
 
     return explain
