@@ -36,6 +36,9 @@ BASE_FEATURES = (
     "b_user",
 )
 
+# Ratings that agree in these, with ``rated_at`` cut to its year, have the same features.
+_EXAMPLE_KEY = ("user_id", "movie_id", "rated_at")
+
 # MLlib's trees take no nulls. This lies below every year and flag, so one split isolates it.
 _MISSING = -1e6
 
@@ -60,6 +63,7 @@ class TreeSettings:
         """The MLlib estimator. Its first tree is fitted to the rating and keeps full weight."""
         return GBTRegressor(
             labelCol="rating",
+            weightCol="weight",
             maxIter=self.n_rounds,
             maxDepth=self.max_depth,
             # Later trees are fitted to twice the residual, so half the step gives the stated rate.
@@ -129,12 +133,32 @@ class BoostedModel:
             min(n_cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)),
             math.ceil(n_rows / _MAX_PARTITION_ROWS),
         )
-        # Each of the fit's tasks carries the plan behind its input, so that plan is cut short.
         with scratch_space(spark):
-            examples = materialize(model._examples(ratings).select("rating", "features"))
-            trees = settings.estimator().fit(examples.repartition(n_partitions))
+            trees = settings.estimator().fit(model.training_examples(ratings, n_partitions))
         return replace(model, trees=trees)
 
+    def training_examples(self, ratings: DataFrame, n_partitions: int) -> DataFrame:
+        """The ``features``, mean ``rating`` and ``weight`` of each user, movie and review year.
+
+        Under squared error, ratings with equal features act exactly like their mean with their
+        count as weight, so repeats cost nothing in the hundreds of passes of a fit.
+
+        Partitions and the order within them are fully determined by the rows. MLlib pairs examples
+        with their checkpointed residuals by position, so a partition that is rebuilt after the
+        loss of an executor must come back in the same order. Ordering by ``baseline`` also makes
+        neighbouring rows take the same branches, which speeds up every pass.
+        """
+        merged = (
+            ratings.withColumn("rated_at", F.trunc(F.col("rated_at").cast("date"), "year"))
+            .groupBy(*_EXAMPLE_KEY)
+            .agg(F.avg("rating").alias("rating"), F.count("*").alias("weight"))
+        )
+        columns, order = ("features", "rating", "weight"), ("baseline", *_EXAMPLE_KEY)
+        # Each of the fit's tasks carries the plan behind its input, so that plan is cut short.
+        stored = materialize(self._examples(merged).select(*columns, *order))
+        spread = stored.repartition(n_partitions, *_EXAMPLE_KEY)
+        return spread.sortWithinPartitions(*order).select(*columns)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the additive ``baseline`` and the trees' ``prediction``, null for an unseen id."""
         examples = self._examples(rows)
@@ -145,7 +169,8 @@ class BoostedModel:
 
     def rmse_per_round(self, ratings: DataFrame) -> list[float]:
         """The RMSE after each tree, in one pass over at least one rating, all with known ids."""
-        errors = self.trees.evaluateEachIteration(self._examples(ratings), "squared")
+        examples = self._examples(ratings).withColumn("weight", F.lit(1))
+        errors = self.trees.evaluateEachIteration(examples, "squared")
         return [math.sqrt(mean_square) for mean_square in errors]
 
     def save(self, location: str) -> Bundle:
@@ -183,9 +208,10 @@ def feature_importance(model: Bundle) -> DataFrame:
     if model.notes["has_trees"]:
         nodes = spark.read.parquet(f"{model.folders('trees')[0]}/data")
         gains = (
-            nodes.where("nodeData.leftChild >= 0")
-            .groupBy(F.col("nodeData.split.featureIndex").alias("index"))
-            .agg(F.expr("sum(nodeData.gain * nodeData.rawCount / IF(treeID = 0, 1, 4)) AS gain"))
+            nodes.selectExpr("treeID", "nodeData.*", "nodeData.impurityStats[0] AS n_ratings")
+            .where("leftChild >= 0")
+            .groupBy(F.col("split.featureIndex").alias("index"))
+            .agg(F.expr("sum(gain * n_ratings / IF(treeID = 0, 1, 4)) AS gain"))
         )
     # Both windows span one row per feature.
     share = F.try_divide(F.col("gain"), F.sum("gain").over(Window.partitionBy()))

@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
 from reelfit.functions.genres import STANDARD_GENRES
 from reelfit.functions.literals import small_table
@@ -15,12 +16,15 @@ from reelfit.models.boosting import (
     feature_importance,
     feature_names,
     fits_at_once,
+    tree_features,
 )
 from reelfit.models.comparison import ScoringError, score_holdout
+from reelfit.models.effects import EffectModel
 from reelfit.models.families import BASIC
 from reelfit.models.totals import training_totals
 from reelfit.operators.features import Catalog
 from reelfit.plans import trees
+from reelfit.plans.inputs import Inputs
 from reelfit.plans.prediction_sql import ADDITIVE_PREDICTIONS
 from reelfit.plans.trees_sql import HOLDOUT_BASELINE
 from reelfit.sources.tables import SCHEMAS
@@ -72,6 +76,34 @@ def test_learning_rate_and_importance_on_two_independent_steps(spark, tmp_path):
     assert shares["review_year"] == pytest.approx(1 / (1 + 0.5**2 + 0.35**2))
 
 
+def test_merged_repeats_give_the_same_trees_as_single_ratings(spark, odd_data):
+    inputs, settings = Inputs(spark, odd_data), TreeSettings(3, 3, max_bins=2048)
+    ratings = inputs.usable_ratings()
+    model = fit(ratings, inputs.catalog(), settings)
+    n_examples, n_ratings = (
+        model.training_examples(ratings, 1).selectExpr("count(*)", "sum(weight)").first()
+    )
+    assert n_examples < n_ratings == ratings.count()
+
+    single = tree_features(model.effects, ratings, ()).fillna(-1e6).selectExpr("*", "1 AS weight")
+    single = VectorAssembler(inputCols=feature_names(()), outputCol="features").transform(single)
+    expected = settings.estimator().fit(single).transform(single).select("row_id", "prediction")
+    assert_rows(model.predict(ratings).select("row_id", "prediction"), rows_of(expected))
+
+
+def test_a_rebuilt_partition_of_examples_has_the_same_order(spark, odd_data):
+    inputs = Inputs(spark, odd_data)
+    ratings = inputs.usable_ratings()
+    model = BoostedModel(EffectModel.fit(ratings, BASIC.preset, inputs.catalog()), (), None)
+    first, second = (
+        model.training_examples(rows, 3).selectExpr("spark_partition_id()", "*").collect()
+        for rows in (ratings, ratings.repartition(5).sortWithinPartitions("rating"))
+    )
+    assert first == second
+    sizes = np.bincount([row[0] for row in first])
+    assert len(sizes) == 3 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_a_holdout_row_without_a_prediction_fails_the_job(spark):
     ratings, catalog = by_years(spark, lambda new, late: 3.0)
     strangers = ratings.withColumn("user_id", ratings.row_id)
