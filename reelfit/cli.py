@@ -20,6 +20,7 @@ from reelfit.plans import (
     study,
     trees,
     updates,
+    validation,
 )
 from reelfit.session import build_session
 from reelfit.sources.archives import Members
@@ -32,6 +33,7 @@ _JOB_MODULES = (
     profiling,
     prediction,
     evaluation,
+    validation,
     trees,
     updates,
     live,

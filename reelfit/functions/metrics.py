@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Fitted figures are rounded to this many decimals before they are ranked or banded, so that the
+# order in which their terms were added up decides nothing.
+COMPARED_DECIMALS = 9
+
 
 def error(prediction: str = "prediction") -> Column:
     """Prediction minus rating; null for a row that could not be scored."""

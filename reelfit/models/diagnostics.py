@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.columns import decade, order_of_magnitude, review_year
-from reelfit.functions.metrics import error, rmse
+from reelfit.functions.metrics import COMPARED_DECIMALS, error, rmse
 from reelfit.models.effects import EffectModel
+from reelfit.operators.quality import RATING_SCALE
 
 # What the model predicts after each of its stages.
 _STAGES = {
@@ -92,6 +93,27 @@ def error_per_genre(models: Mapping[str, EffectModel], test: DataFrame) -> DataF
     )
 
 
+def calibration(model: EffectModel, test: DataFrame) -> DataFrame:
+    """Predicted against given stars, by the prediction rounded down to ``half_stars``.
+
+    ``clipped_rmse`` is what the error would be if predictions were kept on the rating scale.
+    """
+    lowest, highest = F.lit(min(RATING_SCALE)), F.lit(max(RATING_SCALE))
+    return (
+        model.predict(test)
+        .where("prediction IS NOT NULL")
+        .withColumn("clipped", F.least(F.greatest("prediction", lowest), highest))
+        .groupBy((F.floor(2 * F.round("prediction", COMPARED_DECIMALS)) / 2).alias("half_stars"))
+        .agg(
+            F.count("*").alias("n_test"),
+            F.avg("prediction").alias("avg_prediction"),
+            F.avg("rating").alias("avg_rating"),
+            rmse(error()).alias("rmse"),
+            rmse(error("clipped")).alias("clipped_rmse"),
+        )
+    )
+
+
 def residual_per_years(model: EffectModel, ratings: DataFrame) -> DataFrame:
     """Mean rating and residual per release decade and review year, where both are known."""
     return (

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfit.functions.literals import double
+from reelfit.functions.metrics import COMPARED_DECIMALS
 from reelfit.models.effects import EffectModel
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ordering import number_rows
 from reelfit.storage.scratch import materialize
 
 _BLOCK = 64
-_COMPARED_DECIMALS = 9
 
 
 def recommend(model: EffectModel, ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -29,7 +29,7 @@ def recommend(model: EffectModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     movies ranked, and only those users' ratings looked at again.
     """
     movies = model.movies.lookup.table.select("movie_id", "b_movie")
-    order = [F.round("b_movie", _COMPARED_DECIMALS).desc(), F.col("movie_id")]
+    order = [F.round("b_movie", COMPARED_DECIMALS).desc(), F.col("movie_id")]
     rated = ratings.select("user_id", "movie_id")
 
     position = F.row_number().over(Window.orderBy(*order)).cast("long") - 1

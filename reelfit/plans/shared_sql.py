@@ -93,7 +93,8 @@ def fitted(
             CAST(0 AS DOUBLE) AS g, CAST(0 AS DOUBLE) AS effect FROM {source})"""
     ]
     for no, genre in enumerate(genres, 1):
-        effect = over_training("avg(rating - mu - g)", f", contains(genres, {genre})")
+        mean = over_training("avg(rating - mu - g)", f", contains(genres, {genre})")
+        effect = f"coalesce({mean}, 0)"
         steps.append(
             f"""{name}_{no} AS (
                 SELECT * REPLACE ({effect} AS effect, g + {effect} AS g) FROM {name}_{no - 1})"""
