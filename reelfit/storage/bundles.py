@@ -39,12 +39,16 @@ class BundleError(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Bundle(Mapping[str, DataFrame]):
-    """One saved version: its tables by name, plus fitted MLlib models and JSON notes."""
+    """One saved version: its tables by name, plus fitted MLlib models and JSON notes.
+
+    Only the run that saved the version holds its ``own_folder``, and so can remove it.
+    """
 
     spark: SparkSession
     location: str
     version: str
     manifest: dict[str, Any]
+    own_folder: files.OwnFolder | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self.manifest["schemas"][name])
@@ -109,11 +113,12 @@ def save_bundle(
             raise ValueError(f"{name!r} cannot name a result")
     taken = _versions(spark, location)
     version = f"v{int(taken[0][1:]) + 1 if taken else 1:06d}"
+    own_folder = files.OwnFolder(spark, f"{location}/{version}")
     earlier = append_to.manifest if append_to is not None else {"schemas": {}, "bytes": {}}
     schemas, sizes = dict(earlier["schemas"]), dict(earlier["bytes"])
 
     def write(name: str) -> int | None:
-        result, folder = results[name], f"{location}/{version}/{name}"
+        result, folder = results[name], f"{own_folder.path}/{name}"
         if isinstance(result, DataFrame):
             result.write.parquet(folder)
         else:
@@ -129,7 +134,7 @@ def save_bundle(
         sizes[name] = {**sizes.get(name, {}), version: size}
 
     manifest = {"schemas": schemas, "bytes": sizes, "notes": dict(notes or {})}
-    bundle = Bundle(spark, location, version, manifest)
+    bundle = Bundle(spark, location, version, manifest, own_folder)
     if check is not None:
         check(bundle)
     files.create_text(spark, f"{location}/{version}/{_MANIFEST}", json.dumps(manifest))

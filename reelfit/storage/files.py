@@ -57,10 +57,24 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def remove_own_folder(spark: SparkSession, folder: str, *, at_exit: bool = False) -> None:
-    """Remove a folder that this run created, now or when the application ends."""
-    file_system, target = _resolve(spark, folder)
-    if at_exit:
-        file_system.deleteOnExit(target)
-    else:
-        file_system.delete(target, True)
+class OwnFolder:
+    """A folder that this run created, which is the only kind that the library can remove.
+
+    Raises ``FileExistsError`` if something is at ``path`` already.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._target = _resolve(spark, path)
+        if self._file_system.exists(self._target):
+            raise FileExistsError(f"{path} was made by another run")
+        if not self._file_system.mkdirs(self._target):
+            raise OSError(f"cannot create {path}")
+
+    def remove(self) -> None:
+        """Remove the folder and its content."""
+        self._file_system.delete(self._target, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder and its content removed when the application ends."""
+        self._file_system.deleteOnExit(self._target)

@@ -54,13 +54,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[str]:
     """A new folder for all that is materialized inside the ``with`` block, removed at its end."""
-    folder = new_folder(spark, "scratch")
-    token = _space.set(folder)
+    folder = files.OwnFolder(spark, new_folder(spark, "scratch"))
+    token = _space.set(folder.path)
     try:
-        yield folder
+        yield folder.path
     finally:
         _space.reset(token)
-        files.remove_own_folder(spark, folder)
+        folder.remove()
 
 
 def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -79,8 +79,10 @@ def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 def _write(frame: DataFrame, space: str | None) -> DataFrame:
     spark = frame.sparkSession
-    folder = f"{space}/{uuid.uuid4().hex}" if space else new_folder(spark, "scratch")
-    frame.write.parquet(folder)
     if space is None:
-        files.remove_own_folder(spark, folder, at_exit=True)
-    return spark.read.schema(frame.schema).parquet(folder)
+        folder = files.OwnFolder(spark, new_folder(spark, "scratch"))
+        folder.remove_at_exit()
+        space = folder.path
+    table = f"{space}/{uuid.uuid4().hex}"
+    frame.write.parquet(table)
+    return spark.read.schema(frame.schema).parquet(table)

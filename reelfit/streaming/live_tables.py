@@ -44,7 +44,7 @@ class LiveTables:
     merge: Callable[[DataFrame], DataFrame] | None = None
     initial: Mapping[str, DataFrame] | None = None
     max_increments: int = 16
-    _own_versions: list[str] = field(default_factory=list, init=False, repr=False)
+    _own_versions: dict[str, files.OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs at an interval such as ``1 minute``, or else until caught up."""
@@ -96,13 +96,12 @@ class LiveTables:
             increments = {name: self.merge(rows) for name, rows in increments.items()}
         notes = {"batch_id": batch_id}
         new = save_bundle(saved.spark, self._tables, increments, notes=notes, append_to=kept)
-        self._own_versions.append(new.version)
+        self._own_versions[new.version] = new.own_folder
 
     def _remove_own_versions_before(self, saved: Bundle) -> None:
         """Free what this run wrote before the previous fold; readers have long moved on."""
         for version in set(self._own_versions) - saved.versions_in_use():
-            files.remove_own_folder(saved.spark, f"{self._tables}/{version}")
-            self._own_versions.remove(version)
+            self._own_versions.pop(version).remove()
 
 
 def _keep_and_fold(saved: Bundle) -> tuple[Bundle | None, Bundle]:

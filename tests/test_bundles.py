@@ -102,6 +102,15 @@ def test_a_stage_is_redone_only_when_its_input_or_settings_change(spark, tmp_pat
     assert [run("b"), run("b")] == [3, 3]
 
 
+def test_only_a_folder_that_this_run_made_can_be_removed(spark, tmp_path, location):
+    with pytest.raises(FileExistsError):
+        files.OwnFolder(spark, str(tmp_path))
+    first, second = (save_bundle(spark, location, {"rows": spark.range(n)}) for n in (1, 2))
+    assert load_bundle(spark, location).own_folder is None
+    second.own_folder.remove()
+    assert load_bundle(spark, location).version == first.version
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
