@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelfit.concurrency import map_concurrently
 from reelfit.functions.metrics import error, rmse
-from reelfit.models.effects import EffectModel
+from reelfit.models.effects import Variant, fit_together
 from reelfit.models.families import Family
 from reelfit.models.totals import totals_of_subsets
 from reelfit.operators.features import Catalog
@@ -35,14 +35,17 @@ def backtest(
         raise ValueError(f"{n_periods} periods don't give {n_folds} folds with rows to train on")
     dated = ratings.withColumn("day", F.unix_date(F.col("rated_at").cast("date")))
     day, ends = F.col("day"), _period_ends(dated, n_folds + 1, n_periods)
-    totals = totals_of_subsets(dated, [day <= end for end in ends[:-1]], catalog)
+    pasts = [day <= end for end in ends[:-1]]
+    totals = totals_of_subsets(dated, pasts, catalog)
+    models = fit_together(
+        dated,
+        [Variant(sums, family.preset, family.genres, past) for sums, past in zip(totals, pasts)],
+    )
 
     def score(fold: int) -> DataFrame:
-        train = dated.where(day <= ends[fold])
         test = dated.where((day > ends[fold]) & (day <= ends[fold + 1]))
-        model = EffectModel.from_totals(train, totals[fold], family.preset, family.genres)
         is_warm = F.col("user_known") & F.col("movie_known")
-        return model.predict_with_fallback(test, catalog).agg(
+        return models[fold].predict_with_fallback(test, catalog).agg(
             F.lit(fold + 1).alias("fold_no"),
             F.date_from_unix_date(F.min(day)).alias("first_day"),
             F.date_from_unix_date(F.max(day)).alias("last_day"),

@@ -13,7 +13,7 @@ aren't clipped to the rating scale.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -62,16 +62,14 @@ def fit_movie_effects(
 ) -> MovieEffects:
     """Fit the given genres and then the movies. The totals suffice: no rating is read again."""
     genre_effects = fit_genre_effects(totals.by_genre, genres)
-    b_genre = F.col("b_genre")
-    excess = totals.rating_sum - totals.n_ratings * (double(totals.mu) + b_genre)
     table = (
         totals.movies.table.where(totals.n_ratings > 0)
         .withColumn("b_genre", genre_effects.total())
         .select(
             "movie_id",
             totals.n_ratings.alias("movie_ratings"),
-            b_genre,
-            (b_genre + excess / (totals.n_ratings + shrinkage)).alias("b_movie"),
+            "b_genre",
+            _movie_effect(totals, F.col("b_genre"), shrinkage).alias("b_movie"),
             "release_year",
             "genre_bits",
         )
@@ -196,3 +194,55 @@ class EffectModel:
             MovieEffects(notes["mu"], genre_effects, movies),
             Lookup(bundle["user_effects"], "user_id", notes["max_users"]),
         )
+
+
+@dataclass(frozen=True, eq=False)
+class Variant:
+    """One of several additive models to fit together. ``trains`` picks the rows of its totals."""
+
+    totals: TrainingTotals
+    shrinkage: Shrinkage
+    genres: Sequence[str] = ()
+    trains: Column = field(default_factory=lambda: F.lit(True))
+
+    def movie_level(self) -> Column:
+        """``mu + b_movie`` on the totals' table, null for a movie without training rows."""
+        b_genre = fit_genre_effects(self.totals.by_genre, self.genres).total()
+        b_movie = _movie_effect(self.totals, b_genre, self.shrinkage.movie)
+        return F.when(self.totals.n_ratings > 0, double(self.totals.mu) + b_movie)
+
+
+def fit_together(ratings: DataFrame, variants: Sequence[Variant]) -> list[EffectModel]:
+    """Fit several models with one join and one aggregate of the ratings between them.
+
+    Their totals must come from the same pass over these ratings.
+    """
+    movies = variants[0].totals.movies
+    if any(variant.totals.movies is not movies for variant in variants):
+        raise ValueError("models that are fitted together must share one table of totals")
+    levels, sums = [], []
+    for i, variant in enumerate(variants):
+        levels.append(variant.movie_level().alias(f"level_{i}"))
+        residual = F.when(variant.trains, F.col("rating") - F.col(f"level_{i}"))
+        sums += [F.count(residual).alias(f"n_{i}"), F.sum(residual).alias(f"sum_{i}")]
+    per_user = attach(ratings, movies.select(*levels), how="inner").groupBy("user_id").agg(*sums)
+    stored = Lookup.stored(per_user, "user_id")
+
+    def model(i: int, variant: Variant) -> EffectModel:
+        users = (
+            stored.table.selectExpr("user_id", f"n_{i} AS user_ratings", f"sum_{i} AS residual_sum")
+            .where("user_ratings > 0")
+            .withColumn("b_user", user_effect(variant.shrinkage.user))
+        )
+        return EffectModel(
+            variant.shrinkage,
+            fit_movie_effects(variant.totals, variant.shrinkage.movie, variant.genres),
+            Lookup(users, "user_id", stored.max_rows),
+        )
+
+    return [model(i, variant) for i, variant in enumerate(variants)]
+
+
+def _movie_effect(totals: TrainingTotals, b_genre: Column, shrinkage: float) -> Column:
+    excess = totals.rating_sum - totals.n_ratings * (double(totals.mu) + b_genre)
+    return b_genre + excess / (totals.n_ratings + shrinkage)

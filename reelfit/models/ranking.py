@@ -34,7 +34,7 @@ def ndcg(orderings: Lookup, test: DataFrame, k: int = 10) -> DataFrame:
     """
     names = orderings.table.columns[1:]
     stars = F.greatest(F.avg("rating"), F.lit(0.0)).alias("stars")
-    rated = attach(test.groupBy("user_id", "movie_id").agg(stars), orderings, how="inner")
+    rated = attach(test, orderings, how="inner").groupBy("user_id", "movie_id", *names).agg(stars)
     best_first = Window.partitionBy("user_id", "order_no").orderBy(F.desc("score"), "movie_id")
     # Order 0 is the ideal one. Spark applies the rank filter before the shuffle as well, so even
     # the busiest user sends only k rows per task and order.

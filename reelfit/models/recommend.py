@@ -70,7 +70,9 @@ def _search_all_blocks(
     """
     n_spare = math.ceil(k / _BLOCK)
     positions = Lookup(ranked, "movie_id", n_movies).select("position")
-    own = attach(rated, users.select(), positions, how="inner")
+    # Such users tend to be shared accounts that rate the same movies over and over.
+    pairs = materialize(attach(rated, users.select(), how="left_semi").distinct())
+    own = attach(pairs, positions, how="inner")
     before_first = users.table.selectExpr("user_id", "-1L AS block", "0L AS bits")
     with_spares = (
         own.select("user_id", *_block_and_bit())
@@ -89,7 +91,7 @@ def _search_all_blocks(
         .where(F.col("rank_no") <= k)
         .join(users.table, "user_id")
     )
-    return attach(picks, Lookup(ranked, "position", n_movies), how="inner")
+    return attach(materialize(picks), Lookup(ranked, "position", n_movies), how="inner")
 
 
 def _block_and_bit() -> list[Column]:

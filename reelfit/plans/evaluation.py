@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.concurrency import map_concurrently
 from reelfit.functions.columns import is_usable
 from reelfit.functions.genres import Genres
 from reelfit.models import diagnostics
 from reelfit.models.comparison import plain_and_regularized
-from reelfit.models.effects import EffectModel, Shrinkage
+from reelfit.models.effects import EffectModel, Shrinkage, Variant, fit_together
 from reelfit.models.experiment import Experiment, across_splits
 from reelfit.models.families import BASIC, TWO_GENRE, all_genre
 from reelfit.models.grid import AdditiveScorer
@@ -84,14 +83,13 @@ def feed_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     ratings, events = inputs.usable_ratings(), inputs.events().where(is_usable())
     totals = training_totals(ratings)
+    variants = [Variant(totals, Shrinkage()), Variant(totals, BASIC.preset)]
 
-    def score(regularized: bool) -> DataFrame:
-        shrinkage = BASIC.preset if regularized else Shrinkage()
-        model = EffectModel.from_totals(ratings, totals, shrinkage)
+    def score(model: EffectModel) -> DataFrame:
         scores = diagnostics.coverage_and_error(model, events)
-        return scores.select(F.lit(regularized).alias("regularized"), "*")
+        return scores.select(F.lit(model.shrinkage == BASIC.preset).alias("regularized"), "*")
 
-    plain, shrunk = map_concurrently(spark, score, [False, True])
+    plain, shrunk = map(score, fit_together(ratings, variants))
     return plain.union(shrunk).withColumnRenamed("n_ratings", "n_events")
 
 
@@ -136,12 +134,8 @@ def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = inputs.holdout(with_times=False)
     train, families = holdout.train(), [BASIC, all_genre(inputs.genres)]
     totals = training_totals(train, inputs.catalog())
-    models = map_concurrently(
-        spark,
-        lambda family: EffectModel.from_totals(train, totals, family.preset, family.genres),
-        families,
-    )
-    by_name = {family.name: model for family, model in zip(families, models)}
+    variants = [Variant(totals, family.preset, family.genres) for family in families]
+    by_name = {family.name: model for family, model in zip(families, fit_together(train, variants))}
     return diagnostics.error_per_genre(by_name, holdout.test())
 
 

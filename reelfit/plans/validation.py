@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfit.concurrency import map_concurrently
 from reelfit.functions.columns import is_usable
 from reelfit.models.backtest import backtest
 from reelfit.models.diagnostics import calibration
-from reelfit.models.effects import EffectModel, Shrinkage
+from reelfit.models.effects import EffectModel, Shrinkage, Variant, fit_together
 from reelfit.models.families import all_genre, study_families
 from reelfit.models.ranking import movie_orderings, ndcg
 from reelfit.models.significance import paired_gains
@@ -32,16 +31,12 @@ def model_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     holdout = inputs.holdout(with_times=False)
     totals = training_totals(holdout.train(), inputs.catalog())
-    settings = {"additive_basic": (Shrinkage(), ())} | {
-        f"reg_additive_{family.name}": (family.preset, family.genres)
+    variants = {"additive_basic": Variant(totals, Shrinkage())} | {
+        f"reg_additive_{family.name}": Variant(totals, family.preset, family.genres)
         for family in study_families(inputs.genres)
     }
-    models = map_concurrently(
-        spark,
-        lambda name: EffectModel.from_totals(holdout.train(), totals, *settings[name]),
-        settings,
-    )
-    return paired_gains(dict(zip(settings, models)), holdout.test())
+    models = fit_together(holdout.train(), list(variants.values()))
+    return paired_gains(dict(zip(variants, models)), holdout.test())
 
 
 @frees_scratch
