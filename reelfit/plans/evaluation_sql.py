@@ -102,11 +102,11 @@ FROM model WHERE is_test GROUP BY ALL"""
 
 ERROR_BY_GENRE = f"""
 WITH {ALL_GENRE_HOLDOUT_MODEL}, {fitted("basic", "holdout", 4.3, 5.3)}, tests AS (
-    SELECT model.*, basic.prediction AS basic_prediction
-    FROM model JOIN basic USING (row_id) WHERE model.is_test
+    SELECT true AS is_basic, genres, rating, prediction FROM basic WHERE is_test
+    UNION ALL SELECT false, genres, rating, prediction FROM model WHERE is_test
 )
-SELECT genre, count(row_id) AS n_test, {_rmse("is_test", "basic_prediction")} AS rmse_basic,
-    {_rmse()} AS rmse_all_genre
+SELECT genre, count(*) FILTER (is_basic) AS n_test, {_rmse("is_basic")} AS rmse_basic,
+    {_rmse("NOT is_basic")} AS rmse_all_genre
 FROM genre_list LEFT JOIN tests ON contains(genres, genre) GROUP BY genre"""
 
 RESIDUAL_BY_YEARS = f"""
