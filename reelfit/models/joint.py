@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.literals import double
 from reelfit.models.effects import Shrinkage, fit_movie_effects
 from reelfit.models.totals import training_totals
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.lookup import Lookup, attaching_to
 from reelfit.storage.scratch import materialize
 
 
@@ -29,40 +29,33 @@ def fit_joint_effects(
     rows = ratings.select("user_id", "movie_id", "rating")
     start = fit_movie_effects(training_totals(rows), shrinkage.movie)
     mu, n_movies, n_users = double(start.mu), start.lookup.max_rows, None
-
-    def refit(key: str, others: Lookup, strength: float) -> DataFrame:
-        effect = F.sum(F.col("rating") - mu - F.col("other")) / (F.count("*") + strength)
-        sums = attach(rows, others).groupBy(key)
-        return materialize(sums.agg(F.count("*").alias("n_ratings"), effect.alias("effect")))
-
-    def as_other(effects: DataFrame, key: str, n_rows: int | None) -> Lookup:
-        return Lookup(effects, key, n_rows).select(F.col("effect").alias("other"))
-
     movies = start.lookup.table.selectExpr(
         "movie_id", "movie_ratings AS n_ratings", "b_movie AS effect"
     )
-    for _ in range(max_sweeps):
-        users = refit("user_id", as_other(movies, "movie_id", n_movies), shrinkage.user)
-        refitted = refit("movie_id", as_other(users, "user_id", n_users), shrinkage.movie)
-        largest_move, movie_sum, user_sum, n_users = _progress(movies, refitted, users)
-        if largest_move is None or largest_move < tolerance:
-            stacked = [
-                table.select(
-                    F.lit(kind).alias("kind"),
-                    F.col(f"{kind}_id").alias("entity_id"),
-                    mu.alias("mu"),
-                    "n_ratings",
-                    "effect",
-                )
-                for kind, table in (("movie", movies), ("user", users))
-            ]
-            return stacked[0].union(stacked[1])
-        imbalance = shrinkage.user * user_sum - shrinkage.movie * movie_sum
-        shift = imbalance / (shrinkage.movie * n_movies + shrinkage.user * n_users)
-        movies = refitted.withColumn("effect", F.col("effect") + shift)
+    with attaching_to(rows) as attached:
+
+        def refit(key: str, others: Lookup, strength: float) -> DataFrame:
+            effect = F.sum(F.col("rating") - mu - F.col("effect")) / (F.count("*") + strength)
+            sums = attached(others.select("effect")).groupBy(key)
+            return materialize(sums.agg(F.count("*").alias("n_ratings"), effect.alias("effect")))
+
+        for _ in range(max_sweeps):
+            users = refit("user_id", Lookup(movies, "movie_id", n_movies), shrinkage.user)
+            refitted = refit("movie_id", Lookup(users, "user_id", n_users), shrinkage.movie)
+            largest_move, movie_sum, user_sum, n_users = _progress(movies, refitted, users)
+            if largest_move is None or largest_move < tolerance:
+                return _labelled(movies, "movie", mu).union(_labelled(users, "user", mu))
+            imbalance = shrinkage.user * user_sum - shrinkage.movie * movie_sum
+            shift = imbalance / (shrinkage.movie * n_movies + shrinkage.user * n_users)
+            movies = refitted.withColumn("effect", F.col("effect") + shift)
     raise RuntimeError(f"the effects still move by over {tolerance} after {max_sweeps} sweeps")
 
 
+def _labelled(effects: DataFrame, kind: str, mu: Column) -> DataFrame:
+    entity = F.col(f"{kind}_id").alias("entity_id")
+    return effects.select(F.lit(kind).alias("kind"), entity, mu.alias("mu"), "n_ratings", "effect")
+
+
 def _progress(movies: DataFrame, refitted: DataFrame, users: DataFrame) -> tuple:
     """The largest change of a movie effect, the sums of both kinds, and the number of users."""
     moves = refitted.join(movies.selectExpr("movie_id", "effect AS before"), "movie_id")

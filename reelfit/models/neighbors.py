@@ -7,7 +7,8 @@ Two notions of similarity are used, and neither ever lists pairs of users or of
   withheld from its members one by one. It also applies to users and movies without any rating.
 * **Taste** is likeness in behaviour. Users and movies are placed in a small space by alternating
   least squares on the residuals (Koren, Bell and Volinsky, 2009), so that a few ratings are enough
-  to put a user near others and to inherit their opinions.
+  to put a user near others and to inherit their opinions. MLlib's ``ALS`` would gather all ratings
+  of a shared account or a blockbuster in one task, so the sweeps are written as aggregates.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from reelfit.functions.metrics import error, rmse
 from reelfit.models.effects import EffectModel
 from reelfit.operators.features import Catalog
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.lookup import Lookup, attach, attaching_to
 from reelfit.storage.scratch import materialize
 
 # Peer groups: ages in steps of a factor of 1.4, rating counts in steps of a factor of 4.
@@ -81,10 +82,11 @@ class NeighborhoodModel:
                 for i in range(settings.n_dimensions)
             )
         )
-        users = _place(left_over, effects.users, movies, settings.taste_shrinkage)
-        for _ in range(settings.n_sweeps):
-            movies = _place(left_over, movies, users, settings.taste_shrinkage)
-            users = _place(left_over, users, movies, settings.taste_shrinkage)
+        with attaching_to(left_over) as attached:
+            users = _place(effects.users, attached(movies), settings.taste_shrinkage)
+            for _ in range(settings.n_sweeps):
+                movies = _place(movies, attached(users), settings.taste_shrinkage)
+                users = _place(users, attached(movies), settings.taste_shrinkage)
         return cls(effects, catalog, peers, users, movies)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -127,20 +129,20 @@ def gain_by_support(model: NeighborhoodModel, test: DataFrame) -> DataFrame:
     )
 
 
-def _place(residuals: DataFrame, own: Lookup, others: Lookup, shrinkage: float) -> Lookup:
-    """The tastes of one side given the other's: a ridge regression per user or per movie.
+def _place(own: Lookup, residuals: DataFrame, shrinkage: float) -> Lookup:
+    """The tastes of one side from residuals with the other's: a ridge regression per key.
 
     Its normal equations are plain sums, so even the busiest key is summed up before the shuffle.
     Cell (i, j) of a key's augmented matrix is the column ``a_i_j``.
     """
-    terms = [*others.table.columns[1:], "residual"]
+    terms = [*(name for name in residuals.columns if "_taste_" in name), "residual"]
     size = len(terms) - 1
     cells = [
         f"sum({terms[min(i, j)]} * {terms[max(i, j)]}) + {shrinkage * (i == j)}D AS a_{i}_{j}"
         for i in range(size)
         for j in range(size + 1)
     ]
-    system = attach(residuals, others).groupBy(own.key).agg(*map(F.expr, cells))
+    system = residuals.groupBy(own.key).agg(*map(F.expr, cells))
     # Gauss-Jordan elimination. The matrix is positive definite, so no pivot is zero.
     for p in range(size):
         cells = [

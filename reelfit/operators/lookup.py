@@ -8,6 +8,8 @@ which the frequent keys, null among them, are salted across many tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -67,6 +69,17 @@ class Lookup:
         limit = _broadcast_limit(self.table.sparkSession)
         return limit > 0 and self.size_in_bytes <= limit
 
+    @property
+    def shuffle_strategy(self) -> str:
+        """The join hint to use after a shuffle.
+
+        Hashing spares the long side a sort but can't spill, so a partition's share of the table
+        must be under the broadcast limit. Keys are unique, which makes the shares even.
+        """
+        spark = self.table.sparkSession
+        room = _broadcast_limit(spark) * _shuffle_partitions(spark)
+        return "shuffle_hash" if room > 0 and self.size_in_bytes <= room else "merge"
+
     def narrowed_to(self, facts: DataFrame) -> Lookup:
         """Just the rows that ``facts`` asks for, if its keys fit a broadcast; otherwise all."""
         wanted = facts.select(self.key).distinct()
@@ -99,6 +112,12 @@ class KeySample:
         """Repeat the row of each hot key once for every ``salt``."""
         return self._with_salt(table, F.expr("explode(sequence(0, n_salts - 1))"))
 
+    def join(self, salted: DataFrame, lookup: Lookup, how: str) -> DataFrame:
+        """Join a lookup by a shuffle onto rows that have their ``salt``."""
+        # The hint also stops Spark from broadcasting on the strength of a compressed file size.
+        copies = self.replicate(lookup.table).hint(lookup.shuffle_strategy)
+        return salted.join(copies, [self.key, "salt"], how).drop("salt")
+
     def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
         is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
         marked = frame.join(F.broadcast(self.hot), is_hot, "left").fillna(1, ["n_salts"])
@@ -117,10 +136,36 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     return joined.select(*facts.columns, *added)
 
 
+@contextmanager
+def attaching_to(facts: DataFrame) -> Iterator[Callable[[Lookup], DataFrame]]:
+    """A left ``attach`` for iterative fits, which join ever new values onto the same rows.
+
+    The rows are shuffled once per key and cached in that layout until the ``with`` block ends, so
+    later joins move only the lookup. A lost partition is rebuilt from ``facts``.
+    """
+    layouts: dict[str, tuple[KeySample, DataFrame]] = {}
+
+    def attached(lookup: Lookup) -> DataFrame:
+        if lookup.fits_broadcast:
+            return attach(facts, lookup)
+        if lookup.key not in layouts:
+            keys, by = sample_keys(facts, lookup.key), (lookup.key, "salt")
+            spread = keys.salt(facts).repartition(_shuffle_partitions(facts.sparkSession), *by)
+            layouts[lookup.key] = keys, spread.sortWithinPartitions(*by).persist()
+        keys, salted = layouts[lookup.key]
+        return keys.join(salted, lookup, "left")
+
+    try:
+        yield attached
+    finally:
+        for _, salted in layouts.values():
+            salted.unpersist()
+
+
 def sample_keys(facts: DataFrame, key: str) -> KeySample:
     """Find the keys that would overload a task."""
     spark = facts.sparkSession
-    n_slots = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_slots = _SALTS_PER_PARTITION * _shuffle_partitions(spark)
     sample = facts.select(F.col(key).alias("hot_key")).sample(_SAMPLED_SHARE, seed=0)
     # The rollup's grand total sorts first, followed by the commonest keys.
     counts = (
@@ -149,9 +194,11 @@ def _join_large(joined: DataFrame, lookup: Lookup, facts: DataFrame, how: str) -
         lookup = lookup.narrowed_to(facts)
         if lookup.fits_broadcast:
             return joined.join(F.broadcast(lookup.table), lookup.key, how)
-    # The hint stops Spark from broadcasting on the strength of a compressed file size.
-    copies = keys.replicate(lookup.table).hint("merge")
-    return keys.salt(joined).join(copies, [lookup.key, "salt"], how).drop("salt")
+    return keys.join(keys.salt(joined), lookup, how)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

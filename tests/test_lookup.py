@@ -1,10 +1,19 @@
 """Size-checked and salted joins."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelfit.functions.literals import small_table
-from reelfit.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, attach, colocate, sample_keys
+from reelfit.operators.lookup import (
+    BROADCAST_LIMIT_SETTING,
+    Lookup,
+    attach,
+    attaching_to,
+    colocate,
+    sample_keys,
+)
 from tests.support import assert_rows, configured, rows_of
 
 N_FACTS = 60_000
@@ -26,14 +35,35 @@ def largest_partition(frame) -> int:
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(facts, lookup, without_broadcast, how):
-    salted, plain = attach(facts, lookup, how=how), facts.join(lookup.table, "key", how)
-    assert salted.columns == plain.columns
-    found, wanted = (joined.groupBy(joined.columns).count() for joined in (salted, plain))
+def assert_same_rows(joined, plain) -> None:
+    assert joined.columns == plain.columns
+    found, wanted = (rows.groupBy(rows.columns).count() for rows in (joined, plain))
     assert_rows(found, rows_of(wanted))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit, method", [("0", "SortMergeJoin"), ("10000", "ShuffledHashJoin")])
+def test_salted_join_equals_plain_join(spark, facts, lookup, capsys, how, limit, method):
+    with configured(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        salted = attach(facts, lookup, how=how)
+    assert_same_rows(salted, facts.join(lookup.table, "key", how))
+    salted.explain()
+    assert method in capsys.readouterr().out
+
+
+def test_repeated_joins_shuffle_the_rows_once(spark, facts, lookup, without_broadcast, capsys):
+    with attaching_to(facts) as attached:
+        for factor in (1, 3):
+            values = lookup.select((F.col("value") * factor).alias("value"))
+            joined = attached(values)
+            assert_same_rows(joined, facts.join(values.table, "key", "left"))
+        joined.explain()
+        above_the_cache, cache, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+        assert cache and "Exchange" not in above_the_cache
+    joined.select("*").explain()
+    assert "InMemoryTableScan" not in capsys.readouterr().out
+
+
 def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup, without_broadcast):
     settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with configured(spark, settings):
@@ -60,7 +90,7 @@ def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, lookup, capsys, how
         joined = attach(few, lookup, how=how)
     assert_rows(joined, rows_of(few.join(lookup.table, "key", how)))
     joined.explain()
-    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", capsys.readouterr().out)
 
 
 def test_long_texts_count_toward_the_broadcast_limit(spark):
