@@ -23,6 +23,12 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def literal_table(spark: SparkSession, records: Iterable[dict[str, Any]], schema: str) -> DataFrame:
+    """A few records of JSON values as a table that is part of the plan, in one partition."""
+    rows = constant(list(records), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a table that needs no Python worker."""
     fields = StructType.fromDDL(schema)

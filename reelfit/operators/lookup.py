@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from reelfit.functions.literals import small_table
+from reelfit.functions.literals import literal_table
+from reelfit.operators.ordering import index_in_partition
 from reelfit.storage.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.reelfit.maxBroadcastBytes"
@@ -25,9 +26,16 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # A key is hot once it alone would fill half a shuffle partition. A sample tells which keys are;
 # it decides where rows are joined, never which.
-_SALTS_PER_PARTITION = 2
+_HOT_KEYS_PER_PARTITION = 2
 _SAMPLED_SHARE = 0.01
 
+# Salts are hashed into partitions, where they collide. Many small ones even that out.
+_SALTS_PER_PARTITION = 32
+_FEWEST_ROWS_PER_SALT = 50
+
+# A column that tells the rows of a table apart, so that the others needn't be read for a salt.
+_ROW_ID = "row_id"
+
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
@@ -77,7 +85,7 @@ class Lookup:
         must be under the broadcast limit. Keys are unique, which makes the shares even.
         """
         spark = self.table.sparkSession
-        room = _broadcast_limit(spark) * _shuffle_partitions(spark)
+        room = _broadcast_limit(spark) * shuffle_partitions(spark)
         return "shuffle_hash" if room > 0 and self.size_in_bytes <= room else "merge"
 
     def narrowed_to(self, facts: DataFrame) -> Lookup:
@@ -94,19 +102,26 @@ class KeySample:
     """What a sample says about a join key: its size in all rows, and the values that are hot.
 
     ``hot`` has ``hot_key`` and the ``n_salts`` it needs, in under two rows per shuffle partition.
+    ``has_hot_rows`` says that the copies of a single row are enough to overload a task.
     """
 
     key: str
     estimated_bytes: float
     hot: DataFrame
+    has_hot_rows: bool
 
     def salt(self, facts: DataFrame) -> DataFrame:
-        """Add a ``salt`` that divides the rows of each hot key."""
-        # The salt comes from another column and from the source partition, which spreads even
-        # identical rows. Unlike a random salt it doesn't depend on row order, so a task that is
-        # run again sends every row where it went before.
-        other = next((name for name in facts.columns if name != self.key), self.key)
-        return self._with_salt(facts, F.pmod(F.hash(other, F.spark_partition_id()), "n_salts"))
+        """Add a ``salt`` that divides the rows of each hot key.
+
+        Unlike a random salt it doesn't depend on the order in which rows arrive, so a task that is
+        run again sends every row where it went before. It is a hash of the row or, since no hash
+        parts copies, the row's position after a local sort.
+        """
+        spread = _row_hash(facts)
+        if self.has_hot_rows:
+            facts, spread = facts.sortWithinPartitions(spread), index_in_partition()
+        numbered = facts.withColumn("salt", spread + F.spark_partition_id())
+        return self._with_salt(numbered, F.pmod("salt", "n_salts").cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once for every ``salt``."""
@@ -136,6 +151,13 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     return joined.select(*facts.columns, *added)
 
 
+def attach_by_shuffle(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``attach`` for a table that grows with the data: it is neither measured nor broadcast."""
+    keys = sample_keys(facts, key)
+    copies = keys.replicate(table).hint("merge")
+    return keys.salt(facts).join(copies, [key, "salt"], how).drop("salt")
+
+
 @contextmanager
 def attaching_to(facts: DataFrame) -> Iterator[Callable[[Lookup], DataFrame]]:
     """A left ``attach`` for iterative fits, which join ever new values onto the same rows.
@@ -150,7 +172,7 @@ def attaching_to(facts: DataFrame) -> Iterator[Callable[[Lookup], DataFrame]]:
             return attach(facts, lookup)
         if lookup.key not in layouts:
             keys, by = sample_keys(facts, lookup.key), (lookup.key, "salt")
-            spread = keys.salt(facts).repartition(_shuffle_partitions(facts.sparkSession), *by)
+            spread = keys.salt(facts).repartition(shuffle_partitions(facts.sparkSession), *by)
             layouts[lookup.key] = keys, spread.sortWithinPartitions(*by).persist()
         keys, salted = layouts[lookup.key]
         return keys.join(salted, lookup, "left")
@@ -165,20 +187,36 @@ def attaching_to(facts: DataFrame) -> Iterator[Callable[[Lookup], DataFrame]]:
 def sample_keys(facts: DataFrame, key: str) -> KeySample:
     """Find the keys that would overload a task."""
     spark = facts.sparkSession
-    n_slots = _SALTS_PER_PARTITION * _shuffle_partitions(spark)
-    sample = facts.select(F.col(key).alias("hot_key")).sample(_SAMPLED_SHARE, seed=0)
-    # The rollup's grand total sorts first, followed by the commonest keys.
+    n_partitions = shuffle_partitions(spark)
+    most_hot_keys = _HOT_KEYS_PER_PARTITION * n_partitions
+    sample = facts.select(F.col(key).alias("hot_key"), _row_hash(facts).alias("row_hash"))
+    # Level 3 is the grand total, 1 a key and 0 a row. Few enough can be hot for all to be taken.
     counts = (
-        sample.rollup("hot_key")
-        .agg(F.grouping("hot_key").alias("is_total"), F.count("*").alias("n"))
-        .orderBy(F.desc("is_total"), F.desc("n"))
-        .take(n_slots + 1)
+        sample.sample(fraction=_SAMPLED_SHARE, seed=0)
+        .rollup("hot_key", "row_hash")
+        .agg(F.grouping_id().alias("level"), F.count("*").alias("n"))
+        .orderBy(F.desc("n"), F.desc("level"))
+        .take(2 * most_hot_keys + 1)
     )
     n_sampled = counts[0].n if counts else 0
-    salts = [(row.hot_key, math.ceil(n_slots * row.n / n_sampled)) for row in counts[1:]]
-    schema = f"hot_key {dict(facts.dtypes)[key]}, n_salts int"
-    hot = small_table(spark, [(value, n) for value, n in salts if n > 1], schema)
-    return KeySample(key, n_sampled / _SAMPLED_SHARE * _fixed_width(sample.schema), hot)
+    hot = [row for row in counts if row.n * most_hot_keys > n_sampled]
+    salts = [
+        {
+            "hot_key": row.asDict(recursive=True)["hot_key"],
+            "n_salts": min(
+                math.ceil(_SALTS_PER_PARTITION * n_partitions * row.n / n_sampled),
+                math.ceil(row.n / _SAMPLED_SHARE / _FEWEST_ROWS_PER_SALT),
+            ),
+        }
+        for row in hot
+        if row.level == 1
+    ]
+    return KeySample(
+        key,
+        n_sampled / _SAMPLED_SHARE * _fixed_width(facts.select(key).schema),
+        literal_table(spark, salts, f"hot_key {dict(facts.dtypes)[key]}, n_salts int"),
+        any(row.level == 0 and row.n > 1 for row in hot),
+    )
 
 
 def colocate(facts: DataFrame, keys: KeySample) -> DataFrame:
@@ -187,6 +225,11 @@ def colocate(facts: DataFrame, keys: KeySample) -> DataFrame:
     return gathered.sortWithinPartitions(keys.key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _join_large(joined: DataFrame, lookup: Lookup, facts: DataFrame, how: str) -> DataFrame:
     """Join onto ``joined``, judging its keys by the ``facts`` it comes from, which cost less."""
     keys = sample_keys(facts, lookup.key)
@@ -197,8 +240,14 @@ def _join_large(joined: DataFrame, lookup: Lookup, facts: DataFrame, how: str) -
     return keys.join(keys.salt(joined), lookup, how)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _row_hash(facts: DataFrame) -> Column:
+    """A hash that differs between different rows, with room left for adding to it."""
+    columns = [
+        F.to_json(facts[f"`{name}`"]) if "map<" in data_type else facts[f"`{name}`"]
+        for name, data_type in facts.dtypes
+        if name == _ROW_ID or _ROW_ID not in facts.columns
+    ]
+    return F.shiftright(F.xxhash64(*columns), 1)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -42,13 +42,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/reelfit/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a table once and return it as a Parquet scan, with its lineage cut.
 
     Later passes read only the columns they need. The files go at the end of the enclosing
     ``scratch_space``, or else when the application ends.
     """
-    return _write(frame, _space.get())
+    return _write(frame, _space.get(), compression)
 
 
 @contextmanager
@@ -64,25 +64,29 @@ def scratch_space(spark: SparkSession) -> Iterator[str]:
 
 
 def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run a job in a ``scratch_space``. A result that depends on that space is stored first."""
+    """Run a function of a session, or of a table, in a ``scratch_space``.
+
+    A result that depends on that space is stored first.
+    """
 
     @wraps(job)
-    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+    def run(source: SparkSession | DataFrame, *arguments: Any, **options: Any) -> DataFrame:
         outer = _space.get()
+        spark = source.sparkSession if isinstance(source, DataFrame) else source
         with scratch_space(spark) as folder:
-            result, name = job(spark, *arguments, **options), folder.rpartition("/")[2]
+            result, name = job(source, *arguments, **options), folder.rpartition("/")[2]
             is_dependent = any(name in path for path in result.inputFiles())
             return _write(result, outer) if is_dependent else result
 
     return run
 
 
-def _write(frame: DataFrame, space: str | None) -> DataFrame:
+def _write(frame: DataFrame, space: str | None, compression: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     if space is None:
         folder = files.OwnFolder(spark, new_folder(spark, "scratch"))
         folder.remove_at_exit()
         space = folder.path
     table = f"{space}/{uuid.uuid4().hex}"
-    frame.write.parquet(table)
+    frame.write.parquet(table, compression=compression)
     return spark.read.schema(frame.schema).parquet(table)

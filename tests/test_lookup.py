@@ -10,6 +10,7 @@ from reelfit.operators.lookup import (
     BROADCAST_LIMIT_SETTING,
     Lookup,
     attach,
+    attach_by_shuffle,
     attaching_to,
     colocate,
     sample_keys,
@@ -17,13 +18,13 @@ from reelfit.operators.lookup import (
 from tests.support import assert_rows, configured, rows_of
 
 N_FACTS = 60_000
+SKEWED_KEY = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 6 = 1 THEN NULL ELSE id % 997 END AS key"
 
 
 @pytest.fixture
 def facts(spark):
     """A third of the rows are identical, a sixth have no key, and the rest are spread evenly."""
-    key = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 6 = 1 THEN NULL ELSE id % 997 END AS key"
-    return spark.range(N_FACTS, numPartitions=16).selectExpr(key)
+    return spark.range(N_FACTS, numPartitions=16).selectExpr(SKEWED_KEY)
 
 
 @pytest.fixture
@@ -74,6 +75,33 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup, without_b
         assert largest_partition(colocate(facts, keys)) < N_FACTS / 8
 
 
+@pytest.mark.parametrize("n_sources", [1, 2, 16])
+@pytest.mark.parametrize(
+    "others",
+    [[], ["IF(id % 3 = 0, 5, id) AS movie_id", "4.0 AS rating"], ["5 AS movie_id", "id AS row_id"]],
+    ids=["bare keys", "one repeated rating", "one repeated pair"],
+)
+def test_no_task_gets_twice_its_share(spark, lookup, without_broadcast, n_sources, others):
+    rows = spark.range(N_FACTS, numPartitions=n_sources).selectExpr(SKEWED_KEY, *others)
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, settings):
+        assert largest_partition(attach(rows, lookup)) < 2 * N_FACTS / 32
+
+
+def test_the_same_rows_give_the_same_sample(facts):
+    first, second = (sample_keys(facts.select("*"), "key") for _ in range(2))
+    assert first.estimated_bytes == second.estimated_bytes
+    assert_rows(first.hot, rows_of(second.hot))
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_growing_table_is_joined_by_a_shuffle(facts, lookup, capsys, how):
+    joined = attach_by_shuffle(facts, lookup.table, "key", how)
+    assert_same_rows(joined, facts.join(lookup.table, "key", how))
+    joined.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_a_task_that_meets_its_rows_in_another_order_salts_them_alike(spark):
     rows = spark.range(5000, numPartitions=3).selectExpr("id", "1L AS key")
     keys = sample_keys(rows, "key")
