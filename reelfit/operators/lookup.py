@@ -151,11 +151,14 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     return joined.select(*facts.columns, *added)
 
 
-def attach_by_shuffle(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """``attach`` for a table that grows with the data: it is neither measured nor broadcast."""
-    keys = sample_keys(facts, key)
-    copies = keys.replicate(table).hint("merge")
-    return keys.salt(facts).join(copies, [key, "salt"], how).drop("salt")
+def attach_by_shuffle(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
+    """``attach`` for tables that grow with the data: they are neither measured nor broadcast."""
+    joined = facts
+    for lookup in lookups:
+        keys = sample_keys(facts, lookup.key)
+        copies = keys.replicate(lookup.table).hint("merge")
+        joined = keys.salt(joined).join(copies, [lookup.key, "salt"], how).drop("salt")
+    return joined
 
 
 @contextmanager

@@ -96,7 +96,7 @@ def test_the_same_rows_give_the_same_sample(facts):
 
 @pytest.mark.parametrize("how", ["left", "left_semi"])
 def test_a_growing_table_is_joined_by_a_shuffle(facts, lookup, capsys, how):
-    joined = attach_by_shuffle(facts, lookup.table, "key", how)
+    joined = attach_by_shuffle(facts, lookup, how=how)
     assert_same_rows(joined, facts.join(lookup.table, "key", how))
     joined.explain()
     assert "SortMergeJoin" in capsys.readouterr().out
