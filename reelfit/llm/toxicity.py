@@ -1,8 +1,8 @@
 """A linear toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
 This is the NB-weighted model of Wang and Manning (2012) with a logistic loss. The ratios come from
-all labelled texts. N-grams that don't tell the classes apart are left out, the others count as their
-ratio where present, and MLlib fits the weights. Only the text enters a score.
+all labelled texts. N-grams that don't tell the classes apart are left out, the damped counts of the
+others are multiplied by their ratios, and MLlib fits the weights. Only the text enters a score.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from reelfit.llm.batches import in_slices
 from reelfit.llm.corpus import doc_id, stored, whole_text
@@ -29,21 +29,24 @@ from reelfit.storage.scratch import scratch_space
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _FIT_PARTITIONS = 4
 
+# In texts much longer than this, any n-gram turns up now and then, so an occurrence counts less.
+_ORDINARY_CHARS = 3000
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How to train.
 
-    Lower-cased n-grams of ``ngram_sizes`` code points are hashed into ``hash_bits`` bits. One becomes
-    a feature if its shares of toxic and clean texts differ by ``min_evidence`` standard errors. The
-    weights are fitted on a sample of the labelled texts that holds about ``max_fit_values`` feature
-    values at most, with an L2 ``penalty`` that is divided by the number of texts.
+    Lower-cased n-grams of ``ngram_sizes`` code points are hashed into ``hash_bits`` bits. One
+    becomes a feature if the G statistic of its presence against the label exceeds ``min_evidence``.
+    The weights, with an L2 ``penalty``, are fitted on a sample of the labelled texts that holds
+    about ``max_fit_values`` feature values at most.
     """
 
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7)
     hash_bits: int = 22
-    min_evidence: float = 4.0
-    penalty: float = 10.0
+    min_evidence: float = 16.0
+    penalty: float = 5.0
     max_fit_values: int = 8_000_000
 
     def ngrams(self, text: str) -> np.ndarray:
@@ -67,22 +70,16 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id`` and its ``score``, the probability that its text is toxic.
+        """Each row's ``doc_id`` and a ``score`` from 0 to 1; from 0.5 a text counts as toxic.
 
         A null or empty text has no features and gets the score of the intercept.
         """
         rows = docs.select(doc_id(), whole_text())
-        return rows.mapInArrow(self._score_batches, "doc_id bigint, score double")
-
-    def _score_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, present in _with_features(batches, self.settings, self.features):
-            margins = self.intercept + np.array([self.weights[found].sum() for found in present])
-            scores = np.exp(-np.logaddexp(0, -margins))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+        return rows.mapInArrow(partial(_score, model=self), "doc_id bigint, score double")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> DataFrame:
-    """The ``text`` and ``label`` of the documents whose id has a 0 or 1 in ``column`` of ``labels``.
+    """The ``text`` and ``label`` of the documents whose id has a 0 or 1 in a column of ``labels``.
 
     An id that is labelled both ways counts as 1.
     """
@@ -91,7 +88,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str = "toxic") ->
     return attach(docs.select(doc_id(), whole_text()), known, how="inner").drop("doc_id")
 
 
-def fit_toxicity(examples: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+def fit_toxicity(
+    examples: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> ToxicityModel:
     """Train on rows of ``text`` and ``label``; rows whose label isn't 0 or 1 are left out.
 
     Repeated rows count once. Without both classes, or without any telling n-gram, every text gets
@@ -109,36 +108,42 @@ def fit_toxicity(examples: DataFrame, settings: ToxicitySettings = ToxicitySetti
 
         shares = (counts + 1) / (n_texts[:, None] + 2)
         ratios = np.log(shares[1] / shares[0])
-        vectors = stored(_vectors(_sample(texts, counts, settings), settings, features, ratios))
+        sample = _sample(texts, n_texts, counts.sum(axis=1), settings)
+        vectors = stored(_vectors(sample, settings, features, ratios))
         estimator = LogisticRegression(
-            regParam=settings.penalty / n_texts.sum(),
+            regParam=settings.penalty / float(n_texts.sum()),
             weightCol="weight",
             # Standardizing the features would undo the ratios.
             standardization=False,
             tol=1e-4,
         )
         fitted = estimator.fit(vectors.coalesce(_FIT_PARTITIONS))
-    return ToxicityModel(settings, features, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    weights = fitted.coefficients.toArray() * ratios
+    return ToxicityModel(settings, features, weights, fitted.intercept)
 
 
 def _telling_ngrams(
     texts: DataFrame, n_texts: np.ndarray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes that tell the classes apart, and in how many texts of each class they are."""
+    """The sorted hashes that tell the classes apart, and in how many texts of each they are."""
     if not n_texts.all():
         return np.zeros(0, np.uint32), np.zeros((2, 0))
-    n_clean, n_toxic = map(float, n_texts)
     per_task = texts.mapInArrow(
         partial(_count_ngrams, settings=settings), "hash int, clean bigint, toxic bigint"
     )
-    counts = per_task.groupBy("hash").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
-    pooled = (F.col("clean") + F.col("toxic")) / (n_clean + n_toxic)
-    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / n_clean + 1 / n_toxic))
-    difference = F.abs(F.col("toxic") / n_toxic - F.col("clean") / n_clean)
+    counts = per_task.groupBy("hash").agg(*(F.sum(n).alias(n) for n in ("clean", "toxic")))
+    (clean, toxic), (n_clean, n_toxic) = map(F.col, ("clean", "toxic")), n_texts.tolist()
+    apart = _log_likelihood(clean, n_clean) + _log_likelihood(toxic, n_toxic)
+    evidence = 2 * (apart - _log_likelihood(clean + toxic, n_clean + n_toxic))
     # There is at most one row per hash, however many texts there are.
-    telling = counts.where(difference > settings.min_evidence * standard_error).toArrow()
-    hashes, clean, toxic = (column.to_numpy() for column in telling.sort_by("hash").columns)
-    return hashes.astype(np.uint32), np.stack([clean, toxic])
+    telling = counts.where(evidence > settings.min_evidence).toArrow().sort_by("hash")
+    hashes, *per_class = (column.to_numpy() for column in telling.columns)
+    return hashes.astype(np.uint32), np.stack(per_class)
+
+
+def _log_likelihood(n_with: Column, n_texts: int) -> Column:
+    """That of so many texts having an n-gram, at the rate which fits best."""
+    return sum(n * F.log(F.greatest(n, F.lit(1)) / n_texts) for n in (n_with, n_texts - n_with))
 
 
 def _count_ngrams(
@@ -147,33 +152,40 @@ def _count_ngrams(
     counts = np.zeros((2, 1 << settings.hash_bits), np.int32)
     for batch in in_slices(batches, "text"):
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-            counts[label][_distinct(settings.ngrams(text))] += 1
+            # An index that is repeated adds only once, so this counts texts.
+            counts[label][settings.ngrams(text)] += 1
     seen = np.flatnonzero(counts.any(axis=0))
-    clean, toxic = counts[:, seen].astype(np.int64)
-    yield pa.record_batch({"hash": seen.astype(np.int32), "clean": clean, "toxic": toxic})
+    for hashes in np.array_split(seen, 1 + len(seen) // 100_000):
+        clean, toxic = counts[:, hashes].astype(np.int64)
+        yield pa.record_batch({"hash": hashes.astype(np.int32), "clean": clean, "toxic": toxic})
+
 
+def _sample(
+    texts: DataFrame, n_texts: np.ndarray, n_values: np.ndarray, settings: ToxicitySettings
+) -> DataFrame:
+    """The texts to fit the weights on, with half of the room for each class.
 
-def _sample(texts: DataFrame, counts: np.ndarray, settings: ToxicitySettings) -> DataFrame:
-    """The texts to fit the weights on, with half of the room for each class and a ``weight``."""
-    shares = np.minimum(settings.max_fit_values / 2 / np.maximum(counts.sum(axis=1), 1), 1.0)
-    share = F.lit(shares.tolist())[F.col("label")]
+    Their ``weight`` makes up for the sampling, and for half of the imbalance on a log scale.
+    """
+    shares = np.minimum(settings.max_fit_values / 2 / np.maximum(n_values, 1), 1.0)
+    weights = np.sqrt(n_texts.max() / n_texts) / shares
+    share, weight = (F.lit(values.tolist())[F.col("label")] for values in (shares, weights))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    return texts.where(draw < share).withColumn("weight", 1 / share)
+    return texts.where(draw < share).withColumn("weight", weight)
 
 
 def _vectors(
     texts: DataFrame, settings: ToxicitySettings, features: np.ndarray, ratios: np.ndarray
 ) -> DataFrame:
     """``label``, ``weight`` and the sparse vector of ``features``."""
-    schema = StructType().add("label", IntegerType()).add("weight", DoubleType())
-    schema.add("features", VectorUDT())
+    schema = StructType.fromDDL("label int, weight double").add("features", VectorUDT())
     layout = to_arrow_schema(schema)
 
     def vectorize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, present in _with_features(batches, settings, features):
+        for batch, texts_features in _with_features(batches, settings, features):
             sparse = [
-                {"type": 0, "size": len(features), "indices": found, "values": ratios[found]}
-                for found in present
+                {"type": 0, "size": len(features), "indices": at, "values": counts * ratios[at]}
+                for at, counts in texts_features
             ]
             vectors = pa.array(sparse, layout.field("features").type)
             yield pa.record_batch([batch["label"], batch["weight"], vectors], schema=layout)
@@ -181,18 +193,25 @@ def _vectors(
     return texts.mapInArrow(vectorize, schema)
 
 
+def _score(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    for batch, texts_features in _with_features(batches, model.settings, model.features):
+        sums = np.array([(model.weights[at] * counts).sum() for at, counts in texts_features])
+        scores = np.exp(-np.logaddexp(0, -model.intercept - sums))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+
+
 def _with_features(
     batches: Iterable[pa.RecordBatch], settings: ToxicitySettings, features: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Batches, each with the ascending numbers of the features that its texts have."""
+) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Batches, and for each text the ascending numbers of its features with their damped counts."""
     is_feature = np.zeros(1 << settings.hash_bits, bool)
     is_feature[features] = True
     numbers = np.cumsum(is_feature, dtype=np.int32) - 1
-    for batch in in_slices(batches, "text"):
-        hashed = map(settings.ngrams, batch["text"].to_pylist())
-        yield batch, [numbers[_distinct(hashes[is_feature[hashes]])] for hashes in hashed]
 
+    def of_text(text: str) -> tuple[np.ndarray, np.ndarray]:
+        hashes = settings.ngrams(text)
+        found, counts = np.unique(hashes[is_feature.take(hashes)], return_counts=True)
+        return numbers[found], np.log2(1 + counts / math.sqrt(1 + len(text) / _ORDINARY_CHARS))
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+    for batch in in_slices(batches, "text"):
+        yield batch, [of_text(text) for text in batch["text"].to_pylist()]
