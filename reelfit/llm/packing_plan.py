@@ -6,7 +6,7 @@ the corpus (compare Krell et al., 2021). It says which patterns to use how often
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -15,6 +15,10 @@ from itertools import chain
 # No piece is chosen that would leave a smaller gap for a cut document, if there is another way.
 _SMALLEST_CUT = 32
 
+# The rest of a cut piece is a welcome filler, but using it may cause a further cut. After so many in
+# a row it waits for the next sweep, or the plan would grow with the corpus.
+_LONGEST_CHAIN_OF_CUTS = 3
+
 
 @dataclass(frozen=True)
 class Slot:
@@ -53,6 +57,7 @@ class _Run:
     first_chunk: int
     count: int
     skip: int = 0
+    chain_of_cuts: int = 0
 
     @property
     def length(self) -> int:
@@ -64,8 +69,7 @@ def plan_windows(histogram: Mapping[int, int], tiers: Sequence[int]) -> list[Pat
 
     The longest piece left opens a window of the smallest tier that holds it. The gap is filled with
     the longest pieces that fit, from its own tier and then from the shorter ones, preferring those
-    that close it exactly. Otherwise a piece is cut, and its rest waits for the next sweep. Every
-    window but the last is full.
+    that close it exactly. Otherwise a piece is cut. Every window but the last is full.
     """
     runs, n_chunks, patterns = [], 0, []
     for length, count in sorted(histogram.items()):
@@ -81,7 +85,11 @@ def plan_windows(histogram: Mapping[int, int], tiers: Sequence[int]) -> list[Pat
                 break
             pattern, rests = pool.take(tier, parts)
             patterns.append(pattern)
-            runs += rests
+            for rest in rests:
+                if rest.chain_of_cuts < _LONGEST_CHAIN_OF_CUTS:
+                    pool.add(rest)
+                else:
+                    runs.append(rest)
     return patterns
 
 
@@ -90,9 +98,14 @@ class _Pool:
 
     def __init__(self, runs: Iterable[_Run]) -> None:
         self._by_length: dict[int, list[_Run]] = {}
+        self.lengths: list[int] = []
         for run in runs:
-            self._by_length.setdefault(run.length, []).append(run)
-        self.lengths = sorted(self._by_length)
+            self.add(run)
+
+    def add(self, run: _Run) -> None:
+        if run.length not in self._by_length:
+            insort(self.lengths, run.length)
+        self._by_length.setdefault(run.length, []).append(run)
 
     def runs(self) -> list[_Run]:
         return list(chain.from_iterable(self._by_length.values()))
@@ -112,15 +125,17 @@ class _Pool:
         return parts
 
     def take(self, tier: int, parts: list[tuple[_Run, int, int]]) -> tuple[Pattern, list[_Run]]:
-        """Repeat a window while its runs last; also return what is left of the pieces that it cuts."""
+        """Repeat a window while its runs last; also return the rests of the pieces that it cuts."""
         used = Counter()
         for run, n, _ in parts:
             used[run] += n
         n_windows, slots, rests = min(run.count // n for run, n in used.items()), [], []
+        n_cuts = 1 + max(run.chain_of_cuts for run in used)
         for run, n, length in parts:
             slots.append(Slot(run.chunk_length, run.first_chunk, n, run.skip, length))
             if length < run.length:
-                rests.append(replace(run, count=n * n_windows, skip=run.skip + length))
+                skip = run.skip + length
+                rests.append(replace(run, count=n_windows, skip=skip, chain_of_cuts=n_cuts))
             run.first_chunk += n * n_windows
             run.count -= n * n_windows
             if run.count == 0:
