@@ -7,17 +7,17 @@ model has neither advantage, so these scores are the ones to expect of it.
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.concurrency import map_concurrently
-from reelfit.functions.metrics import error, rmse
-from reelfit.models.effects import Variant, fit_together
+from reelfit.functions.literals import double
+from reelfit.functions.metrics import rmse
+from reelfit.models.effects import Variant, fit_together, predict_together
 from reelfit.models.families import Family
 from reelfit.models.totals import totals_of_subsets
 from reelfit.operators.features import Catalog
+from reelfit.operators.lookup import Lookup
 from reelfit.operators.quantiles import exact_quantiles
 
 
@@ -42,22 +42,29 @@ def backtest(
         [Variant(sums, family.preset, family.genres, past) for sums, past in zip(totals, pasts)],
     )
 
-    def score(fold: int) -> DataFrame:
-        test = dated.where((day > ends[fold]) & (day <= ends[fold + 1]))
-        is_warm = F.col("user_known") & F.col("movie_known")
-        return models[fold].predict_with_fallback(test, catalog).agg(
+    def scores(fold: int) -> Column:
+        model, is_test = models[fold], (day > ends[fold]) & (day <= ends[fold + 1])
+        warm = F.col(f"prediction_{fold}")
+
+        def test_rmse(prediction: Column) -> Column:
+            return rmse(F.when(is_test, prediction - F.col("rating")))
+
+        return F.struct(
             F.lit(fold + 1).alias("fold_no"),
-            F.date_from_unix_date(F.min(day)).alias("first_day"),
-            F.date_from_unix_date(F.max(day)).alias("last_day"),
+            F.date_from_unix_date(F.min(F.when(is_test, day))).alias("first_day"),
+            F.date_from_unix_date(F.max(F.when(is_test, day))).alias("last_day"),
             F.lit(totals[fold].by_genre.n_ratings).cast("long").alias("n_train"),
-            F.count("*").alias("n_test"),
-            F.count_if(~is_warm).alias("n_cold"),
-            rmse(error("mu")).alias("mean_only_rmse"),
-            rmse(F.when(is_warm, error())).alias("warm_rmse"),
-            rmse(error()).alias("rmse"),
+            F.count_if(is_test).alias("n_test"),
+            F.count_if(is_test & warm.isNull()).alias("n_cold"),
+            test_rmse(double(model.movies.mu)).alias("mean_only_rmse"),
+            test_rmse(warm).alias("warm_rmse"),
+            test_rmse(model.fallback_prediction(f"b_movie_{fold}", f"b_user_{fold}")).alias("rmse"),
         )
 
-    return reduce(DataFrame.union, map_concurrently(ratings.sparkSession, score, range(n_folds)))
+    later = dated.where(day > ends[0])
+    scored = predict_together(later, models, [Lookup(catalog.table, "movie_id")])
+    folds = scored.agg(F.array(*map(scores, range(n_folds))).alias("folds"))
+    return folds.select(F.inline("folds"))
 
 
 def _period_ends(dated: DataFrame, n_last: int, n_periods: int) -> tuple[float, ...]:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.columns import decade, order_of_magnitude, review_year
 from reelfit.functions.metrics import COMPARED_DECIMALS, error, rmse
-from reelfit.models.effects import EffectModel
+from reelfit.models.effects import EffectModel, predict_together
 from reelfit.operators.quality import RATING_SCALE
 
 # What the model predicts after each of its stages.
@@ -74,22 +73,25 @@ def error_per_genre(models: Mapping[str, EffectModel], test: DataFrame) -> DataF
 
     The models must have been fitted on the same rows and catalogue.
     """
-    spark, genres = test.sparkSession, next(iter(models.values())).genres
-    per_combination = [
-        model.predict(test, ["genre_bits"])
-        .groupBy(F.lit(name).alias("model"), "genre_bits")
-        .agg(F.count(error()).alias("n"), F.sum(error() * error()).alias("squares"))
-        for name, model in models.items()
-    ]
-    no_movie = spark.sql("SELECT string(NULL), bigint(NULL), 0L, 0D")
-    rows = genres.unpivot(reduce(DataFrame.union, [*per_combination, no_movie]))
+    first = next(iter(models.values()))
+    errors = [error(f"prediction_{i}") for i in range(len(models))]
+    per_combination = (
+        predict_together(test, list(models.values()), [first.movies.lookup.select("genre_bits")])
+        .groupBy("genre_bits")
+        .agg(
+            F.count("prediction_0").alias("n"),
+            *(F.sum(e * e).alias(f"squares_{name}") for name, e in zip(models, errors)),
+        )
+    )
+    no_movie = test.sparkSession.sql("SELECT bigint(NULL) AS genre_bits")
+    rows = first.genres.unpivot(per_combination.unionByName(no_movie, allowMissingColumns=True))
 
-    def total(name: str, column: str) -> Column:
-        return F.sum(F.when(F.col("in_genre") & (F.col("model") == name), F.col(column)))
+    def total(column: str) -> Column:
+        return F.sum(F.when(F.col("in_genre"), F.col(column)))
 
     return rows.groupBy("genre").agg(
-        F.coalesce(total(next(iter(models)), "n"), F.lit(0)).alias("n_test"),
-        *(F.sqrt(total(m, "squares") / total(m, "n")).alias(f"rmse_{m}") for m in models),
+        F.coalesce(total("n"), F.lit(0)).alias("n_test"),
+        *(F.sqrt(total(f"squares_{name}") / total("n")).alias(f"rmse_{name}") for name in models),
     )
 
 

@@ -130,20 +130,27 @@ class EffectModel:
         """The vocabulary of the model's ``genre_bits``."""
         return self.movies.genre_effects.genres
 
-    def predict(self, rows: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, details: Sequence[str] = (), also: Sequence[Lookup] = ()
+    ) -> DataFrame:
         """Add ``mu``, ``b_movie``, ``b_user`` and ``prediction``, null for an unseen id.
 
-        ``details`` names further columns of the movie and user tables to add.
+        ``details`` names further columns of the movie and user tables to add. The lookups in
+        ``also`` are attached by the same shuffles.
         """
         lookups = [
             lookup.select(effect, *(name for name in details if name in lookup.table.columns))
             for lookup, effect in ((self.movies.lookup, "b_movie"), (self.users, "b_user"))
         ]
-        scored = attach(rows.withColumn("mu", double(self.movies.mu)), *lookups)
+        scored = attach(rows.withColumn("mu", double(self.movies.mu)), *lookups, *also)
         return scored.withColumn("prediction", F.expr("mu + b_movie + b_user"))
 
     def predict_with_fallback(
-        self, rows: DataFrame, catalog: Catalog, details: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        catalog: Catalog,
+        details: Sequence[str] = (),
+        also: Sequence[Lookup] = (),
     ) -> DataFrame:
         """Like ``predict``, but an unseen user gets no effect and an unseen movie its genres'.
 
@@ -151,16 +158,20 @@ class EffectModel:
         """
         if self.movies.genre_effects.effects and catalog.genres != self.genres:
             raise ValueError("the catalogue must use the vocabulary that the model was fitted with")
-        scored = self.predict(attach(rows, Lookup(catalog.table, "movie_id")), details)
-        b_movie = F.coalesce("b_movie", self.movies.genre_effects.total())
+        scored = self.predict(rows, details, [Lookup(catalog.table, "movie_id"), *also])
         return scored.withColumns(
             {
                 "user_known": F.col("b_user").isNotNull(),
                 "movie_known": F.col("b_movie").isNotNull(),
-                "prediction": F.col("mu") + b_movie + F.coalesce("b_user", F.lit(0.0)),
+                "prediction": self.fallback_prediction("b_movie", "b_user"),
             }
         )
 
+    def fallback_prediction(self, b_movie: str, b_user: str) -> Column:
+        """The prediction from two effect columns, either of them null, and ``genre_bits``."""
+        of_movie = F.coalesce(b_movie, self.movies.genre_effects.total())
+        return double(self.movies.mu) + of_movie + F.coalesce(b_user, F.lit(0.0))
+
     def tables(self) -> dict[str, DataFrame]:
         """The model's tables, under the names they have in a bundle."""
         return {"movie_effects": self.movies.lookup.table, "user_effects": self.users.table}
@@ -243,6 +254,22 @@ def fit_together(ratings: DataFrame, variants: Sequence[Variant]) -> list[Effect
     return [model(i, variant) for i, variant in enumerate(variants)]
 
 
+def predict_together(
+    rows: DataFrame, models: Sequence[EffectModel], also: Sequence[Lookup] = ()
+) -> DataFrame:
+    """Add ``b_movie_<i>``, ``b_user_<i>`` and ``prediction_<i>`` for model i, all in one pass."""
+    effects = [
+        lookup.select(F.col(effect).alias(f"{effect}_{i}"))
+        for i, model in enumerate(models)
+        for lookup, effect in ((model.movies.lookup, "b_movie"), (model.users, "b_user"))
+    ]
+    predictions = {
+        f"prediction_{i}": double(model.movies.mu) + F.col(f"b_movie_{i}") + F.col(f"b_user_{i}")
+        for i, model in enumerate(models)
+    }
+    return attach(rows, *effects, *also).withColumns(predictions)
+
+
 def _movie_effect(totals: TrainingTotals, b_genre: Column, shrinkage: float) -> Column:
     excess = totals.rating_sum - totals.n_ratings * (double(totals.mu) + b_genre)
     return b_genre + excess / (totals.n_ratings + shrinkage)

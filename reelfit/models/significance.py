@@ -7,7 +7,6 @@ together, which makes users, not ratings, the independent observations (Liang an
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from itertools import pairwise
 from statistics import NormalDist
 
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.metrics import error
-from reelfit.models.effects import EffectModel
+from reelfit.models.effects import EffectModel, predict_together
 
 
 def paired_gains(
@@ -64,23 +63,19 @@ def paired_gains(
 
 def _squared_errors_per_user(models: Mapping[str, EffectModel], test: DataFrame) -> DataFrame:
     """Per user and comparison: the ``n`` test rows, and their error ``before`` and ``after``."""
-    scored = (
-        model.predict(test).select("user_id", F.lit(name).alias("model"), error().alias("error"))
-        for name, model in models.items()
-    )
 
-    def squares(name: str) -> Column:
-        return F.sum(F.when(F.col("model") == name, F.col("error") * F.col("error")))
+    def squares(i: int) -> Column:
+        return F.sum(error(f"prediction_{i}") * error(f"prediction_{i}"))
 
     comparisons = [
         F.struct(
             F.lit(name).alias("model"),
             F.lit(previous).alias("compared_with"),
-            F.count_if(F.col("model") == name).alias("n"),
-            squares(previous).alias("before"),
-            squares(name).alias("after"),
+            F.count("*").alias("n"),
+            squares(i).alias("before"),
+            squares(i + 1).alias("after"),
         )
-        for previous, name in pairwise(models)
+        for i, (previous, name) in enumerate(pairwise(models))
     ]
-    per_user = reduce(DataFrame.union, scored).groupBy("user_id")
+    per_user = predict_together(test, list(models.values())).groupBy("user_id")
     return per_user.agg(F.array(*comparisons).alias("comparisons")).select(F.inline("comparisons"))

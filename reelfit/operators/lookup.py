@@ -8,7 +8,7 @@ which the frequent keys, null among them, are salted across many tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -88,11 +88,9 @@ class Lookup:
         room = _broadcast_limit(spark) * shuffle_partitions(spark)
         return "shuffle_hash" if room > 0 and self.size_in_bytes <= room else "merge"
 
-    def narrowed_to(self, facts: DataFrame) -> Lookup:
-        """Just the rows that ``facts`` asks for, if its keys fit a broadcast; otherwise all."""
-        wanted = facts.select(self.key).distinct()
-        keys = Lookup(wanted, self.key, wanted.count())
-        if not keys.fits_broadcast:
+    def narrowed_to(self, keys: Lookup) -> Lookup:
+        """Just the rows with these keys, if they fit a broadcast and the table doesn't; else all."""
+        if self.fits_broadcast or not keys.fits_broadcast:
             return self
         return Lookup(attach(self.table, keys, how="left_semi"), self.key, keys.max_rows)
 
@@ -127,11 +125,13 @@ class KeySample:
         """Repeat the row of each hot key once for every ``salt``."""
         return self._with_salt(table, F.expr("explode(sequence(0, n_salts - 1))"))
 
-    def join(self, salted: DataFrame, lookup: Lookup, how: str) -> DataFrame:
-        """Join a lookup by a shuffle onto rows that have their ``salt``."""
-        # The hint also stops Spark from broadcasting on the strength of a compressed file size.
-        copies = self.replicate(lookup.table).hint(lookup.shuffle_strategy)
-        return salted.join(copies, [self.key, "salt"], how).drop("salt")
+    def join(self, salted: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
+        """Join lookups onto rows that have their ``salt``, which are shuffled once for all."""
+        for lookup in lookups:
+            # The hint also stops Spark from broadcasting on the strength of a compressed file size.
+            copies = self.replicate(lookup.table).hint(lookup.shuffle_strategy)
+            salted = salted.join(copies, [self.key, "salt"], how)
+        return salted.drop("salt")
 
     def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
         is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
@@ -140,15 +140,15 @@ class KeySample:
 
 
 def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
-    """Join each lookup onto ``facts``; ``how`` is left, inner, left_semi or left_anti."""
+    """Join each lookup onto ``facts``; ``how`` is left, inner, left_semi or left_anti.
+
+    Lookups by the same key share one sample of it and one shuffle, so pass them all in one call.
+    """
     joined = facts
-    for lookup in lookups:
-        if lookup.fits_broadcast:
-            joined = joined.join(F.broadcast(lookup.table), lookup.key, how)
-        else:
-            joined = _join_large(joined, lookup, facts, how)
-    added = [name for name in joined.columns if name not in facts.columns]
-    return joined.select(*facts.columns, *added)
+    for key in dict.fromkeys(lookup.key for lookup in lookups):
+        joined = _join_by(key, joined, [each for each in lookups if each.key == key], facts, how)
+    offered = (name for lookup in lookups for name in lookup.table.columns if name != lookup.key)
+    return joined.select(*facts.columns, *(offered if how in ("left", "inner") else ()))
 
 
 def attach_by_shuffle(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
@@ -178,7 +178,7 @@ def attaching_to(facts: DataFrame) -> Iterator[Callable[[Lookup], DataFrame]]:
             spread = keys.salt(facts).repartition(shuffle_partitions(facts.sparkSession), *by)
             layouts[lookup.key] = keys, spread.sortWithinPartitions(*by).persist()
         keys, salted = layouts[lookup.key]
-        return keys.join(salted, lookup, "left")
+        return keys.join(salted, [lookup], "left")
 
     try:
         yield attached
@@ -233,14 +233,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _join_large(joined: DataFrame, lookup: Lookup, facts: DataFrame, how: str) -> DataFrame:
+def _join_by(
+    key: str, joined: DataFrame, lookups: Sequence[Lookup], facts: DataFrame, how: str
+) -> DataFrame:
     """Join onto ``joined``, judging its keys by the ``facts`` it comes from, which cost less."""
-    keys = sample_keys(facts, lookup.key)
-    if keys.estimated_bytes < _broadcast_limit(facts.sparkSession):
-        lookup = lookup.narrowed_to(facts)
+    if not all(lookup.fits_broadcast for lookup in lookups):
+        keys = sample_keys(facts, key)
+        if keys.estimated_bytes < _broadcast_limit(facts.sparkSession):
+            wanted = Lookup.stored(facts.select(key).distinct(), key)
+            lookups = [lookup.narrowed_to(wanted) for lookup in lookups]
+        if large := [lookup for lookup in lookups if not lookup.fits_broadcast]:
+            joined = keys.join(keys.salt(joined), large, how)
+    for lookup in lookups:
         if lookup.fits_broadcast:
-            return joined.join(F.broadcast(lookup.table), lookup.key, how)
-    return keys.join(keys.salt(joined), lookup, how)
+            joined = joined.join(F.broadcast(lookup.table), key, how)
+    return joined
 
 
 def _row_hash(facts: DataFrame) -> Column:

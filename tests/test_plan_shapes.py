@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from reelfit.plans import evaluation, ingestion, preparation, profiling
+from reelfit.operators import lookup
+from reelfit.plans import evaluation, ingestion, prediction, preparation, profiling, validation
 
 
 @pytest.fixture
@@ -46,3 +47,26 @@ def test_a_whole_grid_of_lambdas_reads_the_ratings_once(plan_of):
 )
 def test_no_pairing_no_window_and_no_python(plan_of, without_broadcast, job):
     assert not re.search("Cartesian|NestedLoop|Window|SinglePartition|Python", plan_of(job))
+
+
+@pytest.mark.parametrize(
+    "job, n_samples",
+    [
+        (prediction.cold_start_predictions, 3),
+        (validation.temporal_backtest, 3),
+        (validation.model_gain_intervals, 5),
+    ],
+)
+def test_each_table_is_sampled_once_per_key(
+    spark, odd_data, without_broadcast, monkeypatch, job, n_samples
+):
+    """Fitting looks up movies; scoring, and checking a hold-out, look up users and movies."""
+    keys, sample = [], lookup.sample_keys
+
+    def counting(rows, key):
+        keys.append(key)
+        return sample(rows, key)
+
+    monkeypatch.setattr(lookup, "sample_keys", counting)
+    job(spark, odd_data)
+    assert len(keys) == n_samples
