@@ -8,6 +8,9 @@
 Every save goes to a new version folder and ends by writing its manifest. Readers take the newest
 version that has one, so a save that stops halfway leaves the previous results readable, and a job
 may read a bundle while it writes the next version. A location takes one writer at a time.
+
+Once the manifest is in place, the versions that it supersedes are removed if this run saved them.
+Those of earlier runs are never touched; readers just no longer see them.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 import json
 import logging
 import re
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -32,6 +37,9 @@ _MANIFEST = "_manifest.json"
 _VERSION_FOLDER = re.compile(r"v[0-9]{6,}")
 _RESULT_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
+# The versions that this run has saved and not yet removed, by location and name.
+_own_versions: dict[str, dict[str, Bundle]] = defaultdict(dict)
+
 
 class BundleError(RuntimeError):
     """A bundle is missing, or some of its files are."""
@@ -85,6 +93,20 @@ class Bundle(Mapping[str, DataFrame]):
         }
         return replace(self, manifest={**self.manifest, "bytes": sizes})
 
+    def only(self, name: str) -> Bundle:
+        """Only that table."""
+        entries = {kind: {name: self.manifest[kind][name]} for kind in ("schemas", "bytes")}
+        return replace(self, manifest={**self.manifest, **entries})
+
+    def remove_superseded(self) -> None:
+        """Remove the versions that this run saved here and that this bundle has no use for."""
+        own = _own_versions[files.qualified(self.spark, self.location)]
+        for version in own.keys() - self.versions_in_use():
+            saved, found = own.pop(version), _read_version(self.spark, self.location, version)
+            # Had the location been cleared in between, the name could now be another run's.
+            if found is not None and found.manifest.get("save_id") == saved.manifest["save_id"]:
+                saved.own_folder.remove()
+
     def require_intact(self) -> Bundle:
         """This bundle, if every folder still has the size with which it was saved."""
         for name, sizes in self.manifest["bytes"].items():
@@ -102,18 +124,19 @@ def save_bundle(
     notes: Mapping[str, Any] | None = None,
     append_to: Bundle | None = None,
     check: Callable[[Bundle], None] | None = None,
+    keep_superseded: bool = False,
 ) -> Bundle:
     """Save named tables and models as the new content of ``location``, creating it if need be.
 
     With ``append_to``, an earlier version at this location, its rows stay part of the tables
     without being copied. ``check`` sees the written results first; if it raises, readers never do.
+    Tables read from a superseded version stop working, unless it is kept by ``keep_superseded``.
     """
     for name in results:
         if not _RESULT_NAME.fullmatch(name):
             raise ValueError(f"{name!r} cannot name a result")
     taken = _versions(spark, location)
     version = f"v{int(taken[0][1:]) + 1 if taken else 1:06d}"
-    own_folder = files.OwnFolder(spark, f"{location}/{version}")
     earlier = append_to.manifest if append_to is not None else {"schemas": {}, "bytes": {}}
     schemas, sizes = dict(earlier["schemas"]), dict(earlier["bytes"])
 
@@ -130,25 +153,31 @@ def save_bundle(
             raise ValueError(f"rows appended to {name!r} must have its columns")
         if isinstance(result, DataFrame):
             schemas.setdefault(name, result.schema.jsonValue())
-    for name, size in zip(results, map_concurrently(spark, write, results)):
-        sizes[name] = {**sizes.get(name, {}), version: size}
 
     manifest = {"schemas": schemas, "bytes": sizes, "notes": dict(notes or {})}
+    manifest["save_id"] = uuid.uuid4().hex
+    own_folder = files.OwnFolder(spark, f"{location}/{version}")
     bundle = Bundle(spark, location, version, manifest, own_folder)
-    if check is not None:
-        check(bundle)
+    try:
+        for name, size in zip(results, map_concurrently(spark, write, results)):
+            sizes[name] = {**sizes.get(name, {}), version: size}
+        if check is not None:
+            check(bundle)
+    except Exception:
+        own_folder.remove()
+        raise
     files.create_text(spark, f"{location}/{version}/{_MANIFEST}", json.dumps(manifest))
     _log.info("saved %s in %s/%s", ", ".join(results), location, version)
+    _own_versions[files.qualified(spark, location)][version] = bundle
+    if not keep_superseded:
+        bundle.remove_superseded()
     return bundle
 
 
 def find_bundle(spark: SparkSession, location: str) -> Bundle | None:
     """The newest finished version at ``location``, or None if no save has finished there."""
-    for version in _versions(spark, location):
-        manifest = f"{location}/{version}/{_MANIFEST}"
-        if files.exists(spark, manifest):
-            return Bundle(spark, location, version, json.loads(files.read_text(spark, manifest)))
-    return None
+    found = (_read_version(spark, location, version) for version in _versions(spark, location))
+    return next((bundle for bundle in found if bundle is not None), None)
 
 
 def load_bundle(spark: SparkSession, location: str) -> Bundle:
@@ -159,6 +188,13 @@ def load_bundle(spark: SparkSession, location: str) -> Bundle:
     return bundle.require_intact()
 
 
+def _read_version(spark: SparkSession, location: str, version: str) -> Bundle | None:
+    manifest = f"{location}/{version}/{_MANIFEST}"
+    if not files.exists(spark, manifest):
+        return None
+    return Bundle(spark, location, version, json.loads(files.read_text(spark, manifest)))
+
+
 def _versions(spark: SparkSession, location: str) -> list[str]:
     """All version folders, finished or not, newest first."""
     names = filter(_VERSION_FOLDER.fullmatch, files.list_names(spark, location))

@@ -56,10 +56,19 @@ class Stages:
         check: Callable[[Bundle], None] | None = None,
     ) -> Bundle:
         """The saved tables of a stage, calling ``build`` only if they are missing or stale."""
+
+        def save(location: str, notes: dict[str, str]) -> Bundle:
+            return save_bundle(self.spark, location, build(), notes=notes, check=check)
+
+        return self.saving(name, save, settings)
+
+    def saving(
+        self, name: str, save: Callable[[str, dict[str, str]], Bundle], settings: object = None
+    ) -> Bundle:
+        """Like ``run``, for a stage that saves itself at the location and with the notes given."""
         stage = self.within(name).depending_on(settings)
         saved = find_bundle(self.spark, stage.folder)
         if saved is not None and saved.notes.get("fingerprint") == stage.fingerprint:
             _log.info("reusing %s/%s", stage.folder, saved.version)
             return saved.require_intact()
-        notes = {"fingerprint": stage.fingerprint}
-        return save_bundle(self.spark, stage.folder, build(), notes=notes, check=check)
+        return save(stage.folder, {"fingerprint": stage.fingerprint})

@@ -3,14 +3,15 @@
 Each micro-batch appends its increments to a bundle, together with its batch number, in one atomic
 save. After a stop Spark replays the last batch, and the number tells whether it is in already.
 A keyed table is upserted by appending too: its ``merge`` function folds the rows of each key when
-the table is read, and now and then for good. A batch thus costs its own size, not the table's.
+the table is read. Now and then the small increments of any table are folded into one for good, so a
+batch costs about its own size, not the table's, and the folders in use stay few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +45,6 @@ class LiveTables:
     merge: Callable[[DataFrame], DataFrame] | None = None
     initial: Mapping[str, DataFrame] | None = None
     max_increments: int = 16
-    _own_versions: dict[str, files.OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs at an interval such as ``1 minute``, or else until caught up."""
@@ -88,28 +88,33 @@ class LiveTables:
 
     def _save(self, saved: Bundle, increments: Mapping[str, DataFrame], batch_id: int) -> None:
         kept = saved
-        if self.merge and len(saved.versions_in_use()) > self.max_increments:
-            self._remove_own_versions_before(saved)
-            kept, folded = _keep_and_fold(saved)
+        if len(saved.versions_in_use()) > self.max_increments:
+            # This frees what the previous fold replaced; readers have long moved on.
+            saved.remove_superseded()
+            kept, folded = _keep_and_fold(saved, (self.max_increments + 1) // 2)
             increments = {name: folded[name].unionByName(rows) for name, rows in increments.items()}
         if self.merge:
             increments = {name: self.merge(rows) for name, rows in increments.items()}
-        notes = {"batch_id": batch_id}
-        new = save_bundle(saved.spark, self._tables, increments, notes=notes, append_to=kept)
-        self._own_versions[new.version] = new.own_folder
-
-    def _remove_own_versions_before(self, saved: Bundle) -> None:
-        """Free what this run wrote before the previous fold; readers have long moved on."""
-        for version in set(self._own_versions) - saved.versions_in_use():
-            self._own_versions.pop(version).remove()
-
-
-def _keep_and_fold(saved: Bundle) -> tuple[Bundle | None, Bundle]:
-    """What to keep and what to fold: the largest version stays until the others outgrow it."""
-    versions = saved.versions_in_use()
-    largest = max(versions, key=lambda version: saved.part({version}).size_in_bytes())
-    base, rest = saved.part({largest}), saved.part(versions - {largest})
-    return (base, rest) if 0 < rest.size_in_bytes() < base.size_in_bytes() else (None, saved)
+        save_bundle(
+            saved.spark,
+            self._tables,
+            increments,
+            notes={"batch_id": batch_id},
+            append_to=kept,
+            keep_superseded=True,
+        )
+
+
+def _keep_and_fold(saved: Bundle, most_kept: int) -> tuple[Bundle, Bundle]:
+    """What to keep and what to fold: a version stays until the smaller ones together outgrow it.
+
+    A row is thus rewritten about as often as the table doubles.
+    """
+    sizes = {version: saved.part({version}).size_in_bytes() for version in saved.versions_in_use()}
+    kept, folded = [], sorted(sizes, key=sizes.get)
+    while len(kept) < most_kept and 0 < sum(map(sizes.get, folded[:-1])) < sizes[folded[-1]]:
+        kept.append(folded.pop())
+    return saved.part(kept), saved.part(folded)
 
 
 @contextmanager

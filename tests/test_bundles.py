@@ -1,6 +1,8 @@
 """Saving, replacing and restoring bundles, and restarting from saved stages."""
 
+import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -38,6 +40,8 @@ def test_saving_again_replaces_the_bundle_as_a_whole(spark, location):
     restored = load_bundle(spark, location)
     assert list(restored) == ["kept"]
     assert_rows(restored["kept"], [(10,), (11,)])
+    assert [path.name for path in Path(location).iterdir()] == [restored.version]
+    assert not list(Path(location).rglob("dropped"))
 
 
 def test_a_save_that_stops_leaves_the_previous_results(spark, location):
@@ -105,10 +109,11 @@ def test_a_stage_is_redone_only_when_its_input_or_settings_change(spark, tmp_pat
 def test_only_a_folder_that_this_run_made_can_be_removed(spark, tmp_path, location):
     with pytest.raises(FileExistsError):
         files.OwnFolder(spark, str(tmp_path))
-    first, second = (save_bundle(spark, location, {"rows": spark.range(n)}) for n in (1, 2))
+    earlier = save_bundle(spark, str(tmp_path / "elsewhere"), {"rows": spark.range(1)})
+    shutil.copytree(earlier.location, location)
     assert load_bundle(spark, location).own_folder is None
-    second.own_folder.remove()
-    assert load_bundle(spark, location).version == first.version
+    later = save_bundle(spark, location, {"rows": spark.range(2)})
+    assert {path.name for path in Path(location).iterdir()} == {earlier.version, later.version}
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
