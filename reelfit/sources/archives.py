@@ -19,6 +19,9 @@ cloudpickle.register_pickle_by_value(unzip)
 
 ZIP_FILES = "*.[zZ][iI][pP]"
 
+INLINE_BYTES_SETTING = "spark.reelfit.maxInlineArchiveBytes"
+_DEFAULT_INLINE_BYTES = 128 << 20
+
 _UNZIPPED = """archive_id bigint, file_name string, damage string, n_members int,
     n_lines array<bigint>, member string, first_line_no bigint, text string"""
 
@@ -34,7 +37,8 @@ class Members:
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``archive_id``, ``file_name`` and ``zip_bytes`` of the ``*.zip`` files under a folder.
 
-    Archives are numbered from 1 in the order of their paths. Spark reads files of up to 2 GB.
+    Archives are numbered from 1 in the order of their paths. A file too large to hold in a row has
+    a ``zip_uri`` instead of its bytes, and its task streams it from there through PyArrow.
     """
     files = spark.read.format("binaryFile").load(
         folder, pathGlobFilter=ZIP_FILES, recursiveFileLookup=True
@@ -42,11 +46,13 @@ def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     if files.isEmpty():
         raise FileNotFoundError(f"no zip files under {folder}")
     ids = Lookup(number_rows(files.select("path"), ["path"], "archive_id"), "path")
-    return attach(files, ids).select(
-        "archive_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("zip_bytes"),
-    )
+    limit = int(spark.conf.get(INLINE_BYTES_SETTING, str(_DEFAULT_INLINE_BYTES)))
+    is_small = F.col("length") <= limit
+    small = files.where(is_small).selectExpr("path", "content AS zip_bytes")
+    large = files.where(~is_small).selectExpr("path", "_metadata.file_path AS zip_uri")
+    both = attach(small.unionByName(large, allowMissingColumns=True), ids)
+    file_name = F.substring_index("path", "/", -1).alias("file_name")
+    return both.select("archive_id", file_name, "zip_bytes", "zip_uri")
 
 
 def check_archives(archives: DataFrame, members: Members = Members()) -> DataFrame:
@@ -90,4 +96,5 @@ def _unzip(archives: DataFrame, members: Members, with_text: bool) -> DataFrame:
         with_text=with_text,
         schema=to_arrow_schema(schema),
     )
-    return archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(read, schema)
+    uri = F.col("zip_uri") if "zip_uri" in archives.columns else F.lit(None).cast("string")
+    return archives.select("archive_id", "file_name", "zip_bytes", uri).mapInArrow(read, schema)

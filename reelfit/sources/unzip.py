@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 _BLOCK_BYTES = 1 << 20
 _BATCH_CHARACTERS = 16 << 20
@@ -24,9 +25,9 @@ def unzip_batches(
     """Per archive a summary row and, if it is sound and text is wanted, blocks of whole lines."""
     for batch in batches:
         rows, size = [], 0
-        for archive_id, file_name, content in zip(*batch.columns):
+        for archive_id, file_name, content, uri in zip(*batch.columns):
             place = {"archive_id": archive_id.as_py(), "file_name": file_name.as_py()}
-            for row in _read_archive(content.as_py(), members, with_text):
+            for row in _read_archive(uri.as_py() or content.as_py(), members, with_text):
                 rows.append(place | row)
                 size += len(row.get("text", ""))
                 if size >= _BATCH_CHARACTERS:
@@ -37,14 +38,14 @@ def unzip_batches(
 
 
 def _read_archive(
-    content: bytes | None, members: Sequence[str], with_text: bool
+    content: bytes | str | None, members: Sequence[str], with_text: bool
 ) -> Iterator[dict[str, Any]]:
     if content is None:
         yield {"damage": "no content"}
         return
     # Every member is read to its checksum first: a damaged archive must not give half its lines.
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(_open(content))
         entries = [entry for entry in archive.infolist() if not entry.is_dir()]
         n_lines = {entry.filename: _count_lines(archive, entry) for entry in entries}
     except MemoryError:
@@ -59,6 +60,14 @@ def _read_archive(
             yield from _blocks(archive, member)
 
 
+def _open(content: bytes | str) -> io.BytesIO | pa.NativeFile:
+    """An archive's bytes, or the file at its URI, of which only the parts in use are fetched."""
+    if isinstance(content, bytes):
+        return io.BytesIO(content)
+    file_system, path = FileSystem.from_uri(content)
+    return file_system.open_input_file(path)
+
+
 def _count_lines(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> int:
     n_line_feeds, ends_open = 0, False
     with archive.open(entry) as stream:
