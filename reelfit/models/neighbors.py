@@ -2,13 +2,14 @@
 
 Two notions of similarity are used, and neither ever lists pairs of users or of movies:
 
-* **Peers** are alike on the outside: movies of about the same age at rating time and about as
-  often rated, rated by about as active users. A peer group's mean residual is what shrinkage
-  withheld from its members one by one. It also applies to users and movies without any rating.
-* **Taste** is likeness in behaviour. Users and movies are placed in a small space by alternating
-  least squares on the residuals (Koren, Bell and Volinsky, 2009), so that a few ratings are enough
-  to put a user near others and to inherit their opinions. MLlib's ``ALS`` would gather all ratings
-  of a shared account or a blockbuster in one task, so the sweeps are written as aggregates.
+* **Peers** are movies that are alike on the outside: about as old when they are rated, or about as
+  often rated. A peer group's mean residual is what shrinkage withheld from its members one by one.
+  Age is known for any listed movie, so it helps however few ratings the user or the movie has.
+* **Taste** is likeness in behaviour: a few ratings are enough to put a user near others and to
+  inherit their opinions. See ``tastes``.
+
+Users have no peers by their number of ratings. In the history a low count marks someone who soon
+left, but in a feed it mostly marks someone who has just come, and the two rate differently.
 """
 
 from __future__ import annotations
@@ -20,39 +21,30 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.metrics import error, rmse
 from reelfit.models.effects import EffectModel
+from reelfit.models.tastes import Tastes, TasteSettings, fit_tastes
 from reelfit.operators.features import Catalog
-from reelfit.operators.lookup import Lookup, attach, attaching_to
 from reelfit.storage.scratch import materialize
 
 # Peer groups: ages in steps of a factor of 1.4, rating counts in steps of a factor of 4.
-# A movie of unknown age has no peers.
-_PEER_GROUP = """IF(release_year IS NULL OR rated_at IS NULL, NULL, named_struct(
-    'age', floor(2 * log2(greatest(year(rated_at) - release_year, 0) + 1)),
-    'popularity', floor(log2(greatest(movie_ratings, 1) + 0.5) / 2),
-    'activity', floor(log2(greatest(user_ratings, 1) + 0.5) / 2)))"""
+# A movie of unknown age, or without ratings, has no peers of that kind.
+_PEER_GROUPS = {
+    "age": """IF(release_year IS NULL OR rated_at IS NULL, NULL,
+        floor(2 * log2(greatest(year(rated_at) - release_year, 0) + 1)))""",
+    "popularity": "IF(movie_ratings > 0, floor(log2(movie_ratings + 0.5) / 2), NULL)",
+}
+_B_PEERS = " + ".join(f"coalesce(b_{kind}, 0D)" for kind in _PEER_GROUPS)
 
 FEW_RATINGS = 10
 
 
-@dataclass(frozen=True)
-class NeighborSettings:
-    """The size of the taste space, the sweeps that fit it, and how much each part is shrunk."""
-
-    n_dimensions: int = 4
-    n_sweeps: int = 8
-    taste_shrinkage: float = 10.0
-    peer_shrinkage: float = 25.0
-
-
 @dataclass(frozen=True, eq=False)
 class NeighborhoodModel:
     """An additive model with peer-group effects and the tastes of its users and movies."""
 
     effects: EffectModel
     catalog: Catalog
-    peers: Lookup
-    user_tastes: Lookup
-    movie_tastes: Lookup
+    peers: dict[str, DataFrame]
+    tastes: Tastes
 
     @classmethod
     def fit(
@@ -60,56 +52,36 @@ class NeighborhoodModel:
         ratings: DataFrame,
         effects: EffectModel,
         catalog: Catalog,
-        settings: NeighborSettings = NeighborSettings(),
+        settings: TasteSettings = TasteSettings(),
+        peer_shrinkage: float = 25.0,
     ) -> NeighborhoodModel:
         """Fit on what ``effects``, itself fitted on these ratings and catalogue, leaves over."""
-        residuals = materialize(
-            effects.predict(ratings, ["release_year", "movie_ratings", "user_ratings"]).selectExpr(
-                "user_id", "movie_id", "rating - prediction AS residual", f"{_PEER_GROUP} AS peers"
-            )
-        )
-        b_peers = F.sum("residual") / (F.count("*") + settings.peer_shrinkage)
-        peers = Lookup.stored(residuals.groupBy("peers").agg(b_peers.alias("b_peers")), "peers")
-        left_over = materialize(
-            attach(residuals, peers).selectExpr(
-                "user_id", "movie_id", "residual - coalesce(b_peers, 0D) AS residual"
-            )
-        )
-
-        movies = effects.movies.lookup.select(
-            *(
-                (F.xxhash64("movie_id", F.lit(i)) / 2.0**64).alias(f"movie_id_taste_{i}")
-                for i in range(settings.n_dimensions)
-            )
-        )
-        with attaching_to(left_over) as attached:
-            users = _place(effects.users, attached(movies), settings.taste_shrinkage)
-            for _ in range(settings.n_sweeps):
-                movies = _place(movies, attached(users), settings.taste_shrinkage)
-                users = _place(users, attached(movies), settings.taste_shrinkage)
-        return cls(effects, catalog, peers, users, movies)
+        residuals = materialize(_residuals(ratings, effects))
+        peers, unexplained = {}, F.col("held_out_residual")
+        for kind in _PEER_GROUPS:
+            effect = (F.sum(unexplained) / (F.count("*") + peer_shrinkage)).alias(f"b_{kind}")
+            # A group is the logarithm of a 64-bit number, so there are a few dozen at most.
+            peers[kind] = F.broadcast(materialize(residuals.groupBy(kind).agg(effect)))
+            residuals = residuals.join(peers[kind], kind, "left")
+            unexplained -= F.coalesce(f"b_{kind}", F.lit(0.0))
+        left_over = residuals.withColumn("residual", F.col("residual") - F.expr(_B_PEERS))
+        return cls(effects, catalog, peers, fit_tastes(left_over, effects, settings))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the training counts, ``baseline``, ``b_peers``, ``b_taste`` and their sum.
 
         The sum is ``prediction``. Unseen users and movies are scored too, without a taste.
         """
-        counts = ["user_ratings", "movie_ratings"]
-        scored = self.effects.predict_with_fallback(rows, self.catalog, counts).fillna(0, counts)
-        tastes = zip(self.user_tastes.table.columns[1:], self.movie_tastes.table.columns[1:])
-        affinity = " + ".join(f"{user} * {movie}" for user, movie in tastes)
-        placed = attach(
-            scored.selectExpr("*", f"{_PEER_GROUP} AS peers"),
-            self.peers,
-            self.user_tastes,
-            self.movie_tastes,
-        )
-        return placed.selectExpr(
+        counts, tastes = ["user_ratings", "movie_ratings"], [self.tastes.users, self.tastes.movies]
+        scored = self.effects.predict_with_fallback(rows, self.catalog, counts, tastes)
+        for kind, group in _PEER_GROUPS.items():
+            scored = scored.withColumn(kind, F.expr(group)).join(self.peers[kind], kind, "left")
+        return scored.select(
             *rows.columns,
-            *counts,
-            "prediction AS baseline",
-            "coalesce(b_peers, 0D) AS b_peers",
-            f"coalesce({affinity}, 0D) AS b_taste",
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
+            F.col("prediction").alias("baseline"),
+            F.expr(_B_PEERS).alias("b_peers"),
+            self.tastes.affinity().alias("b_taste"),
         ).selectExpr("*", "baseline + b_peers + b_taste AS prediction")
 
 
@@ -129,27 +101,24 @@ def gain_by_support(model: NeighborhoodModel, test: DataFrame) -> DataFrame:
     )
 
 
-def _place(own: Lookup, residuals: DataFrame, shrinkage: float) -> Lookup:
-    """The tastes of one side from residuals with the other's: a ridge regression per key.
+def _residuals(ratings: DataFrame, effects: EffectModel) -> DataFrame:
+    """Each rating's peer groups and ``residual``, and its ``held_out_residual``.
 
-    Its normal equations are plain sums, so even the busiest key is summed up before the shuffle.
-    Cell (i, j) of a key's augmented matrix is the column ``a_i_j``.
+    The latter takes the rating out of its own user's and movie's effects. A new rating has no part
+    in them either, and a plain residual would understate its error most where ratings are few.
     """
-    terms = [*(name for name in residuals.columns if "_taste_" in name), "residual"]
-    size = len(terms) - 1
-    cells = [
-        f"sum({terms[min(i, j)]} * {terms[max(i, j)]}) + {shrinkage * (i == j)}D AS a_{i}_{j}"
-        for i in range(size)
-        for j in range(size + 1)
-    ]
-    system = residuals.groupBy(own.key).agg(*map(F.expr, cells))
-    # Gauss-Jordan elimination. The matrix is positive definite, so no pivot is zero.
-    for p in range(size):
-        cells = [
-            ("" if i == p else f"a_{i}_{j} - a_{i}_{p} * ") + f"a_{p}_{j} / a_{p}_{p} AS a_{i}_{j}"
-            for i in range(size)
-            for j in range(p + 1, size + 1)
-        ]
-        system = system.selectExpr(own.key, *cells)
-    tastes = [f"a_{i}_{size} AS {own.key}_taste_{i}" for i in range(size)]
-    return Lookup(materialize(system.selectExpr(own.key, *tastes)), own.key, own.max_rows)
+
+    def withheld(kind: str, effect: str, own_part: str, shrinkage: float) -> str:
+        rest = f"({effect}) * ({kind}_ratings + {shrinkage}D) - ({own_part})"
+        return f"coalesce(try_divide({rest}, {kind}_ratings - 1 + {shrinkage}D), 0D)"
+
+    movie = withheld("movie", "b_movie - b_genre", "rating - mu - b_genre", effects.shrinkage.movie)
+    user = withheld("user", "b_user", "rating - mu - b_movie", effects.shrinkage.user)
+    scored = effects.predict(ratings, ["release_year", "b_genre", "movie_ratings", "user_ratings"])
+    return scored.selectExpr(
+        "user_id",
+        "movie_id",
+        *(f"{group} AS {kind}" for kind, group in _PEER_GROUPS.items()),
+        "rating - prediction AS residual",
+        f"rating - mu - b_genre - {movie} - {user} AS held_out_residual",
+    )

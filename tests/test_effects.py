@@ -3,13 +3,16 @@
 import numpy as np
 import pytest
 
+from reelfit.functions.columns import is_usable
 from reelfit.functions.genres import STANDARD_GENRES, Genres
 from reelfit.functions.literals import small_table
+from reelfit.functions.metrics import error, rmse
 from reelfit.models.diagnostics import coverage_and_error
 from reelfit.models.effects import EffectModel, Shrinkage
 from reelfit.models.joint import fit_joint_effects
-from reelfit.models.neighbors import NeighborhoodModel, NeighborSettings
+from reelfit.models.neighbors import NeighborhoodModel
 from reelfit.models.recommend import recommend
+from reelfit.models.tastes import TasteSettings, fit_tastes
 from reelfit.operators.features import Catalog
 from reelfit.plans import evaluation, prediction
 from reelfit.plans.inputs import Inputs
@@ -147,6 +150,19 @@ def test_neighbors_lower_the_holdout_error_where_ratings_are_few_and_elsewhere(s
         assert after < 0.99 * before
 
 
+def test_neighbors_help_sparse_users_and_sparse_movies_on_the_feed(spark):
+    events = prediction.neighborhood_predictions(spark, given_data("sf0.01")).where(is_usable())
+    for group in ("user_ratings < 10", "user_ratings = 0", "movie_ratings < 10"):
+        ratio = events.where(group).agg(rmse(error()) / rmse(error("baseline"))).first()[0]
+        assert ratio < 0.999, group
+
+
+def test_tastes_are_not_returned_unsettled(spark):
+    residuals = small_table(spark, TRAIN, RATINGS).withColumnRenamed("rating", "residual")
+    with pytest.raises(RuntimeError, match="settled"):
+        fit_tastes(residuals, small_model(spark, Shrinkage(), ()), TasteSettings(max_sweeps=1))
+
+
 def test_neighbors_score_every_event_on_top_of_the_fallback_model(spark, odd_data):
     scored = prediction.neighborhood_predictions(spark, odd_data).toArrow()
     fallback = run_sql(odd_data, f"SELECT event_id, prediction FROM ({COLD_START_PREDICTIONS})")
@@ -155,13 +171,13 @@ def test_neighbors_score_every_event_on_top_of_the_fallback_model(spark, odd_dat
 
 
 def test_user_tastes_solve_their_ridge_regressions(spark, odd_data, without_broadcast):
-    inputs, settings = Inputs(spark, odd_data), NeighborSettings(3, 1, taste_shrinkage=0.5)
+    inputs, settings = Inputs(spark, odd_data), TasteSettings(3, 0.5, tolerance=0.5)
     ratings, catalog = inputs.usable_ratings(), inputs.catalog()
     effects = EffectModel.fit(ratings, Shrinkage(5, 5), catalog)
     model = NeighborhoodModel.fit(ratings, effects, catalog, settings)
     users, movies = (
         tastes.table.toArrow().to_pandas().set_index(tastes.key)
-        for tastes in (model.user_tastes, model.movie_tastes)
+        for tastes in (model.tastes.users, model.tastes.movies)
     )
     for user_id, rows in model.predict(ratings).toArrow().to_pandas().groupby("user_id"):
         x, y = movies.loc[rows.movie_id].to_numpy(), rows.rating - rows.baseline - rows.b_peers
