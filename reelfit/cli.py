@@ -5,12 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
 from reelfit.models.boosting import TreeSettings
+from reelfit.models.effects import Shrinkage
+from reelfit.models.families import Lambdas
 from reelfit.plans import (
+    deployment,
     evaluation,
     ingestion,
     live,
@@ -35,10 +40,34 @@ _JOB_MODULES = (
     evaluation,
     validation,
     trees,
+    deployment,
     updates,
     live,
 )
 
+# The option for each tree setting.
+_TREE_OPTIONS = {
+    "n_rounds": "--rounds",
+    "max_depth": "--depth",
+    "learning_rate": "--rate",
+    "min_gain": "--min-gain",
+    "column_share": "--column-share",
+    "min_leaf_rows": "--min-leaf-rows",
+    "row_share": "--row-share",
+    "seed": "--seed",
+}
+
+# How the command line supplies each parameter that only some jobs have.
+_SUPPLIED_BY = {
+    "splits_dir": "--splits",
+    "positions_dir": "--positions",
+    "model_dir": "--saved-model",
+    "model": "--model",
+    "lambdas": "--lambdas",
+    "trees": "tree settings",
+    "members": "archive members",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions of the job modules that return a DataFrame."""
@@ -71,14 +100,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir", help="folder of input tables, text files or zip archives")
     run.add_argument("output_dir", nargs="?", help="where to save the results")
-    run.add_argument("--splits", help="folder of saved train/test pairs to score on")
-    boosting = run.add_argument_group("jobs that fit trees")
-    boosting.add_argument("--rounds", type=int, default=TreeSettings.n_rounds)
-    boosting.add_argument("--depth", type=int, default=TreeSettings.max_depth)
-    boosting.add_argument("--rate", type=float, default=TreeSettings.learning_rate)
-    archives = run.add_argument_group("jobs that read archives")
-    archives.add_argument("--ratings-member", default=Members.ratings)
-    archives.add_argument("--movies-member", default=Members.movies)
+    run.add_argument("--splits", dest="splits_dir", help="saved train/test pairs to score on")
+    run.add_argument("--positions", dest="positions_dir", help="table of index lists to score on")
+    run.add_argument("--saved-model", dest="model_dir", help="saved final model to score with")
+    run.add_argument("--model", help="additive_ or boosted_, then basic, two_genre or all_genre")
+    run.add_argument("--lambdas", type=_lambdas, help="MOVIE,USER or where tuned ones are saved")
+    boosting = run.add_argument_group("tree settings")
+    for name, option in _TREE_OPTIONS.items():
+        default = getattr(TreeSettings, name)
+        boosting.add_argument(option, dest=name, type=type(default), help=f"default {default}")
+    archives = run.add_argument_group("archive members")
+    archives.add_argument("--ratings-member", dest="ratings", help=f"default {Members.ratings}")
+    archives.add_argument("--movies-member", dest="movies", help=f"default {Members.movies}")
 
     show = commands.add_parser("show", help="print the tables of a saved bundle")
     show.set_defaults(command=_show)
@@ -94,17 +127,31 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _lambdas(text: str) -> Lambdas:
+    pair = re.fullmatch(r"(-?[\d.]+),(-?[\d.]+)", text)
+    return Shrinkage(*map(float, pair.groups())) if pair else text
+
+
+def _arguments(options: argparse.Namespace) -> dict[str, object]:
+    """The job's arguments. An option that it cannot use is refused, never ignored."""
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    for name, kind in (("trees", TreeSettings), ("members", Members)):
+        if settings := {f.name: given[f.name] for f in fields(kind) if f.name in given}:
+            given[name] = kind(**settings)
+    parameters = inspect.signature(jobs()[options.job]).parameters
+    for name, source in _SUPPLIED_BY.items():
+        if name in given and name not in parameters:
+            raise SystemExit(f"{options.job} takes no {source}")
+        is_needed = name in parameters and parameters[name].default is inspect.Parameter.empty
+        if is_needed and name not in given:
+            raise SystemExit(f"{options.job} needs {source}")
+    return {name: given[name] for name in parameters if name in given}
+
+
 def _run(options: argparse.Namespace) -> None:
-    spark, job = build_session(), jobs()[options.job]
-    offered = {
-        "output_dir": options.output_dir,
-        "splits_dir": options.splits,
-        "trees": TreeSettings(options.rounds, options.depth, options.rate),
-        "members": Members(options.ratings_member, options.movies_member),
-    }
-    accepted = {name: offered[name] for name in inspect.signature(job).parameters & offered.keys()}
-    result = job(spark, options.data_dir, **accepted)
-    if options.output_dir and "output_dir" not in accepted:
+    arguments, spark = _arguments(options), build_session()
+    result = jobs()[options.job](spark, **arguments)
+    if options.output_dir and "output_dir" not in arguments:
         result = save_bundle(spark, options.output_dir, {options.job: result})[options.job]
     result.show(options.rows)
 

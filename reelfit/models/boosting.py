@@ -8,8 +8,9 @@ training row's own rating included. Predictions aren't clipped to the rating sca
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -20,6 +21,7 @@ from reelfit.concurrency import storage_memory
 from reelfit.functions.columns import review_year
 from reelfit.functions.genres import flag_name
 from reelfit.functions.literals import small_table
+from reelfit.models.binning import bin_edges, bin_number
 from reelfit.models.effects import EffectModel, Shrinkage
 from reelfit.models.families import Family
 from reelfit.models.totals import TrainingTotals
@@ -39,11 +41,13 @@ BASE_FEATURES = (
 # Ratings that agree in these, with ``rated_at`` cut to its year, have the same features.
 _EXAMPLE_KEY = ("user_id", "movie_id", "rated_at")
 
-# MLlib's trees take no nulls. This lies below every year and flag, so one split isolates it.
-_MISSING = -1e6
+# Training rows get a partition per so many until there are plenty, and then larger ones that are
+# still easy to cache. The cluster has no say in this, so it has none in the model.
+_SMALL_PARTITION_ROWS, _PLENTY_OF_PARTITIONS, _LARGE_PARTITION_ROWS = 70_000, 2048, 1_000_000
 
-# The sizes between which a partition of training rows is worth a task and still easy to cache.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 15_000, 1_000_000
+# MLlib looks for a feature's values in as many rows as the square of its bin count. With the
+# largest count whose square it can hold, it finds every bin of ours.
+_MOST_BINS = 46_340
 
 # The storage memory to allow a fit, which is about twice what MLlib caches for it.
 _BYTES_PER_FIT, _BYTES_PER_ROW = 32 << 20, 800
@@ -52,27 +56,55 @@ _MAX_FITS_AT_ONCE = 24
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How to boost. Every tree sees all rows and all features and minimizes squared error."""
+    """How to boost under squared error. By default every tree sees all rows and all features.
+
+    A split must lower its node's error by ``min_gain`` per row, on MLlib's scale, and leave
+    ``min_leaf_rows`` ratings on either side. Each node is offered a ``column_share`` of the
+    features and each tree a ``row_share`` of the rows, drawn by ``seed``; ratings that have all
+    features in common are drawn together.
+    """
 
     n_rounds: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
+    min_gain: float = 0.0
+    column_share: float = 1.0
+    min_leaf_rows: int = 1
+    row_share: float = 1.0
     max_bins: int = 256
-
-    def estimator(self) -> GBTRegressor:
-        """The MLlib estimator. Its first tree is fitted to the rating and keeps full weight."""
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        is_valid = {
+            "n_rounds": self.n_rounds >= 1,
+            "max_depth": 1 <= self.max_depth <= 30,
+            "learning_rate": 0 < self.learning_rate <= 1,
+            "min_gain": 0 <= self.min_gain < math.inf,
+            "column_share": 0 < self.column_share <= 1,
+            "min_leaf_rows": self.min_leaf_rows >= 1,
+            "row_share": 0 < self.row_share <= 1,
+            "max_bins": 3 <= self.max_bins <= _MOST_BINS,
+        }
+        if wrong := [f"{name}={getattr(self, name)}" for name in is_valid if not is_valid[name]]:
+            raise ValueError(f"tree settings out of range: {', '.join(wrong)}")
+
+    def estimator(self, n_rows: int) -> GBTRegressor:
+        """The MLlib estimator for so many binned ratings. Its first tree keeps full weight."""
+        leaf_share = (self.min_leaf_rows - 0.5) / n_rows
         return GBTRegressor(
             labelCol="rating",
             weightCol="weight",
             maxIter=self.n_rounds,
-            maxDepth=self.max_depth,
+            maxDepth=self.max_depth if leaf_share < 0.5 else 0,
+            minWeightFractionPerNode=leaf_share if leaf_share < 0.5 else 0.0,
+            minInfoGain=self.min_gain,
             # Later trees are fitted to twice the residual, so half the step gives the stated rate.
             stepSize=self.learning_rate / 2,
-            maxBins=self.max_bins,
+            maxBins=_MOST_BINS,
             lossType="squared",
-            subsamplingRate=1.0,
-            featureSubsetStrategy="all",
-            seed=0,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy="all" if self.column_share == 1 else repr(self.column_share),
+            seed=self.seed,
         )
 
 
@@ -104,11 +136,16 @@ def fits_at_once(spark: SparkSession, n_rows: int, n_fits: int) -> int:
 
 @dataclass(frozen=True, eq=False)
 class BoostedModel:
-    """Fitted effects and trees. There are no trees if there were no training rows."""
+    """Effects fitted on ``n_train`` ratings, and trees on their features, binned at ``edges``.
+
+    Without trees, as after a fit on no rows, it predicts what the effects do.
+    """
 
     effects: EffectModel
-    flags: tuple[str, ...]
-    trees: GBTRegressionModel | None
+    n_train: int
+    flags: tuple[str, ...] = ()
+    edges: dict[str, list[float]] = field(default_factory=dict)
+    trees: GBTRegressionModel | None = None
 
     @classmethod
     def fit(
@@ -118,82 +155,89 @@ class BoostedModel:
         family: Family,
         shrinkage: Shrinkage,
         settings: TreeSettings = TreeSettings(),
-        n_concurrent: int = 1,
     ) -> BoostedModel:
-        """Fit on usable ratings and their totals, as one of ``n_concurrent`` simultaneous fits."""
-        effects = EffectModel.from_totals(ratings, totals, shrinkage, family.genres_under_trees)
-        model, n_rows = cls(effects, family.genres, None), totals.by_genre.n_ratings
-        if n_rows == 0:
-            return model
-        spark = ratings.sparkSession
-        # MLlib then cuts the lineage of its residuals every ten trees.
-        enable_checkpoints(spark)
-        n_cores = math.ceil(spark.sparkContext.defaultParallelism / n_concurrent)
-        n_partitions = max(
-            min(n_cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)),
-            math.ceil(n_rows / _MAX_PARTITION_ROWS),
-        )
-        with scratch_space(spark):
-            trees = settings.estimator().fit(model.training_examples(ratings, n_partitions))
-        return replace(model, trees=trees)
-
-    def training_examples(self, ratings: DataFrame, n_partitions: int) -> DataFrame:
-        """The ``features``, mean ``rating`` and ``weight`` of each user, movie and review year.
+        """Fit on usable ratings and their totals. Only those and the settings shape the model.
 
         Under squared error, ratings with equal features act exactly like their mean with their
-        count as weight, so repeats cost nothing in the hundreds of passes of a fit.
-
-        Partitions and the order within them are fully determined by the rows. MLlib pairs examples
-        with their checkpointed residuals by position, so a partition that is rebuilt after the
-        loss of an executor must come back in the same order. Ordering by ``baseline`` also makes
-        neighbouring rows take the same branches, which speeds up every pass.
+        count as weight, so they are merged and cost nothing in the hundreds of passes of a fit.
         """
+        effects = EffectModel.from_totals(ratings, totals, shrinkage, family.genres_under_trees)
+        model = cls(effects, totals.by_genre.n_ratings, family.genres)
+        if model.n_train == 0:
+            return model
         merged = (
             ratings.withColumn("rated_at", F.trunc(F.col("rated_at").cast("date"), "year"))
             .groupBy(*_EXAMPLE_KEY)
             .agg(F.avg("rating").alias("rating"), F.count("*").alias("weight"))
         )
-        columns, order = ("features", "rating", "weight"), ("baseline", *_EXAMPLE_KEY)
-        # Each of the fit's tasks carries the plan behind its input, so that plan is cut short.
-        stored = materialize(self._examples(merged).select(*columns, *order))
-        spread = stored.repartition(n_partitions, *_EXAMPLE_KEY)
-        return spread.sortWithinPartitions(*order).select(*columns)
+        # MLlib then cuts the lineage of its residuals every ten trees.
+        enable_checkpoints(ratings.sparkSession)
+        with scratch_space(ratings.sparkSession):
+            features = materialize(tree_features(effects, merged, family.genres))
+            model = replace(model, edges=bin_edges(features, BASE_FEATURES, settings.max_bins))
+            examples = laid_out(model._binned(features), _n_partitions(model.n_train))
+            return replace(model, trees=settings.estimator(model.n_train).fit(examples))
+
+    def examples(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their features, and with the vector of their bins as ``features``."""
+        return self._binned(tree_features(self.effects, rows, self.flags))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the additive ``baseline`` and the trees' ``prediction``, null for an unseen id."""
-        examples = self._examples(rows)
         if self.trees is None:
-            return examples.selectExpr(*rows.columns, "baseline", "baseline AS prediction")
+            scored = self.effects.predict(rows)
+            return scored.selectExpr(*rows.columns, "prediction AS baseline", "prediction")
         prediction = F.when(F.col("baseline").isNotNull(), F.col("prediction")).alias("prediction")
-        return self.trees.transform(examples).select(*rows.columns, "baseline", prediction)
-
-    def rmse_per_round(self, ratings: DataFrame) -> list[float]:
-        """The RMSE after each tree, in one pass over at least one rating, all with known ids."""
-        examples = self._examples(ratings).withColumn("weight", F.lit(1))
-        errors = self.trees.evaluateEachIteration(examples, "squared")
-        return [math.sqrt(mean_square) for mean_square in errors]
-
-    def save(self, location: str) -> Bundle:
-        """Save effects, counts and trees as one bundle, replacing any model there as a whole."""
-        spark = self.effects.users.table.sparkSession
+        scored = self.trees.transform(self.examples(rows))
+        return scored.select(*rows.columns, "baseline", prediction)
+
+    def rmse_per_round(self, examples: DataFrame) -> list[float]:
+        """The RMSE after each tree, in one pass over at least one example, all with known ids."""
+        weighted = examples.withColumn("weight", F.lit(1))
+        return list(map(math.sqrt, self.trees.evaluateEachIteration(weighted, "squared")))
+
+    def save(
+        self,
+        location: str,
+        tables: Mapping[str, DataFrame] | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Bundle:
+        """Save the model, and any further tables and notes, replacing what is there as a whole."""
         trees = {} if self.trees is None else {"trees": self.trees}
-        notes = {**self.effects.notes(), "flags": self.flags, "has_trees": bool(trees)}
-        return save_bundle(spark, location, {**self.effects.tables(), **trees}, notes=notes)
+        own = {"n_train": self.n_train, "flags": self.flags, "edges": self.edges}
+        return save_bundle(
+            self.effects.users.table.sparkSession,
+            location,
+            {**(tables or {}), **self.effects.tables(), **trees},
+            notes={**(notes or {}), **self.effects.notes(), **own, "has_trees": bool(trees)},
+        )
 
     @classmethod
     def restore(cls, bundle: Bundle) -> BoostedModel:
         """The model held by a bundle."""
-        notes = bundle.notes
+        effects, notes = EffectModel.restore(bundle), bundle.notes
         trees = GBTRegressionModel.load(*bundle.folders("trees")) if notes["has_trees"] else None
-        return cls(EffectModel.restore(bundle), tuple(notes["flags"]), trees)
+        return cls(effects, notes["n_train"], tuple(notes["flags"]), notes["edges"], trees)
 
-    def _examples(self, rows: DataFrame) -> DataFrame:
-        names = feature_names(self.flags)
-        filled = tree_features(self.effects, rows, self.flags).selectExpr(
-            "*", *(f"coalesce(`{name}`, {_MISSING}D) AS `filled_{name}`" for name in names)
-        )
-        assembler = VectorAssembler(inputCols=[f"filled_{name}" for name in names])
-        return assembler.setOutputCol("features").transform(filled)
+    def _binned(self, features: DataFrame) -> DataFrame:
+        """MLlib's trees take no nulls, so they get the lowest bin, which one split isolates."""
+        bins = {f"{name}_bin": bin_number(name, edges) for name, edges in self.edges.items()}
+        bins |= {f"{f}_bin": F.expr(f"coalesce(`{f}`, -1)") for f in map(flag_name, self.flags)}
+        assembler = VectorAssembler(inputCols=list(bins), outputCol="features")
+        return assembler.transform(features.withColumns(bins))
+
+
+def laid_out(examples: DataFrame, n_partitions: int) -> DataFrame:
+    """``features``, ``rating`` and ``weight``, in partitions and an order that the rows determine.
+
+    MLlib pairs examples with their checkpointed residuals by position, so a partition that is
+    rebuilt after the loss of an executor must come back in the same order. Ordering by ``baseline``
+    also makes neighbouring rows take the same branches, which speeds up every pass.
+    """
+    columns, order = ("features", "rating", "weight"), ("baseline_bin", *_EXAMPLE_KEY)
+    # Each of the fit's tasks carries the plan behind its input, so that plan is cut short.
+    spread = materialize(examples.select(*columns, *order)).repartition(n_partitions, *_EXAMPLE_KEY)
+    return spread.sortWithinPartitions(*order).select(*columns)
 
 
 def feature_importance(model: Bundle) -> DataFrame:
@@ -220,3 +264,8 @@ def feature_importance(model: Bundle) -> DataFrame:
         .select("feature", F.coalesce(share, F.lit(0.0)).alias("importance"))
         .withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
     )
+
+
+def _n_partitions(n_rows: int) -> int:
+    n_small = min(math.ceil(n_rows / _SMALL_PARTITION_ROWS), _PLENTY_OF_PARTITIONS)
+    return max(n_small, math.ceil(n_rows / _LARGE_PARTITION_ROWS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,18 +14,20 @@ from reelfit.concurrency import map_concurrently, run_concurrently
 from reelfit.functions.literals import small_table
 from reelfit.functions.metrics import error, rmse
 from reelfit.models.boosting import BoostedModel, TreeSettings
-from reelfit.models.effects import Shrinkage
+from reelfit.models.effects import EffectModel, Shrinkage
 from reelfit.models.experiment import Experiment, across_splits
-from reelfit.models.families import Family, study_families
+from reelfit.models.families import Family, shrinkage_per_family, study_families
 from reelfit.models.grid import AdditiveScorer
 from reelfit.models.search import tune_additive
 from reelfit.models.totals import training_totals
-from reelfit.models.trials import Trial, learning_curves
+from reelfit.models.trials import Trial, score_trials
 from reelfit.operators.features import Catalog
 from reelfit.operators.splits import Splits, saved_splits
 from reelfit.storage.bundles import Bundle
 from reelfit.storage.stages import Stages
 
+FINAL_MODEL = "boosted_all_genre"
+
 _MODEL = ("model", "lambda_movie", "lambda_user")
 _SPLIT_SCORE = ("split_id", "n_train", "n_test", "baseline_rmse", "rmse")
 
@@ -112,7 +114,7 @@ class Comparison:
         additive, boosted = run_concurrently(
             stages.spark,
             lambda: map_concurrently(stages.spark, additive_scores, variants),
-            lambda: learning_curves(stages, scorer.experiment, trials).where("is_last_round"),
+            lambda: score_trials(stages, scorer.experiment, trials),
         )
         split_scores = reduce(
             DataFrame.union, (part.select(*_MODEL, *_SPLIT_SCORE) for part in [*additive, boosted])
@@ -121,25 +123,27 @@ class Comparison:
         return {"leaderboard": leaderboard, "split_scores": split_scores}
 
 
-def shrinkage_per_family(lambdas: DataFrame) -> dict[str, Shrinkage]:
-    """The pairs in a table with one row per family, by the family's name."""
-    return {row.family: Shrinkage(row.lambda_movie, row.lambda_user) for row in lambdas.collect()}
+@dataclass(frozen=True)
+class Choice:
+    """One model of the study: a family at its preset, boosted by ``trees`` or else additive."""
+
+    family: Family
+    trees: TreeSettings | None
+
+    def fit(self, ratings: DataFrame, catalog: Catalog) -> BoostedModel:
+        """Fit it on usable ratings."""
+        family, totals = self.family, training_totals(ratings, catalog)
+        if self.trees is not None:
+            return BoostedModel.fit(ratings, totals, family, family.preset, self.trees)
+        effects = EffectModel.from_totals(ratings, totals, family.preset, family.genres)
+        return BoostedModel(effects, totals.by_genre.n_ratings)
 
 
-def score_holdout(
-    development: DataFrame,
-    holdout: DataFrame,
-    catalog: Catalog,
-    family: Family,
-    shrinkage: Shrinkage,
-    trees: TreeSettings,
-) -> DataFrame:
-    """Fit a boosted model on the whole development set and score the hold-out once: one row.
+def score_holdout(model: BoostedModel, holdout: DataFrame) -> DataFrame:
+    """Score the hold-out once with a model of the whole development set: one row.
 
     Raises ``ScoringError`` unless every hold-out row gets exactly one finite prediction.
     """
-    totals = training_totals(development, catalog)
-    model = BoostedModel.fit(development, totals, family, shrinkage, trees)
     is_finite = F.abs("prediction") < math.inf
     n_scored, n_finite, *scores = (
         model.predict(holdout)
@@ -150,8 +154,8 @@ def score_holdout(
     if not n_test == n_scored == n_finite:
         raise ScoringError(f"{n_test} rows got {n_scored} predictions, {n_finite} of them finite")
     return small_table(
-        development.sparkSession,
-        [(shrinkage.movie, shrinkage.user, totals.by_genre.n_ratings, n_test, *scores)],
+        holdout.sparkSession,
+        [(*astuple(model.effects.shrinkage), model.n_train, n_test, *scores)],
         "lambda_movie double, lambda_user double, n_train bigint, n_test bigint,"
         " baseline_rmse double, rmse double",
     )

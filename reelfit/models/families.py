@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.functions.genres import Genres
 from reelfit.functions.literals import small_table
 from reelfit.models.effects import Shrinkage
+from reelfit.storage.bundles import find_bundle
+
+# What a job takes in place of a family's preset: a pair, or where a table of pairs is saved.
+Lambdas = Shrinkage | str | None
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,26 @@ def study_families(genres: Genres) -> tuple[Family, ...]:
     return BASIC, TWO_GENRE, all_genre(genres)
 
 
-def preset_lambdas(spark: SparkSession, genres: Genres) -> DataFrame:
-    """The presets of the study's families as a table."""
-    rows = [(f.name, f.preset.movie, f.preset.user) for f in study_families(genres)]
+def preset_lambdas(spark: SparkSession, families: Iterable[Family]) -> DataFrame:
+    """The presets of the families as a table."""
+    rows = [(family.name, family.preset.movie, family.preset.user) for family in families]
     return small_table(spark, rows, "family string, lambda_movie double, lambda_user double")
+
+
+def shrinkage_per_family(lambdas: DataFrame) -> dict[str, Shrinkage]:
+    """The pairs in a table with one row per family, by the family's name."""
+    return {row.family: Shrinkage(row.lambda_movie, row.lambda_user) for row in lambdas.collect()}
+
+
+def with_lambdas(spark: SparkSession, family: Family, lambdas: Lambdas) -> Family:
+    """The family with other lambdas as its preset, if any are given.
+
+    A location may be the output folder of a job that tunes, a bundle, or a plain Parquet table.
+    """
+    if not isinstance(lambdas, str):
+        return replace(family, preset=lambdas or family.preset)
+    saved = find_bundle(spark, f"{lambdas}/lambdas") or find_bundle(spark, lambdas)
+    pairs = shrinkage_per_family(spark.read.parquet(lambdas) if saved is None else saved["lambdas"])
+    if family.name not in pairs:
+        raise ValueError(f"{lambdas} has no lambdas for the family {family.name}")
+    return replace(family, preset=pairs[family.name])

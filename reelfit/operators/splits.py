@@ -83,14 +83,28 @@ def split_at_positions(numbered: DataFrame, positions: DataFrame, n_splits: int)
     """Like ``split_ratings``, but with candidates from index lists, such as another tool drew.
 
     ``numbered`` comes from ``number_rows``. ``positions`` lists a ``split_id`` from 1 and a
-    ``row_no`` per candidate.
+    ``position`` per candidate. Raises ``SplitError`` if an entry points to no list or no row.
     """
+    checked = with_rejection_reason(positions, numbered.count(), n_splits)
+    for entry in checked.where("reason IS NOT NULL").take(1):
+        raise SplitError(f"position {entry.position} of list {entry.split_id}: {entry.reason}")
     flags = {f"is_candidate_{no}": F.col("split_id") == no for no in range(1, n_splits + 1)}
-    listed = positions.groupBy("row_no").agg(*(F.bool_or(flags[n]).alias(n) for n in flags))
+    listed = positions.groupBy(F.col("position").alias("row_no")).agg(
+        *(F.bool_or(is_listed).alias(name) for name, is_listed in flags.items())
+    )
     flagged = numbered.join(listed, "row_no", "left").fillna(False, list(flags))
     return _keep_scorable(materialize(flagged), list(flags))
 
 
+def with_rejection_reason(positions: DataFrame, n_rows: int, n_splits: int) -> DataFrame:
+    """The entries of index lists, with a ``reason`` for those that cannot be used."""
+    reason = f"""CASE WHEN split_id IS NULL OR split_id NOT BETWEEN 1 AND {n_splits}
+            THEN 'no such list'
+        WHEN position IS NULL THEN 'no position'
+        WHEN position NOT BETWEEN 1 AND {n_rows} THEN 'no such row' END"""
+    return positions.withColumn("reason", F.expr(reason))
+
+
 def saved_splits(stages: Stages, draw_splits: Callable[[], Splits]) -> Splits:
     """Splits that are drawn and written once for all jobs and restarts that share the stages."""
     return Splits(stages.run("splits", lambda: {"splits": draw_splits().table})["splits"])

@@ -1,11 +1,14 @@
 """Jobs that score the additive models, tune their shrinkage and look into their errors.
 
 The jobs on the three train/test pairs draw them anew, unless ``splits_dir`` names the output folder
-of a job that saves them, such as ``repeated_splits``.
+of a job that saves them, such as ``repeated_splits``. ``lambdas`` replaces the preset shrinkage by a
+pair, or by what ``tuned_lambdas`` saved in a folder.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,46 +18,101 @@ from reelfit.models import diagnostics
 from reelfit.models.comparison import plain_and_regularized
 from reelfit.models.effects import EffectModel, Shrinkage, Variant, fit_together
 from reelfit.models.experiment import Experiment, across_splits
-from reelfit.models.families import BASIC, TWO_GENRE, all_genre
+from reelfit.models.families import (
+    BASIC,
+    TWO_GENRE,
+    Lambdas,
+    all_genre,
+    study_families,
+    with_lambdas,
+)
 from reelfit.models.grid import AdditiveScorer
 from reelfit.models.neighbors import NeighborhoodModel, gain_by_support
 from reelfit.models.search import tune_additive
 from reelfit.models.totals import training_totals
 from reelfit.operators.correlations import strongest_genres
 from reelfit.operators.features import Catalog
-from reelfit.operators.splits import Splits
+from reelfit.operators.ordering import number_rows
+from reelfit.operators.splits import (
+    Splits,
+    audit_splits,
+    split_at_positions,
+    with_rejection_reason,
+)
 from reelfit.plans.inputs import Inputs
-from reelfit.storage.scratch import frees_scratch
+from reelfit.storage.bundles import save_bundle
+from reelfit.storage.scratch import frees_scratch, new_folder
 
 _GRID_LAMBDAS = range(11)
+_LIST_FIGURES = ("n_rejected", "n_returned", "n_train", "n_test", "rmse")
 
 
 @frees_scratch
 def additive_basic_rmse(
-    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+    spark: SparkSession, data_dir: str, splits_dir: str | None = None, lambdas: Lambdas = None
 ) -> DataFrame:
     """Score movie and user effects on the three splits, with and without shrinkage."""
-    return plain_and_regularized(_scorer(Inputs(spark, data_dir).pairs(splits_dir)), BASIC)
+    family = with_lambdas(spark, BASIC, lambdas)
+    return plain_and_regularized(_scorer(Inputs(spark, data_dir).pairs(splits_dir)), family)
 
 
 @frees_scratch
 def additive_two_genre_rmse(
-    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+    spark: SparkSession, data_dir: str, splits_dir: str | None = None, lambdas: Lambdas = None
 ) -> DataFrame:
     """Score the model with Drama and Horror effects on the splits, with and without shrinkage."""
-    inputs = Inputs(spark, data_dir)
-    scorer = _scorer(inputs.pairs(splits_dir), inputs.catalog(Genres(TWO_GENRE.genres)))
-    return plain_and_regularized(scorer, TWO_GENRE)
+    inputs, family = Inputs(spark, data_dir), with_lambdas(spark, TWO_GENRE, lambdas)
+    scorer = _scorer(inputs.pairs(splits_dir), inputs.catalog(Genres(family.genres)))
+    return plain_and_regularized(scorer, family)
 
 
 @frees_scratch
 def additive_all_genre_rmse(
-    spark: SparkSession, data_dir: str, splits_dir: str | None = None
+    spark: SparkSession, data_dir: str, splits_dir: str | None = None, lambdas: Lambdas = None
 ) -> DataFrame:
     """Score the model with all genre effects on the three splits, with and without shrinkage."""
     inputs = Inputs(spark, data_dir)
-    scorer = _scorer(inputs.pairs(splits_dir), inputs.catalog())
-    return plain_and_regularized(scorer, all_genre(inputs.genres))
+    family = inputs.family("all_genre", lambdas)
+    return plain_and_regularized(_scorer(inputs.pairs(splits_dir), inputs.catalog()), family)
+
+
+@frees_scratch
+def index_list_rmse(
+    spark: SparkSession,
+    data_dir: str,
+    positions_dir: str,
+    output_dir: str | None = None,
+    lambdas: Lambdas = None,
+    n_lists: int = 3,
+) -> DataFrame:
+    """Score the three additive families on a caller's index lists, to reproduce another tool.
+
+    ``positions_dir`` is a Parquet table of ``split_id`` and ``position``, which counts the
+    development rows from 1 by ``row_id``. Saves the ``scores``, and a ``quarantine`` of the entries
+    that point to no list or no row.
+    """
+    inputs = Inputs(spark, data_dir)
+    families = [with_lambdas(spark, family, lambdas) for family in study_families(inputs.genres)]
+    numbered = number_rows(inputs.holdout(with_times=False).train(), ["row_id"])
+    entries = with_rejection_reason(spark.read.parquet(positions_dir), numbered.count(), n_lists)
+    rejected = entries.where("reason IS NOT NULL")
+    splits = split_at_positions(numbered, entries.where("reason IS NULL"), n_lists)
+
+    scorer = _scorer(splits, inputs.catalog())
+    scores = (
+        scorer.pairs(family.genres, [family.preset]).withColumn("family", F.lit(family.name))
+        for family in families
+    )
+    n_rejected = rejected.groupBy("split_id").agg(F.count("*").alias("n_rejected"))
+    summary = (
+        reduce(DataFrame.union, scores)
+        .join(audit_splits(splits).select("split_id", "n_returned"), "split_id")
+        .join(n_rejected, "split_id", "left")
+        .fillna(0, ["n_rejected"])
+        .select("split_id", "family", "lambda_movie", "lambda_user", *_LIST_FIGURES)
+    )
+    location = output_dir or new_folder(spark, "index-lists")
+    return save_bundle(spark, location, {"scores": summary, "quarantine": rejected})["scores"]
 
 
 @frees_scratch

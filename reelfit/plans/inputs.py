@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.functions.columns import is_usable
 from reelfit.functions.genres import STANDARD_GENRES, Genres
+from reelfit.models.boosting import TreeSettings
+from reelfit.models.comparison import Choice
+from reelfit.models.families import Family, Lambdas, study_families, with_lambdas
 from reelfit.operators.features import Catalog
 from reelfit.operators.splits import (
     HOLDOUT_DRAW,
@@ -64,6 +68,22 @@ class Inputs:
         """The parsed ``movies``, by the folder's vocabulary unless another is given."""
         return Catalog.of(self.table("movies"), genres or self.genres)
 
+    def family(self, name: str, lambdas: Lambdas = None) -> Family:
+        """A family of the study, with the given lambdas in place of its preset."""
+        families = {family.name: family for family in study_families(self.genres)}
+        if name not in families:
+            raise ValueError(f"{name!r} is none of the families {', '.join(families)}")
+        return with_lambdas(self.spark, families[name], lambdas)
+
+    def choice(self, model: str, lambdas: Lambdas, trees: TreeSettings) -> Choice:
+        """The model named ``additive_<family>`` or ``boosted_<family>``."""
+        kind, _, family = model.partition("_")
+        if kind not in ("additive", "boosted"):
+            raise ValueError(f"the model {model!r} is neither additive nor boosted")
+        if kind == "additive" and trees != TreeSettings():
+            raise ValueError(f"tree settings cannot apply to {model}")
+        return Choice(self.family(family, lambdas), trees if kind == "boosted" else None)
+
     def lines(self, name: str) -> DataFrame:
         """A table of lines or, in a folder without any table, the lines of its text files."""
         if self._has_tables():
@@ -94,9 +114,10 @@ class Inputs:
         """The train/test pairs on which models are compared. No hold-out row is in them."""
         return split_ratings(self.holdout(with_times=with_times).train(), RESAMPLING_DRAW)
 
-    def rating_stages(self, output_dir: str) -> Stages:
-        """Restartable stages that are redone when the stored ratings or movies change."""
-        paths = [table_path(self.folder, name) for name in ("ratings", "movies") if self.has(name)]
+    def rating_stages(self, output_dir: str, also: Sequence[str] = ()) -> Stages:
+        """Restartable stages that are redone when ratings, movies or the tables ``also`` change."""
+        names = filter(self.has, ("ratings", "movies", *also))
+        paths = [table_path(self.folder, name) for name in names]
         return Stages.reading(self.spark, output_dir, paths)
 
     def archive_stages(self, output_dir: str) -> Stages:

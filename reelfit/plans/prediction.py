@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfit.functions.columns import is_usable
 from reelfit.functions.literals import double
 from reelfit.models.effects import EffectModel, MovieEffects, fit_movie_effects, fit_user_effects
-from reelfit.models.families import ALL_GENRE_PRESET, BASIC_PRESET
+from reelfit.models.families import ALL_GENRE_PRESET, BASIC_PRESET, Lambdas
 from reelfit.models.joint import fit_joint_effects
 from reelfit.models.neighbors import NeighborhoodModel
 from reelfit.models.recommend import recommend
@@ -53,11 +53,11 @@ def joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def additive_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lambdas: Lambdas = None
 ) -> DataFrame:
     """Fit the all-genre model, save it, and score each feed event from the saved copy."""
     inputs, location = Inputs(spark, data_dir), output_dir or new_folder(spark, "additive-model")
-    _all_genre_model(inputs, inputs.catalog()).save(location)
+    _all_genre_model(inputs, inputs.catalog(), lambdas).save(location)
     restored = EffectModel.restore(load_bundle(spark, location))
     return restored.predict(inputs.events().select(*_EVENT))
 
@@ -103,5 +103,6 @@ def _genre_and_movie_effects(inputs: Inputs) -> MovieEffects:
     return fit_movie_effects(totals, ALL_GENRE_PRESET.movie, inputs.genres.labels)
 
 
-def _all_genre_model(inputs: Inputs, catalog: Catalog) -> EffectModel:
-    return EffectModel.fit(inputs.usable_ratings(), ALL_GENRE_PRESET, catalog, inputs.genres.labels)
+def _all_genre_model(inputs: Inputs, catalog: Catalog, lambdas: Lambdas = None) -> EffectModel:
+    family = inputs.family("all_genre", lambdas)
+    return EffectModel.fit(inputs.usable_ratings(), family.preset, catalog, family.genres)

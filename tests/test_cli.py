@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from reelfit.cli import jobs, main
 from reelfit.storage.bundles import load_bundle
 from tests.support import zipped
@@ -25,3 +27,24 @@ def test_options_reach_the_job(spark, tmp_path):
     output = str(tmp_path / "output")
     main(["run", "archive_import", str(tmp_path), output, "--ratings-member", "stars.txt"])
     assert load_bundle(spark, output)["ratings"].count() == 1
+
+
+def test_lambdas_and_model_reach_the_job(spark, odd_data, tmp_path):
+    options = ["--model", "additive_two_genre", "--lambdas", "2,0.5"]
+    main(["run", "final_holdout_rmse", odd_data, str(tmp_path), *options])
+    final = load_bundle(spark, str(tmp_path))["final_rmse"].first()
+    assert final[:2] == (2, 0.5) and final.rmse == final.baseline_rmse
+
+
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("boosted_grid_search data --rounds 3", "takes no tree settings"),
+        ("tuned_lambdas data --splits saved", "takes no --splits"),
+        ("genre_counts data --lambdas 1,1", "takes no --lambdas"),
+        ("index_list_rmse data", "needs --positions"),
+    ],
+)
+def test_an_unusable_or_missing_option_is_refused(command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(["run", *command.split()])

@@ -5,7 +5,10 @@ import hashlib
 import numpy as np
 import pytest
 
+from reelfit.functions.genres import STANDARD_GENRES
 from reelfit.functions.literals import small_table
+from reelfit.models.effects import Shrinkage
+from reelfit.models.families import study_families
 from reelfit.operators.ordering import number_rows
 from reelfit.operators.sampling import Draw, sampled_rows
 from reelfit.operators.splits import (
@@ -16,11 +19,14 @@ from reelfit.operators.splits import (
     split_at_positions,
     split_ratings,
 )
-from reelfit.plans import preparation, preparation_sql
+from reelfit.plans import evaluation, preparation, preparation_sql
 from reelfit.plans.inputs import Inputs
 from reelfit.storage.bundles import load_bundle
+from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 
+POSITIONS = "split_id int, position bigint"
+
 
 def drawn_by_hand(rows: list[tuple], draw: Draw) -> list[tuple]:
     quartiles = np.quantile([rating for _, rating in rows], [0.25, 0.5, 0.75])
@@ -74,13 +80,38 @@ def test_candidates_return_together_if_they_are_all_a_user_has(spark):
 def test_index_lists_address_rows_by_position(spark):
     rows = [(50, 1, 1), (10, 1, 1), (30, 2, 1), (20, 1, 1)]
     ratings = small_table(spark, rows, "row_id long, user_id long, movie_id long")
-    lists = small_table(spark, [(1, 1), (1, 1), (1, 3), (2, 4), (2, 9)], "split_id int, row_no int")
-    splits = split_at_positions(number_rows(ratings, ["row_id"]), lists, 2)
+    lists = small_table(spark, [(1, 1), (1, 1), (1, 3), (2, 4), (2, 5)], POSITIONS)
+    numbered = number_rows(ratings, ["row_id"])
+    with pytest.raises(SplitError, match="position 5 of list 2: no such row"):
+        split_at_positions(numbered, lists, 2)
+    splits = split_at_positions(numbered, lists.where("position < 5"), 2)
     candidates = splits.stacked().where("is_candidate").select("split_id", "row_id", "is_test")
     assert_rows(candidates, [(1, 10, True), (1, 30, False), (2, 50, True)])
     assert splits.train(1).count() == 3
 
 
+def test_a_callers_lists_are_scored_and_their_bad_entries_set_aside(spark, odd_data, tmp_path):
+    rows = brute_force.split_pairs(odd_data)[0].sort_values("row_id", ignore_index=True)
+    bad = [(1, 0), (1, len(rows) + 1), (1, None), (1, None), (3, 1), (None, 1)]
+    good = [(1, position) for position in range(len(rows), 0, -7)]
+    positions, output = str(tmp_path / "positions"), str(tmp_path / "output")
+    small_table(spark, bad + good + good[:5], POSITIONS).write.parquet(positions)
+    scores = evaluation.index_list_rmse(spark, odd_data, positions, output, Shrinkage(2, 3), 2)
+
+    listed = (rows.index + 1).isin([position for _, position in good])
+    rows["is_test"] = listed
+    for key in ("user_id", "movie_id"):
+        rows["is_test"] &= rows[key].isin(rows[key][~listed])
+    n_test, expected = rows.is_test.sum(), []
+    for family in study_families(STANDARD_GENRES):
+        figures = (4, len(good) - n_test, len(rows) - n_test, n_test)
+        rmse = brute_force.additive_rmse(rows, family.genres)(2, 3)
+        expected.append((1, family.name, 2.0, 3.0, *figures, rmse))
+        expected.append((2, family.name, 2.0, 3.0, 0, 0, len(rows), 0, None))
+    assert_rows(scores, expected)
+    assert_rows(load_bundle(spark, output)["quarantine"].drop("reason"), bad)
+
+
 def test_a_test_user_without_training_rows_is_reported(spark):
     rows = [(1, 1, False), (2, 1, True)]
     table = small_table(spark, rows, "user_id long, movie_id long, is_test_1 boolean")

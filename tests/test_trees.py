@@ -1,36 +1,37 @@
-"""Boosted trees: accuracy with the full settings, and the mechanics with a few rounds."""
+"""Boosted trees: the mechanics, with a few rounds."""
 
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
 
+from reelfit.concurrency import map_concurrently
 from reelfit.functions.genres import STANDARD_GENRES
 from reelfit.functions.literals import small_table
 from reelfit.functions.metrics import error, rmse
+from reelfit.models.binning import bin_edges, bin_number
 from reelfit.models.boosting import (
     BoostedModel,
     TreeSettings,
     feature_importance,
     feature_names,
     fits_at_once,
-    tree_features,
+    laid_out,
 )
 from reelfit.models.comparison import ScoringError, score_holdout
-from reelfit.models.effects import EffectModel
+from reelfit.models.effects import Shrinkage
 from reelfit.models.families import BASIC
 from reelfit.models.totals import training_totals
 from reelfit.operators.features import Catalog
-from reelfit.plans import trees
+from reelfit.plans import study, trees
 from reelfit.plans.inputs import Inputs
 from reelfit.plans.prediction_sql import ADDITIVE_PREDICTIONS
-from reelfit.plans.trees_sql import HOLDOUT_BASELINE
 from reelfit.sources.tables import SCHEMAS
 from reelfit.storage.bundles import load_bundle
 from tests import brute_force
-from tests.support import assert_rows, given_data, rows_of, run_sql
+from tests.support import assert_rows, configured, given_data, rows_of, run_sql
 
 FEW = TreeSettings(n_rounds=2, max_depth=3)
 
@@ -51,13 +52,30 @@ def fit(ratings, catalog, settings: TreeSettings) -> BoostedModel:
     return BoostedModel.fit(ratings, totals, BASIC, BASIC.preset, settings)
 
 
-def test_final_model_beats_the_additive_one_on_the_holdout(spark, tmp_path):
-    folder = given_data("sf0.01")
-    final = trees.final_holdout_rmse(spark, folder, str(tmp_path))
-    [baseline] = rows_of(run_sql(folder, HOLDOUT_BASELINE))
-    assert_rows(final.drop("rmse"), [(5.4, 5.3, *baseline)])
-    assert 0.8 < final.first().rmse / baseline[-1] < 1
-    assert set(load_bundle(spark, str(tmp_path))) == {"lambdas", "final_rmse"}
+def test_neither_the_layout_nor_other_fits_change_the_trees(spark):
+    inputs = Inputs(spark, given_data("sf0.1"))
+    ratings, catalog = inputs.usable_ratings().where("user_id % 5 = 0"), inputs.catalog()
+    # MLlib would draw its bin edges from a sample of so many examples.
+    assert ratings.select("user_id", "movie_id").distinct().count() > 256**2
+
+    def predictions(n_partitions: int) -> np.ndarray:
+        model = fit(ratings.repartition(n_partitions), catalog, TreeSettings(n_rounds=3))
+        return model.predict(ratings).toArrow().sort_by("row_id")["prediction"].to_numpy()
+
+    alone = predictions(1)
+    with configured(spark, {"spark.sql.shuffle.partitions": "7"}):
+        for beside_another in map_concurrently(spark, predictions, [2, 9]):
+            assert np.abs(beside_another - alone).max() < 1e-9
+
+
+def test_bins_hold_equal_weight_and_keep_rare_values_apart(spark):
+    rows = spark.range(10_000).selectExpr(
+        "id / 1000 AS even", "CASE id WHEN 0 THEN 1999D WHEN 1 THEN NULL ELSE 2000 END AS year"
+    )
+    edges = bin_edges(rows.selectExpr("*", "IF(even < 5, 3, 1) AS weight"), rows.columns, 5)
+    assert edges["even"] == pytest.approx([5 / 3, 10 / 3, 5], abs=0.01)
+    per_bin = rows.groupBy(bin_number("year", edges["year"])).count()
+    assert_rows(per_bin, [(-1, 1), (0, 1), (1, 9998)])
 
 
 def test_trees_find_an_interaction_that_effects_cannot(spark):
@@ -71,7 +89,7 @@ def test_learning_rate_and_importance_on_two_independent_steps(spark, tmp_path):
     ratings, catalog = by_years(spark, lambda new, late: 1.0 + new + 2 * late)
     model = fit(ratings, catalog, TreeSettings(n_rounds=3, max_depth=1))
     # The first stump takes the review year's step; each later one takes 30% of what is left.
-    assert model.rmse_per_round(ratings) == pytest.approx([0.5, 0.35, 0.245])
+    assert model.rmse_per_round(model.examples(ratings)) == pytest.approx([0.5, 0.35, 0.245])
     shares = dict(row[:2] for row in feature_importance(model.save(str(tmp_path))).collect())
     assert shares["review_year"] == pytest.approx(1 / (1 + 0.5**2 + 0.35**2))
 
@@ -80,24 +98,20 @@ def test_merged_repeats_give_the_same_trees_as_single_ratings(spark, odd_data):
     inputs, settings = Inputs(spark, odd_data), TreeSettings(3, 3, max_bins=2048)
     ratings = inputs.usable_ratings()
     model = fit(ratings, inputs.catalog(), settings)
-    n_examples, n_ratings = (
-        model.training_examples(ratings, 1).selectExpr("count(*)", "sum(weight)").first()
-    )
-    assert n_examples < n_ratings == ratings.count()
+    assert ratings.select("user_id", "movie_id").distinct().count() < model.n_train
 
-    single = tree_features(model.effects, ratings, ()).fillna(-1e6).selectExpr("*", "1 AS weight")
-    single = VectorAssembler(inputCols=feature_names(()), outputCol="features").transform(single)
-    expected = settings.estimator().fit(single).transform(single).select("row_id", "prediction")
-    assert_rows(model.predict(ratings).select("row_id", "prediction"), rows_of(expected))
+    single = model.examples(ratings).selectExpr("*", "1 AS weight")
+    expected = settings.estimator(model.n_train).fit(single).transform(single)
+    columns = ["row_id", "prediction"]
+    assert_rows(model.predict(ratings).select(columns), rows_of(expected.select(columns)))
 
 
-def test_a_rebuilt_partition_of_examples_has_the_same_order(spark, odd_data):
-    inputs = Inputs(spark, odd_data)
-    ratings = inputs.usable_ratings()
-    model = BoostedModel(EffectModel.fit(ratings, BASIC.preset, inputs.catalog()), (), None)
+def test_a_rebuilt_partition_of_examples_has_the_same_order(spark):
+    names = ("user_id", "movie_id", "rated_at", "baseline_bin", "features", "rating", "weight")
+    examples = spark.range(1000).selectExpr("id % 7", "id % 11", "id % 13", "id % 2", *["id"] * 3)
     first, second = (
-        model.training_examples(rows, 3).selectExpr("spark_partition_id()", "*").collect()
-        for rows in (ratings, ratings.repartition(5).sortWithinPartitions("rating"))
+        laid_out(rows.toDF(*names), 3).selectExpr("spark_partition_id()", "*").collect()
+        for rows in (examples, examples.repartition(5))
     )
     assert first == second
     sizes = np.bincount([row[0] for row in first])
@@ -108,7 +122,7 @@ def test_a_holdout_row_without_a_prediction_fails_the_job(spark):
     ratings, catalog = by_years(spark, lambda new, late: 3.0)
     strangers = ratings.withColumn("user_id", ratings.row_id)
     with pytest.raises(ScoringError):
-        score_holdout(ratings, strangers, catalog, BASIC, BASIC.preset, FEW)
+        score_holdout(fit(ratings, catalog, FEW), strangers)
 
 
 def test_large_fits_run_one_at_a_time(spark):
@@ -126,8 +140,10 @@ def test_large_fits_run_one_at_a_time(spark):
     ],
 )
 def test_each_family_builds_on_its_own_effects(
-    spark, odd_data, shared_output, job, effect_genres, lambda_movie, n_features
+    spark, odd_data, shared_output, monkeypatch, job, effect_genres, lambda_movie, n_features
 ):
+    # Nobody asked for a curve, so none may be computed.
+    monkeypatch.setattr(BoostedModel, "rmse_per_round", None)
     scores = job(spark, odd_data, shared_output, FEW)
     expected = [
         (no, sum(~pair.is_test), sum(pair.is_test), n_features, baseline(lambda_movie, 5.3))
@@ -163,13 +179,60 @@ def test_grid_search_marks_the_best_and_restarts_without_fitting(
     assert_rows(trees.boosted_grid_search(spark, odd_data, shared_output, (1, 2)), rows)
 
 
-def test_lambda_search_sends_the_best_challenger_against_the_preset(spark, odd_data, shared_output):
+def test_lambda_search_fits_the_whole_model_for_every_pair(spark, odd_data, shared_output):
     rows = trees.boosted_lambda_search(spark, odd_data, shared_output, FEW).collect()
     rows.sort(key=lambda row: (row.lambda_score, row.lambda_movie, row.lambda_user))
-    final = [row for row in rows if row.stage == "final"]
-    challenger = next(row for row in rows if row.stage == "screening" and not row.is_preset)
-    assert {row[1:3] for row in final} == {(5.4, 5.3), challenger[1:3]}
-    assert [row for row in rows if row.is_best] == final[:1]
+    assert len({row[:2] for row in rows}) == 9 and {row.n_rounds for row in rows} == {FEW.n_rounds}
+    assert [row[:2] for row in rows if row.is_preset] == [(5.4, 5.3)]
+    assert [row for row in rows if row.is_best] == rows[:1]
+
+
+def test_every_tried_setting_moves_the_fit(spark, odd_data, shared_output):
+    rows = trees.boosted_settings_trial(spark, odd_data, shared_output, replace(FEW, max_depth=6))
+    assert_rows(
+        rows.select(rows.columns[:5]),
+        [
+            ("default", 0.0, 1.0, 1, 1.0),
+            ("min_gain", 0.001, 1.0, 1, 1.0),
+            ("column_share", 0.0, 0.8, 1, 1.0),
+            ("min_leaf_rows", 0.0, 1.0, 100, 1.0),
+            ("row_share", 0.0, 1.0, 1, 0.8),
+        ],
+    )
+    assert rows.where("setting != 'min_gain'").select("train_rmse").distinct().count() == 4
+
+
+@pytest.mark.parametrize(
+    "limit, splits",
+    [({"min_leaf_rows": 20}, True), ({"min_leaf_rows": 21}, False), ({"min_gain": 1.1}, False)],
+)
+def test_a_split_needs_enough_ratings_and_enough_gain(spark, limit, splits):
+    ratings, catalog = by_years(spark, lambda new, late: 1.0 + 2 * late)
+    predictions = fit(ratings, catalog, TreeSettings(1, 1, **limit)).predict(ratings)
+    assert {row.prediction for row in predictions.collect()} == ({1, 3} if splits else {2})
+
+
+@pytest.mark.parametrize(
+    "name, value",
+    [("n_rounds", 0), ("min_gain", -1), ("column_share", 0), ("min_leaf_rows", 0), ("row_share", 2)],
+)
+def test_a_setting_out_of_range_is_refused(name, value):
+    with pytest.raises(ValueError, match=name):
+        TreeSettings(**{name: value})
+
+
+def test_tuned_lambdas_and_another_model_reach_the_final_score(spark, odd_data, shared_output):
+    [tuned] = study.tuned_lambdas(spark, odd_data, shared_output).where("family = 'basic'").collect()
+    pair = (tuned.lambda_movie, tuned.lambda_user)
+    boosted, additive = (
+        trees.final_holdout_rmse(spark, odd_data, **options).first()
+        for options in (
+            {"model": "boosted_basic", "lambdas": shared_output, "trees": FEW},
+            {"model": "additive_basic", "lambdas": Shrinkage(*pair)},
+        )
+    )
+    assert boosted[:2] == additive[:2] == pair != (4.3, 5.3)
+    assert additive.rmse == additive.baseline_rmse == pytest.approx(boosted.baseline_rmse)
 
 
 def test_importance_covers_all_features(spark, odd_data):
