@@ -2,8 +2,8 @@
 
 The estimate of a group is the mean and covariance of the share of its points whose covariance has
 the smallest determinant. It is found by concentration steps (Rousseeuw and Van Driessen, 1999) from
-two fixed starts. The identity is added to every covariance, as in the regularized MCD of Boudt et
-al. (2020), so a coordinate may be constant; scale the coordinates so that 1 is a harmless deviation.
+three fixed starts. The identity is added to every covariance, as in the regularized MCD of Boudt et
+al. (2020), so a coordinate may be constant; scale the coordinates so that 1 is a harmless change.
 
 A step is one aggregate over all points. It sums them up in thin shells by their distance from the
 current estimate and then takes the innermost shells, so no group is ever sorted or gathered.
@@ -13,31 +13,45 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from dataclasses import replace
+from itertools import combinations_with_replacement, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelfit.llm.corpus import stored
 from reelfit.operators.lookup import Lookup, attach
 
 # The squared distance grows by about 3% from one shell to the next.
 _SHELLS_PER_E_FOLD = 32
 
-# The steps end when none lowers a log determinant by this much. They must end, as none is negative.
+# The steps end when none lowers a log determinant by this much. They must, as none is negative.
 _TOLERANCE = 0.005
 
+# Steps start from the plain estimate and from a ball around the medians. A tight cluster of
+# outliers can capture both, so a third line goes on from the points that the ball's first step left.
+_PLAIN, _BALL, _LEFT_OUT = range(3)
+
+# The share of a normal distribution that counts as near to its raw estimate.
+_NEAR = 0.975
+
 
 def fit_mcd(points: DataFrame, names: Sequence[str], support: float) -> Lookup:
-    """Estimates by ``group``, from the coordinates ``names`` of a ``support`` share of its points."""
-    both_starts = F.explode(F.array(_fit_key(True), _fit_key(False))).alias("fit")
-    candidates = points.select(both_starts, *names)
+    """Estimates by ``group``, each from the coordinates ``names`` of a share of its points."""
+    each_start = F.explode(F.array(*map(_fit_key, (_PLAIN, _BALL, _LEFT_OUT))))
+    candidates = points.select(each_start.alias("fit"), *names)
     fits = Lookup.stored(_starts(points, names), "fit")
-    while not fits.table.where(f"log_det < lowest_before - {_TOLERANCE}").isEmpty():
+    for step in count():
+        if fits.table.where(f"log_det < lowest_before - {_TOLERANCE}").isEmpty():
+            break
         measured = with_distance(attach(candidates, fits, how="inner"), names)
-        fits = Lookup.stored(_concentrate(measured, names, support), "fit")
+        starts_over = (F.col("fit.start") == _LEFT_OUT) & F.lit(step == 1)
+        fits = replace(fits, table=stored(_concentrate(measured, names, support, starts_over)))
     best = F.min_by(F.struct(*_parameters(names)), F.struct("log_det", "fit")).alias("best")
     chosen = fits.table.groupBy(F.col("fit.group").alias("group")).agg(best)
-    return Lookup.stored(chosen.select("group", "best.*"), "group")
+    raw = Lookup(chosen.select("group", "best.*"), "group", fits.max_rows)
+    measured = with_distance(attach(points.select("group", *names), raw, how="inner"), names)
+    return replace(raw, table=stored(_reweighted(measured, names)))
 
 
 def with_distance(points: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -75,39 +89,55 @@ def _starts(points: DataFrame, names: Sequence[str]) -> DataFrame:
     plain = _factorize(summary, names, 1.0)
     ball = [F.col(f"median_{i}") for i in range(len(names))]
     ball += [F.lit(float(i == j)) for j, i in _pairs(names)]
-    starts = [
-        F.struct(_fit_key(False).alias("fit"), *_parameters(names)),
-        F.struct(_fit_key(True).alias("fit"), *(v.alias(n) for v, n in zip(ball, _parameters(names)))),
-    ]
+    ball = [value.alias(name) for value, name in zip(ball, _parameters(names))]
+    starts = {_PLAIN: _parameters(names), _BALL: ball, _LEFT_OUT: ball}
+    fits = (F.struct(_fit_key(start).alias("fit"), *values) for start, values in starts.items())
     # A start is no subset's estimate, so it gets a determinant that any step improves on.
-    return plain.select(F.inline(F.array(*starts))).withColumns(
+    return plain.select(F.inline(F.array(*fits))).withColumns(
         {"log_det": F.lit(1e300), "lowest_before": F.lit(math.inf)}
     )
 
 
-def _concentrate(measured: DataFrame, names: Sequence[str], support: float) -> DataFrame:
-    """New estimates from the points nearest to the old. The outermost shell counts in part."""
-    moments = _moments(names)
+def _concentrate(
+    measured: DataFrame, names: Sequence[str], support: float, starts_over: Column
+) -> DataFrame:
+    """New estimates from the points nearest to the old, or to start over, from the farthest.
+
+    The last shell that is needed counts in part.
+    """
+    moments, shell = _moments(names), F.floor(F.log1p("squared_distance") * _SHELLS_PER_E_FOLD)
+    lowest = F.when(starts_over, math.inf).otherwise(F.least("log_det", "lowest_before"))
     shells = measured.groupBy(
         "fit",
-        F.least("log_det", "lowest_before").alias("lowest_before"),
-        F.floor(F.log1p("squared_distance") * _SHELLS_PER_E_FOLD).alias("shell"),
+        lowest.alias("lowest_before"),
+        F.when(starts_over, -shell).otherwise(shell).alias("shell"),
     ).agg(F.count("*").alias("n"), *(F.expr(f"sum({t}) AS {m}") for m, t in moments.items()))
-    fit = Window.partitionBy("fit")
-    n_inside = F.sum("n").over(fit.orderBy("shell")) - F.col("n")
-    n_wanted = F.ceil(F.sum("n").over(fit) * support) - n_inside
+    fit, wanted = Window.partitionBy("fit"), F.when(starts_over, 1 - support).otherwise(support)
+    n_before = F.sum("n").over(fit.orderBy("shell")) - F.col("n")
+    n_wanted = F.ceil(F.sum("n").over(fit) * wanted) - n_before
     subset = (
         shells.withColumn("share", F.least(n_wanted / F.col("n"), F.lit(1.0)))
         .where("share > 0")
         .groupBy("fit", "lowest_before")
         .agg(*(F.expr(f"sum(share * {m}) / sum(share * n) AS {m}") for m in moments))
     )
-    # The core of a normal distribution scatters less than the whole, by this factor.
-    core = _chi_square_share(chi_square_quantile(support, len(names)), len(names) + 2) / support
-    factorized = _factorize(subset, names, 1 / core)
+    factorized = _factorize(subset, names, _inflation(support, len(names)))
     return factorized.select("fit", *_parameters(names), "log_det", "lowest_before")
 
 
+def _reweighted(measured: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The usual last step: a more precise estimate from all points that the raw one finds near."""
+    near = measured.where(F.col("squared_distance") <= chi_square_quantile(_NEAR, len(names)))
+    means = (F.expr(f"avg({term}) AS {moment}") for moment, term in _moments(names).items())
+    factorized = _factorize(near.groupBy("group").agg(*means), names, _inflation(_NEAR, len(names)))
+    return factorized.select("group", *_parameters(names))
+
+
+def _inflation(share: float, degrees: int) -> float:
+    """How much more a normal distribution scatters than that share of it around its centre."""
+    return share / _chi_square_share(chi_square_quantile(share, degrees), degrees + 2)
+
+
 def _factorize(moments: DataFrame, names: Sequence[str], inflation: float) -> DataFrame:
     """Add the Cholesky ``root`` and ``log_det`` of the inflated covariance plus the identity."""
 
@@ -123,8 +153,8 @@ def _factorize(moments: DataFrame, names: Sequence[str], inflation: float) -> Da
     return moments.selectExpr("*", f"2 * ln({diagonal}) AS log_det")
 
 
-def _fit_key(from_median: bool) -> Column:
-    return F.struct("group", F.lit(from_median).alias("from_median"))
+def _fit_key(start: int) -> Column:
+    return F.struct("group", F.lit(start).alias("start"))
 
 
 def _pairs(names: Sequence[str]) -> list[tuple[int, int]]:
