@@ -47,7 +47,7 @@ class SecretForest:
         labelled = findings.where("value IS NOT NULL AND is_secret IS NOT NULL")
         sample = labelled.orderBy(F.xxhash64(*texts), "is_secret").limit(max_findings)
         estimator = RandomForestClassifier(
-            numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=0
+            numTrees=n_trees, maxDepth=depth, seed=0
         )
         with scratch_space(findings.sparkSession) as folder:
             examples = stored(
