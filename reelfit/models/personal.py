@@ -7,6 +7,7 @@ products. Only each user's best few of a block ever become rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from reelfit.functions.literals import double
 from reelfit.models.effects import EffectModel
 from reelfit.models.tastes import Tastes, TasteSettings, fit_tastes
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.lookup import Lookup
 from reelfit.storage.bundles import Bundle, save_bundle
 
 _USERS_PER_PRODUCT = 256
@@ -48,8 +49,8 @@ class PersonalModel:
     def recommend(self, ratings: DataFrame, k: int = 10, block_size: int = 8192) -> DataFrame:
         """For each of the model's users, the ``k`` best-predicted movies not in their ``ratings``.
 
-        Returns ``user_id``, ``movie_id``, ``prediction`` and ``rank_no``; ties go to the lower movie
-        id. One task holds about ``block_size`` users and as many movies.
+        Returns ``user_id``, ``movie_id``, ``prediction`` and ``rank_no``; ties go to the lower
+        movie id. One task holds about ``block_size`` users and as many movies.
         """
         n_user_blocks, n_movie_blocks = (
             max(math.ceil(side.max_rows / block_size), 1)
@@ -71,28 +72,15 @@ class PersonalModel:
             F.expr(f"explode(sequence(0, {n_user_blocks - 1})) AS user_block"),
             movie_block,
         )
-        rated = ratings.groupBy("user_id", movie_block).agg(F.collect_set("movie_id").alias("rated"))
-
-        def best_of_tile(some_users: pa.Table, some_movies: pa.Table) -> pa.Table:
-            some_movies = some_movies.sort_by("movie_id")
-            movie_ids, vectors = some_movies["movie_id"].to_numpy(), some_movies["vector"].to_pylist()
-            picks, matrix = [(movie_ids[:0], movie_ids[:0], np.zeros(0))], np.array(vectors).T
-            for batch in some_users.to_batches(_USERS_PER_PRODUCT) if vectors else ():
-                scores = np.array(batch["vector"].to_pylist()).reshape(-1, len(matrix)) @ matrix
-                seen = np.searchsorted(movie_ids, batch["rated"].flatten())
-                scores[pc.list_parent_indices(batch["rated"]).to_numpy(), seen] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                rows, ranks = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
-                columns = best[rows, ranks]
-                picks.append((batch["user_id"].to_numpy()[rows], movie_ids[columns], scores[rows, columns]))
-            return pa.table(list(map(np.concatenate, zip(*picks))), ["user_id", "movie_id", "prediction"])
-
+        rated = ratings.groupBy("user_id", movie_block).agg(
+            F.collect_set("movie_id").alias("rated")
+        )
         tile = ("user_block", "movie_block")
         candidates = (
             users.join(rated, ["user_id", "movie_block"], "left")
             .groupBy(*tile)
             .cogroup(movies.groupBy(*tile))
-            .applyInArrow(best_of_tile, "user_id bigint, movie_id bigint, prediction double")
+            .applyInArrow(_best_of_tile(k), "user_id bigint, movie_id bigint, prediction double")
         )
         best_first = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id")
         ranked = candidates.withColumn("rank_no", F.row_number().over(best_first))
@@ -111,3 +99,24 @@ class PersonalModel:
         users = Lookup(bundle["user_tastes"], "user_id", effects.users.max_rows)
         movies = Lookup(bundle["movie_tastes"], "movie_id", effects.movies.lookup.max_rows)
         return cls(effects, Tastes(users, movies))
+
+
+def _best_of_tile(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A closure, which travels with its tasks, so that executors needn't have the package."""
+
+    def best(users: pa.Table, movies: pa.Table) -> pa.Table:
+        movies = movies.sort_by("movie_id")
+        movie_ids, matrix = movies["movie_id"].to_numpy(), np.array(movies["vector"].to_pylist()).T
+        picks = [(movie_ids[:0], movie_ids[:0], np.zeros(0))]
+        for batch in users.to_batches(_USERS_PER_PRODUCT) if len(movies) else ():
+            scores = np.array(batch["vector"].to_pylist()).reshape(-1, len(matrix)) @ matrix
+            seen = np.searchsorted(movie_ids, batch["rated"].flatten())
+            scores[pc.list_parent_indices(batch["rated"]).to_numpy(), seen] = -np.inf
+            order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            rows, ranks = np.nonzero(np.take_along_axis(scores, order, axis=1) > -np.inf)
+            user_ids, columns = batch["user_id"].to_numpy()[rows], order[rows, ranks]
+            picks.append((user_ids, movie_ids[columns], scores[rows, columns]))
+        names = ["user_id", "movie_id", "prediction"]
+        return pa.table([np.concatenate(parts) for parts in zip(*picks)], names)
+
+    return best

@@ -39,7 +39,7 @@ class Tastes:
     movies: Lookup
 
     def affinity(self) -> Column:
-        """The correction on rows that both tables are attached to; none if either taste is unknown."""
+        """The correction on rows with both tables attached; zero if either taste is unknown."""
         pairs = zip(self.users.table.columns[1:], self.movies.table.columns[1:])
         return F.expr(f"coalesce({' + '.join(f'{user} * {movie}' for user, movie in pairs)}, 0D)")
 
@@ -50,8 +50,12 @@ def fit_tastes(
     """Fit on the ``user_id``, ``movie_id`` and ``residual`` of the ratings behind ``effects``."""
     rows = materialize(residuals.select("user_id", "movie_id", "residual"))
     [(initial_error,)] = rows.selectExpr("coalesce(sum(residual * residual), 0D)").collect()
-    start = (F.xxhash64("movie_id", F.lit(i)) / 2.0**64 for i in range(settings.n_dimensions))
-    movies = effects.movies.lookup.select(*(x.alias(f"movie_id_taste_{i}") for i, x in enumerate(start)))
+    movies = effects.movies.lookup.select(
+        *(
+            (F.xxhash64("movie_id", F.lit(i)) / 2.0**64).alias(f"movie_id_taste_{i}")
+            for i in range(settings.n_dimensions)
+        )
+    )
     saved = -math.inf
     with attaching_to(rows) as attached:
         for _ in range(settings.max_sweeps):
@@ -69,7 +73,8 @@ def _place(own: Lookup, residuals: DataFrame, shrinkage: float) -> tuple[Lookup,
     """One side's tastes from residuals with the other's, and the error that each has ``explained``.
 
     This is a ridge regression per key. Its normal equations are plain sums, so even the busiest key
-    is summed up before the shuffle. Cell (i, j) of a key's augmented matrix is the column ``a_i_j``.
+    is summed up before the shuffle. Cell (i, j) of a key's augmented matrix is the column
+    ``a_i_j``.
     """
     terms = [*(name for name in residuals.columns if "_taste_" in name), "residual"]
     size = len(terms) - 1

@@ -89,7 +89,7 @@ class Lookup:
         return "shuffle_hash" if room > 0 and self.size_in_bytes <= room else "merge"
 
     def narrowed_to(self, keys: Lookup) -> Lookup:
-        """Just the rows with these keys, if they fit a broadcast and the table doesn't; else all."""
+        """Just the rows with these keys, if that spares a shuffle; otherwise all."""
         if self.fits_broadcast or not keys.fits_broadcast:
             return self
         return Lookup(attach(self.table, keys, how="left_semi"), self.key, keys.max_rows)

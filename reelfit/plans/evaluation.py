@@ -1,8 +1,8 @@
 """Jobs that score the additive models, tune their shrinkage and look into their errors.
 
 The jobs on the three train/test pairs draw them anew, unless ``splits_dir`` names the output folder
-of a job that saves them, such as ``repeated_splits``. ``lambdas`` replaces the preset shrinkage by a
-pair, or by what ``tuned_lambdas`` saved in a folder.
+of a job that saves them, such as ``repeated_splits``. ``lambdas`` replaces the preset shrinkage by
+a pair, or by what ``tuned_lambdas`` saved in a folder.
 """
 
 from __future__ import annotations

@@ -20,7 +20,9 @@ from tests.support import assert_rows, given_data, rows_of, run_sql, write_table
 FEW = TreeSettings(n_rounds=1, max_depth=3)
 
 
-def test_the_best_model_is_refitted_and_scores_in_a_later_run(spark, odd_data, tmp_path, monkeypatch):
+def test_the_best_model_is_refitted_and_scores_in_a_later_run(
+    spark, odd_data, tmp_path, monkeypatch
+):
     leaderboard = [
         ("additive_basic", 0.0, 0.0, None),
         ("reg_boosted_basic", 1.0, 1.0, 5.0),
@@ -79,7 +81,9 @@ def test_a_refresh_is_published_only_if_it_is_better(spark, tmp_path, monkeypatc
     for _ in range(2):
         assert_rows(deployment.model_refresh_run(spark, folder, str(tmp_path), FEW), expected)
         monkeypatch.setattr(BoostedModel, "fit", None)
-    published, merged = (load_bundle(spark, str(tmp_path / name)) for name in ("published", "merged"))
+    published, merged = (
+        load_bundle(spark, str(tmp_path / name)) for name in ("published", "merged")
+    )
     assert published["movies"].count() == (2 if winner == "refreshed" else 1)
     assert merged["quarantined_events"].count() == merged["quarantined_lines"].count() == 1
 
@@ -93,7 +97,9 @@ def test_blocks_give_the_same_recommendations_as_scoring_all_pairs(spark, odd_da
     scored = model.predict(unrated).toArrow().to_pandas()
     best = scored.groupby("user_id").prediction.nlargest(10)
 
-    found = model.recommend(ratings, block_size=40).orderBy("user_id", "rank_no").toArrow().to_pandas()
+    found = model.recommend(
+        ratings, block_size=40
+    ).orderBy("user_id", "rank_no").toArrow().to_pandas()
     assert np.allclose(found.prediction, best)
     own = found.merge(scored, on=["user_id", "movie_id"], validate="1:1")
     assert len(own) == len(found) and np.allclose(own.prediction_x, own.prediction_y)
@@ -111,5 +117,7 @@ def test_personal_predictions_beat_the_baseline_and_differ_between_users(spark,
 
 def test_empty_tables(spark, empty_data):
     assert deployment.personal_recommendations(spark, empty_data).isEmpty()
-    expected = [(name, 0, 0, 0, None, None, name == "deployed") for name in ("deployed", "refreshed")]
+    expected = [
+        (name, 0, 0, 0, None, None, name == "deployed") for name in ("deployed", "refreshed")
+    ]
     assert_rows(deployment.model_refresh_run(spark, empty_data), expected)

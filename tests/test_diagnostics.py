@@ -1,7 +1,7 @@
 """Reports on ratings so few that every figure can be worked out by hand.
 
-Without shrinkage the four training ratings give a mean of 3, effects of +1 and -1 for movies 1 and 2,
-and of +1.25 and -1.25 for users 1 and 2. The predictions are 5.25, 3.25, 2.75 and 0.75.
+Without shrinkage the four training ratings give a mean of 3, effects of +1 and -1 for movies 1 and
+2, and of +1.25 and -1.25 for users 1 and 2. The predictions are 5.25, 3.25, 2.75 and 0.75.
 """
 
 import math
@@ -114,7 +114,9 @@ def test_input_quality_report(spark, tmp_path):
     rows = [(1, 1, 4.0, EARLY), (1, 1, 3.25, None), (None, 1, None, LATE), (None, 1, 6.0, LATE)]
     rows += [(2, None, 1.0, LATE), (2, 9, 1.0, LATE)]
     movies = [*MOVIES, (3, "No Year", "Widescreen"), (4, None, "War")]
-    folder = write_tables(tmp_path, ratings=[(i, *row) for i, row in enumerate(rows)], movies=movies)
+    folder = write_tables(
+        tmp_path, ratings=[(i, *row) for i, row in enumerate(rows)], movies=movies
+    )
     of_ratings = {"null_user": 2, "null_movie": 1, "null_rating": 1, "null_time": 1, "off_scale": 2}
     of_ratings |= {"unlisted_movie": 1, "repeated_pair": 1}
     of_movies = {"no_release_year": 2, "no_known_genre": 1, "unrated_movie": 3}

@@ -29,7 +29,6 @@ from reelfit.plans import study, trees
 from reelfit.plans.inputs import Inputs
 from reelfit.plans.prediction_sql import ADDITIVE_PREDICTIONS
 from reelfit.sources.tables import SCHEMAS
-from reelfit.storage.bundles import load_bundle
 from tests import brute_force
 from tests.support import assert_rows, configured, given_data, rows_of, run_sql
 
@@ -214,7 +213,13 @@ def test_a_split_needs_enough_ratings_and_enough_gain(spark, limit, splits):
 
 @pytest.mark.parametrize(
     "name, value",
-    [("n_rounds", 0), ("min_gain", -1), ("column_share", 0), ("min_leaf_rows", 0), ("row_share", 2)],
+    [
+        ("n_rounds", 0),
+        ("min_gain", -1),
+        ("column_share", 0),
+        ("min_leaf_rows", 0),
+        ("row_share", 2),
+    ],
 )
 def test_a_setting_out_of_range_is_refused(name, value):
     with pytest.raises(ValueError, match=name):
@@ -222,7 +227,9 @@ def test_a_setting_out_of_range_is_refused(name, value):
 
 
 def test_tuned_lambdas_and_another_model_reach_the_final_score(spark, odd_data, shared_output):
-    [tuned] = study.tuned_lambdas(spark, odd_data, shared_output).where("family = 'basic'").collect()
+    [tuned] = study.tuned_lambdas(
+        spark, odd_data, shared_output
+    ).where("family = 'basic'").collect()
     pair = (tuned.lambda_movie, tuned.lambda_user)
     boosted, additive = (
         trees.final_holdout_rmse(spark, odd_data, **options).first()
