@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return documents, with the columns that they were given. Every stage's result is written
-as Parquet to the shared folder and read again, so a lost executor costs no earlier stage.
+but the last return documents, with the columns that they were given. Every result is written as
+Parquet and read again, so neither a lost executor nor a stopped run costs an earlier stage.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Null and empty texts go in the first stage and repeated rows in the second. Null ids, languages and
 sources pass like any other value, and an empty table gives no sequences.
@@ -10,17 +12,24 @@ sources pass like any other value, and an empty table gives no sequences.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.llm.corpus import read_corpus, stored
+from reelfit.llm.corpus import read_corpus
 from reelfit.llm.exact_dedup import drop_copies
 from reelfit.llm.jobs import packed_pieces
 from reelfit.llm.near_dedup import drop_near_copies
 from reelfit.llm.quality import drop_low_quality
 from reelfit.llm.secret_examples import starter_findings
 from reelfit.llm.secret_scan import SecretForest, redact_secrets
-from reelfit.storage.scratch import frees_scratch
+from reelfit.session import build_session
+from reelfit.sources.tables import table_path
+from reelfit.storage.scratch import new_folder, scratch_space
+from reelfit.storage.stages import Stages
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +67,28 @@ STAGES = [
 ]
 
 
-@frees_scratch
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder.
+
+    Each saves its ``rows`` as a bundle under ``output_dir``, by default a new part of the shared
+    folder. A run on the same documents and folder starts after the last stage that was saved.
+    """
+    folder = output_dir or new_folder(spark, "corpus")
+    stages = Stages.reading(spark, folder, [table_path(sf_dir, "documents")])
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_space(spark):
+            docs = stages.run(name, partial(_as_tables, stage, spark, docs, sf_dir))["rows"]
     return docs
+
+
+def _as_tables(stage: Callable[..., DataFrame], *arguments: object) -> dict[str, DataFrame]:
+    return {"rows": stage(*arguments)}
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("sf_dir", metavar="data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where to save each stage's result")
+    options = vars(parser.parse_args())
+    run(build_session(), **options)
