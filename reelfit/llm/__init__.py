@@ -15,5 +15,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Functions that run on executors travel with their tasks, so the package needn't be installed there.
+# Functions travel with their tasks, so the package needn't be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,8 +1,8 @@
 """Conversations as training windows that keep to a token budget and never cut a turn.
 
-Prefix sums of the turns' tokens choose the spans. Every window starts with the conversation's system
-turn and repeats a little of what came before it. The loss mask covers each assistant text in the one
-window where it is new, and never where it is repeated.
+Prefix sums of the turns' tokens choose the spans. Every window starts with the conversation's
+system turn and repeats a little of what came before it. The loss mask covers each assistant text in
+the one window where it is new, and never where it is repeated.
 """
 
 from __future__ import annotations
@@ -54,13 +54,14 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, giving one row per window.
 
     A window has ``conv_id``, ``first_turn`` (how many turns precede its new ones), ``n_turns``,
-    ``n_repeated`` (its leading turns that an earlier window has), ``n_tokens``, ``over_budget``, the
-    ``text``, and the ``loss_spans`` in it as ``start`` and ``length`` in code points from 0.
+    ``n_repeated`` (its leading turns that an earlier window has), ``n_tokens``, ``over_budget``,
+    the ``text``, and the ``loss_spans`` in it as ``start`` and ``length`` in code points from 0.
 
     ``count_tokens`` gets the text, and may as well return a column of exact counts. A turn that
-    cannot fit gets a window of its own, marked ``over_budget``. A null role or text is empty, a null
-    ``turn`` comes last, and rows without ``conv_id`` form one conversation. Rows with the same
-    ``turn`` are all kept, ordered by role and text. Only a system turn that comes first is retained.
+    cannot fit gets a window of its own, marked ``over_budget``. A null role or text is empty, a
+    null ``turn`` comes last, and rows without ``conv_id`` form one conversation. Rows with the same
+    ``turn`` are all kept, ordered by role and text. Only a system turn that comes first is
+    retained.
     """
     blocks = _blocks(_positioned(turns, count_tokens), budget)
     room = budget.max_tokens - _TOKENS_PER_WINDOW - F.coalesce("system.tokens", F.lit(0))
@@ -75,8 +76,8 @@ def format_conversations(
             F.filter(span, lambda turn: ~turn["is_system"])["content"],
         ).alias("shown"),
     )
-    n_tokens = F.aggregate("shown.tokens", F.lit(_TOKENS_PER_WINDOW).cast("long"), lambda a, b: a + b)
-    rendered = F.transform("shown", lambda turn: F.concat(turn["opener"], turn["body"], turn["closer"]))
+    n_tokens = F.expr(f"aggregate(shown.tokens, {_TOKENS_PER_WINDOW}L, (a, b) -> a + b)")
+    rendered = F.expr("transform(shown, turn -> turn.opener || turn.body || turn.closer)")
     return windows.select(
         "conv_id",
         "first_turn",
@@ -97,11 +98,15 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     ``formatted_chars`` counts those of all windows. A digest needs its conversation in one task.
     """
     new_turns = F.slice(parse_turns(F.col("text")), F.col("n_repeated") + 1, "n_turns")
-    lines = F.transform(new_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        new_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     targets = F.transform(
         "loss_spans", lambda span: unescape(F.substr("text", span["start"] + 1, span["length"]))
     )
-    read_back = F.struct("first_turn", lines.alias("lines"), F.array_join(targets, "").alias("loss"))
+    read_back = F.struct(
+        "first_turn", lines.alias("lines"), F.array_join(targets, "").alias("loss")
+    )
     conversations = windows.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(read_back)).alias("windows"),
         F.sum(F.length("text")).alias("formatted_chars"),
@@ -126,8 +131,11 @@ def _positioned(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> D
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         whole_text(),
         n_tokens.alias("tokens"),
+        # This parts only identical rows, so that even their copies spread over several tasks.
+        F.spark_partition_id().alias("source"),
     )
-    numbered = number_rows(rows, ["conversation", F.asc_nulls_last("turn"), "role", "text"])
+    order = ["conversation", F.asc_nulls_last("turn"), "role", "text", "source"]
+    numbered = number_rows(rows, order)
 
     def content(position: Column) -> Column:
         rendered = render_turn(F.col("role"), F.col("text"))

@@ -42,7 +42,8 @@ def unescape(text: Column) -> Column:
 
 def render_turn(role: Column, text: Column) -> Column:
     """A turn as a struct of its ``opener``, its escaped ``body`` and its ``closer``."""
-    opener, closer = F.concat(F.lit(_OTHER_ROLE), escape(role), F.lit(_OTHER_TEXT)), F.lit(_OTHER_END)
+    opener = F.concat(F.lit(_OTHER_ROLE), escape(role), F.lit(_OTHER_TEXT))
+    closer = F.lit(_OTHER_END)
     for name, (before, after) in _MARKERS.items():
         opener = F.when(role == name, before).otherwise(opener)
         closer = F.when(role == name, after).otherwise(closer)
@@ -56,6 +57,7 @@ def parse_turns(formatted: Column) -> Column:
         role = unescape(F.regexp_extract(turn, _TURN, 2))
         for name, (opener, _) in _MARKERS.items():
             role = F.when(turn.startswith(opener), name).otherwise(role)
-        return F.struct(role.alias("role"), unescape(F.regexp_extract(turn, _TURN, 3)).alias("text"))
+        text = unescape(F.regexp_extract(turn, _TURN, 3))
+        return F.struct(role.alias("role"), text.alias("text"))
 
     return F.transform(F.regexp_extract_all(formatted, F.lit(_TURN), 0), parse)

@@ -13,7 +13,7 @@ from reelfit.operators.lookup import Lookup, attach
 
 @dataclass(frozen=True, eq=False)
 class Components:
-    """The ``root`` of each ``node`` that has been linked to a smaller one: its component's smallest."""
+    """For each ``node`` that is linked to a smaller one, its component's smallest as ``root``."""
 
     roots: Lookup | None = None
 
@@ -22,7 +22,8 @@ class Components:
         if self.roots is None:
             return rows.withColumn(root, F.col(node))
         renamed = Lookup(self.roots.table.toDF(node, "found_root"), node, self.roots.max_rows)
-        return attach(rows, renamed).withColumn(root, F.coalesce("found_root", node)).drop("found_root")
+        found = attach(rows, renamed)
+        return found.withColumn(root, F.coalesce("found_root", node)).drop("found_root")
 
     def merge(self, links: DataFrame) -> Components:
         """The components with the links between nodes ``a`` and ``b`` added.
@@ -36,8 +37,8 @@ class Components:
             links = stored(ends.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b"))
             if links.isEmpty():
                 return components
-            hooks = _flattened(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
-            components = components._followed_by(hooks)
+            hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
+            components = components._followed_by(_flattened(hooks))
 
     def _followed_by(self, later: Components) -> Components:
         if self.roots is None:

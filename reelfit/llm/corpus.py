@@ -32,7 +32,7 @@ def whole_text() -> Column:
 
 
 def row_key(*more: Column) -> Column:
-    """Names a row by its id and a hash of its text and of ``more``; ids alone may be null or repeat.
+    """Names a row by its id, which may be null or repeat, and a hash of its text and ``more``.
 
     Keys sort by id, null ids last, and they match in joins even if the id is null.
     """
@@ -79,8 +79,8 @@ def one_row_per_group(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return untouched
     copies = attach(_keyed(docs, row_key()), Lookup(repeated, "row_key"), how="left_semi")
-    chosen = copies.groupBy("row_key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    return untouched.union(chosen.select("row.*"))
+    chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    return untouched.union(copies.groupBy("row_key").agg(chosen).select("row.*"))
 
 
 def _keyed(docs: DataFrame, key: Column) -> DataFrame:

@@ -62,7 +62,7 @@ def drop_copies(docs: DataFrame, normalize: Normalizer = without_spaces) -> Data
 
 
 def _contents(rows: DataFrame, normalize: Normalizer) -> DataFrame:
-    """The normalized ``content``, a short ``content_key``, and a ``range_key`` that parts copies."""
+    """The normalized ``content``, its short ``content_key``, and a ``range_key`` per copy."""
     contents = rows.select(
         "row_key",
         (-F.length("text")).alias("shortness"),
@@ -93,7 +93,7 @@ def _sorted_runs(contents: DataFrame, splitters: list[str]) -> DataFrame:
     ranged = contents.withColumn(
         "range_no", count_leading(bounds, len(splitters), lambda key: key <= F.col("range_key"))
     )
-    below, above = (F.get(bounds, i).startswith(F.col("content_key")) for i in (range_no - 1, range_no))
+    below, above = (F.get(bounds, range_no + i).startswith(F.col("content_key")) for i in (-1, 0))
     dealt = (
         ranged.withColumn("is_at_edge", below | above)
         .drop("content_key", "range_key")

@@ -1,4 +1,4 @@
-"""b-bit MinHash (Li and König, 2010): short signatures whose bit counts estimate Jaccard similarity."""
+"""b-bit MinHash (Li and König, 2010): short signatures whose bit counts estimate similarity."""
 
 from __future__ import annotations
 
@@ -19,13 +19,13 @@ _SHINGLES_PER_BLOCK = 512
 class MinHash:
     """Which documents are alike, and how they are sketched.
 
-    Words are runs of anything but ASCII spaces, with A-Z in lower case. A document is the set of its
-    runs of ``shingle_words`` words, or of its one shorter run. Two are linked if their intersection
-    has at least ``min_percent`` of the size of their union.
+    Words are runs of anything but ASCII spaces, with A-Z in lower case. A document is the set of
+    its runs of ``shingle_words`` words, or of its one shorter run. Two are linked if their
+    intersection has at least ``min_percent`` of the size of their union.
 
     A signature keeps the low ``bits`` of each of ``n_minima`` minima. ``n_bands`` groups of
-    ``band_rows`` whole minima name the buckets in which documents meet. With the defaults, a pair at
-    the threshold shares no bucket three times in a million, and one at 90% practically never.
+    ``band_rows`` whole minima name the buckets in which documents meet. With the defaults, a pair
+    at the threshold shares no bucket three times in a million, and one at 90% practically never.
     """
 
     shingle_words: int = 5
@@ -67,7 +67,7 @@ class MinHash:
         A permutation multiplies by an odd number, which leaves low bits poorly mixed, so the minima
         are scrambled once they are found.
         """
-        factors = (_scramble(np.arange(1, self.n_minima + 1, dtype=np.uint64)) | 1).astype(np.uint32)
+        factors = _scramble(np.arange(1, self.n_minima + 1, dtype=np.uint64)).astype(np.uint32) | 1
         minima = np.full((len(sets), self.n_minima), np.iinfo(np.uint32).max, np.uint32)
         for row, hashes in zip(minima, sets):
             values = _scramble(hashes).astype(np.uint32) | 1
@@ -85,7 +85,7 @@ class MinHash:
         return keys.view(np.int64)
 
     def signatures(self, minima: np.ndarray) -> np.ndarray:
-        """A row of packed words per set: the lowest bit of every minimum, then the next, and so on."""
+        """A row of packed words per set: the lowest bit of every minimum, then the next bit."""
         planes = [(minima >> bit & 1).astype(np.uint8) for bit in range(self.bits)]
         return np.packbits(np.hstack(planes), axis=1).view(np.int64)
 
@@ -96,12 +96,12 @@ class MinHash:
         n_unequal = np.bitwise_count(np.bitwise_or.reduce(planes, axis=-2)).sum(axis=-1)
         return 1 - n_unequal / self.n_minima / (1 - 0.5**self.bits)
 
-    def could_link(self, estimate: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+    def could_link(self, estimate: np.ndarray, size: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Whether sets with that estimate and those sizes are worth comparing in full."""
         threshold, visible = self.min_percent / 100, 1 - 0.5**self.bits
         unequal = (1 - threshold) * visible
         standard_error = math.sqrt(unequal * (1 - unequal) / self.n_minima) / visible
-        sizes_fit = 100 * np.minimum(size, other_size) >= self.min_percent * np.maximum(size, other_size)
+        sizes_fit = 100 * np.minimum(size, other) >= self.min_percent * np.maximum(size, other)
         return sizes_fit & (estimate >= threshold - _SAFETY_MARGIN * standard_error)
 
 

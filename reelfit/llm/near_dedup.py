@@ -9,14 +9,15 @@ still hold several components:
 2. each node left outside with the likeliest partner in its buckets;
 3. all pairs that remain, so that no link is lost.
 
-A passage that many short documents share fills large buckets with documents that aren't alike. Those
-with too many shingles of their own to match any other leave these buckets after the first pass.
+A passage that many short documents share fills large buckets with documents that aren't alike.
+Those with too many shingles of their own to match any other leave these buckets after the first
+pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,16 +44,15 @@ CROWDED_NODES = 32
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row_key``.
 
-    ``component_id`` is the smallest id that links lead to, and ``kept`` marks the row that has it. A
-    null id counts as largest, and of different texts under one id a fixed one is kept. A null or
+    ``component_id`` is the smallest id that links lead to, and ``kept`` marks the row that has it.
+    A null id counts as largest, and of different texts under one id a fixed one is kept. A null or
     wordless text has no shingles and is linked with nothing. Repeated rows get the same result.
     """
     texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
     sketches = stored(_sketches(texts, minhash))
     nodes = stored(_nodes(sketches))
     members = stored(_members(nodes))
-    candidates = Lookup.stored(attach(nodes, _distinct(members), how="left_semi").select("row_key", "node"), "row_key")
-    contents = stored(attach(texts, candidates, how="inner").dropDuplicates(["node"]).select("node", "text"))
+    contents = stored(_contents(texts, nodes, members))
 
     def with_links(components: Components, pairs: DataFrame) -> Components:
         pairs = stored(pairs)
@@ -78,11 +78,12 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
         for batch in in_slices(batches, "text", 1 << 20):
             sets = [minhash.shingle_hashes(text) for text in batch["text"].to_pylist()]
             digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
+            set_keys = pc.make_struct(digests[::2], digests[1::2], field_names=["high", "low"])
             minima = minhash.minima(sets)
             yield pa.record_batch(
                 {
                     "row_key": batch["row_key"],
-                    "set_key": pa.StructArray.from_arrays([digests[::2], digests[1::2]], ["high", "low"]),
+                    "set_key": set_keys,
                     "n_shingles": np.array([len(hashes) for hashes in sets], np.int64),
                     "signature": _as_lists(minhash.signatures(minima)),
                     "buckets": _as_lists(minhash.buckets(minima)),
@@ -108,13 +109,20 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """A row per node and ``bucket`` that it shares, with the bucket's smallest node as ``pivot``."""
+    """A row per node and ``bucket`` that it shares, with the smallest node there as ``pivot``."""
     members = nodes.select("node", "n_shingles", "signature", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     shared = stored(sizes.where("n > 1").drop("n"))
     return attach(members, Lookup(shared, "bucket"), how="inner")
 
 
+def _contents(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """A ``text`` for each ``node`` that shares a bucket. No other text is ever needed again."""
+    needed = attach(nodes.select("row_key", "node"), _distinct(members), how="left_semi")
+    found = attach(texts, Lookup.stored(needed, "row_key"), how="inner")
+    return found.dropDuplicates(["node"]).select("node", "text")
+
+
 def _pivot_pairs(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Each node with the pivot that it meets in the most buckets, if their signatures agree."""
 
@@ -196,11 +204,17 @@ def _tile_pairs(unsettled: DataFrame, minhash: MinHash, likeliest_only: bool) ->
         rows, columns = (tile.filter(pc.equal(tile["is_row"], side)) for side in (True, False))
         if rows.num_rows == 0 or columns.num_rows == 0:
             return pa.table({"a": rows["node"][:0], "b": rows["node"][:0], "estimate": np.zeros(0)})
-        estimates = minhash.estimate(_as_matrix(rows["signature"])[:, None], _as_matrix(columns["signature"]))
+        estimates = minhash.estimate(
+            _as_matrix(rows["signature"])[:, None], _as_matrix(columns["signature"])
+        )
         (a, size_a, root_a), (b, size_b, root_b) = (
-            [side[name].to_numpy() for name in ("node", "n_shingles", "root")] for side in (rows, columns)
+            [
+                side[name].to_numpy() for name in ("node", "n_shingles", "root")
+            ] for side in (rows, columns)
         )
-        passes = minhash.could_link(estimates, size_a[:, None], size_b) & (root_a[:, None] != root_b)
+        passes = minhash.could_link(
+            estimates, size_a[:, None], size_b
+        ) & (root_a[:, None] != root_b)
         if likeliest_only:
             passes &= np.where(passes, estimates, -1).argmax(axis=1)[:, None] == np.arange(len(b))
         i, j = np.nonzero(passes)
@@ -239,16 +253,22 @@ def _confirmed(pairs: DataFrame, contents: DataFrame, minhash: MinHash) -> DataF
             ]
             yield batch.select(["a", "b"]).filter(pa.array(are_linked, pa.bool_()))
 
-    both = attach_by_shuffle(pairs, *(Lookup(contents.toDF(end, f"text_{end}"), end) for end in "ab"))
+    both = attach_by_shuffle(
+        pairs, *(Lookup(contents.toDF(end, f"text_{end}"), end) for end in "ab")
+    )
     return both.mapInArrow(confirm, "a bigint, b bigint")
 
 
 def _verdicts(sketches: DataFrame, nodes: DataFrame, components: Components) -> DataFrame:
     """Give every row the smallest ``row_key`` of its component as ``keeper``."""
     labelled = components.label(nodes.select("set_key", "row_key", "n_rows", "node"))
-    groups = labelled.groupBy("root").agg(F.min("row_key").alias("keeper"), F.sum("n_rows").alias("n"))
+    groups = labelled.groupBy("root").agg(
+        F.min("row_key").alias("keeper"), F.sum("n_rows").alias("n")
+    )
     keepers = Lookup.stored(groups.where("n > 1").drop("n"), "root")
-    by_set = Lookup.stored(attach(labelled, keepers, how="inner").select("set_key", "keeper"), "set_key")
+    by_set = Lookup.stored(
+        attach(labelled, keepers, how="inner").select("set_key", "keeper"), "set_key"
+    )
     keeper = F.coalesce("keeper", "row_key")
     return attach(sketches.select("row_key", "set_key", "n_shingles"), by_set).select(
         "row_key.doc_id",

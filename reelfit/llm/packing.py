@@ -1,9 +1,10 @@
 """Hierarchical packing of documents into training sequences of several context sizes.
 
-Short documents don't need long windows, whose attention costs more. So documents are cut into chunks
-of at most the longest context, and each chunk is routed to the smallest tier that holds it. Gaps in
-long windows are filled from the shorter tiers; see ``packing_plan``. The sequences of a tier are then
-dealt into steps of equal tokens and similar attention cost, so that no worker waits for another.
+Short documents don't need long windows, whose attention costs more. So documents are cut into
+chunks of at most the longest context, and each chunk is routed to the smallest tier that holds it.
+Gaps in long windows are filled from the shorter tiers; see ``packing_plan``. The sequences of a
+tier are then dealt into steps of equal tokens and similar attention cost, so that no worker waits
+for another.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from reelfit.functions.literals import small_table
 from reelfit.llm.batches import TOKEN_ID, in_slices, pack, unpack
@@ -50,9 +51,10 @@ def pack_documents(
 
     A piece has ``doc_id``, ``start`` (its document's tokens before it), ``length``, ``doc_tokens``,
     ``sequence_id``, its ``offset`` there, the sequence's ``tier`` and ``step_id``, and its packed
-    ``ids``. Every token lies in exactly one piece. All sequences but one are exactly as long as their
-    tier, and all steps but the last of each tier are full. A null or empty text is just the end id,
-    and repeated rows are all packed. The result doesn't depend on how the input is partitioned.
+    ``ids``. Every token lies in exactly one piece. All sequences but one are exactly as long as
+    their tier, and all steps but the last of each tier are full. A null or empty text is just the
+    end id, and repeated rows are all packed. The result doesn't depend on how the input is
+    partitioned.
     """
     encoded = stored(_encoded(docs, tokenizer, end_id))
     chunks = _numbered_chunks(encoded, max(tiers.sizes))
@@ -60,14 +62,14 @@ def pack_documents(
     slots = small_table(docs.sparkSession, _slot_rows(patterns, tiers), _SLOT)
     pieces = _placed(chunks, slots, tiers)
     fields = pieces.drop("doc_no").schema
-    per_document = pieces.groupBy("doc_no").agg(F.collect_list(F.struct(*fields.names)).alias("pieces"))
-    both = encoded.join(per_document.hint("shuffle_hash"), "doc_no").select("doc_id", "ids", "pieces")
-    schema = StructType([*StructType().add("doc_id", LongType()), *fields]).add("ids", BinaryType())
+    listed = pieces.groupBy("doc_no").agg(F.collect_list(F.struct(*fields.names)).alias("pieces"))
+    both = encoded.join(listed.hint("shuffle_hash"), "doc_no").select("doc_id", "ids", "pieces")
+    schema = StructType([encoded.schema["doc_id"], *fields, encoded.schema["ids"]])
     return both.mapInArrow(partial(_cut, dtype=tokenizer.encoder().dtype), schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence, with its packed ``ids`` and the ``offsets`` at which attention restarts."""
+    """A row per sequence, with its packed ``ids`` and the ``offsets`` where attention restarts."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("step_id", "tier", "sequence_id")
@@ -87,8 +89,9 @@ def _encoded(docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
             ids, borders = tokenizer.encoder().encode_ending_in(batch["text"], end_id)
-            sized = batch.drop_columns("text").append_column("doc_tokens", pa.array(np.diff(borders)))
-            yield sized.append_column("ids", pack(ids, borders))
+            columns = {name: batch[name] for name in ("doc_id", "draw")}
+            columns |= {"doc_tokens": np.diff(borders), "ids": pack(ids, borders)}
+            yield pa.record_batch(columns)
 
     rows = docs.select(doc_id(), F.xxhash64(doc_id(), whole_text()).alias("draw"), whole_text())
     encoded = rows.mapInArrow(encode, "doc_id bigint, draw bigint, doc_tokens bigint, ids binary")
@@ -111,9 +114,9 @@ def _slot_rows(patterns: list[Pattern], tiers: Tiers) -> Iterator[tuple[int, ...
     for tier, of_tier in groupby(in_order, lambda pattern: pattern.tier):
         tier_start = n_sequences
         for pattern in of_tier:
-            offset = 0
+            offset, windows = 0, (pattern.n_windows, n_sequences, tier, tier_start, n_steps)
             for slot in pattern.slots:
-                yield *astuple(slot), offset, pattern.n_windows, n_sequences, tier, tier_start, n_steps
+                yield *astuple(slot), offset, *windows
                 offset += slot.per_window * slot.length
             n_sequences += pattern.n_windows
         n_steps += -((tier_start - n_sequences) * tier // tiers.step_tokens)
@@ -147,4 +150,5 @@ def _cut(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[pa.Reco
         starts, lengths = borders[owners] + pieces["start"].to_numpy(), pieces["length"].to_numpy()
         content = np.concatenate([ids[start : start + n] for start, n in zip(starts, lengths)])
         packed = pack(content.astype(TOKEN_ID), np.cumsum([0, *lengths]))
-        yield pieces.add_column(0, "doc_id", batch["doc_id"].take(owners)).append_column("ids", packed)
+        named = pieces.add_column(0, "doc_id", batch["doc_id"].take(owners))
+        yield named.append_column("ids", packed)

@@ -15,8 +15,8 @@ from itertools import chain
 # No piece is chosen that would leave a smaller gap for a cut document, if there is another way.
 _SMALLEST_CUT = 32
 
-# The rest of a cut piece is a welcome filler, but using it may cause a further cut. After so many in
-# a row it waits for the next sweep, or the plan would grow with the corpus.
+# The rest of a cut piece is a welcome filler, but using it may cause a further cut. After so many
+# in a row it waits for the next sweep, or the plan would grow with the corpus.
 _LONGEST_CHAIN_OF_CUTS = 3
 
 

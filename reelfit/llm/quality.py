@@ -119,6 +119,6 @@ def _estimates(points: DataFrame, rules: QualityRules) -> Lookup:
         .groupBy("own_group")
         .agg(F.min_by("group", "level").alias("group"))
     )
-    needed = attach(members, Lookup.stored(peers.select("group").distinct(), "group"), how="left_semi")
-    fits = fit_mcd(needed, list(_COORDINATES), rules.support)
+    needed = Lookup.stored(peers.select("group").distinct(), "group")
+    fits = fit_mcd(attach(members, needed, how="left_semi"), list(_COORDINATES), rules.support)
     return Lookup.stored(attach(peers, fits).drop("group"), "own_group")

@@ -29,7 +29,8 @@ _SHELLS_PER_E_FOLD = 32
 _TOLERANCE = 0.005
 
 # Steps start from the plain estimate and from a ball around the medians. A tight cluster of
-# outliers can capture both, so a third line goes on from the points that the ball's first step left.
+# outliers can capture both, so a third line goes on from the points that the ball's first step
+# left.
 _PLAIN, _BALL, _LEFT_OUT = range(3)
 
 # The share of a normal distribution that counts as near to its raw estimate.

@@ -13,7 +13,8 @@ _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 _URL_PASSWORD = r"(?<=\w:)[^\s:/@]{4,}+(?=@)"
 _ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?![\w+]++://)[^\s"'=:/,;][^\s"',;]{4,}[^\s"',;.]"""
 _LONG_TOKEN = (
-    r"(?<![_+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z])|A[KS]IA)[\w+/-]++(?:={1,2}(?![\w\"']))?"
+    r"(?<![_+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z])|A[KS]IA)"
+    r"""[\w+/-]++(?:={1,2}(?![\w"']))?"""
 )
 CANDIDATE = "(?<![A-Za-z0-9])(?:{})".format(
     "|".join([_PRIVATE_KEY, _WEB_TOKEN, _URL_PASSWORD, _ASSIGNED_VALUE, _LONG_TOKEN])
@@ -23,18 +24,20 @@ CANDIDATE = "(?<![A-Za-z0-9])(?:{})".format(
 CONTEXT_CHARS = 48
 
 # The published beginnings of common kinds of credentials.
-_KNOWN_FORMAT = r"^(?:A[KS]IA[A-Z0-9]{16}|gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk[-_]|AIza|eyJ|-----B)"
+_KNOWN_FORMAT = (
+    r"^(?:A[KS]IA[A-Z0-9]{16}|gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk[-_]|AIza|eyJ|-----BEGIN)"
+)
 
 # Words of placeholders, identifiers and prose, which a generated credential rarely holds.
 _DICTIONARY = """
     about access account action admin after application auth before build cache change class client
     config connect content control create data default demo development disabled document dummy
     enabled environ error event example factory fake false field file form from function handler
-    header here hidden home http image index info insert item key line list load local manager message
-    module name none null number object option page pass path placeholder print process project public
-    read redacted release replace request required response sample secret server service setting
-    source static string system template test text that this time todo token true type undefined
-    update user util value version view with word write xxx your
+    header here hidden home http image index info insert item key line list load local manager
+    message module name none null number object option page pass path placeholder print process
+    project public read redacted release replace request required response sample secret server
+    service setting source static string system template test text that this time todo token true
+    type undefined update user util value version view with word write xxx your
 """.split()
 
 _SECRET_WORD = r"pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth|bearer"
@@ -47,7 +50,7 @@ _SETTINGS_PATH = r"\.env|conf|settings|secret|credential|deploy|\.(?:ya?ml|ini|p
 
 
 def candidate_features(value: Column, before: Column, after: Column, path: Column) -> Column:
-    """An array of doubles that describes a candidate, the text on either side, and its file's path."""
+    """Doubles that describe a candidate, the text on either side, and its file's path."""
     length = F.greatest(F.length(value), F.lit(1))
     neighbors = F.concat_ws(" ", before, after)
     words = "|".join(sorted(_DICTIONARY, key=len, reverse=True))
@@ -60,7 +63,8 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
 
     features = [
         length,
-        # Character transitions: between letters and digits, cases, signs, and to a neighbouring code.
+        # Character transitions: between letter and digit, to a capital, to a sign, to the next
+        # code.
         transitions(r"\p{L}(?=\d)|\d(?=\p{L})"),
         transitions(r"\p{Ll}(?=\p{Lu})"),
         transitions(r"[\p{L}\d](?=[^\p{L}\d])"),
@@ -84,7 +88,7 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
 
 
 def _n_small_steps(value: Column) -> Column:
-    """How many characters repeat the one before or follow it in order, as in ``aaaa`` or ``1234``."""
+    """How many characters repeat or succeed the one before, as in ``aaaa`` or ``1234``."""
     codes = F.transform(F.split(value, ""), lambda character: F.ascii(character))
     return let(
         codes,

@@ -22,14 +22,15 @@ _HEX, _ALPHANUMERIC = digits + "abcdef", ascii_letters + digits
 
 _PROSE = """the of and to in is that for with on as it be by we from this then run see when new open
     light river morning green table under between however international responsibility""".split()
+_LONG_WORDS = [word for word in _PROSE if len(word) > 4]
 _NAME_PARTS = """user request handler default config manager service client response cache factory
     load update string buffer render widget account""".split()
 _SECRET_NAMES = """password passwd pwd db_password secret client_secret secret_key token auth_token
     access_token api_key apikey aws_secret_access_key credentials""".split()
-_HARMLESS_NAMES = "sha1 sha256 md5 hash digest checksum commit revision etag uuid request_id".split()
-_PLACEHOLDERS = """changeme your_api_key_here YOUR_TOKEN_HERE <your-password> ${DB_PASSWORD} $API_TOKEN
-    {{secret}} xxxxxxxxxxxxxxxx ******** REDACTED placeholder example-key dummy_secret undefined
-    required os.environ[ process.env.API_KEY settings.SECRET_KEY get_token() self.password
+_HARMLESS_NAMES = "sha1 sha256 md5 hash digest checksum commit revision etag uuid user_id".split()
+_PLACEHOLDERS = """changeme your_api_key_here YOUR_TOKEN_HERE <your-password> ${DB_PASSWORD}
+    $API_TOKEN {{secret}} xxxxxxxxxxxxxxxx ******** REDACTED placeholder example-key dummy_secret
+    undefined required os.environ[ process.env.API_KEY settings.SECRET_KEY get_token() self.password
     0000000000000000 0123456789abcdef abcdefghijklmnop""".split()
 _ASSIGNMENTS = [("=", ""), (" = ", ""), (": ", ""), ('="', '"'), (' = "', '"'), ("': '", "'")]
 
@@ -48,12 +49,12 @@ def starter_findings(spark: SparkSession, n_findings: int = 3000, seed: int = 0)
 def _finding(random: Random, is_secret: bool) -> dict[str, str | bool]:
     lead, value, trail = _secret(random) if is_secret else _harmless(random)
     # Either kind turns up in any file, but secrets more often in settings and less in samples.
-    likely, unlikely = (_SETTINGS_PATHS, _SAMPLE_PATHS)[:: 1 if is_secret else -1]
+    likelier = _SETTINGS_PATHS if is_secret else _SAMPLE_PATHS
     return {
         "value": value,
         "before": f"{_prose(random)} {lead}"[-CONTEXT_CHARS:],
         "after": f"{trail} {_prose(random)}"[:CONTEXT_CHARS],
-        "path": random.choice(3 * _PLAIN_PATHS + 3 * likely + unlikely),
+        "path": random.choice(3 * _PLAIN_PATHS + _SETTINGS_PATHS + _SAMPLE_PATHS + 2 * likelier),
         "is_secret": is_secret,
     }
 
@@ -76,8 +77,9 @@ def _harmless(random: Random) -> tuple[str, str, str]:
     """Something that only looks like a credential, with the text on either side."""
     kind = random.random()
     if kind < 0.25:
-        masked = random.choice(["AKIA", "ghp_", "sk-"]) + random.choice("xX0") * random.randint(16, 36)
-        value = random.choice([*_PLACEHOLDERS, *4 * [masked, _identifier(random)], *_PROSE[-6:]])
+        mask = random.choice("xX0") * random.randint(16, 36)
+        masked = random.choice(["AKIA", "ghp_", "sk-"]) + mask
+        value = random.choice([*_PLACEHOLDERS, *4 * [masked, _identifier(random)], *_LONG_WORDS])
         return _assigned(random, _SECRET_NAMES, value)
     if kind < 0.45:
         return _assigned(random, _HARMLESS_NAMES, _opaque(random))
@@ -131,9 +133,10 @@ def _opaque(random: Random) -> str:
 
 def _password(random: Random) -> str:
     if random.random() < 0.2:
-        return f"{random.choice(_PROSE[-9:]).title()}{random.randint(1, 2030)}{random.choice('!#_1')}"
-    alphabet = random.choice([_HEX, ascii_lowercase + digits, _ALPHANUMERIC, _ALPHANUMERIC + "!#%*@"])
-    return _draw(random, alphabet, random.randint(8, 15))
+        word = random.choice(_LONG_WORDS).title()
+        return f"{word}{random.randint(1, 2030)}{random.choice('!#_1')}"
+    alphabets = [_HEX, ascii_lowercase + digits, _ALPHANUMERIC, _ALPHANUMERIC + "!#%*@"]
+    return _draw(random, random.choice(alphabets), random.randint(8, 15))
 
 
 def _identifier(random: Random) -> str:

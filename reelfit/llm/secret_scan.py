@@ -1,7 +1,7 @@
 """Finding and redacting credentials: patterns propose, and a random forest removes false positives.
 
-MLlib trains the forest on labelled findings. Its nodes then become a constant of the query, so a scan
-is one projection of built-in expressions, with no shuffle and no Python on the executors.
+MLlib trains the forest on labelled findings. Its nodes then become a constant of the query, so a
+scan is one projection of built-in expressions, with no shuffle and no Python on the executors.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _NODE = "struct<feature: int, threshold: double, left: int, right: int, probabil
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Trees as lists of nodes, root first; a leaf's children are negative. It is plain JSON data."""
+    """Trees as JSON data: lists of nodes, root first, in which a leaf's children are negative."""
 
     trees: list[list[dict[str, Any]]]
     depth: int
@@ -71,7 +71,8 @@ class SecretForest:
                 child = F.when(goes_left, node["left"]).otherwise(node["right"])
                 return F.when(node["left"] < 0, node).otherwise(tree[child])
 
-            return F.aggregate(F.array_repeat(F.lit(0), self.depth), tree[0], descend)["probability"]
+            levels = F.array_repeat(F.lit(0), self.depth)
+            return F.aggregate(levels, tree[0], descend)["probability"]
 
         def votes(known: Column) -> Column:
             trees = constant(self.trees, f"array<array<{_NODE}>>")
@@ -85,9 +86,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_candidates``, ``n_secrets``, ``secrets`` and ``redacted_text``.
 
-    ``secrets`` lists the candidates that score at least ``threshold``, by ``start`` and ``length`` in
-    code points from 0 and by ``score``; it never holds their values. ``path`` names a column that
-    says where a text comes from. A null path or text counts as empty.
+    ``secrets`` lists the candidates that score at least ``threshold``, by ``start`` and ``length``
+    in code points from 0 and by ``score``; it never holds their values. ``path`` names a column
+    that says where a text comes from. A null path or text counts as empty.
     """
     scan = _scan(forest, path, threshold)
     return docs.select(doc_id(), F.inline(F.array(scan)))
@@ -96,13 +97,14 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame, forest: SecretForest, path: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """All rows and columns, with a placeholder for each secret in ``text``. Null texts stay null."""
+    """All rows and columns, with a placeholder for each secret in ``text``; null stays null."""
     redacted = _scan(forest, path, threshold)["redacted_text"]
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
 
 
 def _scan(forest: SecretForest, path: str | None, threshold: float) -> Column:
     """The text falls into candidates and the gaps around them, of which there is one more."""
+    text = whole_text()
     origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
 
     def judged(values: Column, gaps: Column) -> Column:
@@ -115,26 +117,28 @@ def _scan(forest: SecretForest, path: str | None, threshold: float) -> Column:
 
     def summary(values: Column, gaps: Column, scores: Column) -> Column:
         def finding(end: Column, i: Column) -> Column:
-            length = F.length(values[i])
-            return F.struct((end - length).alias("start"), length.alias("length"), scores[i].alias("score"))
+            length, score = F.length(values[i]).alias("length"), scores[i].alias("score")
+            return F.struct((end - length).alias("start"), length, score)
 
         def shown(value: Column, i: Column) -> Column:
-            return F.concat(F.when(scores[i] >= threshold, PLACEHOLDER).otherwise(value), gaps[i + 1])
+            replaced = F.when(scores[i] >= threshold, PLACEHOLDER).otherwise(value)
+            return F.concat(replaced, gaps[i + 1])
 
-        ends = running_sums(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))
-        secrets = F.filter(F.transform(ends, finding), lambda found: found["score"] >= threshold)
+        advances = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
+        findings = F.transform(running_sums(advances), finding)
+        secrets = F.filter(findings, lambda found: found["score"] >= threshold)
         return F.struct(
             F.size(values).cast("long").alias("n_candidates"),
-            F.size(F.filter(scores, lambda score: score >= threshold)).cast("long").alias("n_secrets"),
+            F.size(secrets).cast("long").alias("n_secrets"),
             secrets.alias("secrets"),
             F.concat(gaps[0], F.array_join(F.transform(values, shown), "")).alias("redacted_text"),
         )
 
     def with_gaps(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(whole_text(), CANDIDATE)).otherwise(F.array(whole_text()))
+        gaps = F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
         return let(gaps, lambda known: judged(values, known))
 
-    return let(F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), 0), with_gaps)
+    return let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), with_gaps)
 
 
 def _trees(saved_nodes: DataFrame) -> list[list[dict[str, Any]]]:
@@ -147,4 +151,5 @@ def _trees(saved_nodes: DataFrame) -> list[list[dict[str, Any]]]:
     )
     nodes = saved_nodes.select("treeID", "nodeData.*").select("treeID", "id", node.alias("node"))
     rows = sorted(nodes.collect(), key=lambda row: (row.treeID, row.id))
-    return [[row.node.asDict() for row in tree] for _, tree in groupby(rows, lambda row: row.treeID)]
+    trees = groupby(rows, lambda row: row.treeID)
+    return [[row.node.asDict() for row in tree] for _, tree in trees]

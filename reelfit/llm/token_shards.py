@@ -6,8 +6,8 @@
     <location>/_manifest.json
 
 Each task writes one range of document ids. A task that is run again writes to a new name, and the
-manifest, which is written last, lists only the files of attempts that succeeded. Executors reach the
-location through PyArrow, so it may be a shared mount, HDFS or an object store.
+manifest, which is written last, lists only the files of attempts that succeeded. Executors reach
+the location through PyArrow, so it may be a shared mount, HDFS or an object store.
 """
 
 from __future__ import annotations
@@ -46,9 +46,9 @@ def write_token_shards(
 ) -> list[dict[str, Any]]:
     """Encode the documents, each followed by ``end_id``, into a new folder; return its manifest.
 
-    Documents are in ascending order of ``doc_id``. Null ids come last, rows with the same id are all
-    written, in an order fixed by their texts, and a null or empty text is just the end id. ``level``
-    is that of the compression. Raises ``FileExistsError`` if ``location`` is taken.
+    Documents are in ascending order of ``doc_id``. Null ids come last, rows with the same id are
+    all written, in an order fixed by their texts, and a null or empty text is just the end id.
+    ``level`` is that of the compression. Raises ``FileExistsError`` if ``location`` is taken.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, files.OwnFolder(spark, location).path)

@@ -62,11 +62,15 @@ def test_windows_of_a_small_conversation(spark):
 def test_a_long_conversation_keeps_budget_system_turn_and_history_across_blocks(spark):
     random = Random(4)
     rows = [(1, 0, "system", "Be brief.")]
-    rows += [(1, i, ("assistant", "user")[i % 2], f"{i}" * random.randint(1, 6)) for i in range(1, 999)]
+    rows += [
+        (1, i, ("assistant", "user")[i % 2], f"{i}" * random.randint(1, 6)) for i in range(1, 999)
+    ]
     budget = WindowBudget(100, history_turns=2, history_tokens=40, block_turns=50)
     windows = format_conversations(small_table(spark, rows, TURNS), budget, F.length)
     n_seen = 1
-    for window in windows.withColumn("said", parse_turns(F.col("text"))).sort("first_turn").collect():
+    for window in windows.withColumn(
+        "said", parse_turns(F.col("text"))
+    ).sort("first_turn").collect():
         n_history = 2 if window.first_turn else 0
         span = rows[n_seen - n_history :][: window.n_turns - 1]
         assert [tuple(turn) for turn in window.said] == [row[2:] for row in [rows[0], *span]]

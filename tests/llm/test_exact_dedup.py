@@ -17,7 +17,9 @@ from tests.support import configured, given_data
 def grouped_by_hand(rows: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in rows:
-        groups[re.sub(r"[ \t-\r]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id))
+        groups[re.sub(r"[ \t-\r]", "", text or "")].append(
+            (-len(text or ""), doc_id is None, doc_id)
+        )
     return [
         (row[2], min(group)[2], len(group), i == 0, hashlib.sha256(content.encode()).hexdigest())
         for content, group in groups.items()
@@ -41,7 +43,9 @@ def test_supplied_documents_match_sql(spark):
 def test_odd_rows_and_ties(spark):
     ties = [(901, "a b"), (900, "a\tb"), (902, "ab"), (None, "a\nb"), (903, "A b"), (904, "a\xa0b")]
     rows = odd_rows() + ties + [(910, "c d"), (911, " c  d")]
-    assert_same(find_copies(documents(spark, rows)).drop("row_key").collect(), grouped_by_hand(rows))
+    assert_same(
+        find_copies(documents(spark, rows)).drop("row_key").collect(), grouped_by_hand(rows)
+    )
 
 
 def test_a_huge_group_is_sorted_by_many_tasks_in_one_shuffle(spark, sorted_runs, capsys):

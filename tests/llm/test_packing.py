@@ -41,7 +41,9 @@ def test_supplied_documents_fill_their_tiers_and_steps(spark):
         assert piece.ids_crc32 == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
         assert piece.doc_tokens == len(tokens[piece.doc_id])
         of_document[piece.doc_id].append((piece.start, piece.length))
-        of_sequence[piece.sequence_id, piece.tier, piece.step_id].append((piece.offset, piece.length))
+        of_sequence[
+            piece.sequence_id, piece.tier, piece.step_id
+        ].append((piece.offset, piece.length))
 
     assert all(length_if_gapless(of_document[i]) == len(ids) for i, ids in tokens.items())
     assert sum(len(spans) == 1 for spans in of_document.values()) > 0.8 * len(tokens)
@@ -60,7 +62,9 @@ def test_supplied_documents_fill_their_tiers_and_steps(spark):
 def test_odd_rows_are_packed_whole_and_alike_in_any_layout(spark):
     docs, tokenizer = documents(spark, odd_rows()), load_tokenizer(spark, WORD_BPE)
     pieces, again = (
-        pack_documents(rows, tokenizer, 7, Tiers((16, 64, 256), 512)) for rows in (docs, docs.coalesce(1))
+        pack_documents(
+            rows, tokenizer, 7, Tiers((16, 64, 256), 512)
+        ) for rows in (docs, docs.coalesce(1))
     )
     found = pieces.collect()
     assert_same(

@@ -39,7 +39,9 @@ def test_supplied_documents_match_sql_and_their_labels(spark):
     verdicts = jobs.quality_rules(spark, folder)
     assert_matches_sql(verdicts.drop("kept", "distance"), folder, BASE_QUALITY_COUNTS)
     assert verdicts.where("base_failed AND kept").isEmpty()
-    labelled = verdicts.where("NOT base_failed").join(read_corpus(spark, folder, "labels"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(
+        read_corpus(spark, folder, "labels"), "doc_id"
+    )
     kept = dict(labelled.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 

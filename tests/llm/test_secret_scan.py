@@ -60,7 +60,9 @@ def test_secrets_are_located_and_look_alikes_removed(spark, forest):
     texts = [frame.format(value) for frame, value in SECRETS] + LOOK_ALIKES
     scans = sorted(scan_secrets(documents(spark, enumerate(texts)), forest).collect())
     assert all(scan.n_candidates for scan in scans)
-    found = [[text[s.start : s.start + s.length] for s in r.secrets] for text, r in zip(texts, scans)]
+    found = [
+        [text[s.start : s.start + s.length] for s in r.secrets] for text, r in zip(texts, scans)
+    ]
     assert found == [[value] for _, value in SECRETS] + [[]] * len(LOOK_ALIKES)
 
 
@@ -75,7 +77,9 @@ def test_redaction_reaches_the_end_of_long_texts_and_leaves_odd_rows_alone(spark
 
 def test_accuracy_on_held_out_findings(spark, forest):
     docs = starter_findings(spark, 1000, seed=1).select(
-        F.col("is_secret").alias("doc_id"), F.concat("before", "value", "after").alias("text"), "path"
+        F.col("is_secret").alias("doc_id"), F.concat(
+            "before", "value", "after"
+        ).alias("text"), "path"
     )
     flagged = scan_secrets(docs, forest, "path").selectExpr("doc_id", "sign(n_secrets) AS found")
     shares = dict(flagged.groupBy("doc_id").avg("found").collect())
@@ -86,8 +90,12 @@ def test_a_forest_learns_from_the_paths_of_reviewed_findings(spark):
     reviewed = [(HEX, "key=", None, path, path == ".env") for path in (".env", "tests/a.py")] * 20
     unusable = [(None, "", "", "", True), (HEX, "", "", "", None)]
     forest = SecretForest.fit(small_table(spark, reviewed + unusable, FINDINGS_SCHEMA), n_trees=1)
-    docs = documents(spark, [(1, f"key={HEX}", "en", "conf/db"), (2, f"key={HEX}", "en", "mocks/b")])
-    assert_same([row[:3] for row in scan_secrets(docs, forest, "source").collect()], [(1, 1, 1), (2, 1, 0)])
+    docs = documents(
+        spark, [(1, f"key={HEX}", "en", "conf/db"), (2, f"key={HEX}", "en", "mocks/b")]
+    )
+    assert_same(
+        [row[:3] for row in scan_secrets(docs, forest, "source").collect()], [(1, 1, 1), (2, 1, 0)]
+    )
 
 
 @pytest.mark.parametrize("findings", [[], [(HEX, "", "", "", True)]])
