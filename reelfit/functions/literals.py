@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 def constant(value: Any, data_type: str) -> Column:
     """A literal array or struct of the given type, from Python lists and dicts."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=_as_text)), data_type)
 
 
 def double(value: float | None) -> Column:
@@ -24,7 +25,7 @@ def double(value: float | None) -> Column:
 
 
 def literal_table(spark: SparkSession, records: Iterable[dict[str, Any]], schema: str) -> DataFrame:
-    """A few records of JSON values as a table that is part of the plan, in one partition."""
+    """A few records as a table that is part of the plan, in one partition."""
     rows = constant(list(records), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
@@ -34,3 +35,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def _as_text(value: Any) -> str:
+    """Bytes, times and decimals in the form in which Spark reads them from JSON."""
+    return base64.b64encode(value).decode() if isinstance(value, bytes | bytearray) else str(value)

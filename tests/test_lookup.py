@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelfit.functions.literals import small_table
+from reelfit.functions.literals import literal_table, small_table
 from reelfit.operators.lookup import (
     BROADCAST_LIMIT_SETTING,
     Lookup,
@@ -88,6 +88,13 @@ def test_no_task_gets_twice_its_share(spark, lookup, without_broadcast, n_source
         assert largest_partition(attach(rows, lookup)) < 2 * N_FACTS / 32
 
 
+def test_a_hot_key_may_hold_times_bytes_and_nulls(spark):
+    values = "TIMESTAMP_NTZ '2020-06-01 12:00:00.123456', X'00FF', double('NaN'), bigint(NULL)"
+    rows = spark.range(5000).selectExpr("id", f"struct({values}) AS key")
+    hot = literal_table(spark, [rows.first().asDict(recursive=True)], rows.schema.toDDL())
+    assert rows.join(hot, "key").count() == 5000
+
+
 def test_the_same_rows_give_the_same_sample(facts):
     first, second = (sample_keys(facts.select("*"), "key") for _ in range(2))
     assert first.estimated_bytes == second.estimated_bytes
