@@ -12,13 +12,17 @@ import pyarrow as pa
 TOKEN_ID = np.dtype("<u4")
 
 
+def borders_of(values: pa.Array) -> np.ndarray:
+    """How many bytes or elements precede each string, binary value or list, and their total."""
+    offsets = _offsets(values)
+    return offsets - offsets[0]
+
+
 def unpack(values: pa.Array, dtype: np.dtype = np.dtype("u1")) -> tuple[np.ndarray, np.ndarray]:
     """The content of strings or binary values without nulls, and their borders in it. No copy."""
-    width = np.int64 if values.type in (pa.large_string(), pa.large_binary()) else np.int32
-    _, offsets, content = values.buffers()
-    borders = np.frombuffer(offsets, width, values.offset + len(values) + 1)[values.offset :]
-    used = np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]]
-    return used.view(dtype), (borders - borders[0]) // dtype.itemsize
+    offsets = _offsets(values)
+    content = np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return content.view(dtype), (offsets - offsets[0]) // dtype.itemsize
 
 
 def pack(content: np.ndarray, borders: np.ndarray) -> pa.Array:
@@ -29,12 +33,19 @@ def pack(content: np.ndarray, borders: np.ndarray) -> pa.Array:
 
 
 def in_slices(
-    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = 4 << 20
+    batches: Iterable[pa.RecordBatch], column: str, size: int = 4 << 20
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``n_bytes`` of a column, plus one row at most."""
+    """The rows in batches with ``size`` bytes or elements of a column, plus one row at most."""
     for batch in batches:
         if batch.num_rows:
-            _, borders = unpack(batch[column])
-            cuts = np.flatnonzero(np.diff(borders[:-1] // n_bytes)) + 1
+            cuts = np.flatnonzero(np.diff(borders_of(batch[column])[:-1] // size)) + 1
             for start, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, end - start)
+
+
+def _offsets(values: pa.Array) -> np.ndarray:
+    if len(values) == 0:
+        return np.zeros(1, np.int32)
+    width = np.int64 if values.type in (pa.large_string(), pa.large_binary()) else np.int32
+    offsets = np.frombuffer(values.buffers()[1], width, values.offset + len(values) + 1)
+    return offsets[values.offset :]

@@ -1,34 +1,39 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through one of pieces.
 
-Spark splits the texts into words, the tokenizer sees each distinct word once, and the ids are joined
-back onto the words by position. The most frequent words, which include every hot key, are broadcast.
-Only the occurrences of the others are shuffled, and their ids fill the gaps that they left.
+Spark splits the texts into words, the tokenizer sees each distinct word once, and the ids are
+joined back onto the words by position. The most frequent words, which include every hot key, are
+broadcast. Only the occurrences of the others are shuffled, and their ids fill the gaps they left.
+
+The two broadcast tables are joined onto the elements of each document's array, in Arrow. A Spark
+row per word and per token, and gathering those rows again, would take three times as long in all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from reelfit.functions.literals import small_table
-from reelfit.llm.batches import TOKEN_ID, in_slices, pack, unpack
-from reelfit.llm.corpus import SPACES, row_key, stored, whole_text
+from reelfit.llm.batches import TOKEN_ID, borders_of, in_slices, pack, unpack
+from reelfit.llm.corpus import row_key, stored, whole_text
 from reelfit.llm.tokenization import Encoder, JsonModel, Tokenizer
 from reelfit.storage.scratch import frees_scratch
 
-# So many words of at most so many bytes are broadcast. Natural words take about 80 bytes each.
+# At most so many words, of at most so many bytes each, are broadcast.
 BROADCAST_WORDS = 500_000
 _LONGEST_BROADCAST_WORD = 32
 
+_ELEMENTS_PER_JOIN = 1 << 20
+
 # A byte-level vocabulary spells these bytes as themselves, and the rest in order from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -36,46 +41,51 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 def encode_documents(
     docs: DataFrame, tokenizer: Tokenizer, broadcast_words: int = BROADCAST_WORDS
 ) -> DataFrame:
-    """Each row's ``doc_id`` and its tokens, as the array ``token_ids`` and as packed ``ids``.
+    """Each row's ``doc_id`` and its packed ``ids``.
 
     They equal what the ``tokenizers`` library gives without added special tokens; a null or empty
     text has none. ``broadcast_words`` changes how ids reach their words, never the result.
     """
-    gap = b"\xff" * _json_encoder(tokenizer).dtype.itemsize
-    words = docs.select(row_key(), _split(tokenizer.encoder()).alias("words")).select(
-        "row_key", F.posexplode_outer("words").alias("position", "word")
-    )
+    encoder = _json_encoder(tokenizer)
+    split = docs.select(row_key(), _split(encoder).alias("words"))
+    words = split.select("row_key", F.posexplode_outer("words").alias("position", "word"))
     table = stored(word_table(words, tokenizer))
     is_frequent = _is_frequent(table, broadcast_words)
-    frequent = F.broadcast(table.where(is_frequent).select("word", "ids"))
-
-    fillings = _ids_in_order(words.join(frequent, "word", "left_anti"), table.where(~is_frequent))
-    outlines = _concatenate(
-        words.join(frequent, "word", "left"), ["row_key"], F.coalesce("ids", F.lit(gap)), _compressor
+    frequent = table.where(is_frequent).select("word", "ids")
+
+    rare_words = words.join(F.broadcast(frequent), "word", "left_anti")
+    fillings = _ids_in_order(rare_words, table.where(~is_frequent))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    outlines = split.mapInArrow(
+        partial(_outlines, frequent=shared, dtype=encoder.dtype),
+        StructType([split.schema["row_key"]]).add("outline", BinaryType()),
     )
-    # Identical rows share a key, so the join leaves Spark free to split a skewed partition.
+    # Only repeated rows share a key, and Spark splits a partition that they make too large.
     both = outlines.join(fillings.hint("merge"), "row_key", "left")
-    return both.select("row_key.doc_id", "content", "fillings").mapInArrow(
-        partial(_fill_gaps, dtype=tokenizer.encoder().dtype),
-        "doc_id bigint, token_ids array<int>, ids binary",
+    return both.select("row_key.doc_id", "outline", "fillings").mapInArrow(
+        partial(_fill_gaps, dtype=encoder.dtype), "doc_id bigint, ids binary"
     )
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Replace the array ``token_ids`` by the ``text`` that it spells, special tokens included.
+    """Replace the packed ``ids`` by the ``text`` that they spell, special tokens included.
 
-    Null and empty arrays give an empty text, and ids outside the vocabulary are skipped. The other
-    columns are kept, apart from an earlier ``text``.
+    Null or no ids give an empty text, and ids outside the vocabulary are skipped. The other columns
+    are kept, apart from an earlier ``text``.
     """
-    pieces, separator = _pieces(_json_encoder(tokenizer).model.tokenizer)
-    table = small_table(encoded.sparkSession, pieces.items(), "token_id int, piece binary")
-    others = encoded.drop("token_ids", "text")
-    tokens = encoded.select(F.struct(F.lit(0).alias("text"), others["*"]).alias("row"), "token_ids")
-    tokens = tokens.select("row", F.posexplode_outer("token_ids").alias("position", "token_id"))
-    spelled = tokens.join(F.broadcast(table), "token_id", "left")
-    joined = _concatenate(spelled, ["row"], F.coalesce("piece", F.lit(b"")), lambda: bytes)
-    text = F.make_valid_utf8(F.substr("content", F.lit(len(separator) + 1)).cast("string"))
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    pieces, separator = piece_table(_json_encoder(tokenizer).model.tokenizer)
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "ids"):
+            ids, borders = unpack(batch["ids"], TOKEN_ID)
+            texts = _join_elements(pa.array(ids), borders, shared.value, missing=b"")
+            yield batch.drop_columns("ids").append_column("text", texts)
+
+    rows = encoded.drop("text").withColumn("ids", F.coalesce("ids", F.lit(b"")))
+    spelled = rows.mapInArrow(spell, StructType([*rows.drop("ids").schema]).add("text", "binary"))
+    text = F.substr("text", F.lit(len(separator) + 1)).cast("string")
+    return spelled.withColumn("text", F.make_valid_utf8(text))
 
 
 def word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -88,16 +98,37 @@ def word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return words.groupBy("word").count().mapInArrow(encode, "word string, count bigint, ids binary")
 
 
+def piece_table(tokenizer: tokenizers.Tokenizer) -> tuple[pa.Table, bytes]:
+    """The bytes that each id adds to a text, and the separator with which they all start."""
+    tokens, ids = zip(*tokenizer.get_vocab().items())
+    if tokenizer.decoder is None:
+        separator, pieces = b" ", [b" " + token.encode() for token in tokens]
+    elif isinstance(tokenizer.decoder, tokenizers.decoders.ByteLevel):
+        unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+        byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+        byte_of |= {chr(0x100 + i): byte for i, byte in enumerate(unprintable)}
+        separator = b""
+        pieces = [
+            bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+            for token in tokens
+        ]
+    else:
+        raise ValueError("only tokenizers with a byte-level decoder, or none, decode by pieces")
+    return pa.table({"id": np.array(ids, TOKEN_ID), "piece": pieces}), separator
+
+
 def _json_encoder(tokenizer: Tokenizer) -> Encoder:
-    if tokenizer.kind is not JsonModel or not tokenizer.encoder().splits_at_spaces:
+    if tokenizer.kind is not JsonModel or " " not in tokenizer.encoder().word_openers:
         raise ValueError("a word table needs a .json tokenizer whose tokens don't span words")
     return tokenizer.encoder()
 
 
 def _split(encoder: Encoder) -> Column:
     """The words of a text. They keep their spaces unless the tokenizer would drop them."""
-    spaced, bare = encoder.model.encode([SPACES.join(["", "a", "b", ""]), "a b"])
-    return F.split(whole_text(), f"[{SPACES}]+" if spaced == bare else r"(?U)(?= )(?<=\S)")
+    spaced, first, second = encoder.model.encode([" a \n b\n", "a", "b"])
+    if spaced == first + second:
+        return F.split(F.replace(whole_text(), F.lit("\n"), F.lit(" ")), " ")
+    return F.split(whole_text(), r"(?U)(?= )(?<=\S)")
 
 
 def _is_frequent(table: DataFrame, most_words: int) -> Column:
@@ -121,83 +152,40 @@ def _ids_in_order(words: DataFrame, table: DataFrame) -> DataFrame:
     return stored(found.groupBy("row_key").agg(in_order.alias("fillings")))
 
 
-def _concatenate(
-    exploded: DataFrame, kept: list[str], part: Column, finisher: Callable[[], Callable]
-) -> DataFrame:
-    """Undo a ``posexplode``: the ``kept`` columns, and each array's binary parts as ``content``.
-
-    Exploding and broadcast joins leave the rows of an array next to each other and in order, so this
-    needs no shuffle; it fails if they aren't. ``finisher`` makes a function to pass contents through.
-    """
-    position = F.coalesce("position", F.lit(0))
-    head = F.when(position == 0, F.struct(*kept))
-    parts = exploded.select(head.alias("head"), position.alias("position"), part.alias("part"))
-    schema = StructType([parts.schema["head"]]).add("content", BinaryType())
-    joined = parts.mapInArrow(partial(_join_runs, finisher=finisher), schema)
-    return joined.select("head.*", "content")
+def _join_elements(
+    keys: pa.Array, borders: np.ndarray, table: pa.Table, missing: bytes
+) -> pa.Array:
+    """Left-join a table of key and bytes onto ``keys``, and concatenate between the ``borders``."""
+    matches = pc.index_in(keys, value_set=table.column(0).combine_chunks())
+    values = pa.concat_arrays([*table.column(1).cast(pa.binary()).chunks, pa.array([missing])])
+    content, value_borders = unpack(values.take(matches.fill_null(len(table))))
+    return pack(content, value_borders[borders])
 
 
-def _join_runs(
-    batches: Iterable[pa.RecordBatch], finisher: Callable[[], Callable]
+def _outlines(
+    batches: Iterable[pa.RecordBatch], frequent: Broadcast, dtype: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    finish, head, parts, last_position = finisher(), None, [], -1
-
-    def rows(heads: pa.Array, contents: list) -> pa.RecordBatch:
-        finished = pa.array(map(finish, contents), pa.binary())
-        return pa.record_batch({"head": heads, "content": finished})
-
-    for batch in batches:
-        positions = batch["position"].to_numpy()
-        if np.any((np.diff(positions, prepend=last_position) != 1) & (positions != 0)):
-            raise RuntimeError("the parts of a document did not arrive in order")
-        last_position, starts = positions[-1], np.flatnonzero(positions == 0)
-        content, borders = unpack(batch["part"])
-        rest, *runs = (content[a:b] for a, b in pairwise([0, *borders[starts], len(content)]))
-        parts.append(rest)
-        if runs:
-            heads = batch["head"].take(starts)
-            if head is not None:
-                heads, runs = pa.concat_arrays([head, heads]), [b"".join(parts), *runs]
-            yield rows(heads[:-1], runs[:-1])
-            head, parts = heads[-1:], runs[-1:]
-    if head is not None:
-        yield rows(head, [b"".join(parts)])
-
-
-def _compressor() -> Callable[[bytes], bytes]:
-    """Ids cross the shuffle compressed, because Spark's own codec gains little on them."""
-    return zstandard.ZstdCompressor(level=3).compress
+    """The ids of each text's frequent words, with the largest value of ``dtype`` for any other.
+
+    They cross the shuffle compressed, because Spark's own codec gains little on ids.
+    """
+    compress, gap = zstandard.ZstdCompressor().compress, b"\xff" * dtype.itemsize
+    for batch in in_slices(batches, "words", _ELEMENTS_PER_JOIN):
+        words = batch["words"]
+        outlines = _join_elements(words.flatten(), borders_of(words), frequent.value, gap)
+        compressed = pa.array(map(compress, outlines.to_pylist()), pa.binary())
+        yield pa.record_batch({"row_key": batch["row_key"], "outline": compressed})
 
 
 def _fill_gaps(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[pa.RecordBatch]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    for batch in in_slices(batches, "content", 1 << 20):
-        outlines = pa.array(map(decompress, batch["content"].to_pylist()), pa.binary())
+    decompress, gap = zstandard.ZstdDecompressor().decompress, np.iinfo(dtype).max
+    for batch in in_slices(batches, "outline", _ELEMENTS_PER_JOIN):
+        outlines = pa.array(map(decompress, batch["outline"].to_pylist()), pa.binary())
         outline, borders = unpack(outlines, dtype)
         filling, filling_borders = unpack(batch["fillings"].flatten(), dtype)
-        widths = np.ones(len(outline), np.int32)
-        widths[outline == np.iinfo(dtype).max] = np.diff(filling_borders)
+        widths = np.ones(len(outline), np.int64)
+        widths[outline == gap] = np.diff(filling_borders)
         ids = np.repeat(outline, widths).astype(TOKEN_ID)
-        ids[ids == np.iinfo(dtype).max] = filling
-        borders = np.concatenate([[0], np.cumsum(widths)])[borders]
-        arrays = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), ids.view("<i4"))
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "token_ids": arrays, "ids": pack(ids, borders)}
-        )
-
-
-def _pieces(tokenizer: tokenizers.Tokenizer) -> tuple[dict[int, bytes], bytes]:
-    """The bytes that each id adds to a text, and the separator with which they all start."""
-    vocabulary = tokenizer.get_vocab()
-    if tokenizer.decoder is None:
-        return {token_id: b" " + token.encode() for token, token_id in vocabulary.items()}, b" "
-    if not isinstance(tokenizer.decoder, tokenizers.decoders.ByteLevel):
-        raise ValueError("only tokenizers with a byte-level decoder or none can be decoded by pieces")
-    unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
-    byte_of |= {chr(0x100 + i): byte for i, byte in enumerate(unprintable)}
-
-    def spell(token: str) -> bytes:
-        return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-
-    return {token_id: spell(token) for token, token_id in vocabulary.items()}, b""
+        ids[ids == gap] = filling
+        filled_borders = np.concatenate([[0], np.cumsum(widths)])[borders]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(ids, filled_borders)})

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfit.llm.batches import TOKEN_ID
 from reelfit.llm.bpe import decode_documents, encode_documents
 from reelfit.llm.chat import format_conversations
 from reelfit.llm.corpus import read_corpus
@@ -40,12 +41,12 @@ def load_tokenizer(spark: SparkSession, name: str, tokenizer_dir: str | None = N
     """The tokenizer file of that name."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder that holds {name}")
+        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder with {name}")
     return Tokenizer.load(spark, os.path.join(folder, name))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are identical apart from white space, and name the one that stays."""
+    """Group the documents that differ only in white space, and name the one that stays."""
     return find_copies(read_corpus(spark, data_dir)).drop("row_key")
 
 
@@ -54,14 +55,16 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_corpus(spark, data_dir)).drop("row_key")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document, decode it again, and digest both the ids and the decoded text."""
     tokenizer = load_tokenizer(spark, WORD_BPE, tokenizer_dir)
     encoded = encode_documents(read_corpus(spark, data_dir), tokenizer).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        "token_ids",
+        "ids",
     )
     decoded = decode_documents(encoded, tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
@@ -88,12 +91,12 @@ def token_counts(
 def token_shards(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    shard_dir: str | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the corpus as seekable token files, and list each document as it is read back."""
     tokenizer = load_tokenizer(spark, BYTE_BPE, tokenizer_dir)
-    location = output_dir or new_folder(spark, "token-shards")
+    location = shard_dir or new_folder(spark, "token-shards")
     write_token_shards(read_corpus(spark, data_dir), tokenizer, location, SHARD_END_ID)
     return read_token_shards(spark, location).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
@@ -113,7 +116,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, directly or through others."""
+    """Group the documents that share 80% of their four-word shingles, directly or in a chain."""
     groups = find_near_copies(read_corpus(spark, data_dir), MinHash(shingle_words=4))
     return groups.withColumn("kept", F.expr("doc_id <=> component_id")).drop("row_key")
 
@@ -129,7 +132,8 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """The pieces of ``packed_sequences`` for any documents, with their ids."""
     tokenizer = load_tokenizer(docs.sparkSession, WORD_BPE, tokenizer_dir)
     pieces = pack_documents(docs, tokenizer, PACKING_END_ID)
-    return pieces.select(*pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:])
+    piece = ["doc_id", "start", "length"]
+    return pieces.select(*piece, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*piece).columns)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

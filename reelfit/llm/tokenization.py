@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
@@ -23,8 +23,10 @@ from reelfit.llm.batches import TOKEN_ID, pack, unpack
 _WORDS_PER_CALL = 4096
 _REMEMBERED_BYTES = 48 << 20
 
-# A text that shows how a tokenizer treats the spaces between words.
-_PROBE = "It's  a test,\n of 12 345 words . . and  \t é "
+# What commonly follows a word. Each tokenizer is asked before which of these a text may be cut.
+_SPACES, _MARKS = " \n", ".,"
+
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class JsonModel:
@@ -40,23 +42,48 @@ class JsonModel:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.n_ids = max(self.tokenizer.get_vocab().values()) + 1
+        self._added = list(self.tokenizer.get_added_tokens_decoder().values())
+        self._spelling = self._latin_spelling()
 
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
-        """The ids of each text."""
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def splits_at_spaces(self) -> bool:
-        """Whether the text before a word's leading space has no bearing on its ids."""
-        splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder()
-        if splitter is None or any(t.rstrip or " " in t.content for t in added.values()):
+        """The ids of each text.
+
+        Plain words go straight to the library's merges, which takes a third of the time.
+        """
+        are_plain = [bool(self._spelling and _LATIN_WORD.fullmatch(text)) for text in texts]
+        others = [text for text, is_plain in zip(texts, are_plain) if not is_plain]
+        encodings = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        merge = self.tokenizer.model.tokenize
+        return [
+            [t.id for t in merge(text.translate(self._spelling))] if plain else next(encodings).ids
+            for text, plain in zip(texts, are_plain)
+        ]
+
+    def word_openers(self) -> str:
+        """The characters that, after a word, start ids of their own."""
+        return "".join(filter(self._opens_word, _SPACES + _MARKS))
+
+    def _opens_word(self, opener: str) -> bool:
+        if any(token.rstrip or opener in token.content for token in self._added):
             return False
-        words = re.split(r"(?<=\S)(?= )", _PROBE)
-        whole, apart = (
-            [piece for text in texts for piece, _ in splitter.pre_tokenize_str(text)]
-            for texts in ([_PROBE], words)
-        )
-        return whole == apart and self.encode([_PROBE]) == [list(chain(*self.encode(words)))]
+        words = ["It's", *(opener + rest for rest in ("a", " test", "\n é a", "12 b", ".c", ""))]
+        return self._prepared("".join(words)) == list(chain(*map(self._prepared, words)))
+
+    def _latin_spelling(self) -> list[str]:
+        """What the library makes of each character of a plain word, if it goes letter by letter."""
+        letters = "".join(filter(_LATIN_WORD.fullmatch, map(chr, range(256))))
+        spelling = ["".join(self._prepared(chr(code))) for code in range(256)]
+        spelling[ord(" ")] = "".join(self._prepared(" a")).removesuffix(spelling[ord("a")])
+        probes = [space + word for space in ("", " ") for word in (letters, letters[::-1])]
+        agrees = all(self._prepared(word) == [word.translate(spelling)] for word in probes)
+        hides_added = any(_LATIN_WORD.fullmatch(f"{token.content}a") for token in self._added)
+        return spelling if agrees and not hides_added else []
+
+    def _prepared(self, text: str) -> list[str]:
+        """The normalized parts of a text within which merges take place."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
 
 class SentencePieceModel:
@@ -75,11 +102,12 @@ class SentencePieceModel:
         lone_space = [self._processor.piece_to_id("▁")]
         return [lone_space if text == " " else ids for text, ids in zip(texts, encoded)]
 
-    def splits_at_spaces(self) -> bool:
-        """Whether spaces are kept as they are, and no piece reaches from a word over the next."""
-        pieces = self._processor.id_to_piece(list(range(self.n_ids)))
-        keeps_spaces = self._processor.normalize(_PROBE) == f" {_PROBE}".replace(" ", "▁")
-        return keeps_spaces and "▁" in pieces and not any("▁" in p.lstrip("▁") for p in pieces)
+    def word_openers(self) -> str:
+        """The space, if spaces are kept as they are and no piece reaches over one."""
+        pieces, probe = self._processor.id_to_piece(list(range(self.n_ids))), "a  b\t c "
+        keeps_spaces = self._processor.normalize(probe) == f" {probe}".replace(" ", "▁")
+        spans_words = any("▁" in piece.lstrip("▁") for piece in pieces)
+        return " " if keeps_spaces and "▁" in pieces and not spans_words else ""
 
 
 class Encoder:
@@ -93,7 +121,7 @@ class Encoder:
     def __init__(self, model: JsonModel | SentencePieceModel) -> None:
         self.model = model
         self.dtype = np.dtype("<u2") if model.n_ids < 1 << 16 else TOKEN_ID
-        self.splits_at_spaces = model.splits_at_spaces()
+        self.word_openers = model.word_openers()
         self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +130,7 @@ class Encoder:
             prefixed = pc.binary_replace_slice(texts, 0, 0, self.model.prefix)
             texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         content, text_borders = unpack(texts)
-        cuts = _word_starts(content) if self.splits_at_spaces else np.empty(0, np.int64)
+        cuts = _word_starts(content, self.word_openers)
         word_borders = np.sort(np.concatenate([cuts, text_borders]), kind="stable")
         words = pack(content, word_borders).dictionary_encode()
         ids, id_borders = unpack(self._recall(words.dictionary).take(words.indices), self.dtype)
@@ -120,7 +148,7 @@ class Encoder:
             parts.append(self._packed(self.model.encode(texts[start:end].to_pylist())))
         return pa.concat_arrays(parts)
 
-    def _packed(self, encoded: Iterable[Sequence[int]]) -> pa.Array:
+    def _packed(self, encoded: list[list[int]]) -> pa.Array:
         borders = np.cumsum([0, *map(len, encoded)])
         return pack(np.fromiter(chain.from_iterable(encoded), self.dtype), borders)
 
@@ -169,10 +197,14 @@ class Tokenizer:
         return state["encoder"]
 
 
-def _word_starts(content: np.ndarray) -> np.ndarray:
-    """The positions in UTF-8 bytes of the spaces that surely follow something other than a space."""
-    spaces = np.flatnonzero(content[3:] == ord(" ")) + 3
+def _word_starts(content: np.ndarray, openers: str) -> np.ndarray:
+    """Where in UTF-8 bytes a mark follows an ASCII letter, or a space surely follows no space."""
+    is_opener = np.zeros(max(len(content) - 3, 0), bool)
+    for opener in openers.encode():
+        is_opener |= content[3:] == opener
+    places = np.flatnonzero(is_opener)
+    third, second, previous, own = (content[back:].take(places) for back in range(4))
     # Every space beyond ASCII, and SentencePiece's sign for one, starts with 0xC2 or 0xE1 to 0xE3.
-    lead = content[spaces - 3]
-    is_doubtful = (content[spaces - 2] == 0xC2) | ((lead >= 0xE1) & (lead <= 0xE3))
-    return spaces[(content[spaces - 1] > ord(" ")) & ~is_doubtful]
+    may_follow_space = (previous <= ord(" ")) | (second == 0xC2) | (third >= 0xE1) & (third <= 0xE3)
+    follows_letter = ((previous | 0x20) >= ord("a")) & ((previous | 0x20) <= ord("z"))
+    return places[np.where(own <= ord(" "), ~may_follow_space, follows_letter)] + 3
