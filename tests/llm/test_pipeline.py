@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from reelfit.functions.literals import small_table
 from reelfit.llm import jobs
+from reelfit.llm.__main__ import main
 from reelfit.llm.jobs import WORD_BPE
 from reelfit.llm.secret_scan import PLACEHOLDER
 from tests.llm.support import DOCUMENTS, documents, library_ids, prose, unpacked
@@ -27,7 +28,7 @@ def no_corpus(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_and_none_is_run_twice(spark, tmp_path, monkeypatch):
     random = Random(11)
     clean = {doc_id: prose(random, random.randint(100, 900)) for doc_id in [*range(60), None]}
     clean[60] = prose(random, 20_000)
@@ -36,16 +37,25 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = [
         *clean.items(),
         (61, leaking.format("9f3b2c71e8")),
-        *[(70, None), (71, ""), (72, "buy it now " * 50), (73, prose(random, 99).replace(" ", "$$ "))],
+        *[
+            (70, None),
+            (71, ""),
+            (72, "buy it now " * 50),
+            (73, prose(random, 99).replace(" ", "$$ ")),
+        ],
         *[(0, clean[0]), (80, clean[1]), (81, clean[2].replace(" ", "\t"))],
         *[(90, f"{clean[3]} one more"), (91, clean[4].lower())],
     ]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    packed = defaultdict(tuple)
-    for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
+    packed, folders = defaultdict(tuple), (str(tmp_path), str(tmp_path / "output"))
+    corpus_pipeline.run(spark, *folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
+    for piece in corpus_pipeline.run(spark, *folders).orderBy("start").collect():
         packed[piece.doc_id] += unpacked(piece.ids)
     expected = clean | {61: leaking.format(PLACEHOLDER)}
-    assert packed == {doc_id: (*library_ids(WORD_BPE, text), 2) for doc_id, text in expected.items()}
+    assert packed == {
+        doc_id: (*library_ids(WORD_BPE, text), 2) for doc_id, text in expected.items()
+    }
 
 
 @pytest.mark.parametrize(
@@ -61,3 +71,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
 )
 def test_empty_tables_give_empty_results(spark, no_corpus, job):
     assert job(spark, no_corpus).collect() == []
+
+
+def test_the_command_line_passes_options_on_or_refuses_them(spark, no_corpus, tmp_path):
+    arguments = [no_corpus, str(tmp_path / "result"), "--shard-dir", str(tmp_path / "shards")]
+    with pytest.raises(SystemExit):
+        main(["exact_dedup", *arguments])
+    main(["token_shards", *arguments])
+    assert {path.name for path in tmp_path.iterdir()} == {"result", "shards"}
