@@ -1,8 +1,9 @@
 """A linear toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
 This is the NB-weighted model of Wang and Manning (2012) with a logistic loss. The ratios come from
-all labelled texts. N-grams that don't tell the classes apart are left out, the damped counts of the
-others are multiplied by their ratios, and MLlib fits the weights. Only the text enters a score.
+all labelled texts. The damped counts of the n-grams that mark toxic texts are multiplied by their
+ratios, and MLlib fits the weights. Other n-grams are left out, so that friendly padding cannot
+outweigh an insult. Only the text enters a score.
 """
 
 from __future__ import annotations
@@ -38,13 +39,14 @@ class ToxicitySettings:
     """How to train.
 
     Lower-cased n-grams of ``ngram_sizes`` code points are hashed into ``hash_bits`` bits. One
-    becomes a feature if the G statistic of its presence against the label exceeds ``min_evidence``.
-    The weights, with an L2 ``penalty``, are fitted on a sample of the labelled texts that holds
-    about ``max_fit_values`` feature values at most.
+    becomes a feature if toxic texts are ``min_ratio`` times as likely to have it, and the G
+    statistic of that difference exceeds ``min_evidence``. The weights, with an L2 ``penalty``, are
+    fitted on a sample of the labelled texts that holds about ``max_fit_values`` values at most.
     """
 
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7)
     hash_bits: int = 22
+    min_ratio: float = 2.0
     min_evidence: float = 16.0
     penalty: float = 5.0
     max_fit_values: int = 8_000_000
@@ -125,7 +127,7 @@ def fit_toxicity(
 def _telling_ngrams(
     texts: DataFrame, n_texts: np.ndarray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes that tell the classes apart, and in how many texts of each they are."""
+    """The sorted hashes that mark toxic texts, and in how many texts of each class they are."""
     if not n_texts.all():
         return np.zeros(0, np.uint32), np.zeros((2, 0))
     per_task = texts.mapInArrow(
@@ -135,8 +137,9 @@ def _telling_ngrams(
     (clean, toxic), (n_clean, n_toxic) = map(F.col, ("clean", "toxic")), n_texts.tolist()
     apart = _log_likelihood(clean, n_clean) + _log_likelihood(toxic, n_toxic)
     evidence = 2 * (apart - _log_likelihood(clean + toxic, n_clean + n_toxic))
+    is_typical = toxic / n_toxic >= settings.min_ratio * clean / n_clean
     # There is at most one row per hash, however many texts there are.
-    telling = counts.where(evidence > settings.min_evidence).toArrow().sort_by("hash")
+    telling = counts.where(is_typical & (evidence > settings.min_evidence)).toArrow().sort_by("hash")
     hashes, *per_class = (column.to_numpy() for column in telling.columns)
     return hashes.astype(np.uint32), np.stack(per_class)
 
