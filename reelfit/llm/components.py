@@ -26,7 +26,7 @@ class Components:
         return found.withColumn(root, F.coalesce("found_root", node)).drop("found_root")
 
     def merge(self, links: DataFrame) -> Components:
-        """The components with the links between nodes ``a`` and ``b`` added.
+        """The components with a stored table of links between nodes ``a`` and ``b`` added.
 
         Every root hooks onto its smallest neighbour. Two such rounds at least halve the roots that
         still have a link, so even a long chain takes few.
@@ -34,10 +34,10 @@ class Components:
         components = self
         while True:
             ends = components.label(components.label(links, "a", "a"), "b", "b")
-            links = stored(ends.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b"))
-            if links.isEmpty():
+            apart = ends.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            if apart.isEmpty():
                 return components
-            hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
+            hooks = apart.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
             components = components._followed_by(_flattened(hooks))
 
     def _followed_by(self, later: Components) -> Components:

@@ -41,10 +41,11 @@ class MinHash:
         if not (0 < self.min_percent <= 100 and 0 < self.bits <= 32 and self.shingle_words > 0):
             raise ValueError("min_percent, bits or shingle_words is out of range")
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+    def shingles(self, text: bytes) -> set[bytes]:
         """A text's full set."""
         words = text.lower().split()
-        return set(zip(*(words[i:] for i in range(min(self.shingle_words, len(words))))))
+        runs = zip(*(words[i:] for i in range(min(self.shingle_words, len(words)))))
+        return set(map(b" ".join, runs))
 
     def are_linked(self, one: set, other: set) -> bool:
         """Whether two full sets are similar enough. An empty set is like no other."""

@@ -1,23 +1,21 @@
-"""Near-duplicate groups by b-bit MinHash, without ever listing the pairs within a group.
+"""Near-duplicate groups by b-bit MinHash, without ever listing the pairs within a large group.
 
-Documents with the same set of shingles become one node, and bands of minima put nodes into buckets.
-Within a bucket, bit counts of the signatures screen the pairs, and the full sets decide. Only links
-between different components matter, so pairs are tried in three passes, each on the buckets that
-still hold several components:
+Documents with the same set of shingles become one node, and bands of minima put nodes into buckets,
+where ``near_links`` compares them. Only links between different components matter, so there are
+three passes, each on the buckets that still hold several components:
 
-1. each node with one pivot, which unites a group of copies with one pair per member;
-2. each node left outside with the likeliest partner in its buckets;
-3. all pairs that remain, so that no link is lost.
+1. Each node is tried with one of its buckets' pivots, which unites a group of near copies at the
+   cost of one pair per member.
+2. Small buckets are settled. In crowded ones, each node left outside tries its likeliest partner.
+3. The crowded buckets around each component are pooled and settled, so that no link is lost.
 
-A passage that many short documents share fills large buckets with documents that aren't alike.
-Those with too many shingles of their own to match any other leave these buckets after the first
-pass.
+A passage that many short documents share crowds buckets with documents that aren't alike. Those
+with too many shingles of their own to match any other leave these buckets after the first pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +28,15 @@ from reelfit.llm.batches import in_slices
 from reelfit.llm.components import Components
 from reelfit.llm.corpus import one_row_per_group, row_key, stored, whole_text
 from reelfit.llm.minhash import MinHash
-from reelfit.operators.lookup import Lookup, attach, attach_by_shuffle
+from reelfit.llm.near_links import confirm_pairs, screen_pairs, spanning_links
+from reelfit.operators.lookup import Lookup, attach
 from reelfit.storage.scratch import frees_scratch
 
-# A bucket is screened in tiles of about this many nodes a side, each by a task of its own.
-TILE_NODES = 256
-
-# In a bucket with more nodes, counting their own shingles costs less than trying their pairs.
+# Only a bucket with at most so many nodes ever has its pairs listed.
 CROWDED_NODES = 32
 
+_NODE = ("node", "n_shingles", "signature")
+
 
 @frees_scratch
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -48,23 +46,34 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     A null id counts as largest, and of different texts under one id a fixed one is kept. A null or
     wordless text has no shingles and is linked with nothing. Repeated rows get the same result.
     """
-    texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
-    sketches = stored(_sketches(texts, minhash))
+    rows = docs.select(row_key(), whole_text().cast("binary").alias("text"))
+    sketches = stored(_sketches(rows, minhash))
     nodes = stored(_nodes(sketches))
     members = stored(_members(nodes))
-    contents = stored(_contents(texts, nodes, members))
+    texts = stored(_texts(rows, members))
 
-    def with_links(components: Components, pairs: DataFrame) -> Components:
-        pairs = stored(pairs)
+    def merged(components: Components, sides: DataFrame, n_rows: str, n_columns: str) -> Components:
+        pairs = stored(screen_pairs(sides, F.expr(n_rows), F.expr(n_columns), minhash))
         if pairs.isEmpty():
             return components
-        return components.merge(stored(_confirmed(pairs, contents, minhash)))
+        return components.merge(stored(confirm_pairs(pairs, texts, minhash)))
 
-    components = with_links(Components(), _pivot_pairs(members, minhash))
-    unsettled = _without_loners(_unsettled(components.label(members)), contents, minhash)
-    components = with_links(components, _tile_pairs(unsettled, minhash, likeliest_only=True))
-    unsettled = _unsettled(components.label(unsettled))
-    components = with_links(components, _tile_pairs(unsettled, minhash, likeliest_only=False))
+    at_pivots = members.selectExpr(
+        "bucket", *_NODE, "n_nodes", "node AS root", "node != pivot AS is_row", "true AS tries_one"
+    )
+    components = merged(Components(), at_pivots, "n_nodes", "1")
+
+    unsettled = _unsettled(components.label(members))
+    crowd = Lookup.stored(unsettled.where("is_crowded").select("node").distinct(), "node")
+    if crowd.max_rows:
+        unsettled = _without_loners(unsettled, attach(texts, crowd, how="left_semi"), minhash)
+    sides = _outsiders_and_all(unsettled).withColumnRenamed("is_crowded", "tries_one")
+    components = merged(components, sides, "n_outside", "n_nodes")
+
+    if crowd.max_rows:
+        crowded = _outsiders_and_all(_unsettled(components.label(unsettled.where("is_crowded"))))
+        pooled = crowded.selectExpr("main_root AS bucket", *_NODE, "root", "is_row").distinct()
+        components = components.merge(stored(spanning_links(stored(pooled), texts, minhash)))
     return _verdicts(sketches, nodes, components)
 
 
@@ -73,7 +82,7 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     return one_row_per_group(docs, find_near_copies(docs, minhash).where("n_shingles > 0"))
 
 
-def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _sketches(rows: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", 1 << 20):
             sets = [minhash.shingle_hashes(text) for text in batch["text"].to_pylist()]
@@ -90,9 +99,9 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(
+    return rows.mapInArrow(
         sketch,
-        f"row_key {dict(texts.dtypes)['row_key']}, set_key struct<high: bigint, low: bigint>,"
+        f"row_key {dict(rows.dtypes)['row_key']}, set_key struct<high: bigint, low: bigint>,"
         " n_shingles bigint, signature array<bigint>, buckets array<bigint>",
     )
 
@@ -109,67 +118,53 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """A row per node and ``bucket`` that it shares, with the smallest node there as ``pivot``."""
-    members = nodes.select("node", "n_shingles", "signature", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    shared = stored(sizes.where("n > 1").drop("n"))
-    return attach(members, Lookup(shared, "bucket"), how="inner")
+    """A row per node and ``bucket`` that it shares, with its ``n_nodes`` and its ``pivot``."""
+    members = nodes.select(*_NODE, "row_key", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.min("node").alias("pivot"), F.count("*").alias("n_nodes")
+    )
+    return attach(members, Lookup(stored(buckets.where("n_nodes > 1")), "bucket"), how="inner")
 
 
-def _contents(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+def _texts(rows: DataFrame, members: DataFrame) -> DataFrame:
     """A ``text`` for each ``node`` that shares a bucket. No other text is ever needed again."""
-    needed = attach(nodes.select("row_key", "node"), _distinct(members), how="left_semi")
-    found = attach(texts, Lookup.stored(needed, "row_key"), how="inner")
-    return found.dropDuplicates(["node"]).select("node", "text")
-
-
-def _pivot_pairs(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each node with the pivot that it meets in the most buckets, if their signatures agree."""
-
-    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            estimates = minhash.estimate(*(_as_matrix(batch[f"signature_{end}"]) for end in "ab"))
-            sizes = (batch[f"size_{end}"].to_numpy() for end in "ab")
-            yield batch.select(["a", "b"]).filter(minhash.could_link(estimates, *sizes))
-
-    sketch = ("node", "n_shingles", "signature")
-    pivots = members.where("node = pivot").select(*sketch).dropDuplicates(["node"])
-    pairs = stored(
-        members.where("node != pivot")
-        .groupBy(*sketch)
-        .agg(F.mode("pivot", deterministic=True))
-        .toDF("a", "size_a", "signature_a", "b")
-    )
-    both = attach_by_shuffle(pairs, Lookup(pivots.toDF("b", "size_b", "signature_b"), "b"))
-    return both.mapInArrow(screen, "a bigint, b bigint")
+    needed = Lookup(stored(members.select("row_key", "node").distinct()), "row_key")
+    return attach(rows, needed, how="inner").dropDuplicates(["node"]).select("node", "text")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that hold more than one ``root``.
 
-    Each gets its bucket's ``main_root``, the commonest, and its numbers of nodes with that root
-    (``n_main``) and without (``n_outside``).
+    Each gets its bucket's ``main_root``, the commonest, its ``n_nodes``, the ``n_outside`` of them
+    that have another root, and whether it ``is_crowded``.
     """
-    labelled = members.select("bucket", "node", "root", "n_shingles", "signature")
+    labelled = members.select("bucket", "root", *_NODE)
     buckets = stored(
         labelled.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
         .agg(
-            F.max_by("root", "count").alias("main_root"),
-            F.max("count").alias("n_main"),
+            F.min_by("root", F.struct(-F.col("count"), "root")).alias("main_root"),
+            F.sum("count").alias("n_nodes"),
             (F.sum("count") - F.max("count")).alias("n_outside"),
+            (F.sum("count") > CROWDED_NODES).alias("is_crowded"),
         )
         .where("n_outside > 0")
     )
     return stored(attach(labelled, Lookup(buckets, "bucket"), how="inner"))
 
 
-def _without_loners(unsettled: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
-    """Take the nodes out of crowded buckets that provably have no link within them.
+def _outsiders_and_all(unsettled: DataFrame) -> DataFrame:
+    """The two sides that still have to meet. Nodes with the main root needn't meet each other."""
+    sides = "IF(root = main_root, array(false), array(false, true))"
+    return unsettled.withColumn("is_row", F.explode(F.expr(sides)))
+
+
+def _without_loners(unsettled: DataFrame, crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """Take the nodes out of crowded buckets that provably gain no link within them.
 
     A link needs ``min_percent`` of a node's shingles to occur in the partner, and so in some other
-    node of a crowded bucket.
+    node of the ``crowd``.
     """
 
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,13 +173,8 @@ def _without_loners(unsettled: DataFrame, contents: DataFrame, minhash: MinHash)
             nodes = np.repeat(batch["node"].to_numpy(), [len(hashes) for hashes in sets])
             yield pa.record_batch({"node": nodes, "shingle": np.concatenate(sets).view(np.int64)})
 
-    is_crowded = F.col("n_main") + F.col("n_outside") > CROWDED_NODES
-    crowd = _distinct(unsettled.where(is_crowded))
-    if crowd.max_rows == 0:
-        return unsettled
     own_shingles = stored(
-        attach(contents, crowd, how="left_semi")
-        .mapInArrow(shingles, "node bigint, shingle bigint")
+        crowd.mapInArrow(shingles, "node bigint, shingle bigint")
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("n_nodes"))
         .where("n_nodes = 1")
@@ -193,84 +183,21 @@ def _without_loners(unsettled: DataFrame, contents: DataFrame, minhash: MinHash)
     )
     n_shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
     is_loner = 100 * n_shared < minhash.min_percent * F.col("n_shingles")
-    rest = attach(unsettled, Lookup(own_shingles, "node")).where(~(is_crowded & is_loner))
-    return _unsettled(rest)
-
-
-def _tile_pairs(unsettled: DataFrame, minhash: MinHash, likeliest_only: bool) -> DataFrame:
-    """Pairs of an outside node ``a`` and a node ``b`` of another component that pass the screen."""
-
-    def screen(tile: pa.Table) -> pa.Table:
-        rows, columns = (tile.filter(pc.equal(tile["is_row"], side)) for side in (True, False))
-        if rows.num_rows == 0 or columns.num_rows == 0:
-            return pa.table({"a": rows["node"][:0], "b": rows["node"][:0], "estimate": np.zeros(0)})
-        estimates = minhash.estimate(
-            _as_matrix(rows["signature"])[:, None], _as_matrix(columns["signature"])
-        )
-        (a, size_a, root_a), (b, size_b, root_b) = (
-            [
-                side[name].to_numpy() for name in ("node", "n_shingles", "root")
-            ] for side in (rows, columns)
-        )
-        passes = minhash.could_link(
-            estimates, size_a[:, None], size_b
-        ) & (root_a[:, None] != root_b)
-        if likeliest_only:
-            passes &= np.where(passes, estimates, -1).argmax(axis=1)[:, None] == np.arange(len(b))
-        i, j = np.nonzero(passes)
-        return pa.table({"a": a[i], "b": b[j], "estimate": estimates[i, j]})
-
-    n_rows = F.ceil(F.col("n_outside") / TILE_NODES)
-    n_columns = F.ceil((F.col("n_main") + F.col("n_outside")) / TILE_NODES)
-    sketch, draw = ("bucket", "node", "root", "n_shingles", "signature"), F.xxhash64("node")
-    rows = unsettled.where("root != main_root").select(
-        *sketch, F.lit(True), F.pmod(draw, n_rows), F.explode(F.sequence(F.lit(0), n_columns - 1))
-    )
-    columns = unsettled.select(
-        *sketch, F.lit(False), F.explode(F.sequence(F.lit(0), n_rows - 1)), F.pmod(draw, n_columns)
-    )
-    pairs = (
-        rows.union(columns)
-        .toDF(*sketch, "is_row", "tile_row", "tile_column")
-        .groupBy("bucket", "tile_row", "tile_column")
-        .applyInArrow(screen, "a bigint, b bigint, estimate double")
-    )
-    if likeliest_only:
-        pairs = pairs.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-    return pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-
-
-def _confirmed(pairs: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-
-    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The join leaves the pairs of one ``b`` next to each other.
-        shingles = lru_cache(maxsize=2)(minhash.shingles)
-        for batch in batches:
-            are_linked = [
-                minhash.are_linked(shingles(a.as_py()), shingles(b.as_py()))
-                for a, b in zip(batch["text_a"], batch["text_b"])
-            ]
-            yield batch.select(["a", "b"]).filter(pa.array(are_linked, pa.bool_()))
-
-    both = attach_by_shuffle(
-        pairs, *(Lookup(contents.toDF(end, f"text_{end}"), end) for end in "ab")
-    )
-    return both.mapInArrow(confirm, "a bigint, b bigint")
+    counted = attach(unsettled, Lookup(own_shingles, "node"))
+    return _unsettled(counted.where(~(F.col("is_crowded") & is_loner)))
 
 
 def _verdicts(sketches: DataFrame, nodes: DataFrame, components: Components) -> DataFrame:
     """Give every row the smallest ``row_key`` of its component as ``keeper``."""
     labelled = components.label(nodes.select("set_key", "row_key", "n_rows", "node"))
     groups = labelled.groupBy("root").agg(
-        F.min("row_key").alias("keeper"), F.sum("n_rows").alias("n")
-    )
-    keepers = Lookup.stored(groups.where("n > 1").drop("n"), "root")
-    by_set = Lookup.stored(
-        attach(labelled, keepers, how="inner").select("set_key", "keeper"), "set_key"
+        F.min("row_key").alias("keeper"), F.sum("n_rows").alias("n_rows")
     )
+    keepers = Lookup(stored(groups.where("n_rows > 1").drop("n_rows")), "root")
+    by_set = stored(attach(labelled, keepers, how="inner").select("set_key", "keeper"))
+    rows = attach(sketches.select("row_key", "set_key", "n_shingles"), Lookup(by_set, "set_key"))
     keeper = F.coalesce("keeper", "row_key")
-    return attach(sketches.select("row_key", "set_key", "n_shingles"), by_set).select(
+    return rows.select(
         "row_key.doc_id",
         "n_shingles",
         keeper["doc_id"].alias("component_id"),
@@ -279,14 +206,6 @@ def _verdicts(sketches: DataFrame, nodes: DataFrame, components: Components) ->
     )
 
 
-def _distinct(members: DataFrame) -> Lookup:
-    return Lookup.stored(members.select("node").distinct(), "node")
-
-
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

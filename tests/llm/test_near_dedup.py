@@ -8,13 +8,13 @@ import numpy as np
 import pytest
 
 from reelfit.functions.literals import small_table
-from reelfit.llm import jobs, near_dedup
+from reelfit.llm import jobs, near_dedup, near_links
 from reelfit.llm.components import Components
 from reelfit.llm.jobs_sql import NEAR_COPY_COMPONENTS
 from reelfit.llm.minhash import MinHash
 from reelfit.llm.near_dedup import drop_near_copies, find_near_copies
 from tests.llm.support import assert_matches_sql, assert_same, documents, odd_rows
-from tests.support import given_data
+from tests.support import configured, given_data
 
 
 def grouped_by_hand(rows: list[tuple]) -> list[tuple]:
@@ -38,14 +38,14 @@ def numbered(prefix: str, start: int, end: int) -> str:
 
 @pytest.fixture
 def confirmed_pairs(monkeypatch) -> list[int]:
-    """How many pairs each pass compares in full."""
-    counts, confirm = [], near_dedup._confirmed
+    """How many pairs each pass lists."""
+    counts, confirm = [], near_dedup.confirm_pairs
 
     def counting(pairs, *rest):
         counts.append(pairs.count())
         return confirm(pairs, *rest)
 
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    monkeypatch.setattr(near_dedup, "confirm_pairs", counting)
     return counts
 
 
@@ -55,7 +55,7 @@ def test_supplied_documents_match_sql(spark):
 
 
 def test_chains_borderline_pairs_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "TILE_NODES", 16)
+    monkeypatch.setattr(near_links, "TILE_NODES", 16)
     random = Random(7)
     chain = [numbered("c", 8 * i, 8 * i + 100) for i in range(20)]
     at_threshold = [numbered("t", 0, 104), numbered("t", 0, 84)]
@@ -85,6 +85,22 @@ def test_large_groups_and_a_shared_passage_cost_few_comparisons(spark, confirmed
     assert sum(confirmed_pairs) < len(rows)
 
 
+def test_tiles_span_every_group_with_few_links(spark, monkeypatch):
+    monkeypatch.setattr(near_links, "TILE_NODES", 8)
+    minhash = MinHash()
+    texts = [numbered("ab"[i % 2], 4 * i, 4 * i + 100).encode() for i in range(40)]
+    signatures = minhash.signatures(minhash.minima(list(map(minhash.shingle_hashes, texts))))
+    sides = small_table(
+        spark,
+        [(0, i, i, 96, signatures[i], is_row) for i in range(40) for is_row in (True, False)],
+        "bucket long, node long, root long, n_shingles long, signature array<long>, is_row boolean",
+    )
+    contents = small_table(spark, enumerate(texts), "node long, text binary")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        links = near_links.spanning_links(sides, contents, minhash).collect()
+    assert {tuple(sorted(link)) for link in links} == {(i, i + 2) for i in range(38)}
+
+
 def test_components_of_long_paths_and_a_hub(spark, without_broadcast):
     order = Random(8).sample(range(16), 16)
     paths = [*zip(order[:7], order[1:8]), *zip(order[8:], order[9:])]
