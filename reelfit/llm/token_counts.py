@@ -5,8 +5,8 @@
     <cache>/tokenizer=<version>/part-*.parquet      digest, n_tokens
 
 A count is filed under a digest of the text and one of the tokenizer's version, so a changed text or
-tokenizer can never get a stale count. Files are only ever added, and each holds true counts, so runs
-may stop at any time.
+tokenizer can never get a stale count. Files are only ever added, and each holds true counts, so
+runs may stop at any time.
 """
 
 from __future__ import annotations
@@ -41,9 +41,10 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
     digests = stored(texts.select("doc_id", n_bytes, "digest"))
 
     known = _entries(spark, folder).hint("merge")
-    misses = stored(digests.select("digest").distinct().join(known, "digest", "left_anti"))
-    if not misses.isEmpty():
-        missed = _one_text_each(texts.drop("doc_id"), Lookup(misses, "digest"))
+    looked_up = digests.select("digest").distinct().join(known, "digest", "left")
+    misses = Lookup.stored(looked_up.where("n_tokens IS NULL").select("digest"), "digest")
+    if misses.max_rows:
+        missed = _one_text_each(texts.drop("doc_id"), misses, digests.count())
         _counted(missed, tokenizer).write.mode("append").parquet(folder)
 
     counts = Lookup(_entries(spark, folder).dropDuplicates(["digest"]), "digest")
@@ -56,9 +57,9 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ENTRY).parquet(folder)
 
 
-def _one_text_each(texts: DataFrame, misses: Lookup) -> DataFrame:
+def _one_text_each(texts: DataFrame, misses: Lookup, n_texts: int) -> DataFrame:
     """Copies merge before the shuffle. If the misses are few, only their texts reach it at all."""
-    if misses.fits_broadcast:
+    if 2 * misses.max_rows < n_texts and misses.fits_broadcast:
         return attach(texts, misses, how="left_semi").dropDuplicates(["digest"])
     distinct = texts.groupBy("digest").agg(F.first("text").alias("text"))
     return distinct.join(misses.table.hint("merge"), "digest")
