@@ -1,16 +1,17 @@
-"""The only code that runs in Python on the executors: opening zip archives.
+"""Opening zip archives, in Python on the executors.
 
-Members are decompressed piece by piece, so memory doesn't grow with their size. Lines are neither
-split nor parsed here; Spark does that. The module imports nothing from this package, so that it
-can travel with the tasks to executors where the package isn't installed.
+Large members are decompressed piece by piece, so memory doesn't grow with their size. Lines are
+neither split nor parsed here; Spark does that. The module imports nothing from this package, so
+that it can travel with the tasks to executors where the package isn't installed.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import IO, Any
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,6 +19,11 @@ from pyarrow.fs import FileSystem
 _BLOCK_BYTES = 1 << 20
 _BATCH_CHARACTERS = 16 << 20
 
+# A wanted member up to this size is held between its check and its use, not decompressed again.
+_HELD_BYTES = 16 << 20
+
+_Opener = Callable[[], IO[bytes]]
+
 
 def unzip_batches(
     batches: Iterable[pa.RecordBatch], members: Sequence[str], with_text: bool, schema: pa.Schema
@@ -43,11 +49,14 @@ def _read_archive(
     if content is None:
         yield {"damage": "no content"}
         return
+    wanted, openers, n_lines = members if with_text else (), {}, {}
     # Every member is read to its checksum first: a damaged archive must not give half its lines.
     try:
         archive = zipfile.ZipFile(_open(content))
         entries = [entry for entry in archive.infolist() if not entry.is_dir()]
-        n_lines = {entry.filename: _count_lines(archive, entry) for entry in entries}
+        for entry in entries:
+            openers[entry.filename] = _opener(archive, entry, entry.filename in wanted)
+            n_lines[entry.filename] = _count_lines(openers[entry.filename])
     except MemoryError:
         raise
     except Exception as error:
@@ -55,9 +64,9 @@ def _read_archive(
         yield {"damage": f"{type(error).__name__}: {error}"}
         return
     yield {"n_members": len(entries), "n_lines": [n_lines.get(member) for member in members]}
-    for member in members if with_text else ():
-        if member in n_lines:
-            yield from _blocks(archive, member)
+    for member in wanted:
+        if member in openers:
+            yield from _blocks(openers[member], member)
 
 
 def _open(content: bytes | str) -> io.BytesIO | pa.NativeFile:
@@ -68,18 +77,25 @@ def _open(content: bytes | str) -> io.BytesIO | pa.NativeFile:
     return file_system.open_input_file(path)
 
 
-def _count_lines(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> int:
-    n_line_feeds, ends_open = 0, False
+def _opener(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, is_wanted: bool) -> _Opener:
+    if not is_wanted or entry.file_size > _HELD_BYTES:
+        return partial(archive.open, entry)
     with archive.open(entry) as stream:
+        return partial(io.BytesIO, stream.read(_HELD_BYTES + 1))
+
+
+def _count_lines(open_member: _Opener) -> int:
+    n_line_feeds, ends_open = 0, False
+    with open_member() as stream:
         while block := stream.read(_BLOCK_BYTES):
             n_line_feeds += block.count(b"\n")
             ends_open = not block.endswith(b"\n")
     return n_line_feeds + ends_open
 
 
-def _blocks(archive: zipfile.ZipFile, member: str) -> Iterator[dict[str, Any]]:
+def _blocks(open_member: _Opener, member: str) -> Iterator[dict[str, Any]]:
     first_line_no = 1
-    with archive.open(member) as stream:
+    with open_member() as stream:
         while block := stream.read(_BLOCK_BYTES) + stream.readline():
             text = block.removesuffix(b"\n").decode("utf-8", "replace")
             yield {"member": member, "first_line_no": first_line_no, "text": text}
