@@ -34,6 +34,11 @@ def test_a_whole_grid_of_lambdas_reads_the_ratings_once(plan_of):
     assert len(re.findall("ReadSchema: .*rating:double", plan)) == 1
 
 
+def test_all_correlations_read_the_ratings_once(plan_of):
+    plan = plan_of(profiling.rating_correlations)
+    assert len(re.findall("ReadSchema: .*rating:double", plan)) == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [
