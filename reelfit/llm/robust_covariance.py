@@ -25,7 +25,7 @@ from reelfit.operators.lookup import Lookup, attach
 # The squared distance grows by about 3% from one shell to the next.
 _SHELLS_PER_E_FOLD = 32
 
-# The steps end when none lowers a log determinant by this much. They must, as none is negative.
+# A fit is settled once a step lowers its log determinant, which is never negative, by less.
 _TOLERANCE = 0.005
 
 # Steps start from the plain estimate and from a ball around the medians. A tight cluster of
@@ -38,16 +38,23 @@ _NEAR = 0.975
 
 
 def fit_mcd(points: DataFrame, names: Sequence[str], support: float) -> Lookup:
-    """Estimates by ``group``, each from the coordinates ``names`` of a share of its points."""
+    """Estimates by ``group``, each from the coordinates ``names`` of a share of its points.
+
+    A settled fit takes no more steps, so a slow group neither changes the estimates of the others
+    nor has their points measured again.
+    """
     each_start = F.explode(F.array(*map(_fit_key, (_PLAIN, _BALL, _LEFT_OUT))))
     candidates = points.select(each_start.alias("fit"), *names)
     fits = Lookup.stored(_starts(points, names), "fit")
+    is_moving = F.col("log_det") < F.col("lowest_before") - _TOLERANCE
     for step in count():
-        if fits.table.where(f"log_det < lowest_before - {_TOLERANCE}").isEmpty():
+        moving = replace(fits, table=fits.table.where(is_moving))
+        if moving.table.isEmpty():
             break
-        measured = with_distance(attach(candidates, fits, how="inner"), names)
+        measured = with_distance(attach(candidates, moving, how="inner"), names)
         starts_over = (F.col("fit.start") == _LEFT_OUT) & F.lit(step == 1)
-        fits = replace(fits, table=stored(_concentrate(measured, names, support, starts_over)))
+        moved = _concentrate(measured, names, support, starts_over)
+        fits = replace(fits, table=stored(moved.unionByName(fits.table.where(~is_moving))))
     best = F.min_by(F.struct(*_parameters(names)), F.struct("log_det", "fit")).alias("best")
     chosen = fits.table.groupBy(F.col("fit.group").alias("group")).agg(best)
     raw = Lookup(chosen.select("group", "best.*"), "group", fits.max_rows)

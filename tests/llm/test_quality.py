@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelfit.functions.literals import small_table
-from reelfit.llm import jobs
+from reelfit.llm import jobs, robust_covariance
 from reelfit.llm.corpus import read_corpus
 from reelfit.llm.jobs_sql import BASE_QUALITY_COUNTS
 from reelfit.llm.quality import QualityRules, drop_low_quality, judge_quality
@@ -97,6 +97,21 @@ def test_estimates_ignore_a_third_of_outliers_and_follow_correlations(spark):
     assert (measured.squared_distance > chi_square_quantile(1 - 1e-6, 2)).sum() == len(outliers)
 
 
+def test_a_settled_group_is_not_measured_while_a_slow_one_goes_on(spark, monkeypatch):
+    groups_by_step, concentrate = [], robust_covariance._concentrate
+
+    def recording(measured, *rest):
+        groups_by_step.append({group for (group,) in measured.select("fit.group").collect()})
+        return concentrate(measured, *rest)
+
+    monkeypatch.setattr(robust_covariance, "_concentrate", recording)
+    skewed = np.random.default_rng(1).lognormal(5, 1, 500)
+    rows = [(1, 7.0)] * 100 + [(2, x) for x in skewed]
+    fits = fit_mcd(small_table(spark, rows, "group bigint, x double"), ["x"], 0.6)
+    assert groups_by_step[:4] == [{1, 2}] * 3 + [{2}]
+    assert fits.table.where("group = 1").collect() == [(1, pytest.approx(7), pytest.approx(1))]
+
+
 @pytest.mark.parametrize("share, degrees, value", [(0.95, 1, 3.8415), (0.999, 6, 22.4577)])
 def test_chi_square_quantiles(share, degrees, value):
     assert chi_square_quantile(share, degrees) == pytest.approx(value, abs=1e-4)
