@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from reelfit.llm.expressions import count_characters, let
 
+_SECRET_WORD = r"pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth|bearer"
+
+# A value mustn't swallow the next assignment, as in ``env: token=...`` or ``?page=1&token=...``.
+_NO_SECRET_NAME = rf"(?![\w.-]{{0,40}}?(?i:{_SECRET_WORD})=[^=\s])"
+_NO_PARAMETER = r"(?![?&][\w.-]++=)"
+
 # The patterns are generous on purpose: removing false positives is the forest's job.
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]*KEY-----"
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 _URL_PASSWORD = r"(?<=\w:)[^\s:/@]{4,}+(?=@)"
-_ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?![\w+]++://)[^\s"'=:/,;][^\s"',;]{4,}[^\s"',;.]"""
+_ASSIGNED_VALUE = (
+    rf"""(?<=[=:] ?["']?)(?![\w+]++://){_NO_SECRET_NAME}(?![=:/])"""
+    rf"""(?:{_NO_PARAMETER}[^\s"',;]){{6,}}?(?<!\.)(?=\.*+(?!{_NO_PARAMETER}[^\s"',;]))"""
+)
 _LONG_TOKEN = (
     r"(?<![_+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z])|A[KS]IA)"
     r"""[\w+/-]++(?:={1,2}(?![\w"']))?"""
@@ -40,7 +49,6 @@ _DICTIONARY = """
     type undefined update user util value version view with word write xxx your
 """.split()
 
-_SECRET_WORD = r"pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth|bearer"
 _HARMLESS_WORD = (
     r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|uuid|id|version|public|example|sample"
 )

@@ -46,9 +46,7 @@ class SecretForest:
         texts = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
         labelled = findings.where("value IS NOT NULL AND is_secret IS NOT NULL")
         sample = labelled.orderBy(F.xxhash64(*texts), "is_secret").limit(max_findings)
-        estimator = RandomForestClassifier(
-            numTrees=n_trees, maxDepth=depth, seed=0
-        )
+        estimator = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, seed=0)
         with scratch_space(findings.sparkSession) as folder:
             examples = stored(
                 sample.select(

@@ -4,7 +4,6 @@ import re
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelfit.functions.literals import small_table
 from reelfit.llm import jobs
@@ -20,6 +19,9 @@ PEM = "-----{} RSA PRIVATE KEY-----"
 SECRETS = [
     ('token = "{}"', HEX),
     ("🎬 then password={} and so on", "k3v9q1zx7m"),
+    ("environment: DB_PASSWORD={}", "k3v9q1zx7m"),
+    ("https://example.com/list?page=1&token={}&lang=en", HEX[:12]),
+    ("link: example.com/list?api_key={}.", HEX[:12]),
     ("login with {} today", "AKIA" + HEX[:16].upper()),
     ("see {}.", "ghp_" + "Zq7Lm2Xv9Kd4Rt8Bn3Wc6Hy1Fp5Js0Ga2Ue7"),
     ("postgres://app:{}@db.example.com/main", "Tq8v2LmZ4x"),
@@ -36,6 +38,7 @@ LOOK_ALIKES = [
     "call createDefaultResponseHandler first",
     "order 4929381756203948 has shipped",
     "Note: something happened",
+    "https://example.com/list?filter=default&token=YOUR_TOKEN_HERE",
 ]
 
 
@@ -75,11 +78,15 @@ def test_redaction_reaches_the_end_of_long_texts_and_leaves_odd_rows_alone(spark
     assert_same(redacted.select("doc_id", "text").collect(), expected)
 
 
+def test_a_very_long_value_is_one_candidate(spark, forest):
+    texts = [f"data={unit * 30_000}z..." for unit in ("a🎬", "a&b", "a..")]
+    scans = scan_secrets(documents(spark, enumerate(texts)), forest).collect()
+    assert [scan.n_candidates for scan in scans] == [1, 1, 1]
+
+
 def test_accuracy_on_held_out_findings(spark, forest):
-    docs = starter_findings(spark, 1000, seed=1).select(
-        F.col("is_secret").alias("doc_id"), F.concat(
-            "before", "value", "after"
-        ).alias("text"), "path"
+    docs = starter_findings(spark, 1000, seed=1).selectExpr(
+        "is_secret AS doc_id", "concat(before, value, after) AS text", "path"
     )
     flagged = scan_secrets(docs, forest, "path").selectExpr("doc_id", "sign(n_secrets) AS found")
     shares = dict(flagged.groupBy("doc_id").avg("found").collect())
