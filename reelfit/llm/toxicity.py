@@ -139,8 +139,8 @@ def _telling_ngrams(
     evidence = 2 * (apart - _log_likelihood(clean + toxic, n_clean + n_toxic))
     is_typical = toxic / n_toxic >= settings.min_ratio * clean / n_clean
     # There is at most one row per hash, however many texts there are.
-    telling = counts.where(is_typical & (evidence > settings.min_evidence)).toArrow().sort_by("hash")
-    hashes, *per_class = (column.to_numpy() for column in telling.columns)
+    telling = counts.where(is_typical & (evidence > settings.min_evidence)).toArrow()
+    hashes, *per_class = (column.to_numpy() for column in telling.sort_by("hash").columns)
     return hashes.astype(np.uint32), np.stack(per_class)
 
 
