@@ -5,4 +5,4 @@
 it and works on any DataFrame with the documented columns.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

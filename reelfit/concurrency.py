@@ -40,9 +40,3 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Call the actions side by side and return their results in order."""
     return map_concurrently(spark, lambda action: action(), actions)
-
-
-def storage_memory(spark: SparkSession) -> int:
-    """How many bytes the application's current executors can cache between them."""
-    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)

@@ -1,46 +1,44 @@
 """Bins of about equal weight for tree features, from all training rows.
 
-MLlib would take its bin edges from a sample of each partition, so that the layout of the rows, and
-with it the size of the cluster, would shape the model. Here one pass counts all rows on a fixed,
-fine grid, and the edges are chosen among its lines.
+Edges from a sample would let the layout of the rows, and with it the size of the cluster, shape the
+model. Here one pass counts all rows on a fixed, fine grid, and the edges are chosen among its lines.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The grid is even in asinh(value): it parts neighbouring years, and effects 0.0003 stars apart.
 _CELLS_PER_UNIT = 4096
 
 
-def bin_edges(rows: DataFrame, names: Sequence[str], max_bins: int) -> dict[str, list[float]]:
-    """The ascending edges for each named column, by the rows' ``weight``. Null takes one bin."""
+def bin_edges(
+    rows: DataFrame, names: Sequence[str], max_bins: Sequence[int]
+) -> list[list[list[float]]]:
+    """The ascending edges by ``fit`` and named column. Null takes one of a fit's ``max_bins``."""
     cells = (
-        rows.select("weight", F.posexplode(F.array(*names)).alias("feature", "value"))
+        rows.select("fit", F.posexplode(F.array(*names)).alias("feature", "value"))
         .dropna()
-        .groupBy("feature", F.rint(F.asinh("value") * _CELLS_PER_UNIT).alias("cell"))
-        .agg(F.sum("weight"))
+        .groupBy(
+            (F.col("fit") * len(names) + F.col("feature")).alias("slot"),
+            F.rint(F.asinh("value") * _CELLS_PER_UNIT).cast("int").alias("cell"),
+        )
+        .count()
         .toArrow()
         .sort_by("cell")
     )
-    feature, cell, weight = (column.to_numpy() for column in cells.columns)
-    return {
-        name: _edges(cell[feature == i], weight[feature == i], max_bins - 1)
-        for i, name in enumerate(names)
-    }
-
-
-def bin_number(name: str, edges: Sequence[float]) -> Column:
-    """How many edges a column's value has reached, by binary search; -1 for null."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(len(edges), 1).bit_length())))
-    edge = f"get(from_json('{json.dumps(edges)}', 'array<double>'), reached + step - 1)"
-    search = f"(reached, step) -> IF({edge} <= `{name}`, reached + step, reached)"
-    return F.expr(f"IF(`{name}` IS NULL, -1, aggregate(array({steps}), 0, {search}))")
+    slots, cell, weight = (column.to_numpy() for column in cells.columns)
+    return [
+        [
+            _edges(cell[slots == slot], weight[slots == slot], n_bins - 1)
+            for slot in range(fit * len(names), (fit + 1) * len(names))
+        ]
+        for fit, n_bins in enumerate(max_bins)
+    ]
 
 
 def _edges(cells: np.ndarray, weights: np.ndarray, n_bins: int) -> list[float]:

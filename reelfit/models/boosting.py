@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees on top of the additive model, fitted with MLlib.
+"""Gradient-boosted regression trees on top of the additive model.
 
 The trees learn the rating itself from both years, the additive prediction, the two effects, the
 two training counts and any genre flags. Effects and counts come from training rows only, a
@@ -7,105 +7,28 @@ training row's own rating included. Predictions aren't clipped to the rating sca
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.concurrency import storage_memory
 from reelfit.functions.columns import review_year
-from reelfit.functions.genres import flag_name
+from reelfit.functions.genres import Genres, flag_name
 from reelfit.functions.literals import small_table
-from reelfit.models.binning import bin_edges, bin_number
+from reelfit.models import ensembles
+from reelfit.models.binning import bin_edges
 from reelfit.models.effects import EffectModel, Shrinkage
+from reelfit.models.ensembles import BASE_FEATURES, Fit
 from reelfit.models.families import Family
 from reelfit.models.totals import TrainingTotals
+from reelfit.models.tree_blocks import Coding, Ensemble
+from reelfit.models.tree_growth import TreeSettings
+from reelfit.operators.lookup import row_hash
 from reelfit.storage.bundles import Bundle, save_bundle
-from reelfit.storage.scratch import enable_checkpoints, materialize, scratch_space
-
-BASE_FEATURES = (
-    "release_year",
-    "review_year",
-    "baseline",
-    "movie_ratings",
-    "b_movie",
-    "user_ratings",
-    "b_user",
-)
-
-# Ratings that agree in these, with ``rated_at`` cut to its year, have the same features.
-_EXAMPLE_KEY = ("user_id", "movie_id", "rated_at")
-
-# Training rows get a partition per so many until there are plenty, and then larger ones that are
-# still easy to cache. The cluster has no say in this, so it has none in the model.
-_SMALL_PARTITION_ROWS, _PLENTY_OF_PARTITIONS, _LARGE_PARTITION_ROWS = 70_000, 2048, 1_000_000
-
-# MLlib looks for a feature's values in as many rows as the square of its bin count. With the
-# largest count whose square it can hold, it finds every bin of ours.
-_MOST_BINS = 46_340
-
-# The storage memory to allow a fit, which is about twice what MLlib caches for it.
-_BYTES_PER_FIT, _BYTES_PER_ROW = 32 << 20, 800
-_MAX_FITS_AT_ONCE = 24
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """How to boost under squared error. By default every tree sees all rows and all features.
-
-    A split must lower its node's error by ``min_gain`` per row, on MLlib's scale, and leave
-    ``min_leaf_rows`` ratings on either side. Each node is offered a ``column_share`` of the
-    features and each tree a ``row_share`` of the rows, drawn by ``seed``; ratings that have all
-    features in common are drawn together.
-    """
-
-    n_rounds: int = 100
-    max_depth: int = 6
-    learning_rate: float = 0.3
-    min_gain: float = 0.0
-    column_share: float = 1.0
-    min_leaf_rows: int = 1
-    row_share: float = 1.0
-    max_bins: int = 256
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        is_valid = {
-            "n_rounds": self.n_rounds >= 1,
-            "max_depth": 1 <= self.max_depth <= 30,
-            "learning_rate": 0 < self.learning_rate <= 1,
-            "min_gain": 0 <= self.min_gain < math.inf,
-            "column_share": 0 < self.column_share <= 1,
-            "min_leaf_rows": self.min_leaf_rows >= 1,
-            "row_share": 0 < self.row_share <= 1,
-            "max_bins": 3 <= self.max_bins <= _MOST_BINS,
-        }
-        if wrong := [f"{name}={getattr(self, name)}" for name in is_valid if not is_valid[name]]:
-            raise ValueError(f"tree settings out of range: {', '.join(wrong)}")
-
-    def estimator(self, n_rows: int) -> GBTRegressor:
-        """The MLlib estimator for so many binned ratings. Its first tree keeps full weight."""
-        leaf_share = (self.min_leaf_rows - 0.5) / n_rows
-        return GBTRegressor(
-            labelCol="rating",
-            weightCol="weight",
-            maxIter=self.n_rounds,
-            maxDepth=self.max_depth if leaf_share < 0.5 else 0,
-            minWeightFractionPerNode=leaf_share if leaf_share < 0.5 else 0.0,
-            minInfoGain=self.min_gain,
-            # Later trees are fitted to twice the residual, so half the step gives the stated rate.
-            stepSize=self.learning_rate / 2,
-            maxBins=_MOST_BINS,
-            lossType="squared",
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.column_share == 1 else repr(self.column_share),
-            seed=self.seed,
-        )
+from reelfit.storage.scratch import materialize, scratch_space
 
 
 def feature_names(flags: Sequence[str]) -> list[str]:
@@ -115,37 +38,26 @@ def feature_names(flags: Sequence[str]) -> list[str]:
 
 def tree_features(effects: EffectModel, rows: DataFrame, flags: Sequence[str]) -> DataFrame:
     """``rows`` with the features as doubles, null where a year, genre or effect is unknown."""
-    scored = effects.predict(rows, ["movie_ratings", "user_ratings", "release_year", "genre_bits"])
-    named = scored.withColumns({"review_year": review_year(), "baseline": F.col("prediction")})
-    return named.select(
-        *rows.columns,
-        *(F.col(name).cast("double") for name in BASE_FEATURES),
-        *effects.genres.flags(flags, "double"),
-    )
+    unpacked = effects.genres.flags(flags, "double")
+    return _with_features(effects, rows).select(*rows.columns, *BASE_FEATURES, *unpacked)
 
 
-def fits_at_once(spark: SparkSession, n_rows: int, n_fits: int) -> int:
-    """How many of ``n_fits`` to run side by side: as many as fit in memory, in even waves.
-
-    A fit is hundreds of short jobs in a row, so small ones leave most of a cluster idle.
-    """
-    room = storage_memory(spark) // (_BYTES_PER_FIT + n_rows * _BYTES_PER_ROW)
-    n_waves = math.ceil(n_fits / min(max(room, 1), _MAX_FITS_AT_ONCE))
-    return math.ceil(n_fits / n_waves)
+def no_trees_yet(edges: list[list[float]], genres: Genres, flags: Sequence[str]) -> Ensemble:
+    """The start of an ensemble that bins at ``edges`` and gets some of the genres as flags."""
+    return Ensemble(Coding(edges, [genres.labels.index(label) for label in flags]))
 
 
 @dataclass(frozen=True, eq=False)
 class BoostedModel:
-    """Effects fitted on ``n_train`` ratings, and trees on their features, binned at ``edges``.
+    """Effects fitted on ``n_train`` ratings, and an ``ensemble`` of trees on their features.
 
-    Without trees, as after a fit on no rows, it predicts what the effects do.
+    Without one, as after a fit on no rows, it predicts what the effects do.
     """
 
     effects: EffectModel
     n_train: int
     flags: tuple[str, ...] = ()
-    edges: dict[str, list[float]] = field(default_factory=dict)
-    trees: GBTRegressionModel | None = None
+    ensemble: Ensemble | None = None
 
     @classmethod
     def fit(
@@ -155,46 +67,67 @@ class BoostedModel:
         family: Family,
         shrinkage: Shrinkage,
         settings: TreeSettings = TreeSettings(),
+        on_progress: Callable[[BoostedModel], object] = lambda model: None,
+    ) -> BoostedModel:
+        """Fit on usable ratings and their totals. Only those and the settings shape the model."""
+        effects = EffectModel.from_totals(ratings, totals, shrinkage, family.genres_under_trees)
+        start = cls(effects, totals.by_genre.n_ratings, family.genres)
+        return start.continued(ratings, settings, on_progress)
+
+    @property
+    def n_rounds(self) -> int:
+        """How many trees it has."""
+        return 0 if self.ensemble is None else len(self.ensemble.trees)
+
+    def continued(
+        self,
+        ratings: DataFrame,
+        settings: TreeSettings,
+        on_progress: Callable[[BoostedModel], object] = lambda model: None,
     ) -> BoostedModel:
-        """Fit on usable ratings and their totals. Only those and the settings shape the model.
+        """This model with trees added, on its own training ratings, until it has all its rounds.
 
-        Under squared error, ratings with equal features act exactly like their mean with their
-        count as weight, so they are merged and cost nothing in the hundreds of passes of a fit.
+        ``on_progress`` sees the model every few rounds, and at the end.
         """
-        effects = EffectModel.from_totals(ratings, totals, shrinkage, family.genres_under_trees)
-        model = cls(effects, totals.by_genre.n_ratings, family.genres)
-        if model.n_train == 0:
-            return model
-        merged = (
-            ratings.withColumn("rated_at", F.trunc(F.col("rated_at").cast("date"), "year"))
-            .groupBy(*_EXAMPLE_KEY)
-            .agg(F.avg("rating").alias("rating"), F.count("*").alias("weight"))
-        )
-        # MLlib then cuts the lineage of its residuals every ten trees.
-        enable_checkpoints(ratings.sparkSession)
+        if self.n_train == 0 or self.n_rounds >= settings.n_rounds:
+            return self
         with scratch_space(ratings.sparkSession):
-            features = materialize(tree_features(effects, merged, family.genres))
-            model = replace(model, edges=bin_edges(features, BASE_FEATURES, settings.max_bins))
-            examples = laid_out(model._binned(features), _n_partitions(model.n_train))
-            return replace(model, trees=settings.estimator(model.n_train).fit(examples))
-
-    def examples(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their features, and with the vector of their bins as ``features``."""
-        return self._binned(tree_features(self.effects, rows, self.flags))
+            examples, start = self.examples(ratings), self.ensemble
+            if start is None:
+                examples = materialize(examples)
+                [edges] = bin_edges(examples, BASE_FEATURES, [settings.max_bins])
+                start = no_trees_yet(edges, self.effects.genres, self.flags)
+            [grown] = ensembles.boost(
+                examples,
+                [Fit(start, settings, self.n_train)],
+                lambda so_far: on_progress(replace(self, ensemble=so_far[0])),
+            )
+        return replace(self, ensemble=grown)
+
+    def cut_to(self, n_rounds: int) -> BoostedModel:
+        """The model as it was after so many rounds."""
+        if self.n_rounds <= n_rounds:
+            return self
+        return replace(self, ensemble=self.ensemble._replace(trees=self.ensemble.trees[:n_rounds]))
+
+    def examples(self, ratings: DataFrame) -> DataFrame:
+        """Ratings as the examples of a single fit, in the form that ``ensembles`` takes."""
+        rows = ratings.withColumn("row_hash", row_hash(ratings))
+        columns = ("rating", "row_hash", "genre_bits", *BASE_FEATURES)
+        return _with_features(self.effects, rows).select(F.lit(0).alias("fit"), *columns)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the additive ``baseline`` and the trees' ``prediction``, null for an unseen id."""
-        if self.trees is None:
-            scored = self.effects.predict(rows)
-            return scored.selectExpr(*rows.columns, "prediction AS baseline", "prediction")
-        prediction = F.when(F.col("baseline").isNotNull(), F.col("prediction")).alias("prediction")
-        scored = self.trees.transform(self.examples(rows))
-        return scored.select(*rows.columns, "baseline", prediction)
+        prediction = baseline = F.col("baseline")
+        if self.ensemble is not None:
+            prediction = F.when(baseline.isNotNull(), ensembles.prediction(self.ensemble))
+        features = _with_features(self.effects, rows)
+        return features.select(*rows.columns, baseline, prediction.alias("prediction"))
 
     def rmse_per_round(self, examples: DataFrame) -> list[float]:
-        """The RMSE after each tree, in one pass over at least one example, all with known ids."""
-        weighted = examples.withColumn("weight", F.lit(1))
-        return list(map(math.sqrt, self.trees.evaluateEachIteration(weighted, "squared")))
+        """The RMSE after each tree, over at least one example, all with known ids."""
+        scores = ensembles.rmse_per_round(examples, [self.ensemble], [examples.count()])
+        return [scores[0, n_trees + 1] for n_trees in range(self.n_rounds)]
 
     def save(
         self,
@@ -203,69 +136,38 @@ class BoostedModel:
         notes: Mapping[str, Any] | None = None,
     ) -> Bundle:
         """Save the model, and any further tables and notes, replacing what is there as a whole."""
-        trees = {} if self.trees is None else {"trees": self.trees}
-        own = {"n_train": self.n_train, "flags": self.flags, "edges": self.edges}
+        spark = self.effects.users.table.sparkSession
+        trees = ensembles.as_table(spark, {} if self.ensemble is None else {"own": self.ensemble})
+        own = {"n_train": self.n_train, "flags": self.flags, "n_rounds": self.n_rounds}
         return save_bundle(
-            self.effects.users.table.sparkSession,
+            spark,
             location,
-            {**(tables or {}), **self.effects.tables(), **trees},
-            notes={**(notes or {}), **self.effects.notes(), **own, "has_trees": bool(trees)},
+            {**(tables or {}), **self.effects.tables(), "trees": trees},
+            notes={**(notes or {}), **self.effects.notes(), **own},
         )
 
     @classmethod
     def restore(cls, bundle: Bundle) -> BoostedModel:
         """The model held by a bundle."""
         effects, notes = EffectModel.restore(bundle), bundle.notes
-        trees = GBTRegressionModel.load(*bundle.folders("trees")) if notes["has_trees"] else None
-        return cls(effects, notes["n_train"], tuple(notes["flags"]), notes["edges"], trees)
-
-    def _binned(self, features: DataFrame) -> DataFrame:
-        """MLlib's trees take no nulls, so they get the lowest bin, which one split isolates."""
-        bins = {f"{name}_bin": bin_number(name, edges) for name, edges in self.edges.items()}
-        bins |= {f"{f}_bin": F.expr(f"coalesce(`{f}`, -1)") for f in map(flag_name, self.flags)}
-        assembler = VectorAssembler(inputCols=list(bins), outputCol="features")
-        return assembler.transform(features.withColumns(bins))
-
-
-def laid_out(examples: DataFrame, n_partitions: int) -> DataFrame:
-    """``features``, ``rating`` and ``weight``, in partitions and an order that the rows determine.
-
-    MLlib pairs examples with their checkpointed residuals by position, so a partition that is
-    rebuilt after the loss of an executor must come back in the same order. Ordering by ``baseline``
-    also makes neighbouring rows take the same branches, which speeds up every pass.
-    """
-    columns, order = ("features", "rating", "weight"), ("baseline_bin", *_EXAMPLE_KEY)
-    # Each of the fit's tasks carries the plan behind its input, so that plan is cut short.
-    spread = materialize(examples.select(*columns, *order)).repartition(n_partitions, *_EXAMPLE_KEY)
-    return spread.sortWithinPartitions(*order).select(*columns)
+        ensemble = ensembles.from_table(bundle["trees"]).get("own")
+        return cls(effects, notes["n_train"], tuple(notes["flags"]), ensemble)
 
 
 def feature_importance(model: Bundle) -> DataFrame:
-    """Each feature's share of the squared error that the splits of a saved model remove.
-
-    This reads the saved nodes, because MLlib's own importances count every tree but the first
-    four times: those trees are fitted to twice the residual.
-    """
-    spark, names = model.spark, feature_names(model.notes["flags"])
-    features = small_table(spark, enumerate(names), "index int, feature string")
-    gains = small_table(spark, [], "index int, gain double")
-    if model.notes["has_trees"]:
-        nodes = spark.read.parquet(f"{model.folders('trees')[0]}/data")
-        gains = (
-            nodes.selectExpr("treeID", "nodeData.*", "nodeData.impurityStats[0] AS n_ratings")
-            .where("leftChild >= 0")
-            .groupBy(F.col("split.featureIndex").alias("index"))
-            .agg(F.expr("sum(gain * n_ratings / IF(treeID = 0, 1, 4)) AS gain"))
-        )
-    # Both windows span one row per feature.
-    share = F.try_divide(F.col("gain"), F.sum("gain").over(Window.partitionBy()))
-    return (
-        features.join(gains, "index", "left")
-        .select("feature", F.coalesce(share, F.lit(0.0)).alias("importance"))
-        .withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
-    )
-
-
-def _n_partitions(n_rows: int) -> int:
-    n_small = min(math.ceil(n_rows / _SMALL_PARTITION_ROWS), _PLENTY_OF_PARTITIONS)
-    return max(n_small, math.ceil(n_rows / _LARGE_PARTITION_ROWS))
+    """Each feature's share of the squared error that the splits of a saved model remove."""
+    names = feature_names(model.notes["flags"])
+    gains = np.zeros(len(names))
+    for ensemble in ensembles.from_table(model["trees"]).values():
+        gains += sum(np.bincount(tree.feature, tree.gain, len(names)) for tree in ensemble.trees)
+    shares = dict(zip(names, (gains / (gains.sum() or 1)).tolist()))
+    ranked = sorted(names, key=lambda name: (-shares[name], name))
+    rows = [(name, shares[name], rank_no) for rank_no, name in enumerate(ranked, 1)]
+    return small_table(model.spark, rows, "feature string, importance double, rank_no int")
+
+
+def _with_features(effects: EffectModel, rows: DataFrame) -> DataFrame:
+    scored = effects.predict(rows, ["movie_ratings", "user_ratings", "release_year", "genre_bits"])
+    named = scored.withColumns({"review_year": review_year(), "baseline": F.col("prediction")})
+    numbers = (F.col(name).cast("double") for name in BASE_FEATURES)
+    return named.select(*rows.columns, "genre_bits", *numbers)

@@ -223,10 +223,11 @@ class Variant:
         return F.when(self.totals.n_ratings > 0, double(self.totals.mu) + b_movie)
 
 
-def fit_together(ratings: DataFrame, variants: Sequence[Variant]) -> list[EffectModel]:
-    """Fit several models with one join and one aggregate of the ratings between them.
+def user_totals(ratings: DataFrame, variants: Sequence[Variant]) -> Lookup:
+    """Per user, the training rows ``n_<i>`` of variant i and their residuals' ``sum_<i>``.
 
-    Their totals must come from the same pass over these ratings.
+    All variants share one join and one aggregate. Their totals must come from the same pass over
+    these ratings.
     """
     movies = variants[0].totals.movies
     if any(variant.totals.movies is not movies for variant in variants):
@@ -237,7 +238,12 @@ def fit_together(ratings: DataFrame, variants: Sequence[Variant]) -> list[Effect
         residual = F.when(variant.trains, F.col("rating") - F.col(f"level_{i}"))
         sums += [F.count(residual).alias(f"n_{i}"), F.sum(residual).alias(f"sum_{i}")]
     per_user = attach(ratings, movies.select(*levels), how="inner").groupBy("user_id").agg(*sums)
-    stored = Lookup.stored(per_user, "user_id")
+    return Lookup.stored(per_user, "user_id")
+
+
+def fit_together(ratings: DataFrame, variants: Sequence[Variant]) -> list[EffectModel]:
+    """Fit several models with one join and one aggregate of the ratings between them."""
+    stored = user_totals(ratings, variants)
 
     def model(i: int, variant: Variant) -> EffectModel:
         users = (

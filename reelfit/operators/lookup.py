@@ -115,7 +115,7 @@ class KeySample:
         run again sends every row where it went before. It is a hash of the row or, since no hash
         parts copies, the row's position after a local sort.
         """
-        spread = _row_hash(facts)
+        spread = row_hash(facts)
         if self.has_hot_rows:
             facts, spread = facts.sortWithinPartitions(spread), index_in_partition()
         numbered = facts.withColumn("salt", spread + F.spark_partition_id())
@@ -192,7 +192,7 @@ def sample_keys(facts: DataFrame, key: str) -> KeySample:
     spark = facts.sparkSession
     n_partitions = shuffle_partitions(spark)
     most_hot_keys = _HOT_KEYS_PER_PARTITION * n_partitions
-    sample = facts.select(F.col(key).alias("hot_key"), _row_hash(facts).alias("row_hash"))
+    sample = facts.select(F.col(key).alias("hot_key"), row_hash(facts).alias("row_hash"))
     # Level 3 is the grand total, 1 a key and 0 a row. Few enough can be hot for all to be taken.
     counts = (
         sample.sample(fraction=_SAMPLED_SHARE, seed=0)
@@ -233,6 +233,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_hash(facts: DataFrame) -> Column:
+    """A hash that differs between different rows, with room left for adding to it."""
+    columns = [
+        F.to_json(facts[f"`{name}`"]) if "map<" in data_type else facts[f"`{name}`"]
+        for name, data_type in facts.dtypes
+        if name == _ROW_ID or _ROW_ID not in facts.columns
+    ]
+    return F.shiftright(F.xxhash64(*columns), 1)
+
+
 def _join_by(
     key: str, joined: DataFrame, lookups: Sequence[Lookup], facts: DataFrame, how: str
 ) -> DataFrame:
@@ -250,16 +260,6 @@ def _join_by(
     return joined
 
 
-def _row_hash(facts: DataFrame) -> Column:
-    """A hash that differs between different rows, with room left for adding to it."""
-    columns = [
-        F.to_json(facts[f"`{name}`"]) if "map<" in data_type else facts[f"`{name}`"]
-        for name, data_type in facts.dtypes
-        if name == _ROW_ID or _ROW_ID not in facts.columns
-    ]
-    return F.shiftright(F.xxhash64(*columns), 1)
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0

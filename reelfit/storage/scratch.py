@@ -31,12 +31,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that Spark's own checkpoints have a place, even if it was named after startup."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark).rstrip('/')}/reelfit/{purpose}-{uuid.uuid4().hex}"

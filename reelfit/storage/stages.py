@@ -66,9 +66,14 @@ class Stages:
         self, name: str, save: Callable[[str, dict[str, str]], Bundle], settings: object = None
     ) -> Bundle:
         """Like ``run``, for a stage that saves itself at the location and with the notes given."""
+        stage, saved = self.within(name).depending_on(settings), self.find(name, settings)
+        return save(stage.folder, {"fingerprint": stage.fingerprint}) if saved is None else saved
+
+    def find(self, name: str, settings: object = None) -> Bundle | None:
+        """The saved tables of a stage, unless they are missing or stale."""
         stage = self.within(name).depending_on(settings)
         saved = find_bundle(self.spark, stage.folder)
-        if saved is not None and saved.notes.get("fingerprint") == stage.fingerprint:
-            _log.info("reusing %s/%s", stage.folder, saved.version)
-            return saved.require_intact()
-        return save(stage.folder, {"fingerprint": stage.fingerprint})
+        if saved is None or saved.notes.get("fingerprint") != stage.fingerprint:
+            return None
+        _log.info("reusing %s/%s", stage.folder, saved.version)
+        return saved.require_intact()

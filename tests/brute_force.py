@@ -170,3 +170,28 @@ def spline_trend(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
     _, beta, covariance = min(map(fit, np.arange(-25, 20, 0.05)), key=lambda found: found[0])
     return grid, shown @ beta, np.sqrt(np.diag(shown @ covariance @ shown.T))
+
+
+def boosted_predictions(bins: np.ndarray, ratings: np.ndarray, settings) -> np.ndarray:
+    """Boosted trees' predictions of their own examples, trying every split row by row."""
+
+    def squared_error(values: np.ndarray) -> float:
+        return ((values - values.mean()) ** 2).sum()
+
+    def tree(bins: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray:
+        best, best_gain = None, max(settings.min_gain * len(residuals) - 1e-9, 1e-9)
+        for column in bins.T if depth else ():
+            for left in (column <= threshold for threshold in np.unique(column)):
+                if min(left.sum(), (~left).sum()) >= settings.min_leaf_rows:
+                    after = squared_error(residuals[left]) + squared_error(residuals[~left])
+                    if (gain := squared_error(residuals) - after) > best_gain:
+                        best, best_gain = left, gain + 1e-9
+        values = np.full(len(residuals), residuals.mean())
+        for side in () if best is None else (best, ~best):
+            values[side] = tree(bins[side], residuals[side], depth - 1)
+        return values
+
+    predictions = tree(bins, ratings, settings.max_depth)
+    for _ in range(settings.n_rounds - 1):
+        predictions += settings.learning_rate * tree(bins, ratings - predictions, settings.max_depth)
+    return predictions

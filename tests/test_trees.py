@@ -11,19 +11,14 @@ from reelfit.concurrency import map_concurrently
 from reelfit.functions.genres import STANDARD_GENRES
 from reelfit.functions.literals import small_table
 from reelfit.functions.metrics import error, rmse
-from reelfit.models.binning import bin_edges, bin_number
-from reelfit.models.boosting import (
-    BoostedModel,
-    TreeSettings,
-    feature_importance,
-    feature_names,
-    fits_at_once,
-    laid_out,
-)
+from reelfit.models import ensembles
+from reelfit.models.binning import bin_edges
+from reelfit.models.boosting import BoostedModel, TreeSettings, feature_importance, feature_names
 from reelfit.models.comparison import ScoringError, score_holdout
 from reelfit.models.effects import Shrinkage
 from reelfit.models.families import BASIC
 from reelfit.models.totals import training_totals
+from reelfit.models.tree_blocks import BLOCK_ROWS, Coding
 from reelfit.operators.features import Catalog
 from reelfit.plans import study, trees
 from reelfit.plans.inputs import Inputs
@@ -54,8 +49,7 @@ def fit(ratings, catalog, settings: TreeSettings) -> BoostedModel:
 def test_neither_the_layout_nor_other_fits_change_the_trees(spark):
     inputs = Inputs(spark, given_data("sf0.1"))
     ratings, catalog = inputs.usable_ratings().where("user_id % 5 = 0"), inputs.catalog()
-    # MLlib would draw its bin edges from a sample of so many examples.
-    assert ratings.select("user_id", "movie_id").distinct().count() > 256**2
+    assert ratings.count() > BLOCK_ROWS
 
     def predictions(n_partitions: int) -> np.ndarray:
         model = fit(ratings.repartition(n_partitions), catalog, TreeSettings(n_rounds=3))
@@ -71,10 +65,11 @@ def test_bins_hold_equal_weight_and_keep_rare_values_apart(spark):
     rows = spark.range(10_000).selectExpr(
         "id / 1000 AS even", "CASE id WHEN 0 THEN 1999D WHEN 1 THEN NULL ELSE 2000 END AS year"
     )
-    edges = bin_edges(rows.selectExpr("*", "IF(even < 5, 3, 1) AS weight"), rows.columns, 5)
-    assert edges["even"] == pytest.approx([5 / 3, 10 / 3, 5], abs=0.01)
-    per_bin = rows.groupBy(bin_number("year", edges["year"])).count()
-    assert_rows(per_bin, [(-1, 1), (0, 1), (1, 9998)])
+    weighted = rows.selectExpr("*", "0 AS fit", "explode(sequence(1, IF(even < 5, 3, 1)))")
+    [edges] = bin_edges(weighted, rows.columns, [5])
+    assert edges[0] == pytest.approx([5 / 3, 10 / 3, 5], abs=0.01)
+    [years] = Coding(edges[1:], []).encode(*rows.selectExpr("0L", "year").toArrow().columns)
+    assert years[:3].tolist() == [1, 0, 2] and np.bincount(years).tolist() == [1, 1, 9998]
 
 
 def test_trees_find_an_interaction_that_effects_cannot(spark):
@@ -93,30 +88,6 @@ def test_learning_rate_and_importance_on_two_independent_steps(spark, tmp_path):
     assert shares["review_year"] == pytest.approx(1 / (1 + 0.5**2 + 0.35**2))
 
 
-def test_merged_repeats_give_the_same_trees_as_single_ratings(spark, odd_data):
-    inputs, settings = Inputs(spark, odd_data), TreeSettings(3, 3, max_bins=2048)
-    ratings = inputs.usable_ratings()
-    model = fit(ratings, inputs.catalog(), settings)
-    assert ratings.select("user_id", "movie_id").distinct().count() < model.n_train
-
-    single = model.examples(ratings).selectExpr("*", "1 AS weight")
-    expected = settings.estimator(model.n_train).fit(single).transform(single)
-    columns = ["row_id", "prediction"]
-    assert_rows(model.predict(ratings).select(columns), rows_of(expected.select(columns)))
-
-
-def test_a_rebuilt_partition_of_examples_has_the_same_order(spark):
-    names = ("user_id", "movie_id", "rated_at", "baseline_bin", "features", "rating", "weight")
-    examples = spark.range(1000).selectExpr("id % 7", "id % 11", "id % 13", "id % 2", *["id"] * 3)
-    first, second = (
-        laid_out(rows.toDF(*names), 3).selectExpr("spark_partition_id()", "*").collect()
-        for rows in (examples, examples.repartition(5))
-    )
-    assert first == second
-    sizes = np.bincount([row[0] for row in first])
-    assert len(sizes) == 3 and max(sizes) < 1.2 * min(sizes)
-
-
 def test_a_holdout_row_without_a_prediction_fails_the_job(spark):
     ratings, catalog = by_years(spark, lambda new, late: 3.0)
     strangers = ratings.withColumn("user_id", ratings.row_id)
@@ -124,12 +95,6 @@ def test_a_holdout_row_without_a_prediction_fails_the_job(spark):
         score_holdout(fit(ratings, catalog, FEW), strangers)
 
 
-def test_large_fits_run_one_at_a_time(spark):
-    assert fits_at_once(spark, 1000, 18) == 18
-    assert fits_at_once(spark, 1000, 27) == 14
-    assert fits_at_once(spark, 10**12, 18) == 1
-
-
 @pytest.mark.parametrize(
     "job, effect_genres, lambda_movie, n_features",
     [
@@ -141,8 +106,8 @@ def test_large_fits_run_one_at_a_time(spark):
 def test_each_family_builds_on_its_own_effects(
     spark, odd_data, shared_output, monkeypatch, job, effect_genres, lambda_movie, n_features
 ):
-    # Nobody asked for a curve, so none may be computed.
-    monkeypatch.setattr(BoostedModel, "rmse_per_round", None)
+    n_scored, score = [], ensembles.rmse_per_round
+    monkeypatch.setattr(ensembles, "rmse_per_round", lambda *a: n_scored.extend(a[2]) or score(*a))
     scores = job(spark, odd_data, shared_output, FEW)
     expected = [
         (no, sum(~pair.is_test), sum(pair.is_test), n_features, baseline(lambda_movie, 5.3))
@@ -150,6 +115,8 @@ def test_each_family_builds_on_its_own_effects(
         for baseline in [brute_force.additive_rmse(pair, effect_genres)]
     ]
     assert_rows(scores.drop("rmse"), expected)
+    # Nobody asked for a curve, so no training row may be scored.
+    assert n_scored == [row[2] for row in expected]
     assert all(0.8 < row.rmse / row.baseline_rmse < 1.25 for row in scores.collect())
 
 
@@ -174,7 +141,7 @@ def test_grid_search_marks_the_best_and_restarts_without_fitting(
     assert [row for row in rows if row[6]] == [min(rows, key=lambda row: row[5])]
     assert np.ptp([row[3] for row in rows]) < 1e-12
     assert all(longer[4] <= shorter[4] for shorter, longer in zip(rows[:4], rows[4:]))
-    monkeypatch.setattr(BoostedModel, "fit", None)
+    monkeypatch.setattr(ensembles, "boost", None)
     assert_rows(trees.boosted_grid_search(spark, odd_data, shared_output, (1, 2)), rows)
 
 
