@@ -5,9 +5,10 @@
     <location>/v000002/<name>/part-*.parquet
     <location>/v000002/_manifest.json
 
-Every save goes to a new version folder and ends by writing its manifest. Readers take the newest
-version that has one, so a save that stops halfway leaves the previous results readable, and a job
-may read a bundle while it writes the next version. A location takes one writer at a time.
+Every save claims a new version (see ``versions``) and ends by writing its manifest. Readers take the
+newest version that has one, so a save that stops halfway leaves the previous results readable, and
+a job may read a bundle while it writes the next version. Saves that race never share a folder: the
+one that began last wins as a whole, and an append that would lose another's rows is refused.
 
 Once the manifest is in place, the versions that it supersedes are removed if this run saved them.
 Those of earlier runs are never touched; readers just no longer see them.
@@ -22,19 +23,19 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import takewhile
 from typing import Any
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelfit.concurrency import map_concurrently
 from reelfit.storage import files
+from reelfit.storage.versions import Versions, number_of
 
 _log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
-_VERSION_FOLDER = re.compile(r"v[0-9]{6,}")
 _RESULT_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 # The versions that this run has saved and not yet removed, by location and name.
@@ -42,12 +43,12 @@ _own_versions: dict[str, dict[str, Bundle]] = defaultdict(dict)
 
 
 class BundleError(RuntimeError):
-    """A bundle is missing, or some of its files are."""
+    """A bundle or some of its files are missing, or an append has met another writer."""
 
 
 @dataclass(frozen=True, eq=False)
 class Bundle(Mapping[str, DataFrame]):
-    """One saved version: its tables by name, plus fitted MLlib models and JSON notes.
+    """One saved version: its tables by name, and JSON notes.
 
     Only the run that saved the version holds its ``own_folder``, and so can remove it.
     """
@@ -74,7 +75,7 @@ class Bundle(Mapping[str, DataFrame]):
         return self.manifest["notes"]
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table or model: one, and one more for each append."""
+        """The folders that hold a table: one, and one more for each append."""
         return [f"{self.location}/{version}/{name}" for version in self.manifest["bytes"][name]]
 
     def versions_in_use(self) -> set[str]:
@@ -99,13 +100,14 @@ class Bundle(Mapping[str, DataFrame]):
         return replace(self, manifest={**self.manifest, **entries})
 
     def remove_superseded(self) -> None:
-        """Remove the versions that this run saved here and that this bundle has no use for."""
+        """Remove the earlier versions that this run saved here and this bundle has no use for."""
         own = _own_versions[files.qualified(self.spark, self.location)]
-        for version in own.keys() - self.versions_in_use():
-            saved, found = own.pop(version), _read_version(self.spark, self.location, version)
-            # Had the location been cleared in between, the name could now be another run's.
-            if found is not None and found.manifest.get("save_id") == saved.manifest["save_id"]:
-                saved.own_folder.remove()
+        for version in set(own) - self.versions_in_use():
+            if number_of(version) < number_of(self.version) and version in own:
+                saved, found = own.pop(version), _read_version(self.spark, self.location, version)
+                # Had the location been cleared in between, the name could now be another run's.
+                if found is not None and found.manifest.get("save_id") == saved.manifest["save_id"]:
+                    saved.own_folder.remove()
 
     def require_intact(self) -> Bundle:
         """This bundle, if every folder still has the size with which it was saved."""
@@ -119,43 +121,38 @@ class Bundle(Mapping[str, DataFrame]):
 def save_bundle(
     spark: SparkSession,
     location: str,
-    results: Mapping[str, DataFrame | MLWritable],
+    results: Mapping[str, DataFrame],
     *,
     notes: Mapping[str, Any] | None = None,
     append_to: Bundle | None = None,
     check: Callable[[Bundle], None] | None = None,
     keep_superseded: bool = False,
 ) -> Bundle:
-    """Save named tables and models as the new content of ``location``, creating it if need be.
+    """Save named tables as the new content of ``location``, creating it if need be.
 
-    With ``append_to``, an earlier version at this location, its rows stay part of the tables
+    With ``append_to``, the current version at this location, its rows stay part of the tables
     without being copied. ``check`` sees the written results first; if it raises, readers never do.
     Tables read from a superseded version stop working, unless it is kept by ``keep_superseded``.
     """
     for name in results:
         if not _RESULT_NAME.fullmatch(name):
             raise ValueError(f"{name!r} cannot name a result")
-    taken = _versions(spark, location)
-    version = f"v{int(taken[0][1:]) + 1 if taken else 1:06d}"
     earlier = append_to.manifest if append_to is not None else {"schemas": {}, "bytes": {}}
     schemas, sizes = dict(earlier["schemas"]), dict(earlier["bytes"])
 
     def write(name: str) -> int | None:
         result, folder = results[name], f"{own_folder.path}/{name}"
-        if isinstance(result, DataFrame):
-            result.write.parquet(folder)
-        else:
-            result.save(folder)
+        result.write.parquet(folder)
         return files.size_in_bytes(spark, folder)
 
     for name, result in results.items():
         if name in schemas and dict(append_to[name].dtypes) != dict(result.dtypes):
             raise ValueError(f"rows appended to {name!r} must have its columns")
-        if isinstance(result, DataFrame):
-            schemas.setdefault(name, result.schema.jsonValue())
+        schemas.setdefault(name, result.schema.jsonValue())
 
     manifest = {"schemas": schemas, "bytes": sizes, "notes": dict(notes or {})}
     manifest["save_id"] = uuid.uuid4().hex
+    version = Versions(spark, location).claim()
     own_folder = files.OwnFolder(spark, f"{location}/{version}")
     bundle = Bundle(spark, location, version, manifest, own_folder)
     try:
@@ -163,10 +160,14 @@ def save_bundle(
             sizes[name] = {**sizes.get(name, {}), version: size}
         if check is not None:
             check(bundle)
+        _require_no_rival(bundle, append_to)
+        files.create_text(spark, f"{location}/{version}/{_MANIFEST}", json.dumps(manifest))
+        # Of two appends that finish at the same moment, at least one now sees the other.
+        _require_no_rival(bundle, append_to)
     except Exception:
         own_folder.remove()
         raise
-    files.create_text(spark, f"{location}/{version}/{_MANIFEST}", json.dumps(manifest))
+    Versions(spark, location).point_to(version)
     _log.info("saved %s in %s/%s", ", ".join(results), location, version)
     _own_versions[files.qualified(spark, location)][version] = bundle
     if not keep_superseded:
@@ -176,7 +177,8 @@ def save_bundle(
 
 def find_bundle(spark: SparkSession, location: str) -> Bundle | None:
     """The newest finished version at ``location``, or None if no save has finished there."""
-    found = (_read_version(spark, location, version) for version in _versions(spark, location))
+    begun = Versions(spark, location).newest_first()
+    found = (_read_version(spark, location, version) for version in begun)
     return next((bundle for bundle in found if bundle is not None), None)
 
 
@@ -189,13 +191,15 @@ def load_bundle(spark: SparkSession, location: str) -> Bundle:
 
 
 def _read_version(spark: SparkSession, location: str, version: str) -> Bundle | None:
-    manifest = f"{location}/{version}/{_MANIFEST}"
-    if not files.exists(spark, manifest):
-        return None
-    return Bundle(spark, location, version, json.loads(files.read_text(spark, manifest)))
-
-
-def _versions(spark: SparkSession, location: str) -> list[str]:
-    """All version folders, finished or not, newest first."""
-    names = filter(_VERSION_FOLDER.fullmatch, files.list_names(spark, location))
-    return sorted(names, key=lambda name: int(name[1:]), reverse=True)
+    manifest = files.read_text_if_present(spark, f"{location}/{version}/{_MANIFEST}")
+    return None if manifest is None else Bundle(spark, location, version, json.loads(manifest))
+
+
+def _require_no_rival(new: Bundle, base: Bundle | None) -> None:
+    """Raise ``BundleError`` if another save has finished since the one that is appended to."""
+    if base is None:
+        return
+    begun = Versions(new.spark, new.location).newest_first()
+    for version in takewhile(lambda name: number_of(name) > number_of(base.version), begun):
+        if version != new.version and _read_version(new.spark, new.location, version) is not None:
+            raise BundleError(f"{new.location} has changed since {base.version}; append again")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -50,17 +52,67 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_text_if_present(spark: SparkSession, path: str) -> str | None:
+    """Like ``read_text``, but None for a file that is missing or is removed meanwhile."""
+    try:
+        return read_text(spark, path) if exists(spark, path) else None
+    except Py4JJavaError:
+        if exists(spark, path):
+            raise
+        return None
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     file_system, target = _resolve(spark, path)
     draft = target.suffix(".draft")
-    stream = file_system.create(draft, False)
+    _write(file_system.create(draft, False), text)
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(f"{path} was written by another run")
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small UTF-8 file new content. A reader may catch it half written."""
+    file_system, target = _resolve(spark, path)
+    _write(file_system.create(target, True), text)
+
+
+def _write(stream: Any, text: str) -> None:
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"{path} was written by another run")
+
+
+class OwnMarker:
+    """A small file that exactly one of any number of racing writers creates.
+
+    The others get a ``FileExistsError``. That takes a file system which can create a file only if
+    it is absent: local and network disks, HDFS, and object stores with conditional writes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path, self._token = spark, path, uuid.uuid4().hex
+        file_system, target = _resolve(spark, path)
+        file_system.mkdirs(target.getParent())
+        folder = file_system.resolvePath(target.getParent()).toUri()
+        if folder.getScheme() == "file":
+            # On a disk Hadoop would look and then create, and two writers could both succeed.
+            with open(f"{folder.getPath()}/{target.getName()}", "x") as marker:
+                marker.write(self._token)
+            return
+        try:
+            _write(file_system.create(target, False), self._token)
+        except Py4JJavaError as error:
+            if file_system.exists(target):
+                raise FileExistsError(f"{path} was made by another run") from error
+            raise
+
+    def remove(self) -> None:
+        """Remove the file, unless another run's has taken its place."""
+        if read_text_if_present(self._spark, self._path) == self._token:
+            file_system, target = _resolve(self._spark, self._path)
+            file_system.delete(target, False)
 
 
 class OwnFolder:

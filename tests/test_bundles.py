@@ -40,7 +40,7 @@ def test_saving_again_replaces_the_bundle_as_a_whole(spark, location):
     restored = load_bundle(spark, location)
     assert list(restored) == ["kept"]
     assert_rows(restored["kept"], [(10,), (11,)])
-    assert [path.name for path in Path(location).iterdir()] == [restored.version]
+    assert [path.name for path in Path(location).glob("[!_.]*")] == [restored.version]
     assert not list(Path(location).rglob("dropped"))
 
 
@@ -113,7 +113,8 @@ def test_only_a_folder_that_this_run_made_can_be_removed(spark, tmp_path, locati
     shutil.copytree(earlier.location, location)
     assert load_bundle(spark, location).own_folder is None
     later = save_bundle(spark, location, {"rows": spark.range(2)})
-    assert {path.name for path in Path(location).iterdir()} == {earlier.version, later.version}
+    folders = {path.name for path in Path(location).glob("[!_.]*")}
+    assert folders == {earlier.version, later.version}
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
