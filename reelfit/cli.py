@@ -64,6 +64,7 @@ _SUPPLIED_BY = {
     "model_dir": "--saved-model",
     "model": "--model",
     "lambdas": "--lambdas",
+    "stop_after": "--stop-after",
     "trees": "tree settings",
     "members": "archive members",
 }
@@ -105,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--saved-model", dest="model_dir", help="saved final model to score with")
     run.add_argument("--model", help="additive_ or boosted_, then basic, two_genre or all_genre")
     run.add_argument("--lambdas", type=_lambdas, help="MOVIE,USER or where tuned ones are saved")
+    run.add_argument("--stop-after", type=int, help="the round after which a first run stops")
     boosting = run.add_argument_group("tree settings")
     for name, option in _TREE_OPTIONS.items():
         default = getattr(TreeSettings, name)

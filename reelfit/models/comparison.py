@@ -18,6 +18,7 @@ from reelfit.models.effects import EffectModel, Shrinkage
 from reelfit.models.experiment import Experiment, across_splits
 from reelfit.models.families import Family, shrinkage_per_family, study_families
 from reelfit.models.grid import AdditiveScorer
+from reelfit.models.resumable import Progress
 from reelfit.models.search import tune_additive
 from reelfit.models.totals import training_totals
 from reelfit.models.trials import Trial, score_trials
@@ -130,9 +131,13 @@ class Choice:
     family: Family
     trees: TreeSettings | None
 
-    def fit(self, ratings: DataFrame, catalog: Catalog) -> BoostedModel:
-        """Fit it on usable ratings."""
+    def fit(
+        self, ratings: DataFrame, catalog: Catalog, progress: Progress | None = None
+    ) -> BoostedModel:
+        """Fit it on usable ratings. With ``progress``, its trees survive a stop."""
         family, totals = self.family, training_totals(ratings, catalog)
+        if self.trees is not None and progress is not None:
+            return progress.fit(ratings, totals, family, self.trees)
         if self.trees is not None:
             return BoostedModel.fit(ratings, totals, family, family.preset, self.trees)
         effects = EffectModel.from_totals(ratings, totals, family.preset, family.genres)

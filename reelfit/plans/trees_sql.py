@@ -14,3 +14,5 @@ HOLDOUT_BASELINE = f"""
 SELECT count(*) FILTER (NOT is_test) AS n_train, count(*) FILTER (is_test) AS n_test,
     sqrt(avg(pow(baseline - rating, 2)) FILTER (is_test)) AS baseline_rmse
 FROM ({TREE_FEATURE_TABLE})"""
+
+HOLDOUT_BASELINES = f"SELECT row_id, rating, baseline FROM ({TREE_FEATURE_TABLE}) WHERE is_test"

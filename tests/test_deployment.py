@@ -41,6 +41,18 @@ def test_the_best_model_is_refitted_and_scores_in_a_later_run(
     assert scored.where("prediction = baseline").count() > 200
 
 
+def test_the_real_comparison_chooses_the_leaderboards_best(spark, odd_data, tmp_path):
+    rows = deployment.chosen_model_run(spark, odd_data, str(tmp_path), FEW).collect()
+    leaderboard = load_bundle(spark, str(tmp_path / "scores"))["leaderboard"]
+    assert_rows(leaderboard.select(*rows[0].__fields__[:4]), [row[:4] for row in rows])
+    best, *others = sorted(rows, key=lambda row: (round(row.lambda_score, 12), row.model))
+    assert [row[4:] for row in others] == [(False, *[None] * 4)] * 11
+    model, lambdas = best.model.removeprefix("reg_"), Shrinkage(*best[1:3])
+    settings = FEW if "boosted" in model else TreeSettings()
+    alone = trees.final_holdout_rmse(spark, odd_data, None, settings, lambdas, model).first()
+    assert best.is_chosen and best[5:] == pytest.approx(alone[2:])
+
+
 def test_a_callers_model_replaces_the_comparison(spark, odd_data):
     options = {"trees": FEW, "model": "boosted_two_genre", "lambdas": Shrinkage(-0.5, 2)}
     [row] = deployment.chosen_model_run(spark, odd_data, **options).collect()
