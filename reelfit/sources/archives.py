@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ordering import number_rows
 from reelfit.sources import unzip
+from reelfit.sources.chunks import read_chunks
+from reelfit.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(unzip)
 
@@ -22,6 +24,9 @@ ZIP_FILES = "*.[zZ][iI][pP]"
 INLINE_BYTES_SETTING = "spark.reelfit.maxInlineArchiveBytes"
 _DEFAULT_INLINE_BYTES = 128 << 20
 
+# The records that end an archive, with the longest possible comment, lie in so many last bytes.
+_END_BYTES = 1 << 17
+
 _UNZIPPED = """archive_id bigint, file_name string, damage string, n_members int,
     n_lines array<bigint>, member string, first_line_no bigint, text string"""
 
@@ -37,22 +42,25 @@ class Members:
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``archive_id``, ``file_name`` and ``zip_bytes`` of the ``*.zip`` files under a folder.
 
-    Archives are numbered from 1 in the order of their paths. A file too large to hold in a row has
-    a ``zip_uri`` instead of its bytes, and its task streams it from there through PyArrow.
+    Archives are numbered from 1 in the order of their paths. A file too large to hold in one row
+    comes in many, each with the ``zip_offset`` of its bytes and the file's ``zip_length``. Spark
+    passes over files of zero bytes, so those get no row.
     """
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter=ZIP_FILES, recursiveFileLookup=True
-    )
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    files = reader.load(folder, "binaryFile", pathGlobFilter=ZIP_FILES, recursiveFileLookup=True)
     if files.isEmpty():
         raise FileNotFoundError(f"no zip files under {folder}")
-    ids = Lookup(number_rows(files.select("path"), ["path"], "archive_id"), "path")
-    limit = int(spark.conf.get(INLINE_BYTES_SETTING, str(_DEFAULT_INLINE_BYTES)))
-    is_small = F.col("length") <= limit
-    small = files.where(is_small).selectExpr("path", "content AS zip_bytes")
-    large = files.where(~is_small).selectExpr("path", "_metadata.file_path AS zip_uri")
-    both = attach(small.unionByName(large, allowMissingColumns=True), ids)
+    files = files.selectExpr("_metadata.file_path AS uri", "path", "length", "content")
+    numbered = number_rows(files.select("uri", "path", "length"), ["path"], "archive_id")
     file_name = F.substring_index("path", "/", -1).alias("file_name")
-    return both.select("archive_id", file_name, "zip_bytes", "zip_uri")
+    names = Lookup(numbered.select("uri", "archive_id", file_name), "uri")
+    limit = int(spark.conf.get(INLINE_BYTES_SETTING, str(_DEFAULT_INLINE_BYTES)))
+    rows = files.where(F.col("length") <= limit).selectExpr("uri", "content AS zip_bytes")
+    if not numbered.where(F.col("length") > limit).isEmpty():
+        chunks = read_chunks(spark, folder, ZIP_FILES, limit + 1)
+        large = chunks.toDF("uri", "zip_length", "zip_offset", "zip_bytes")
+        rows = rows.unionByName(large, allowMissingColumns=True)
+    return attach(rows, names).select("archive_id", "file_name", *rows.columns[1:])
 
 
 def check_archives(archives: DataFrame, members: Members = Members()) -> DataFrame:
@@ -90,11 +98,33 @@ def archive_lines(archives: DataFrame, members: Members = Members()) -> DataFram
 
 def _unzip(archives: DataFrame, members: Members, with_text: bool) -> DataFrame:
     schema = StructType.fromDDL(_UNZIPPED)
-    read = partial(
-        unzip.unzip_batches,
-        members=astuple(members),
-        with_text=with_text,
-        schema=to_arrow_schema(schema),
+    options = dict(members=astuple(members), with_text=with_text, schema=to_arrow_schema(schema))
+    has_chunks = "zip_offset" in archives.columns
+    whole = archives.where("zip_offset IS NULL") if has_chunks else archives
+    rows = whole.select("archive_id", "file_name", "zip_bytes").mapInArrow(
+        partial(unzip.unzip_batches, **options), schema
+    )
+    if not has_chunks:
+        return rows
+    chunks = _directory_first(archives.where("zip_offset IS NOT NULL"))
+    passed = materialize(chunks.mapInArrow(partial(unzip.unzip_chunks, **options), schema))
+    damaged = Lookup(passed.where("damage IS NOT NULL").select("archive_id"), "archive_id")
+    sound_text = attach(passed.where("text IS NOT NULL"), damaged, how="left_anti")
+    return rows.union(passed.where("text IS NULL")).union(sound_text)
+
+
+def _directory_first(chunks: DataFrame) -> DataFrame:
+    """Each archive's chunks in the order in which a zip reader asks for them."""
+    end = F.col("zip_offset") + F.length("zip_bytes")
+    starts = (
+        chunks.where(end > F.col("zip_length") - _END_BYTES)
+        .groupBy("archive_id")
+        .applyInArrow(unzip.find_directory, "archive_id bigint, directory_start bigint")
+    )
+    is_directory = (end > F.col("directory_start")).alias("is_directory")
+    return (
+        attach(chunks, Lookup.stored(starts, "archive_id"))
+        .select("archive_id", "file_name", is_directory, "zip_offset", "zip_bytes")
+        .repartition("archive_id")
+        .sortWithinPartitions("archive_id", F.desc("is_directory"), "zip_offset")
     )
-    uri = F.col("zip_uri") if "zip_uri" in archives.columns else F.lit(None).cast("string")
-    return archives.select("archive_id", "file_name", "zip_bytes", uri).mapInArrow(read, schema)

@@ -1,80 +1,184 @@
 """Opening zip archives, in Python on the executors.
 
-Large members are decompressed piece by piece, so memory doesn't grow with their size. Lines are
-neither split nor parsed here; Spark does that. The module imports nothing from this package, so
-that it can travel with the tasks to executors where the package isn't installed.
+Spark hands over the bytes, whole or in chunks. No file is opened here, so whatever is wrong with
+them is damage and never a passing fault. Large members are decompressed piece by piece, so memory
+doesn't grow with their size. Lines are neither split nor parsed here; Spark does that. The module
+imports nothing from this package, so that it can travel with the tasks to executors where the
+package isn't installed.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain, groupby
+from operator import attrgetter, itemgetter
 from typing import IO, Any
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
 _BLOCK_BYTES = 1 << 20
-_BATCH_CHARACTERS = 16 << 20
+_BATCH_CHARACTERS, _BATCH_ROWS = 16 << 20, 10_000
 
 # A wanted member up to this size is held between its check and its use, not decompressed again.
 _HELD_BYTES = 16 << 20
 
 _Opener = Callable[[], IO[bytes]]
+_Row = dict[str, Any]
+
+
+class ReadError(Exception):
+    """The bytes at an offset, its only argument, didn't arrive. That is no fault of the archive."""
 
 
 def unzip_batches(
     batches: Iterable[pa.RecordBatch], members: Sequence[str], with_text: bool, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Per archive a summary row and, if it is sound and text is wanted, blocks of whole lines."""
-    for batch in batches:
-        rows, size = [], 0
-        for archive_id, file_name, content, uri in zip(*batch.columns):
-            place = {"archive_id": archive_id.as_py(), "file_name": file_name.as_py()}
-            for row in _read_archive(uri.as_py() or content.as_py(), members, with_text):
-                rows.append(place | row)
-                size += len(row.get("text", ""))
-                if size >= _BATCH_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _read_archive(
-    content: bytes | str | None, members: Sequence[str], with_text: bool
-) -> Iterator[dict[str, Any]]:
+    rows = (
+        {"archive_id": archive_id, "file_name": file_name} | row
+        for archive_id, file_name, content in _rows_of(batches)
+        for row in _or_damage(_read_whole(content, members, with_text))
+    )
+    return _in_batches(rows, schema)
+
+
+def unzip_chunks(
+    batches: Iterable[pa.RecordBatch], members: Sequence[str], with_text: bool, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """``unzip_batches`` for archives in chunks: first those of the directory, then all the others.
+
+    They pass by only once, so the blocks that precede a row of damage must be thrown away.
+    """
+    rows = (
+        {"archive_id": archive_id, "file_name": file_name} | row
+        for (archive_id, file_name), chunks in groupby(_rows_of(batches), itemgetter(0, 1))
+        for row in _or_damage(_read_passing(_directory_first(chunks), members, with_text))
+    )
+    return _in_batches(rows, schema)
+
+
+def find_directory(last_chunks: pa.Table) -> pa.Table:
+    """From an archive's last chunks, an offset that is at or before the start of its directory."""
+    chunks = last_chunks.sort_by("zip_offset")
+    start = chunks["zip_offset"][0].as_py()
+    try:
+        zipfile.ZipFile(_PassingFile((start, b"".join(chunks["zip_bytes"].to_pylist())), iter(())))
+    except ReadError as missing:
+        [start] = missing.args
+    except MemoryError:
+        raise
+    except Exception:
+        # The damage shows again, and is reported, when the archive is read.
+        pass
+    return pa.table({"archive_id": chunks["archive_id"][:1], "directory_start": [start]})
+
+
+class _PassingFile(io.RawIOBase):
+    """A file whose ``end`` is held, and whose other chunks go by in order. Each has its offset."""
+
+    def __init__(self, end: tuple[int, bytes], others: Iterator[tuple[int, bytes]]) -> None:
+        self._end, self._others, self._current = end, others, (0, b"")
+        self._size, self._position = end[0] + len(end[1]), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if offset < 0 and whence == io.SEEK_SET:
+            raise ValueError(f"negative seek value {offset}")
+        self._position = max((0, self._position, self._size)[whence] + offset, 0)
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        stop, pieces = self._size if size < 0 else min(self._position + size, self._size), []
+        while self._position < stop:
+            start, content = self._chunk_at(self._position)
+            pieces.append(content[self._position - start : stop - start])
+            self._position += len(pieces[-1])
+        return b"".join(pieces)
+
+    def _chunk_at(self, position: int) -> tuple[int, bytes]:
+        if position >= self._end[0]:
+            return self._end
+        if position < self._current[0]:
+            raise zipfile.BadZipFile("members overlap")
+        while position >= self._current[0] + len(self._current[1]):
+            try:
+                self._current = next(self._others)
+            except Exception as error:
+                raise ReadError(position) from error
+            if position < self._current[0]:
+                raise ReadError(position)
+        return self._current
+
+
+def _directory_first(chunks: Iterator[list]) -> _PassingFile:
+    held, others = [], iter(())
+    for *_, is_directory, offset, content in chunks:
+        if not is_directory:
+            others = chain([(offset, content)], map(itemgetter(-2, -1), chunks))
+            break
+        held.append((offset, content))
+    return _PassingFile((held[0][0], b"".join(content for _, content in held)), others)
+
+
+def _read_whole(content: bytes | None, members: Sequence[str], with_text: bool) -> Iterator[_Row]:
     if content is None:
         yield {"damage": "no content"}
         return
     wanted, openers, n_lines = members if with_text else (), {}, {}
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    entries = [entry for entry in archive.infolist() if not entry.is_dir()]
     # Every member is read to its checksum first: a damaged archive must not give half its lines.
+    for entry in entries:
+        openers[entry.filename] = _opener(archive, entry, entry.filename in wanted)
+        n_lines[entry.filename] = _count_lines(openers[entry.filename])
+    yield {"n_members": len(entries), "n_lines": [n_lines.get(member) for member in members]}
+    for member in wanted:
+        if member in openers:
+            yield from _blocks(openers[member], member)
+
+
+def _read_passing(file: _PassingFile, members: Sequence[str], with_text: bool) -> Iterator[_Row]:
+    archive, n_lines = zipfile.ZipFile(file), {}
+    entries = [entry for entry in archive.infolist() if not entry.is_dir()]
+    by_name = {entry.filename: entry for entry in entries}
+    named = [by_name.get(member) for member in members]
+    for entry in sorted(entries, key=attrgetter("header_offset")):
+        if with_text and entry in named:
+            n_lines[entry] = yield from _blocks(partial(archive.open, entry), entry.filename)
+        else:
+            n_lines[entry] = _count_lines(partial(archive.open, entry))
+    yield {"n_members": len(entries), "n_lines": [n_lines.get(entry) for entry in named]}
+
+
+def _or_damage(rows: Iterator[_Row]) -> Iterator[_Row]:
     try:
-        archive = zipfile.ZipFile(_open(content))
-        entries = [entry for entry in archive.infolist() if not entry.is_dir()]
-        for entry in entries:
-            openers[entry.filename] = _opener(archive, entry, entry.filename in wanted)
-            n_lines[entry.filename] = _count_lines(openers[entry.filename])
-    except MemoryError:
+        yield from rows
+    except (MemoryError, ReadError):
         raise
     except Exception as error:
         # The zip reader and its codecs signal bad bytes with a dozen unrelated exception types.
         yield {"damage": f"{type(error).__name__}: {error}"}
-        return
-    yield {"n_members": len(entries), "n_lines": [n_lines.get(member) for member in members]}
-    for member in wanted:
-        if member in openers:
-            yield from _blocks(openers[member], member)
 
 
-def _open(content: bytes | str) -> io.BytesIO | pa.NativeFile:
-    """An archive's bytes, or the file at its URI, of which only the parts in use are fetched."""
-    if isinstance(content, bytes):
-        return io.BytesIO(content)
-    file_system, path = FileSystem.from_uri(content)
-    return file_system.open_input_file(path)
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
+def _in_batches(rows: Iterable[_Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("text", ""))
+        if size >= _BATCH_CHARACTERS or len(held) >= _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
 
 
 def _opener(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, is_wanted: bool) -> _Opener:
@@ -93,10 +197,12 @@ def _count_lines(open_member: _Opener) -> int:
     return n_line_feeds + ends_open
 
 
-def _blocks(open_member: _Opener, member: str) -> Iterator[dict[str, Any]]:
-    first_line_no = 1
+def _blocks(open_member: _Opener, member: str) -> Generator[_Row, None, int]:
+    """Yields a member's text in blocks of whole lines, and returns how many lines it has."""
+    n_lines = 0
     with open_member() as stream:
         while block := stream.read(_BLOCK_BYTES) + stream.readline():
             text = block.removesuffix(b"\n").decode("utf-8", "replace")
-            yield {"member": member, "first_line_no": first_line_no, "text": text}
-            first_line_no += block.count(b"\n")
+            yield {"member": member, "first_line_no": n_lines + 1, "text": text}
+            n_lines += text.count("\n") + 1
+    return n_lines

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from reelfit.operators.lookup import BROADCAST_LIMIT_SETTING
@@ -41,3 +43,12 @@ def odd_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """``tmp_path`` under a URI that only Hadoop can open."""
+    table = f"store{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/data"

@@ -20,7 +20,7 @@ def zipped(**members: str) -> bytes:
 
 
 def unzipped(content: bytes, *members: str) -> list[dict]:
-    batch = pa.record_batch({"id": [1], "name": ["a.zip"], "content": [content], "uri": [None]})
+    batch = pa.record_batch({"id": [1], "name": ["a.zip"], "content": [content]})
     return pa.Table.from_batches(unzip.unzip_batches([batch], members, True, SCHEMA)).to_pylist()
 
 
@@ -47,3 +47,54 @@ def test_a_bad_checksum_gives_no_lines(monkeypatch, held_bytes):
     content = zipped(sound="fine", lines="one\ntwo").replace(b"two", b"ten")
     [row] = unzipped(content, "sound", "lines")
     assert "CRC" in row["damage"]
+
+
+def in_chunks(content: bytes, size: int) -> list[pa.RecordBatch]:
+    """An archive as it reaches a task in chunks: those of its directory first."""
+    offsets = range(0, len(content), size)
+    pieces = [content[offset : offset + size] for offset in offsets]
+    chunks = pa.table({"archive_id": [1] * len(pieces), "zip_offset": offsets, "zip_bytes": pieces})
+    start = unzip.find_directory(chunks[-100 // size :])["directory_start"][0].as_py()
+    rows = [(1, "a.zip", at + len(piece) > start, at, piece) for at, piece in zip(offsets, pieces)]
+    ordered = sorted(rows, key=lambda row: not row[2])
+    return [pa.record_batch([[value] for value in row], list("abcde")) for row in ordered]
+
+
+def passed(chunks, *members: str) -> list[dict]:
+    return pa.Table.from_batches(unzip.unzip_chunks(chunks, members, True, SCHEMA)).to_pylist()
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+@pytest.mark.parametrize("size", [1, 7, 5000])
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_chunks_give_the_rows_of_the_whole_archive(size, method):
+    content = io.BytesIO(b"a program that unpacks the rest")
+    with zipfile.ZipFile(content, "a", method) as archive:
+        for name, text in [("b", "old"), ("dir/", ""), ("a", "1\n2\r\n\n"), ("b", "x\ny"), ("c", "")]:
+            archive.writestr(name, text)
+    members = ("a", "b", "c", "missing")
+    whole = unzipped(content.getvalue(), *members)
+    assert whole[0]["n_lines"] == [3, 2, 0, None]
+    assert passed(in_chunks(content.getvalue(), size), *members) == [*whole[1:], whole[0]]
+
+
+def test_any_damaged_byte_is_judged_alike_in_chunks():
+    sound = zipped(lines="one\ntwo", other="unused")
+    # The damage is made up for the test.
+    for place in range(len(sound)):
+        for content in (sound[: place + 1], sound[:place] + b"\xa5" + sound[place + 1 :]):
+            whole, *_ = unzipped(content, "lines")
+            *_, summary = passed(in_chunks(content, 16), "lines")
+            assert summary["n_lines"] == whole["n_lines"]
+
+
+def test_bytes_that_fail_to_arrive_are_no_damage():
+    chunks = in_chunks(zipped(lines="one\ntwo" * 100), 16)
+
+    def failing():
+        yield from chunks[:-9]
+        raise ConnectionResetError
+
+    for source in (failing(), chunks[:-9], chunks[:-9] + chunks[-8:]):
+        with pytest.raises(unzip.ReadError):
+            passed(source, "lines")
