@@ -24,7 +24,7 @@ from reelfit.functions.literals import double
 from reelfit.models.genre_effects import GenreEffect, GenreEffects, fit_genre_effects
 from reelfit.models.totals import TrainingTotals, training_totals
 from reelfit.operators.features import Catalog
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.lookup import Lookup, attach, layout_columns
 from reelfit.storage.bundles import Bundle, save_bundle
 
 
@@ -84,7 +84,7 @@ def user_effect(shrinkage: float) -> Column:
 
 def fit_user_effects(ratings: DataFrame, movies: MovieEffects, shrinkage: float) -> DataFrame:
     """``user_ratings``, ``residual_sum`` and ``b_user`` per user, over movies with an effect."""
-    rows = ratings.select("user_id", "movie_id", "rating")
+    rows = ratings.select("user_id", "movie_id", "rating", *layout_columns(ratings))
     return (
         attach(rows, movies.lookup.select("b_movie"), how="inner")
         .groupBy("user_id")

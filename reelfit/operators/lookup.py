@@ -2,11 +2,13 @@
 
 A table whose measured size is under the broadcast limit is broadcast. If it is larger but the rows
 that need it are few, it is first cut down to their keys. Otherwise it is joined by a shuffle in
-which the frequent keys, null among them, are salted across many tasks.
+which the frequent keys, null among them, are salted across many tasks. Rows that were stored
+in that layout (see ``laid_out_by``) stay where they are, and only the table moves.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from reelfit.functions.literals import literal_table
 from reelfit.operators.ordering import index_in_partition
+from reelfit.storage.buckets import Buckets
 from reelfit.storage.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.reelfit.maxBroadcastBytes"
@@ -36,6 +39,9 @@ _FEWEST_ROWS_PER_SALT = 50
 # A column that tells the rows of a table apart, so that the others needn't be read for a salt.
 _ROW_ID = "row_id"
 
+# The metadata by which a stored salt column says which keys it divides.
+_LAYOUT = "reelfit.layout"
+
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
@@ -74,7 +80,7 @@ class Lookup:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is proven small enough to send to every executor."""
-        limit = _broadcast_limit(self.table.sparkSession)
+        limit = broadcast_limit(self.table.sparkSession)
         return limit > 0 and self.size_in_bytes <= limit
 
     @property
@@ -85,7 +91,7 @@ class Lookup:
         must be under the broadcast limit. Keys are unique, which makes the shares even.
         """
         spark = self.table.sparkSession
-        room = _broadcast_limit(spark) * shuffle_partitions(spark)
+        room = broadcast_limit(spark) * shuffle_partitions(spark)
         return "shuffle_hash" if room > 0 and self.size_in_bytes <= room else "merge"
 
     def narrowed_to(self, keys: Lookup) -> Lookup:
@@ -100,13 +106,15 @@ class KeySample:
     """What a sample says about a join key: its size in all rows, and the values that are hot.
 
     ``hot`` has ``hot_key`` and the ``n_salts`` it needs, in under two rows per shuffle partition.
-    ``has_hot_rows`` says that the copies of a single row are enough to overload a task.
+    ``has_hot_rows`` says that the copies of a single row are enough to overload a task, and
+    ``is_stored`` that the rows have their salts already.
     """
 
     key: str
     estimated_bytes: float
     hot: DataFrame
-    has_hot_rows: bool
+    has_hot_rows: bool = False
+    is_stored: bool = False
 
     def salt(self, facts: DataFrame) -> DataFrame:
         """Add a ``salt`` that divides the rows of each hot key.
@@ -115,6 +123,8 @@ class KeySample:
         run again sends every row where it went before. It is a hash of the row or, since no hash
         parts copies, the row's position after a local sort.
         """
+        if self.is_stored:
+            return facts.withColumn("salt", F.col(f"{self.key}_salt"))
         spread = row_hash(facts)
         if self.has_hot_rows:
             facts, spread = facts.sortWithinPartitions(spread), index_in_partition()
@@ -144,8 +154,9 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
 
     Lookups by the same key share one sample of it and one shuffle, so pass them all in one call.
     """
-    joined = facts
-    for key in dict.fromkeys(lookup.key for lookup in lookups):
+    joined, keys = facts, dict.fromkeys(lookup.key for lookup in lookups)
+    # A stored layout lasts until the first shuffle, so its key goes first.
+    for key in sorted(keys, key=lambda key: f"{key}_salt" not in layout_columns(facts)):
         joined = _join_by(key, joined, [each for each in lookups if each.key == key], facts, how)
     offered = (name for lookup in lookups for name in lookup.table.columns if name != lookup.key)
     return joined.select(*facts.columns, *(offered if how in ("left", "inner") else ()))
@@ -189,8 +200,7 @@ def attaching_to(facts: DataFrame) -> Iterator[Callable[[Lookup], DataFrame]]:
 
 def sample_keys(facts: DataFrame, key: str) -> KeySample:
     """Find the keys that would overload a task."""
-    spark = facts.sparkSession
-    n_partitions = shuffle_partitions(spark)
+    n_partitions = shuffle_partitions(facts.sparkSession)
     most_hot_keys = _HOT_KEYS_PER_PARTITION * n_partitions
     sample = facts.select(F.col(key).alias("hot_key"), row_hash(facts).alias("row_hash"))
     # Level 3 is the grand total, 1 a key and 0 a row. Few enough can be hot for all to be taken.
@@ -217,7 +227,7 @@ def sample_keys(facts: DataFrame, key: str) -> KeySample:
     return KeySample(
         key,
         n_sampled / _SAMPLED_SHARE * _fixed_width(facts.select(key).schema),
-        literal_table(spark, salts, f"hot_key {dict(facts.dtypes)[key]}, n_salts int"),
+        _hot_table(facts, key, salts),
         any(row.level == 0 and row.n > 1 for row in hot),
     )
 
@@ -228,6 +238,33 @@ def colocate(facts: DataFrame, keys: KeySample) -> DataFrame:
     return gathered.sortWithinPartitions(keys.key)
 
 
+def laid_out_by(facts: DataFrame, key: str) -> tuple[DataFrame, Buckets]:
+    """The rows with a ``<key>_salt``, and the buckets to store them in. The key is an id or a text.
+
+    Once they are stored so, ``attach`` joins by that key without sampling or shuffling them, in any
+    later job. That survives filters and projections that keep the ``layout_columns``. Drop those
+    before changing a row's key, or uniting the rows with others.
+    """
+    keys, salt = sample_keys(facts, key), f"{key}_salt"
+    layout = json.dumps([keys.estimated_bytes, [row.asDict() for row in keys.hot.collect()]])
+    described = F.col("salt").alias(salt, metadata={_LAYOUT: layout})
+    most_buckets = int(facts.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_buckets = min(shuffle_partitions(facts.sparkSession), most_buckets)
+    return keys.salt(facts).select(*facts.columns, described), Buckets((key, salt), n_buckets)
+
+
+def layout_columns(facts: DataFrame) -> list[str]:
+    """The columns that carry a stored layout, if there is one."""
+    return [field.name for field in facts.schema if _LAYOUT in field.metadata]
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes a table may have to be broadcast; 0 if the session forbids it."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -248,8 +285,8 @@ def _join_by(
 ) -> DataFrame:
     """Join onto ``joined``, judging its keys by the ``facts`` it comes from, which cost less."""
     if not all(lookup.fits_broadcast for lookup in lookups):
-        keys = sample_keys(facts, key)
-        if keys.estimated_bytes < _broadcast_limit(facts.sparkSession):
+        keys = _stored_keys(facts, key) or sample_keys(facts, key)
+        if keys.estimated_bytes < broadcast_limit(facts.sparkSession):
             wanted = Lookup.stored(facts.select(key).distinct(), key)
             lookups = [lookup.narrowed_to(wanted) for lookup in lookups]
         if large := [lookup for lookup in lookups if not lookup.fits_broadcast]:
@@ -260,10 +297,16 @@ def _join_by(
     return joined
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return 0
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+def _stored_keys(facts: DataFrame, key: str) -> KeySample | None:
+    if f"{key}_salt" not in layout_columns(facts):
+        return None
+    estimated_bytes, salts = json.loads(facts.schema[f"{key}_salt"].metadata[_LAYOUT])
+    return KeySample(key, estimated_bytes, _hot_table(facts, key, salts), is_stored=True)
+
+
+def _hot_table(facts: DataFrame, key: str, salts: list[dict]) -> DataFrame:
+    schema = f"hot_key {dict(facts.dtypes)[key]}, n_salts int"
+    return literal_table(facts.sparkSession, salts, schema)
 
 
 def _fixed_width(data_type: DataType, nested: bool = False) -> int:

@@ -10,8 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.lookup import Lookup, attach, broadcast_limit, laid_out_by
 from reelfit.operators.sampling import Draw, draw_samples
+from reelfit.storage.bundles import Bundle, save_bundle
 from reelfit.storage.scratch import materialize
 from reelfit.storage.stages import Stages
 
@@ -21,6 +22,9 @@ RESAMPLING_DRAW = Draw(seed=2, times=3, share=0.1)
 
 _KEYS = ("user_id", "movie_id")
 
+# About what a lookup holds per movie: its title and genres, or its totals in three splits.
+_BYTES_PER_MOVIE = 100
+
 
 class SplitError(RuntimeError):
     """A split has lost or doubled rows, or tests on an id that it doesn't train on."""
@@ -106,8 +110,20 @@ def with_rejection_reason(positions: DataFrame, n_rows: int, n_splits: int) -> D
 
 
 def saved_splits(stages: Stages, draw_splits: Callable[[], Splits]) -> Splits:
-    """Splits that are drawn and written once for all jobs and restarts that share the stages."""
-    return Splits(stages.run("splits", lambda: {"splits": draw_splits().table})["splits"])
+    """Splits that are drawn and written once for all jobs and restarts that share the stages.
+
+    If the movies are too many to broadcast what is known about them, the rows are stored in buckets
+    by movie and salt. Later jobs then join titles and movie effects without moving a rating.
+    """
+
+    def save(location: str, notes: dict[str, str]) -> Bundle:
+        table, buckets = draw_splits().table, {}
+        [n_movies] = table.agg(F.approx_count_distinct("movie_id", 0.2)).first()
+        if n_movies * _BYTES_PER_MOVIE > broadcast_limit(stages.spark):
+            table, buckets["splits"] = laid_out_by(table, "movie_id")
+        return save_bundle(stages.spark, location, {"splits": table}, notes=notes, buckets=buckets)
+
+    return Splits(stages.saving("splits", save)["splits"])
 
 
 def require_known_ids(splits: Splits) -> None:

@@ -16,7 +16,7 @@ from reelfit.functions.columns import is_usable
 from reelfit.functions.genres import Genres
 from reelfit.models import diagnostics
 from reelfit.models.comparison import plain_and_regularized
-from reelfit.models.effects import EffectModel, Shrinkage, Variant, fit_together
+from reelfit.models.effects import EffectModel, Shrinkage, Variant, fit_together, predict_together
 from reelfit.models.experiment import Experiment, across_splits
 from reelfit.models.families import (
     BASIC,
@@ -32,6 +32,7 @@ from reelfit.models.search import tune_additive
 from reelfit.models.totals import training_totals
 from reelfit.operators.correlations import strongest_genres
 from reelfit.operators.features import Catalog
+from reelfit.operators.lookup import Lookup
 from reelfit.operators.ordering import number_rows
 from reelfit.operators.splits import (
     Splits,
@@ -115,6 +116,29 @@ def index_list_rmse(
     return save_bundle(spark, location, {"scores": summary, "quarantine": rejected})["scores"]
 
 
+@frees_scratch
+def split_predictions(
+    spark: SparkSession, data_dir: str, splits_dir: str | None = None, lambdas: Lambdas = None
+) -> DataFrame:
+    """List every test row of the stored splits with its title and its all-genre prediction.
+
+    This is for looking into single errors. The splits are stored first if they aren't yet.
+    """
+    inputs = Inputs(spark, data_dir)
+    splits = inputs.pairs(splits_dir or new_folder(spark, "splits"))
+    family, experiment = inputs.family("all_genre", lambdas), Experiment.on(splits, inputs.catalog())
+    variants = [
+        Variant(totals, family.preset, family.genres, ~splits.is_test(split_id))
+        for split_id, totals in experiment.totals.items()
+    ]
+    titles = Lookup(inputs.table("movies").select("movie_id", "title"), "movie_id")
+    tested = splits.table.where(F.greatest(F.lit(False), *map(splits.is_test, splits.ids)))
+    scored = predict_together(tested, fit_together(splits.table, variants), [titles])
+    own = F.array(*(f"prediction_{i}" for i in range(len(variants))))[F.col("split_id") - 1]
+    rows = Splits(scored).stacked().where("is_test").withColumn("prediction", own)
+    return rows.select("split_id", "row_id", "user_id", "movie_id", "title", "rating", "prediction")
+
+
 @frees_scratch
 def lambda_grid_scores(
     spark: SparkSession, data_dir: str, splits_dir: str | None = None

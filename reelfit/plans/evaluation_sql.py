@@ -114,3 +114,7 @@ WITH {BASIC_MODEL}
 SELECT CAST(floor(release_year / 10) * 10 AS INTEGER) AS release_decade, review_year,
     count(*) AS n_ratings, avg(rating) AS avg_rating, avg(rating - prediction) AS avg_residual
 FROM model WHERE release_year IS NOT NULL AND review_year IS NOT NULL GROUP BY ALL"""
+
+SPLIT_PREDICTIONS = f"""
+WITH {PAIRS}, {fitted("model", "pairs", 5.4, 5.3, quoted(ALL_GENRES))}
+SELECT split_id, row_id, user_id, movie_id, title, rating, prediction FROM model WHERE is_test"""

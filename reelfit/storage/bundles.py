@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 
 from reelfit.concurrency import map_concurrently
 from reelfit.storage import files
+from reelfit.storage.buckets import Buckets
 from reelfit.storage.versions import Versions, number_of
 
 _log = logging.getLogger(__name__)
@@ -61,7 +62,10 @@ class Bundle(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self.manifest["schemas"][name])
-        return self.spark.read.schema(schema).parquet(*self.folders(name))
+        folders, buckets = self.folders(name), self.manifest.get("buckets", {}).get(name)
+        if buckets is not None and len(folders) == 1:
+            return Buckets(*buckets).read(self.spark, *folders, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.manifest["schemas"])
@@ -127,13 +131,16 @@ def save_bundle(
     append_to: Bundle | None = None,
     check: Callable[[Bundle], None] | None = None,
     keep_superseded: bool = False,
+    buckets: Mapping[str, Buckets] | None = None,
 ) -> Bundle:
     """Save named tables as the new content of ``location``, creating it if need be.
 
     With ``append_to``, the current version at this location, its rows stay part of the tables
     without being copied. ``check`` sees the written results first; if it raises, readers never do.
     Tables read from a superseded version stop working, unless it is kept by ``keep_superseded``.
+    The tables named in ``buckets`` are stored, and restored, in that partitioning.
     """
+    buckets = dict(buckets or {})
     for name in results:
         if not _RESULT_NAME.fullmatch(name):
             raise ValueError(f"{name!r} cannot name a result")
@@ -142,7 +149,10 @@ def save_bundle(
 
     def write(name: str) -> int | None:
         result, folder = results[name], f"{own_folder.path}/{name}"
-        result.write.parquet(folder)
+        if name in buckets:
+            buckets[name].write(result, folder)
+        else:
+            result.write.parquet(folder)
         return files.size_in_bytes(spark, folder)
 
     for name, result in results.items():
@@ -150,7 +160,7 @@ def save_bundle(
             raise ValueError(f"rows appended to {name!r} must have its columns")
         schemas.setdefault(name, result.schema.jsonValue())
 
-    manifest = {"schemas": schemas, "bytes": sizes, "notes": dict(notes or {})}
+    manifest = {"schemas": schemas, "bytes": sizes, "buckets": buckets, "notes": dict(notes or {})}
     manifest["save_id"] = uuid.uuid4().hex
     version = Versions(spark, location).claim()
     own_folder = files.OwnFolder(spark, f"{location}/{version}")

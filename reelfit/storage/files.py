@@ -8,6 +8,9 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Hadoop's URI schemes that PyArrow knows by another name.
+PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -20,6 +23,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and all its folders, in the form that Spark's readers take."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
+def for_pyarrow(spark: SparkSession, path: str) -> str:
+    """The URI under which PyArrow finds something that exists, with Hadoop's mounts resolved."""
+    file_system, target = _resolve(spark, path)
+    scheme, _, rest = file_system.resolvePath(target).toUri().toASCIIString().partition(":")
+    return f"{PYARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, target = _resolve(spark, path)

@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -118,6 +119,28 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert_rows(found, rows_of(wanted))
 
 
+def plan_nodes(result: DataFrame) -> Iterator[tuple[str, Any, list[str]]]:
+    """Run a query, and give each step of its final plan: its name, itself, and the names above."""
+
+    def walk(node: Any, above: list[str]) -> Iterator[tuple[str, Any, list[str]]]:
+        name = node.nodeName().strip()
+        yield name, node, above
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            children = [node.plan() if name.endswith("QueryStage") else node.executedPlan()]
+        for child in children:
+            yield from walk(child, [name, *above])
+
+    result.collect()
+    return walk(result._jdf.queryExecution().executedPlan(), [])
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query, and count the rows that its shuffles wrote."""
+    exchanges = (node for name, node, _ in plan_nodes(result) if name == "Exchange")
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def rank(value):
         if value is None or value != value:
