@@ -16,7 +16,7 @@ from reelfit.operators.quality import unusable_rows
 from reelfit.plans.inputs import Inputs
 from reelfit.sources import parsing
 from reelfit.storage.bundles import find_bundle, save_bundle
-from reelfit.storage.scratch import new_folder
+from reelfit.storage.scratch import frees_scratch, new_folder
 
 _EVENT = ("event_id", *RATING_COLUMNS)
 _FOLDED_SHARE = 0.25
@@ -34,6 +34,13 @@ def feed_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.not_stored(inputs.events().select(*_EVENT), inputs.table("ratings"), PAIR)
 
 
+@frees_scratch
+def ratings_touched_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored ratings that the feed sends again or rates anew, to review before a merge."""
+    inputs = Inputs(spark, data_dir)
+    return merges.touched_by(inputs.table("ratings"), inputs.events().where(is_usable()))
+
+
 def feed_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the events that equal no stored rating, and list all that have been appended.
 

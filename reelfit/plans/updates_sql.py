@@ -20,6 +20,13 @@ FEED_NEW_PAIRS = _events_unlike_any_rating("user_id", "movie_id")
 
 FEED_NEW_ROWS = _events_unlike_any_rating("user_id", "movie_id", "rating", "rated_at")
 
+RATINGS_TOUCHED_BY_FEED = f"""
+WITH {EVENTS}
+SELECT ratings.*, count(*) AS n_events,
+    bool_or(event.rating IS NOT DISTINCT FROM ratings.rating
+        AND event.rated_at IS NOT DISTINCT FROM ratings.rated_at) AS is_resent
+FROM ratings JOIN used_events AS event USING (user_id, movie_id) GROUP BY ALL"""
+
 RATINGS_UPSERT = f"""
 WITH {USED}, {EVENTS}, rivals AS (
     SELECT user_id, movie_id, rating, rated_at, 0 AS origin, row_id AS id FROM used
