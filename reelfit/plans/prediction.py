@@ -12,6 +12,7 @@ from reelfit.models.joint import fit_joint_effects
 from reelfit.models.neighbors import NeighborhoodModel
 from reelfit.models.recommend import recommend
 from reelfit.models.refresh import refresh_model
+from reelfit.models.similarity import movie_residuals, nearest_movies
 from reelfit.models.totals import training_totals
 from reelfit.operators.features import Catalog
 from reelfit.plans.inputs import Inputs
@@ -106,3 +107,12 @@ def _genre_and_movie_effects(inputs: Inputs) -> MovieEffects:
 def _all_genre_model(inputs: Inputs, catalog: Catalog, lambdas: Lambdas = None) -> EffectModel:
     family = inputs.family("all_genre", lambdas)
     return EffectModel.fit(inputs.usable_ratings(), family.preset, catalog, family.genres)
+
+
+@frees_scratch
+def similar_movies(spark: SparkSession, data_dir: str, lambdas: Lambdas = None) -> DataFrame:
+    """List each movie's ten nearest neighbours by how the same users rate them."""
+    inputs = Inputs(spark, data_dir)
+    ratings = inputs.usable_ratings()
+    effects = EffectModel.fit(ratings, inputs.family("basic", lambdas).preset)
+    return nearest_movies(movie_residuals(ratings, effects))

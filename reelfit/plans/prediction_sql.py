@@ -69,3 +69,21 @@ UNION ALL
 SELECT 'user', user_id, b.user_ratings, b.user_ratings - coalesce(a.user_ratings, 0),
     a.b_user, b.b_user
 FROM refreshed_users AS b LEFT JOIN model_users AS a USING (user_id)"""
+
+SIMILAR_MOVIES = f"""
+WITH {BASIC_MODEL}, residuals AS (
+    SELECT user_id, movie_id, avg(rating) - any_value(prediction) AS residual
+    FROM model GROUP BY user_id, movie_id
+), cells AS (
+    SELECT *, sqrt(sum(residual * residual) OVER (PARTITION BY movie_id)) AS norm
+    FROM residuals QUALIFY norm >= 1e-9
+), pairs AS (
+    SELECT a.movie_id, b.movie_id AS neighbor_id, count(*) AS n_shared,
+        sum(a.residual * b.residual / a.norm / b.norm) AS similarity
+    FROM cells AS a JOIN cells AS b ON a.user_id = b.user_id AND a.movie_id != b.movie_id
+    GROUP BY ALL HAVING n_shared >= 5 AND round(similarity, 9) > 0
+)
+SELECT movie_id, CAST(row_number() OVER (
+        PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbor_id
+    ) AS INTEGER) AS rank_no, neighbor_id, n_shared, similarity
+FROM pairs QUALIFY rank_no <= 10"""
