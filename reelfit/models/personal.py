@@ -1,29 +1,19 @@
-"""Recommendations by each user's own taste, on top of the additive model.
-
-A personal order can't be shared between users, so blocks of users meet blocks of movies as matrix
-products. Only each user's best few of a block ever become rows.
-"""
+"""Predictions and recommendations by each user's own taste, on top of the additive model."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.literals import double
+from reelfit.models.best_movies import BestMovies, best_unrated
 from reelfit.models.effects import EffectModel
 from reelfit.models.tastes import Tastes, TasteSettings, fit_tastes
 from reelfit.operators.lookup import Lookup
 from reelfit.storage.bundles import Bundle, save_bundle
 
-_USERS_PER_PRODUCT = 256
-
 
 @dataclass(frozen=True, eq=False)
 class PersonalModel:
@@ -46,45 +36,22 @@ class PersonalModel:
         prediction = (F.col("prediction") + self.tastes.affinity()).alias("prediction")
         return scored.select(*rows.columns, F.col("prediction").alias("baseline"), prediction)
 
-    def recommend(self, ratings: DataFrame, k: int = 10, block_size: int = 8192) -> DataFrame:
+    def recommend(self, ratings: DataFrame, k: int = 10, block_size: int = 8192) -> BestMovies:
         """For each of the model's users, the ``k`` best-predicted movies not in their ``ratings``.
 
-        Returns ``user_id``, ``movie_id``, ``prediction`` and ``rank_no``; ties go to the lower
-        movie id. One task holds about ``block_size`` users and as many movies.
+        One task holds about ``block_size`` users and at most as many movies.
         """
-        n_user_blocks, n_movie_blocks = (
-            max(math.ceil(side.max_rows / block_size), 1)
-            for side in (self.tastes.users, self.tastes.movies)
-        )
-        user_block = F.pmod(F.hash("user_id"), F.lit(n_user_blocks)).alias("user_block")
-        movie_block = F.pmod(F.hash("movie_id"), F.lit(n_movie_blocks)).alias("movie_block")
-        # With two more coordinates, the product of the vectors is the whole prediction.
-        user_level = double(self.effects.movies.mu) + F.col("b_user")
-        users = self.effects.users.table.join(self.tastes.users.table, "user_id").select(
-            "user_id",
-            F.array(*self.tastes.users.table.columns[1:], user_level, F.lit(1.0)).alias("vector"),
-            user_block,
-            F.expr(f"explode(sequence(0, {n_movie_blocks - 1})) AS movie_block"),
-        )
-        movies = self.effects.movies.lookup.table.join(self.tastes.movies.table, "movie_id").select(
-            "movie_id",
-            F.array(*self.tastes.movies.table.columns[1:], F.lit(1.0), "b_movie").alias("vector"),
-            F.expr(f"explode(sequence(0, {n_user_blocks - 1})) AS user_block"),
-            movie_block,
-        )
-        rated = ratings.groupBy("user_id", movie_block).agg(
-            F.collect_set("movie_id").alias("rated")
-        )
-        tile = ("user_block", "movie_block")
-        candidates = (
-            users.join(rated, ["user_id", "movie_block"], "left")
-            .groupBy(*tile)
-            .cogroup(movies.groupBy(*tile))
-            .applyInArrow(_best_of_tile(k), "user_id bigint, movie_id bigint, prediction double")
+        level = (double(self.effects.movies.mu) + F.col("b_user")).alias("level")
+        users, movies = (
+            effects.table.join(tastes.table, tastes.key).select(
+                tastes.key, effect, F.array(*tastes.table.columns[1:]).alias("taste")
+            )
+            for effects, tastes, effect in (
+                (self.effects.users, self.tastes.users, level),
+                (self.effects.movies.lookup, self.tastes.movies, "b_movie"),
+            )
         )
-        best_first = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id")
-        ranked = candidates.withColumn("rank_no", F.row_number().over(best_first))
-        return ranked.where(F.col("rank_no") <= k)
+        return best_unrated(users, movies, ratings, k, block_size)
 
     def save(self, location: str) -> Bundle:
         """Save effects and tastes as one bundle, replacing any model there as a whole."""

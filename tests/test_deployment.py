@@ -109,9 +109,8 @@ def test_blocks_give_the_same_recommendations_as_scoring_all_pairs(spark, odd_da
     scored = model.predict(unrated).toArrow().to_pandas()
     best = scored.groupby("user_id").prediction.nlargest(10)
 
-    found = model.recommend(
-        ratings, block_size=40
-    ).orderBy("user_id", "rank_no").toArrow().to_pandas()
+    ranked = model.recommend(ratings, block_size=40).ranked
+    found = ranked.orderBy("user_id", "rank_no").toArrow().to_pandas()
     assert np.allclose(found.prediction, best)
     own = found.merge(scored, on=["user_id", "movie_id"], validate="1:1")
     assert len(own) == len(found) and np.allclose(own.prediction_x, own.prediction_y)
@@ -121,12 +120,42 @@ def test_personal_predictions_beat_the_baseline_and_differ_between_users(spark,
     rows = deployment.personal_recommendations(spark, given_data("sf0.01"), str(tmp_path))
     scores = load_bundle(spark, str(tmp_path / "results"))["holdout_rmse"].first()
     assert scores.rmse < 0.99 * scores.baseline_rmse
+    cost = load_bundle(spark, str(tmp_path / "results"))["search_cost"].first()
+    assert cost.n_pairs_scored < cost.n_pairs / 4
     found = rows.toArrow().to_pandas()
     assert np.isfinite(found.prediction).all() and found.rank_no.isna().any()
     ranks = found.dropna().pivot(index="user_id", columns="rank_no", values="movie_id")
     assert set(zip(ranks[1], ranks[2])) & set(zip(ranks[2], ranks[1]))
 
 
+def test_a_second_site_reuses_the_stored_model_without_changing_it(spark, tmp_path):
+    # Both sites have a user 1, who gives five stars on one and a single star on the other.
+    lines = [(no, "a.dat", f"1::{no % 2}::1::0") for no in range(40)] + [(40, "b.dat", "junk")]
+    folder = write_tables(
+        tmp_path / "data", ratings=[(no, 1, 0, 5.0, None) for no in range(36)], rating_lines=lines
+    )
+    for _ in range(2):
+        scores = deployment.second_site_run(spark, folder, str(tmp_path))
+        rows = {row.model: row for row in scores.collect()}
+        assert [row[1:3] for row in rows.values()] == [(36, 4)] * 3
+    assert rows["own"].rmse == 0 < rows["pooled"].mean_error < rows["transferred"].mean_error
+    assert rows["transferred"].mean_error == pytest.approx(4 - 4 * 36 / (36 + 5.3))
+
+    site = load_bundle(spark, str(tmp_path / "site"))
+    assert (site["development"].count(), site["holdout"].count()) == (36, 4)
+    assert_rows(site["quarantine"].select("file_name", "raw_line"), [("b.dat", "junk")])
+    stored, moved = (load_bundle(spark, str(tmp_path / name)) for name in ("stored", "transferred"))
+    assert_rows(stored["movie_effects"].select("movie_id", "b_movie"), [(0, 0.0)])
+    assert_rows(moved["movie_effects"].select("movie_id", "movie_ratings"), [(0, 36), (1, 0)])
+
+
+def test_nothing_can_be_transferred_without_stored_ratings(spark, tmp_path):
+    folder = write_tables(tmp_path, rating_lines=[(no, "a.dat", "1::2::3::0") for no in range(20)])
+    expected = [(name, 18, 2, 0.0, 0.0) for name in ("own", "pooled")]
+    expected.append(("transferred", 18, 2, None, None))
+    assert_rows(deployment.second_site_run(spark, folder), expected)
+
+
 def test_empty_tables(spark, empty_data):
     assert deployment.personal_recommendations(spark, empty_data).isEmpty()
     expected = [
