@@ -38,7 +38,7 @@ class Components:
             if apart.isEmpty():
                 return components
             hooks = apart.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
-            components = components._followed_by(_flattened(hooks))
+            components = components._followed_by(chain_ends(hooks))
 
     def _followed_by(self, later: Components) -> Components:
         if self.roots is None:
@@ -51,8 +51,8 @@ def _of(roots: DataFrame) -> Components:
     return Components(Lookup(roots.select("node", "root"), "node", roots.count()))
 
 
-def _flattened(parents: DataFrame) -> Components:
-    """Follow each node's chain of parents to its end, doubling the stride in every round."""
+def chain_ends(parents: DataFrame) -> Components:
+    """Follow each ``node``'s chain of parents (``root``) to its end, doubling the stride."""
     trees = _of(stored(parents))
     while True:
         jumped = trees.label(trees.roots.table, "root", "next")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelfit.llm.batches import TOKEN_ID
 from reelfit.llm.bpe import decode_documents, encode_documents
 from reelfit.llm.chat import format_conversations
+from reelfit.llm.collocations import find_collocations
 from reelfit.llm.corpus import read_corpus
 from reelfit.llm.exact_dedup import find_copies
 from reelfit.llm.minhash import MinHash
@@ -23,6 +24,8 @@ from reelfit.llm.packing import pack_documents
 from reelfit.llm.quality import judge_quality
 from reelfit.llm.secret_examples import starter_findings
 from reelfit.llm.secret_scan import SecretForest, scan_secrets
+from reelfit.llm.sentence_pieces import decode_pieces, encode_pieces, load_pieces
+from reelfit.llm.spelling import group_spellings, word_occurrences
 from reelfit.llm.token_counts import count_tokens
 from reelfit.llm.token_shards import read_token_shards, write_token_shards
 from reelfit.llm.tokenization import Tokenizer
@@ -37,12 +40,17 @@ SHARD_END_ID, PACKING_END_ID = 0, 2
 CONTEXT_TOKENS = 4096
 
 
-def load_tokenizer(spark: SparkSession, name: str, tokenizer_dir: str | None = None) -> Tokenizer:
-    """The tokenizer file of that name."""
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of the tokenizer file of that name."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder with {name}")
-    return Tokenizer.load(spark, os.path.join(folder, name))
+    return os.path.join(folder, name)
+
+
+def load_tokenizer(spark: SparkSession, name: str, tokenizer_dir: str | None = None) -> Tokenizer:
+    """The tokenizer file of that name."""
+    return Tokenizer.load(spark, tokenizer_file(name, tokenizer_dir))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +150,31 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_secrets(read_corpus(spark, data_dir), forest, path="source")
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2000 phrases of two to four words that hold together best."""
+    return find_collocations(read_corpus(spark, data_dir))
+
+
+def sentence_piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document as sentence pieces, decode it again, and digest the ids and the text."""
+    tokenizer = load_pieces(spark, tokenizer_file(PIECE_BPE, tokenizer_dir))
+    encoded = encode_pieces(read_corpus(spark, data_dir), tokenizer).withColumns(
+        {
+            "n_tokens": (F.length("ids") / TOKEN_ID.itemsize).cast("long"),
+            "ids_sha256": F.sha2("ids", 256),
+        }
+    )
+    decoded = decode_pieces(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each word of the documents the more common spelling that is one edit away, if any."""
+    return group_spellings(word_occurrences(read_corpus(spark, data_dir)))
+
+
 def _is_held_out() -> Column:
     """A fixed fifth of the ids. A null id is never held out, and matches no label either."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

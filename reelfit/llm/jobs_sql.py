@@ -60,3 +60,60 @@ WITH RECURSIVE {_TEXTS}, sets AS (
 SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
     doc_id = component_id AS kept
 FROM sets JOIN reached USING (doc_id) GROUP BY doc_id"""
+
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+RANKED_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS piece
+    FROM documents
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM (
+        SELECT lang, unnest([piece[i : i + k - 1] FOR i IN range(1, len(piece) - k + 2)]) AS words
+        FROM pieces, range(1, 5) AS lengths(k)
+    ) GROUP BY ALL
+), candidates AS (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a
+    FROM counts WHERE len(words) > 1 AND f >= 30
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates AS own
+    WHERE NOT EXISTS (
+        FROM candidates AS longer WHERE longer.lang = own.lang AND longer.phrase != own.phrase
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+            AND 100 * longer.a >= 80 * own.a
+    )
+), scored AS (
+    SELECT cuts.lang, phrase, a, head.f AS l, rest.f AS r,
+        CAST(2000000 * CAST(a AS HUGEINT) // (l + r) AS BIGINT) AS score
+    FROM cuts JOIN counts AS head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+        JOIN counts AS rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+), totals AS (SELECT lang, CAST(sum(len(piece)) AS BIGINT) AS n FROM pieces GROUP BY lang)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000"""
+
+SPELLING_FORMS = f"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) AS word FROM documents)
+    WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+), patterns AS (
+    SELECT word, n, unnest([
+        word[:i - 1] || '?' || word[i + skipped:] FOR i IN range(1, length(word) + 2 - skipped)
+    ]) AS pattern
+    FROM words, range(2) AS edits(skipped)
+), near AS (
+    SELECT DISTINCT a.word, b.word AS other, b.n AS other_n
+    FROM patterns AS a JOIN patterns AS b USING (pattern) WHERE a.word != b.word
+), forms AS (
+    SELECT word, n, count(other) AS n_near, max(other_n) FILTER (other_n >= 5 * n) AS form_n,
+        first(other ORDER BY other_n DESC, other) FILTER (other_n >= 5 * n) AS form
+    FROM words LEFT JOIN near USING (word) GROUP BY word, n
+), reached(word, root, root_n) AS (
+    SELECT word, word, n FROM forms
+    UNION ALL
+    SELECT reached.word, form, form_n FROM reached JOIN forms ON root = forms.word AND form_n > 0
+), roots AS (SELECT word, arg_max(root, root_n) AS root FROM reached GROUP BY word)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)"""
