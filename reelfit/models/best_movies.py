@@ -57,8 +57,8 @@ def best_unrated(
 ) -> BestMovies:
     """``user_id``, ``movie_id``, ``prediction`` and ``rank_no``; ties go to the lower movie id.
 
-    ``users`` have a ``level`` and ``movies`` a ``b_movie``, and both an array ``taste``. The pairs in
-    ``rated`` are left out. One task holds about ``block_size`` users and at most as many movies.
+    ``users`` have a ``level`` and ``movies`` a ``b_movie``, and both an array ``taste``. The pairs
+    in ``rated`` are left out. One task holds about ``block_size`` users and at most as many movies.
     """
     users = materialize(users.selectExpr("user_id", "level", "taste", _LENGTH))
     movies = _in_tiles(movies.selectExpr("*", _LENGTH), 3 * k, block_size)
@@ -135,8 +135,10 @@ def _score_tiles(
         .join(seen, ["user_id", "block", "tile"], "left")
         .select(*cell, "user_id", "level", "taste", "floor", "rated")
     )
-    copies = attach(movies, groups, how="inner").selectExpr(
-        "block", "tile", "explode(sequence(0, n_groups - 1)) AS group", "movie_id", "b_movie", "taste"
+    copies = (
+        attach(movies, groups, how="inner")
+        .selectExpr("*", "explode(sequence(0, n_groups - 1)) AS group")
+        .select(*cell, "movie_id", "b_movie", "taste")
     )
     together = visitors.groupBy(*cell).cogroup(copies.groupBy(*cell))
     schema = "user_id bigint, movie_id bigint, prediction double"
@@ -145,7 +147,8 @@ def _score_tiles(
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id")
-    return candidates.withColumn("rank_no", F.row_number().over(best_first)).where(f"rank_no <= {k}")
+    ranked = candidates.withColumn("rank_no", F.row_number().over(best_first))
+    return ranked.where(F.col("rank_no") <= k)
 
 
 def _best_of_tile(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:

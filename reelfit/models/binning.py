@@ -1,7 +1,8 @@
 """Bins of about equal weight for tree features, from all training rows.
 
 Edges from a sample would let the layout of the rows, and with it the size of the cluster, shape the
-model. Here one pass counts all rows on a fixed, fine grid, and the edges are chosen among its lines.
+model. Here one pass counts all rows on a fixed, fine grid, and the edges are chosen among its
+lines.
 """
 
 from __future__ import annotations

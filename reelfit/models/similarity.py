@@ -1,9 +1,9 @@
 """Each movie's nearest neighbours by the cosine of its users' residuals, exactly.
 
 This is a sparse product of the rating matrix with itself, of which only the best few cells per row
-are wanted. Movies are dealt into *tiles* of bounded work. A tile receives the lists of the users who
-rated its movies, multiplies them out in arrays, and returns each movie's best neighbours, so the
-pairs within a user's ratings never become rows. Three kinds of skew are handled apart:
+are wanted. Movies are dealt into *tiles* of bounded work. A tile receives the lists of the users
+who rated its movies, multiplies them out in arrays, and returns each movie's best neighbours, so
+the pairs within a user's ratings never become rows. Three kinds of skew are handled apart:
 
 * Fewer users than a pair must share cannot qualify it alone. So many of the heaviest users, such as
   a guest account, propose no pairs at all. Their residuals travel with each movie and are added to
@@ -51,7 +51,8 @@ class Tiling:
 def movie_residuals(ratings: DataFrame, effects: EffectModel) -> DataFrame:
     """Per user and movie, the ``residual`` of their mean rating under a model of those ratings."""
     means = ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
-    return effects.predict(means).selectExpr("user_id", "movie_id", "rating - prediction AS residual")
+    scored = effects.predict(means)
+    return scored.selectExpr("user_id", "movie_id", "rating - prediction AS residual")
 
 
 def nearest_movies(
@@ -93,9 +94,10 @@ def tile_inputs(residuals: DataFrame, min_shared: int, tiling: Tiling) -> DataFr
     A tile is named by ``home`` and ``piece``. The piece is -1 if it has its movies' whole sums.
     """
     cells, n_products = _listed_cells(_unit_vectors(residuals, min_shared), min_shared - 1)
-    n_tiles, most_of_a_movie = math.ceil(n_products / tiling.tile_products), tiling.tile_products / 4
-    work = cells.groupBy("movie_id").agg(F.ceil(F.sum("n_movies") / most_of_a_movie).alias("n_pieces"))
-    large = Lookup.stored(work.where("n_pieces > 1"), "movie_id")
+    n_tiles = max(math.ceil(n_products / tiling.tile_products), 1)
+    # Tiles stay even as long as no movie takes more than a quarter of one.
+    n_pieces = F.ceil(4 * F.sum("n_movies") / tiling.tile_products).alias("n_pieces")
+    large = Lookup.stored(cells.groupBy("movie_id").agg(n_pieces).where("n_pieces > 1"), "movie_id")
     sliced = cells.withColumn("n_slices", F.ceil(F.col("n_movies") / tiling.slice_movies))
     values = [name for name in cells.columns if name not in ("user_id", "n_movies")]
 
@@ -105,7 +107,7 @@ def tile_inputs(residuals: DataFrame, min_shared: int, tiling: Tiling) -> DataFr
     # A user with n slices has n * n join keys, so that none of them yields more than a few lists.
     gathered = F.collect_list(F.struct(*values)).alias("cells")
     every_slice = F.expr("explode(sequence(0, n_slices - 1))")
-    home = F.expr(f"IF(n_pieces IS NULL, pmod(xxhash64(movie_id), {n_tiles or 1}), movie_id) AS home")
+    home = F.expr(f"IF(n_pieces IS NULL, pmod(xxhash64(movie_id), {n_tiles}), movie_id) AS home")
     own = (
         attach(sliced, large)
         .groupBy("user_id", "n_slices", "n_pieces", home)
@@ -138,18 +140,19 @@ def _unit_vectors(residuals: DataFrame, min_shared: int) -> DataFrame:
 def _listed_cells(cells: DataFrame, most_apart: int) -> tuple[DataFrame, float]:
     """The cells of the users who propose pairs, and how many products their lists give.
 
-    Each has its user's ``n_movies``, and as ``apart_<i>`` its movie's weights from the users who are
-    set apart, NaN where there is none.
+    Each has its user's ``n_movies``, and as ``apart_<i>`` its movie's weights from the users who
+    are set apart, NaN where there is none.
     """
     users = Lookup.stored(cells.groupBy("user_id").agg(F.count("*").alias("n_movies")), "user_id")
     costs = users.table.selectExpr("user_id", "pow(n_movies, 2) AS cost")
     total = costs.agg(F.sum("cost")).first()[0] or 0.0
     heavy = costs.where(F.col("cost") >= _HEAVY_SHARE * total).orderBy(F.desc("cost"), "user_id")
     apart = dict(heavy.take(most_apart))
+    names = [f"apart_{i}" for i in range(len(apart))]
     lookups = [
-        Lookup(cells.where(F.col("user_id") == user), "movie_id").select(F.expr(f"weight apart_{i}"))
-        for i, user in enumerate(apart)
+        Lookup(cells.where(cells.user_id == user), "movie_id").select(F.col("weight").alias(name))
+        for name, user in zip(names, apart)
     ]
     listed = attach(cells.where(~F.col("user_id").isin(list(apart))), users, *lookups)
-    filled = listed.where("n_movies > 1").fillna(math.nan, [f"apart_{i}" for i in range(len(apart))])
+    filled = listed.where("n_movies > 1").fillna(math.nan, names)
     return materialize(filled), total - sum(apart.values())

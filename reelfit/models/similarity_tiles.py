@@ -1,7 +1,7 @@
 """Multiplying out one tile of the similarity join, in arrays.
 
-The module imports nothing from this package, so that it can travel with the tasks to executors where
-the package isn't installed.
+The module imports nothing from this package, so that it can travel with the tasks to executors
+where the package isn't installed.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ _PRODUCTS_PER_RUN = 1 << 17
 
 
 class _Lists(NamedTuple):
-    """Lists of cells, end to end. A cell's ``movie`` indexes the ascending ``ids`` and ``apart``."""
+    """Lists of cells, end to end. A cell's ``movie`` indexes the ``ids`` and ``apart``."""
 
     sizes: np.ndarray
     movie: np.ndarray

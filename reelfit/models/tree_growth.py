@@ -119,9 +119,9 @@ class Grower:
             self._nodes, self._waiting = [_Node(0)], [_Waiting(0)]
 
     def _split(self, numbers: list[int], sums: np.ndarray) -> None:
-        all_edges = self.ensemble.coding.edges
-        by_number = [sums[:, :, i, : len(edges) + 1].cumsum(-1) for i, edges in enumerate(all_edges)]
-        by_flag = sums[:, :, len(all_edges) :].reshape(len(sums), 2, -1) @ self._goes_left
+        edges = self.ensemble.coding.edges
+        by_number = [sums[:, :, i, : len(own) + 1].cumsum(-1) for i, own in enumerate(edges)]
+        by_flag = sums[:, :, len(edges) :].reshape(len(sums), 2, -1) @ self._goes_left
         lefts, totals = np.concatenate([*by_number, by_flag], -1), sums[:, :, 0].sum(-1)
         gains = self._gains_per_row(numbers, lefts, totals)
         for i, (number, best) in enumerate(zip(numbers, gains.argmax(1).tolist())):
@@ -149,7 +149,8 @@ class Grower:
             n_features = self._features[-1] + 1
             n_offered = math.ceil(self._settings.column_share * n_features)
             for number, own in zip(numbers, is_allowed):
-                own &= (self._random(number + 1).permutation(n_features) < n_offered)[self._features]
+                is_offered = self._random(number + 1).permutation(n_features) < n_offered
+                own &= is_offered[self._features]
         return np.divide(excess * excess, n_left * n_right, np.zeros_like(excess), where=is_allowed)
 
     def _tree(self) -> Tree:

@@ -1,8 +1,8 @@
 """A Bloom filter of bounded size, built and applied by Spark's own expressions.
 
-It takes about two bytes a key, so it can be broadcast long after the keys themselves have become too
-many. Rows that it rules out needn't be shuffled for an exact match. All bits of a key lie in one
-64-bit word (Putze, Sanders and Singler, 2007), and the words are the rows of a small table.
+It takes about two bytes a key, so it can be broadcast long after the keys themselves have become
+too many. Rows that it rules out needn't be shuffled for an exact match. All bits of a key lie in
+one 64-bit word (Putze, Sanders and Singler, 2007), and the words are the rows of a small table.
 """
 
 from __future__ import annotations
@@ -54,8 +54,8 @@ class BloomFilter:
         n_probes = math.ceil(0.4 * bits_per_key)
         words = (f"bit_or(IF(bloom_word = {i}, bloom_bits, 0))" for i in range(_WORDS_PER_PAGE))
         placed = cls(key_type, n_pages, n_probes)._placed(table.select(keys.key), keys.key)
-        pages = placed.groupBy("bloom_page").agg(F.expr(f"array({', '.join(words)}) AS bloom_words"))
-        return cls(key_type, n_pages, n_probes, materialize(pages))
+        page = F.expr(f"array({', '.join(words)}) AS bloom_words")
+        return cls(key_type, n_pages, n_probes, materialize(placed.groupBy("bloom_page").agg(page)))
 
     @property
     def size_in_bytes(self) -> int:

@@ -24,13 +24,14 @@ WITH {USED}, loaded AS (
     SELECT split_id, 'site ' || user_id AS user_id, movie_id, rating, genres, true AS is_site,
         is_test AS is_held_out, is_test
     FROM site
-    UNION ALL SELECT 1, 'stored ' || user_id, movie_id, rating, genres, false, false, false FROM used
+    UNION ALL
+    SELECT 1, 'stored ' || user_id, movie_id, rating, genres, false, false, false FROM used
 ), site_alone AS (FROM both_sites WHERE is_site),
 stored_alone AS (SELECT * REPLACE (is_site AS is_test) FROM both_sites),
 {_model("own", "site_alone")}, {_model("pooled", "both_sites")}, {_model("home", "stored_alone")},
 transferred AS (
     SELECT *, level + sum(rating - level) FILTER (NOT is_held_out) OVER (PARTITION BY user_id)
         / (count(*) FILTER (NOT is_held_out) OVER (PARTITION BY user_id) + 5.3) AS prediction
-    FROM (SELECT user_id, rating, is_site, is_held_out, mu + coalesce(b_movie, g) AS level FROM home)
+    FROM (SELECT * EXCLUDE (prediction), mu + coalesce(b_movie, g) AS level FROM home)
 )
 {" UNION ALL ".join(map(_scores, ("own", "pooled", "transferred")))}"""

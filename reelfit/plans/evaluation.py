@@ -126,10 +126,10 @@ def split_predictions(
     """
     inputs = Inputs(spark, data_dir)
     splits = inputs.pairs(splits_dir or new_folder(spark, "splits"))
-    family, experiment = inputs.family("all_genre", lambdas), Experiment.on(splits, inputs.catalog())
+    family = inputs.family("all_genre", lambdas)
     variants = [
         Variant(totals, family.preset, family.genres, ~splits.is_test(split_id))
-        for split_id, totals in experiment.totals.items()
+        for split_id, totals in Experiment.on(splits, inputs.catalog()).totals.items()
     ]
     titles = Lookup(inputs.table("movies").select("movie_id", "title"), "movie_id")
     tested = splits.table.where(F.greatest(F.lit(False), *map(splits.is_test, splits.ids)))

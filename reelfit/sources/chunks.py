@@ -1,9 +1,9 @@
 """Files of any size and content as chunks of bytes, read by Spark's own readers.
 
-Spark offers a binary file only as a single value, of 2 GB at most. Its text reader has no such limit
-and passes every byte on unchanged, so the lines are read and put together again. That reaches every
-file system that the session can, with the session's credentials, and many tasks share a large file.
-A failed read fails its task, which Spark then tries again.
+Spark offers a binary file only as a single value, of 2 GB at most. Its text reader has no such
+limit and passes every byte on unchanged, so the lines are read and put together again. That reaches
+every file system that the session can, with the session's credentials, and many tasks share a large
+file. A failed read fails its task, which Spark then tries again.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ _CHUNK = "uri string, length bigint, split_start bigint, chunk_id bigint, bytes
 
 
 def read_chunks(spark: SparkSession, folder: str, pattern: str, min_length: int = 1) -> DataFrame:
-    """``uri``, ``length``, ``offset`` and ``bytes`` of the matching files of some length or more."""
+    """``uri``, ``length``, ``offset`` and ``bytes`` of the matching files from a length on."""
     lines = (
         spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         .text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)

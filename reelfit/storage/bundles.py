@@ -5,10 +5,10 @@
     <location>/v000002/<name>/part-*.parquet
     <location>/v000002/_manifest.json
 
-Every save claims a new version (see ``versions``) and ends by writing its manifest. Readers take the
-newest version that has one, so a save that stops halfway leaves the previous results readable, and
-a job may read a bundle while it writes the next version. Saves that race never share a folder: the
-one that began last wins as a whole, and an append that would lose another's rows is refused.
+Every save claims a new version (see ``versions``) and ends by writing its manifest. Readers take
+the newest version that has one, so a save that stops halfway leaves the previous results readable,
+and a job may read a bundle while it writes the next version. Saves that race never share a folder:
+the one that began last wins as a whole, and an append that would lose another's rows is refused.
 
 Once the manifest is in place, the versions that it supersedes are removed if this run saved them.
 Those of earlier runs are never touched; readers just no longer see them.

@@ -193,5 +193,6 @@ def boosted_predictions(bins: np.ndarray, ratings: np.ndarray, settings) -> np.n
 
     predictions = tree(bins, ratings, settings.max_depth)
     for _ in range(settings.n_rounds - 1):
-        predictions += settings.learning_rate * tree(bins, ratings - predictions, settings.max_depth)
+        step = tree(bins, ratings - predictions, settings.max_depth)
+        predictions += settings.learning_rate * step
     return predictions

@@ -8,7 +8,9 @@ from reelfit.models.best_movies import BestMovies, best_unrated
 from tests.support import assert_rows
 
 
-def checked_search(spark, levels, user_tastes, effects, movie_tastes, rated, **options) -> BestMovies:
+def checked_search(
+    spark, levels, user_tastes, effects, movie_tastes, rated, **options
+) -> BestMovies:
     found = best_unrated(
         small_table(
             spark,

@@ -13,7 +13,7 @@ from reelfit.storage.bundles import find_bundle, load_bundle
 from tests.support import configured, rows_of, zipped
 
 LINES = "".join(f"{no}::{no % 7}::3::{Random(no).randrange(10**9)}\n" for no in range(30_000))
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "150k", "spark.sql.files.openCostInBytes": "1k"}
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "150k", "spark.sql.files.openCostInBytes": "1"}
 
 
 def test_chunks_hold_every_byte_of_any_file(spark, tmp_path, mounted):
@@ -32,7 +32,8 @@ def test_chunks_hold_every_byte_of_any_file(spark, tmp_path, mounted):
 
 
 def test_the_size_limit_changes_no_row(spark, tmp_path, mounted):
-    stored = zipped({Members.ratings: LINES, Members.movies: "1::A (2000)::War"}, zipfile.ZIP_STORED)
+    members = {Members.ratings: LINES, Members.movies: "1::A (2000)::War"}
+    stored = zipped(members, zipfile.ZIP_STORED)
     crowded = {f"padding/{no:060}": "" for no in range(2000)} | {Members.ratings: "1::1::1::1\nx"}
     # The damage is made up for the test.
     archives = {

@@ -69,8 +69,9 @@ def passed(chunks, *members: str) -> list[dict]:
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
 def test_chunks_give_the_rows_of_the_whole_archive(size, method):
     content = io.BytesIO(b"a program that unpacks the rest")
+    entries = [("b", "old"), ("dir/", ""), ("a", "1\n2\r\n\n"), ("b", "x\ny"), ("c", "")]
     with zipfile.ZipFile(content, "a", method) as archive:
-        for name, text in [("b", "old"), ("dir/", ""), ("a", "1\n2\r\n\n"), ("b", "x\ny"), ("c", "")]:
+        for name, text in entries:
             archive.writestr(name, text)
     members = ("a", "b", "c", "missing")
     whole = unzipped(content.getvalue(), *members)

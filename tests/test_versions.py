@@ -32,8 +32,8 @@ def test_racing_saves_never_mix_and_the_last_begun_wins(spark, tmp_path):
 
     def save(writer: int):
         tables = dict.fromkeys(("first", "second"), spark.range(writer, writer + 1, 1, 1))
-        notes = {"writer": writer}
-        return save_bundle(spark, str(tmp_path), tables, notes=notes, check=lambda _: written.wait())
+        options = {"notes": {"writer": writer}, "check": lambda _: written.wait()}
+        return save_bundle(spark, str(tmp_path), tables, **options)
 
     newest = max(saved.version for saved in map_concurrently(spark, save, range(6)))
     restored = load_bundle(spark, str(tmp_path))
