@@ -39,22 +39,25 @@ class QualityRules:
 
     It fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows. The others are compared with the documents
-    that agree with them in all ``group_by`` columns. While those are fewer than ``min_group_size``,
-    the last column is dropped: a rare source is judged by its language, and a rare language by the
-    corpus. An estimate rests on the ``support`` share of a group, and ``false_alarm_rate`` is the
-    share of a normally distributed group that would at most be rejected.
+    that agree with them in all ``group_by`` columns. Every such group has its own estimate, which
+    rests on the ``support`` share of it. That is drawn toward the estimate of the group without the
+    last column, as if by ``prior_documents`` more documents: a small source leans on its language,
+    and a small language on the corpus. ``false_alarm_rate`` is the share of a normally distributed
+    group that would at most be rejected.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     group_by: tuple[str, ...] = ("lang", "source")
-    min_group_size: int = 50
+    prior_documents: float = 10.0
     support: float = 0.6
     false_alarm_rate: float = 1e-6
 
     def __post_init__(self) -> None:
         if not (0.5 <= self.support < 1 and 0 < self.false_alarm_rate < 1):
             raise ValueError("support must lie in [0.5, 1) and false_alarm_rate in (0, 1)")
+        if not self.prior_documents >= 0:
+            raise ValueError("prior_documents cannot be negative")
 
 
 @frees_scratch
@@ -62,8 +65,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """Each row's ``doc_id``, base counts, ``base_failed``, ``kept``, ``distance`` and ``row_key``.
 
     Null and empty texts have no words and fail. A null language or source is a value like any
-    other, and repeated rows all count. ``distance`` is null for a document that failed, and in a
-    corpus too small for any estimate, where only the base rules apply.
+    other, and repeated rows all count. ``distance`` is null for a document that failed. Long texts
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
     described = stored(
         docs.select(
@@ -105,20 +108,23 @@ def _groups(rules: QualityRules) -> Column:
 
 
 def _estimates(points: DataFrame, rules: QualityRules) -> Lookup:
-    """By ``own_group``, the estimate of the narrowest group around it that is large enough."""
-    members = points.select(
-        F.col("groups")[0].alias("own_group"),
-        F.posexplode("groups").alias("level", "group"),
-        *_COORDINATES,
+    """By ``own_group``, the weighted mean of its own estimate and those of the groups around it."""
+    members = points.select(F.explode("groups").alias("group"), *_COORDINATES)
+    fits = fit_mcd(members, list(_COORDINATES), rules.support)
+    sizes = Lookup.stored(members.groupBy("group").agg(F.count("*").alias("n")), "group")
+    nesting = points.select("groups").distinct().selectExpr(
+        "groups[0] AS own_group", "posexplode(groups) AS (level, group)"
     )
-    nesting = stored(members.groupBy("own_group", "level", "group").count())
-    sizes = nesting.groupBy("group").agg(F.sum("count").alias("n"))
-    large = Lookup.stored(sizes.where(F.col("n") >= rules.min_group_size), "group")
-    peers = stored(
-        attach(nesting, large, how="left_semi")
-        .groupBy("own_group")
-        .agg(F.min_by("group", "level").alias("group"))
-    )
-    needed = Lookup.stored(peers.select("group").distinct(), "group")
-    fits = fit_mcd(attach(members, needed, how="left_semi"), list(_COORDINATES), rules.support)
-    return Lookup.stored(attach(peers, fits).drop("group"), "own_group")
+    levels = attach(stored(nesting), fits, sizes).groupBy("own_group")
+    parameters = fits.table.drop("group").columns
+    narrowest_first = F.sort_array(F.collect_list(F.struct("level", "n", *parameters)))
+
+    def shrunk(name: str, level: int = 0) -> str:
+        own, n, prior = f"fits[{level}].{name}", f"fits[{level}].n", f"{rules.prior_documents}D"
+        if level == len(rules.group_by):
+            return own
+        return f"({n} * {own} + {prior} * {shrunk(name, level + 1)}) / ({n} + {prior})"
+
+    blended = (f"{shrunk(name)} AS {name}" for name in parameters)
+    per_group = levels.agg(narrowest_first.alias("fits")).selectExpr("own_group", *blended)
+    return Lookup.stored(per_group, "own_group")

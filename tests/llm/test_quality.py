@@ -1,7 +1,9 @@
 """Text statistics, robust estimates and the verdicts that rest on them."""
 
+import math
 import re
 from collections import Counter
+from itertools import count
 from random import Random
 
 import numpy as np
@@ -17,6 +19,11 @@ from reelfit.operators.lookup import attach
 from tests.llm.support import assert_matches_sql, assert_same, documents, odd_rows, prose
 from tests.support import given_data
 
+# For six degrees of freedom: the squared distances that 1e-6 and 2.5% of a normal distribution
+# exceed, and by how much it scatters more than its innermost 60% and 97.5%.
+LIMIT, NEAR = 38.258336, 14.449375
+INFLATION = {share: robust_covariance._inflation(share, 6) for share in (0.6, 0.975)}
+
 
 def counted_by_hand(text: str) -> tuple:
     words = re.findall(r"[^ \t-\r]+", text)
@@ -34,6 +41,78 @@ def counted_by_hand(text: str) -> tuple:
     )
 
 
+def point_of(text: str) -> list[float]:
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeats, _ = counted_by_hand(text)
+    kinds = (n_symbols, sum(map(str.isupper, text)), n_chars - sum(map(str.isalpha, text)))
+    return [
+        math.log((n_chars + 50) / (n_words + 10)) / 0.12,
+        *(math.sqrt(n / (n_chars + 100)) / unit for n, unit in zip(kinds, (0.03, 0.06, 0.08))),
+        math.sqrt(n_dup_lines / (len(text.splitlines()) + 5)) / 0.14,
+        math.sqrt(n_repeats / (n_words + 10)) / 0.14,
+    ]
+
+
+def squared_distances(points: np.ndarray, mean: np.ndarray, root: np.ndarray) -> np.ndarray:
+    return (np.linalg.solve(root, (points - mean).T) ** 2).sum(axis=0)
+
+
+def dense_mcd(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and Cholesky root after concentration steps from three starts, and reweighting."""
+
+    def estimate(weights: np.ndarray, inflation: float) -> tuple[np.ndarray, np.ndarray]:
+        covariance = inflation * np.cov(points.T, aweights=weights, ddof=0) + np.eye(6)
+        return np.average(points, 0, weights), np.linalg.cholesky(covariance)
+
+    def concentrated(fit: tuple, starts_over: bool) -> tuple[float, tuple]:
+        lowest = math.inf
+        for step in count():
+            sign, share = (-1, 0.4) if starts_over and step == 1 else (1, 0.6)
+            shell = sign * np.floor(32 * np.log1p(squared_distances(points, *fit)))
+            n_wanted = math.ceil(share * len(points)) - (shell[:, None] > shell).sum(axis=1)
+            weights = np.clip(n_wanted / (shell[:, None] == shell).sum(axis=1), 0, 1)
+            fit = estimate(weights, INFLATION[0.6])
+            log_det = 2 * np.log(np.diag(fit[1])).sum()
+            if sign == 1 and log_det >= lowest - 0.005:
+                return log_det, fit
+            lowest = log_det
+
+    ball = np.median(points.round(1), axis=0), np.eye(6)
+    starts = [(estimate(np.ones(len(points)), 1), False), (ball, False), (ball, True)]
+    _, raw = min((concentrated(*start) for start in starts), key=lambda result: result[0])
+    return estimate(1.0 * (squared_distances(points, *raw) <= NEAR), INFLATION[0.975])
+
+
+def test_groups_of_every_size_get_their_own_estimate_as_in_numpy(spark):
+    random, rows = Random(4), []
+    sizes = {("en", "a"): 49, ("en", "b"): 50, ("en", "c"): 7, ("de", "a"): 12, ("fr", "a"): 1}
+    for n_marks, (group, size) in enumerate(sizes.items()):
+        plain = (prose(random, random.randint(40, 200)) for _ in range(size))
+        texts = [text.replace(" ", " # ", n_marks) for text in plain]
+        rows += [(text, *group) for text in [texts[0].replace(" ", "$$ "), *texts[1:]]]
+    points, expected = np.array([point_of(row[0]) for row in rows]), []
+    for group, size in sizes.items():
+        fit = dense_mcd(points)
+        for width in (1, 2):
+            own = points[[row[1:][:width] == group[:width] for row in rows]]
+            fit = [(len(own) * a + 10 * b) / (len(own) + 10) for a, b in zip(dense_mcd(own), fit)]
+        expected += np.sqrt(squared_distances(own, *fit)).tolist()
+        assert np.flatnonzero(np.square(expected[-size:]) > LIMIT).tolist() == [0]
+
+    found = sorted(judge_quality(documents(spark, [(i, *r) for i, r in enumerate(rows)])).collect())
+    assert [row.distance for row in found] == pytest.approx(expected, rel=1e-6)
+    assert [row.kept for row in found] == [distance**2 <= LIMIT for distance in expected]
+
+
+def test_no_verdict_jumps_with_the_size_of_the_corpus(spark):
+    random = Random(5)
+    texts = [prose(random, 80).replace(" ", "$$ "), *(prose(random, 80) for _ in range(49))]
+    smaller, larger = (
+        sorted(judge_quality(documents(spark, enumerate(texts[:n]))).collect()) for n in (49, 50)
+    )
+    assert [row.doc_id for row in smaller + larger if not row.kept] == [0, 0]
+    assert smaller[0].distance == pytest.approx(larger[0].distance, rel=0.02)
+
+
 def test_supplied_documents_match_sql_and_their_labels(spark):
     folder = given_data("sf0.01")
     verdicts = jobs.quality_rules(spark, folder)
@@ -51,10 +130,11 @@ def test_counts_of_odd_rows_and_of_overlapping_repeats(spark):
     two_words = [" ".join(random.choices("ab", k=n)) for n in range(60)]
     others = ["a " * 6, "x\n \nx\n \nx \n#<>", "ab c d e f . a bc d e f", "a b c d e " * 20_000]
     rows = odd_rows() + list(enumerate(two_words + others, 1000))
-    found = judge_quality(documents(spark, rows), QualityRules(min_group_size=1000)).collect()
+    found = judge_quality(documents(spark, rows)).collect()
     expected = [(doc_id, *counted_by_hand(text or "")) for doc_id, text in rows]
     assert_same([row[:7] for row in found], expected)
-    assert all(row.kept != row.base_failed and row.distance is None for row in found)
+    assert all(row.base_failed == (row.distance is None) for row in found)
+    assert all(row.kept == (not row.base_failed and row.distance**2 <= LIMIT) for row in found)
 
 
 def test_what_is_junk_in_one_source_is_usual_in_another(spark, without_broadcast):
