@@ -9,13 +9,14 @@ three passes, each on the buckets that still hold several components:
 2. Small buckets are settled. In crowded ones, each node left outside tries its likeliest partner.
 3. The crowded buckets around each component are pooled and settled, so that no link is lost.
 
-A passage that many short documents share crowds buckets with documents that aren't alike. Those
-with too many shingles of their own to match any other leave these buckets after the first pass.
+A shared passage, or two templates that are nearly alike, crowd buckets with documents that never
+link. After the first pass, ``prefix_filter`` therefore regroups the nodes of crowded buckets, and
+leaves apart those that provably cannot link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from reelfit.llm.components import Components
 from reelfit.llm.corpus import one_row_per_group, row_key, stored, whole_text
 from reelfit.llm.minhash import MinHash
 from reelfit.llm.near_links import confirm_pairs, screen_pairs, spanning_links
+from reelfit.llm.prefix_filter import meeting_points
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.storage.scratch import frees_scratch
 
@@ -64,13 +66,12 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     components = merged(Components(), at_pivots, "n_nodes", "1")
 
     unsettled = _unsettled(components.label(members))
-    crowd = Lookup.stored(unsettled.where("is_crowded").select("node").distinct(), "node")
-    if crowd.max_rows:
-        unsettled = _without_loners(unsettled, attach(texts, crowd, how="left_semi"), minhash)
+    if not unsettled.where("is_crowded").isEmpty():
+        unsettled = _with_crowd_regrouped(unsettled, texts, minhash)
     sides = _outsiders_and_all(unsettled).withColumnRenamed("is_crowded", "tries_one")
     components = merged(components, sides, "n_outside", "n_nodes")
 
-    if crowd.max_rows:
+    if not unsettled.where("is_crowded").isEmpty():
         crowded = _outsiders_and_all(_unsettled(components.label(unsettled.where("is_crowded"))))
         pooled = crowded.selectExpr("main_root AS bucket", *_NODE, "root", "is_row").distinct()
         components = components.merge(stored(spanning_links(stored(pooled), texts, minhash)))
@@ -132,13 +133,13 @@ def _texts(rows: DataFrame, members: DataFrame) -> DataFrame:
     return attach(rows, needed, how="inner").dropDuplicates(["node"]).select("node", "text")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, kept: Sequence[str] = _NODE) -> DataFrame:
     """The members of buckets that hold more than one ``root``.
 
     Each gets its bucket's ``main_root``, the commonest, its ``n_nodes``, the ``n_outside`` of them
     that have another root, and whether it ``is_crowded``.
     """
-    labelled = members.select("bucket", "root", *_NODE)
+    labelled = members.select("bucket", "root", *kept)
     buckets = stored(
         labelled.groupBy("bucket", "root")
         .count()
@@ -160,31 +161,14 @@ def _outsiders_and_all(unsettled: DataFrame) -> DataFrame:
     return unsettled.withColumn("is_row", F.explode(F.expr(sides)))
 
 
-def _without_loners(unsettled: DataFrame, crowd: DataFrame, minhash: MinHash) -> DataFrame:
-    """Take the nodes out of crowded buckets that provably gain no link within them.
-
-    A link needs ``min_percent`` of a node's shingles to occur in the partner, and so in some other
-    node of the ``crowd``.
-    """
-
-    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", 1 << 20):
-            sets = [minhash.shingle_hashes(text) for text in batch["text"].to_pylist()]
-            nodes = np.repeat(batch["node"].to_numpy(), [len(hashes) for hashes in sets])
-            yield pa.record_batch({"node": nodes, "shingle": np.concatenate(sets).view(np.int64)})
-
-    own_shingles = stored(
-        crowd.mapInArrow(shingles, "node bigint, shingle bigint")
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("n_nodes"))
-        .where("n_nodes = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("n_own"))
-    )
-    n_shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
-    is_loner = 100 * n_shared < minhash.min_percent * F.col("n_shingles")
-    counted = attach(unsettled, Lookup(own_shingles, "node"))
-    return _unsettled(counted.where(~(F.col("is_crowded") & is_loner)))
+def _with_crowd_regrouped(unsettled: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Replace the crowded buckets by one per component, with all nodes that may link around it."""
+    crowd = stored(unsettled.where("is_crowded").select("root", *_NODE).dropDuplicates(["node"]))
+    roots = Lookup(crowd.select("node", "root"), "node")
+    points = meeting_points(attach(texts, roots, how="inner"), minhash)
+    pooled = _unsettled(points, ["node"]).selectExpr("xxhash64(main_root) AS bucket", "node")
+    small = unsettled.where("NOT is_crowded").select("bucket", *crowd.columns)
+    return _unsettled(small.unionByName(stored(pooled.distinct().join(crowd, "node"))))
 
 
 def _verdicts(sketches: DataFrame, nodes: DataFrame, components: Components) -> DataFrame:

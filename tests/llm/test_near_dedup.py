@@ -1,11 +1,13 @@
 """Near-duplicate groups, against a comparison of all pairs."""
 
 import re
+from collections import defaultdict
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelfit.functions.literals import small_table
 from reelfit.llm import jobs, near_dedup, near_links
@@ -13,15 +15,17 @@ from reelfit.llm.components import Components
 from reelfit.llm.jobs_sql import NEAR_COPY_COMPONENTS
 from reelfit.llm.minhash import MinHash
 from reelfit.llm.near_dedup import drop_near_copies, find_near_copies
+from reelfit.llm.prefix_filter import meeting_points
 from tests.llm.support import assert_matches_sql, assert_same, documents, odd_rows
 from tests.support import configured, given_data
 
 
-def grouped_by_hand(rows: list[tuple]) -> list[tuple]:
+def grouped_by_hand(rows: list[tuple], n_words: int = 5) -> list[tuple]:
     sets = []
     for _, text in rows:
         words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))})
+        n_shingles = max(len(words) - n_words + 1, bool(words))
+        sets.append({tuple(words[i : i + n_words]) for i in range(n_shingles)})
     groups = list(range(len(rows)))
     for (i, one), (j, other) in combinations(enumerate(sets), 2):
         n_common = len(one & other)
@@ -85,6 +89,61 @@ def test_large_groups_and_a_shared_passage_cost_few_comparisons(spark, confirmed
     assert sum(confirmed_pairs) < len(rows)
 
 
+def two_families(n_members: int, n_extra_words: tuple[int, int]) -> list[str]:
+    """Near copies of two templates that are about 76% alike, each with a word of its own."""
+    random, texts = Random(n_members), []
+    for family, n_extra in zip("ab", n_extra_words):
+        for member in range(n_members):
+            words = f"{numbered('core', 0, 260)} {numbered(family, 0, n_extra)}".split()
+            words[random.randrange(len(words))] = f"own_{family}{member}"
+            texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize("n_members, n_extra_words", [(300, (36, 36)), (1500, (0, 70))])
+def test_families_just_under_the_threshold_cost_comparisons_in_proportion(
+    spark, confirmed_pairs, monkeypatch, n_members, n_extra_words
+):
+    n_met, deal = [], near_links.deal_to_tiles
+
+    def counting(sides, *grid):
+        pairs = sides.groupBy("bucket").agg(F.expr("count_if(is_row) * count_if(NOT is_row) AS n"))
+        n_met.append(pairs.agg(F.sum("n")).first()[0] or 0)
+        return deal(sides, *grid)
+
+    monkeypatch.setattr(near_links, "deal_to_tiles", counting)
+    found = find_near_copies(documents(spark, enumerate(two_families(n_members, n_extra_words))))
+    sizes = dict(found.groupBy("component_id").count().collect())
+    assert sizes == {0: n_members, n_members: n_members}
+    assert sum(confirmed_pairs) + sum(n_met[2:]) < 2 * 2 * n_members
+    assert sum(n_met) < 40 * 2 * n_members
+
+
+def test_the_four_word_job_finds_the_one_link_between_two_families(spark, tmp_path):
+    core = numbered("core", 0, 260)
+    bridge = [f"{core} {numbered(family, 0, 32)}" for family in "ab"]
+    rows = list(enumerate(two_families(60, (36, 36)) + bridge + [numbered("core", 0, 200)]))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = grouped_by_hand(rows, n_words=4)
+    assert {row[2] for row in expected} == {0, 122}
+    assert_same([row[:3] for row in jobs.near_dedup(spark, str(tmp_path)).collect()], expected)
+
+
+def test_every_linked_pair_has_a_meeting_point(spark):
+    random, minhash = Random(9), MinHash(shingle_words=1)
+    texts = [" ".join(random.sample("abcdefghijklmnop", random.randint(1, 14))) for _ in range(400)]
+    rows = [(node, node // 2, text.encode()) for node, text in enumerate(texts)]
+    nodes, buckets = small_table(spark, rows, "node long, root long, text binary"), defaultdict(set)
+    for bucket, _, node in meeting_points(nodes, minhash).collect():
+        buckets[node].add(bucket)
+    linked = [
+        (a, b)
+        for (a, root, one), (b, other_root, other) in combinations(rows, 2)
+        if root != other_root and minhash.are_linked(*map(minhash.shingles, (one, other)))
+    ]
+    assert len(linked) > 100 and all(buckets[a] & buckets[b] for a, b in linked)
+
+
 def test_tiles_span_every_group_with_few_links(spark, monkeypatch):
     monkeypatch.setattr(near_links, "TILE_NODES", 8)
     minhash = MinHash()
