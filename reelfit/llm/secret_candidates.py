@@ -7,34 +7,59 @@ from pyspark.sql import functions as F
 
 from reelfit.llm.expressions import count_characters, let
 
-_SECRET_WORD = r"pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth|bearer"
+_PASSWORD_WORD = r"pass(?:word|wd|phrase)?|pwd|secret"
+_SECRET_WORD = rf"{_PASSWORD_WORD}|token|key|credentials?|auth|bearer"
+
+# What leads up to a value that is named as a secret: an assignment, an option or an opening tag.
+_GAP = r"[ \t]{0,24}"
+_ASSIGNMENT = rf"""["']?\]?{_GAP}(?:=>|:=|[=:]){_GAP}"""
+_OPTION = rf"--[\w-]{{0,24}}(?i:{_SECRET_WORD})[ \t]{_GAP}"
+_NAMED = rf"(?:(?i:{_SECRET_WORD}){_ASSIGNMENT}|{_OPTION})"
+_TAGGED = rf"<[\w:.-]{{0,24}}(?i:{_SECRET_WORD})>"
 
 # A value mustn't swallow the next assignment, as in ``env: token=...`` or ``?page=1&token=...``.
 _NO_SECRET_NAME = rf"(?![\w.-]{{0,40}}?(?i:{_SECRET_WORD})=[^=\s])"
-_NO_PARAMETER = r"(?![?&][\w.-]++=)"
+_NO_PARAMETER = r"(?![?&,;][\w.-]++=)"
 
 # The patterns are generous on purpose: removing false positives is the forest's job.
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]*KEY-----"
+_KEY_LINE = r"-----{} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_TEXT = r"[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?![ \t]*+[\w.,])"
+_ARMORED = rf"(?:(?:\s|\\[rn])++(?:[\w-]++: [^\n\\]*+|{_KEY_TEXT}))*+"
+_PRIVATE_KEY = r"{}(?:(?:[^-]++|-(?!----))*+{}|{})".format(
+    _KEY_LINE.format("BEGIN"), _KEY_LINE.format("END"), _ARMORED
+)
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
-_URL_PASSWORD = r"(?<=\w:)[^\s:/@]{4,}+(?=@)"
+_URL_PASSWORD = r"(?<=\w:)(?!//|\d++/)[^\s:@]++(?=@)"
+_ENCLOSED_VALUE = "|".join(
+    [
+        *(rf"(?<={q})(?<={_NAMED}{q})(?:[^{q}\\\n]|\\.)++(?={q})" for q in "\"'`"),
+        rf"(?<=>)(?<={_TAGGED})[^<\n]++(?=</)",
+    ]
+)
+_NAMED_VALUE = (
+    # The first two tests rule out ordinary words far more cheaply than the third.
+    rf"(?<=[=:> \t])(?<![a-z,.] (?<!(?i:{_SECRET_WORD}) ))(?<={_NAMED})"
+    rf"(?![=:>]|--){_NO_SECRET_NAME}"
+    rf"""(?:{_NO_PARAMETER}[^\s"'`.,;]|{_NO_PARAMETER}[.,;]++(?=[^\s"'`]))++"""
+)
 _ASSIGNED_VALUE = (
-    rf"""(?<=[=:] ?["']?)(?![\w+]++://){_NO_SECRET_NAME}(?![=:/])"""
+    rf"""(?<=[=:] ?["']?)(?![\w+]++://){_NO_SECRET_NAME}(?![=:/>])"""
     rf"""(?:{_NO_PARAMETER}[^\s"',;]){{6,}}?(?<!\.)(?=\.*+(?!{_NO_PARAMETER}[^\s"',;]))"""
 )
 _LONG_TOKEN = (
     r"(?<![_+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z])|A[KS]IA)"
     r"""[\w+/-]++(?:={1,2}(?![\w"']))?"""
 )
-CANDIDATE = "(?<![A-Za-z0-9])(?:{})".format(
-    "|".join([_PRIVATE_KEY, _WEB_TOKEN, _URL_PASSWORD, _ASSIGNED_VALUE, _LONG_TOKEN])
-)
+_KINDS = (_PRIVATE_KEY, _ENCLOSED_VALUE, _WEB_TOKEN, _URL_PASSWORD, _NAMED_VALUE, _ASSIGNED_VALUE)
+CANDIDATE = f"(?<![A-Za-z0-9])(?:{'|'.join(_KINDS)}|{_LONG_TOKEN})"
 
 # How many characters on either side of a candidate count as its neighbourhood.
-CONTEXT_CHARS = 48
+CONTEXT_CHARS = 64
 
 # The published beginnings of common kinds of credentials.
 _KNOWN_FORMAT = (
-    r"^(?:A[KS]IA[A-Z0-9]{16}|gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk[-_]|AIza|eyJ|-----BEGIN)"
+    r"^(?:A[KS]IA[A-Z0-9]{16}|gh[opsu]_|github_pat_|glpat-|xox[abp]-|sk[-_]|AIza|eyJ"
+    rf"|{_KEY_LINE.format('BEGIN')}(?s:.*?)[A-Za-z0-9+/]{{16}})"
 )
 
 # Words of placeholders, identifiers and prose, which a generated credential rarely holds.
@@ -52,7 +77,10 @@ _DICTIONARY = """
 _HARMLESS_WORD = (
     r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|uuid|id|version|public|example|sample"
 )
-_LEAD_IN = r"""["']? ?[=: ] ?["']?$"""
+_LEAD_IN = r"""["']?\]?[ \t]*(?:=>|:=|[=:> ])[ \t]*["'`]?$"""
+
+# A name or number, perhaps with attributes, that is called, indexed or ends a list of arguments.
+_CODE = r"^[(\[{*&!~-]*+(?:[A-Za-z_]++\d?|\d{1,3}|)(?:\.[A-Za-z_]\w*+)*+(?:[(\[].*|[)\]}:]*+)$"
 _SAMPLE_PATH = r"test|spec|fixture|mock|example|sample|docs?/|readme|\.md$|\.lock$"
 _SETTINGS_PATH = r"\.env|conf|settings|secret|credential|deploy|\.(?:ya?ml|ini|properties|pem)$"
 
@@ -71,8 +99,7 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
 
     features = [
         length,
-        # Character transitions: between letter and digit, to a capital, to a sign, to the next
-        # code.
+        # Transitions: between letter and digit, to a capital, to a sign, to the next code.
         transitions(r"\p{L}(?=\d)|\d(?=\p{L})"),
         transitions(r"\p{Ll}(?=\p{Lu})"),
         transitions(r"[\p{L}\d](?=[^\p{L}\d])"),
@@ -80,6 +107,8 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         share(r"\d+"),
         share(r"[^0-9a-fA-F]+"),
         value.rlike(_KNOWN_FORMAT),
+        value.rlike(_CODE),
+        share(r" +"),
         # Dictionary coverage.
         share(f"(?i){words}"),
         # The path.
@@ -87,7 +116,9 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         path.rlike(f"(?i){_SETTINGS_PATH}"),
         # Neighbouring words: the one that introduces the candidate, and any nearby.
         before.rlike(f"(?i)(?:{_SECRET_WORD})(?: is)?{_LEAD_IN}"),
+        before.rlike(f"(?i)(?:{_PASSWORD_WORD}){_LEAD_IN}"),
         before.rlike(rf"(?i)(?<![a-z])(?:{_HARMLESS_WORD}){_LEAD_IN}"),
+        before.rlike("""["'`>]$""") & after.rlike("""^["'`<]"""),
         before.rlike(r"://[^\s/:]+:$") & after.startswith("@"),
         neighbors.rlike(rf"(?i)(?<![a-z])(?:{_SECRET_WORD})(?![a-z])"),
         neighbors.rlike(rf"(?i)(?<![a-z])(?:{_HARMLESS_WORD})(?![a-z])"),

@@ -1,7 +1,7 @@
 """Labelled findings to train a first forest on, until reviewed ones take their place.
 
 Every credential here is drawn at random in a published format, and none is real. The harmless
-findings are what scanners commonly mistake for one: checksums, ids, names, paths and placeholders.
+findings are what scanners commonly mistake for one: checksums, ids, code, paths and placeholders.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import base64
 import uuid
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from textwrap import wrap
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,14 +33,25 @@ _PLACEHOLDERS = """changeme your_api_key_here YOUR_TOKEN_HERE <your-password> ${
     $API_TOKEN {{secret}} xxxxxxxxxxxxxxxx ******** REDACTED placeholder example-key dummy_secret
     undefined required os.environ[ process.env.API_KEY settings.SECRET_KEY get_token() self.password
     0000000000000000 0123456789abcdef abcdefghijklmnop""".split()
-_ASSIGNMENTS = [("=", ""), (" = ", ""), (": ", ""), ('="', '"'), (' = "', '"'), ("': '", "'")]
+_PASSWORD_NAMES = "password passwd passphrase pwd db_password secret".split()
+_PROMPTS = ["Enter your password", "password required", "invalid token", "your secret here", "none"]
+
+# Ways to give a name a value, and shapes of code that stands where a value could.
+_ASSIGNMENTS = [
+    *2 * ["{}={}", "{} = {}", "{}: {}"],
+    *["{} =  {}", "{}\t=\t{}", "{} => {}", "{} := {}", "--{} {}"],
+]
+_ENCLOSURES = ['{}="{}"', '{} = "{}"', "'{}': '{}'", "'{}' => '{}'", '--{} "{}"', "<{0}>{1}</{0}>"]
+_EXPRESSIONS = """{0} {0} {0}) {0}): {0}.{1} {0}.{1}) self.{0} self._{0}_{1} {0}() {0}({1}) {0}[{1}]
+    {0}[0] {0}.{1}( {0}_{1}({0}.{1}) {0}.get({1}) ({0} _{0}2 lambda None None) True 0 -1 32 [] {{}}
+    %s {{{0}}} ${0}""".split()
 
 _PLAIN_PATHS = ["", "", "web", "forum/post", "src/main.py", "lib/client.js", "notes.txt"]
 _SETTINGS_PATHS = [".env", "config/production.yml", "app/settings.py", "deploy/run.sh"]
 _SAMPLE_PATHS = ["tests/test_login.py", "docs/setup.md", "examples/start.js", "package.lock"]
 
 
-def starter_findings(spark: SparkSession, n_findings: int = 3000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, n_findings: int = 5000, seed: int = 0) -> DataFrame:
     """Generated rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``."""
     random = Random(seed)
     records = (_finding(random, is_secret=i % 2 == 0) for i in range(n_findings))
@@ -63,23 +75,28 @@ def _secret(random: Random) -> tuple[str, str, str]:
     """A credential with the text that leads up to it and the text that follows."""
     kind = random.random()
     if kind < 0.3:
-        value = _in_known_format(random)
+        value = _private_key(random) if random.random() < 0.25 else _in_known_format(random)
         return ("", value, "") if kind < 0.2 else _assigned(random, _SECRET_NAMES, value)
     value = _opaque(random) if random.random() < 0.6 else _password(random)
     if kind < 0.38:
         return f"{random.choice(['postgres', 'https'])}://admin:", value, "@host.example.com/main"
     if kind < 0.46:
         return random.choice(["Authorization: Bearer ", "my token is "]), _opaque(random), ""
+    if kind < 0.56:
+        phrase = random.choice("  -").join(_word(random) for _ in range(random.randint(1, 6)))
+        return _assigned(random, _PASSWORD_NAMES, phrase, _ENCLOSURES)
     return _assigned(random, _SECRET_NAMES, value)
 
 
 def _harmless(random: Random) -> tuple[str, str, str]:
     """Something that only looks like a credential, with the text on either side."""
+    if random.random() < 0.3:
+        return _in_source_code(random)
     kind = random.random()
     if kind < 0.25:
         mask = random.choice("xX0") * random.randint(16, 36)
         masked = random.choice(["AKIA", "ghp_", "sk-"]) + mask
-        value = random.choice([*_PLACEHOLDERS, *4 * [masked, _identifier(random)], *_LONG_WORDS])
+        value = random.choice([*_PLACEHOLDERS, *4 * [masked, _identifier(random)], *_NAME_PARTS])
         return _assigned(random, _SECRET_NAMES, value)
     if kind < 0.45:
         return _assigned(random, _HARMLESS_NAMES, _opaque(random))
@@ -96,11 +113,27 @@ def _harmless(random: Random) -> tuple[str, str, str]:
     return ("", value, "") if kind < 0.8 else _assigned(random, _NAME_PARTS + _PROSE, value)
 
 
+def _in_source_code(random: Random) -> tuple[str, str, str]:
+    """What programs assign to names like ``key`` and ``token``: expressions, labels and prompts."""
+    words = [random.choice([_word(random), *_NAME_PARTS[:2]]) for _ in range(2)]
+    kind = random.random()
+    if kind < 0.15:
+        # A class whose name has a version in it is as ragged as a password.
+        name = f"{words[0][:2].upper()}v{random.randint(1, 64)}{words[1].title()}"
+        return _assigned(random, _NAME_PARTS, name + random.choice(["", "("]), _ASSIGNMENTS)
+    if kind < 0.7:
+        value = random.choice(_EXPRESSIONS).format(*words)
+        return _assigned(random, [*_SECRET_NAMES, *6 * ["key"], *_NAME_PARTS], value, _ASSIGNMENTS)
+    if kind < 0.9:
+        label = random.choice(" _-.").join(words[: random.randint(1, 2)])
+        return _assigned(random, ["key", "token", "auth", *_NAME_PARTS[:3]], label, _ENCLOSURES)
+    return _assigned(random, _SECRET_NAMES, random.choice(_PROMPTS), _ENCLOSURES)
+
+
 def _in_known_format(random: Random) -> str:
     def tail(length: int) -> str:
         return _draw(random, _ALPHANUMERIC, length)
 
-    key_lines = "\n".join(tail(64) for _ in range(random.randint(1, 6)))
     return random.choice(
         [
             "AKIA" + _draw(random, ascii_uppercase + digits, 16),
@@ -112,11 +145,19 @@ def _in_known_format(random: Random) -> str:
             "sk-" + tail(random.choice([32, 48])),
             "AIza" + tail(35),
             f"eyJ{tail(33)}.eyJ{tail(60)}.{tail(43)}",
-            f"-----BEGIN PRIVATE KEY-----\n{key_lines}\n-----END PRIVATE KEY-----",
         ]
     )
 
 
+def _private_key(random: Random) -> str:
+    """An armoured key, sometimes with a header field, and sometimes cut short."""
+    kind = random.choice(["PRIVATE KEY", "EC PRIVATE KEY", "PGP PRIVATE KEY BLOCK"])
+    body = _draw(random, _ALPHANUMERIC + "+/", random.choice([32, 64, 160, 400]))
+    lines = [f"-----BEGIN {kind}-----", *random.choice([[], [f"Comment: {_word(random)}", ""]])]
+    lines += [*wrap(body, 64), *random.choice([[], [f"-----END {kind}-----"]])]
+    return "\n".join(lines)
+
+
 def _opaque(random: Random) -> str:
     """A random string that only its surroundings make a secret or a checksum."""
     length = random.choice([16, 20, 24, 32, 40, 64])
@@ -135,8 +176,15 @@ def _password(random: Random) -> str:
     if random.random() < 0.2:
         word = random.choice(_LONG_WORDS).title()
         return f"{word}{random.randint(1, 2030)}{random.choice('!#_1')}"
-    alphabets = [_HEX, ascii_lowercase + digits, _ALPHANUMERIC, _ALPHANUMERIC + "!#%*@"]
-    return _draw(random, random.choice(alphabets), random.randint(8, 15))
+    alphabets = [_HEX, ascii_lowercase + digits, _ALPHANUMERIC, _ALPHANUMERIC + "!#%*@,;.("]
+    return _draw(random, random.choice(alphabets), random.randint(4, 18))
+
+
+def _word(random: Random) -> str:
+    """Something that could be a word in some language."""
+    n_syllables = random.randint(1, 3)
+    sounds = n_syllables * ["bcdfghklmnprstvw", "aeiou"] + ["lmnrst"]
+    return "".join(map(random.choice, sounds))
 
 
 def _identifier(random: Random) -> str:
@@ -145,9 +193,12 @@ def _identifier(random: Random) -> str:
     return random.choice([camel_case, camel_case + "V2", "_".join(parts), "_".join(parts).upper()])
 
 
-def _assigned(random: Random, names: list[str], value: str) -> tuple[str, str, str]:
-    name, (operator, closing) = random.choice(names), random.choice(_ASSIGNMENTS)
-    return random.choice([name, name.upper()]) + operator, value, closing
+def _assigned(
+    random: Random, names: list[str], value: str, frames: list[str] = _ASSIGNMENTS + _ENCLOSURES
+) -> tuple[str, str, str]:
+    name, frame = random.choice(names), random.choice(frames)
+    lead, trail = frame.format(random.choice([name, name.upper()]), "\0").split("\0")
+    return lead, value, trail
 
 
 def _prose(random: Random) -> str:

@@ -35,7 +35,7 @@ class SecretForest:
 
     @classmethod
     def fit(
-        cls, findings: DataFrame, n_trees: int = 40, depth: int = 10, max_findings: int = 200_000
+        cls, findings: DataFrame, n_trees: int = 40, depth: int = 12, max_findings: int = 200_000
     ) -> SecretForest:
         """Train on rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
@@ -86,7 +86,8 @@ def scan_secrets(
 
     ``secrets`` lists the candidates that score at least ``threshold``, by ``start`` and ``length``
     in code points from 0 and by ``score``; it never holds their values. ``path`` names a column
-    that says where a text comes from. A null path or text counts as empty.
+    that says where a text comes from. A null path or text counts as empty, and a long text is
+    scanned whole. Every row gets a result, and an empty table gives none.
     """
     scan = _scan(forest, path, threshold)
     return docs.select(doc_id(), F.inline(F.array(scan)))

@@ -1,20 +1,26 @@
 """Secret scans. Every credential here is made up for the tests, and none is real."""
 
+import os
 import re
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from reelfit.functions.literals import small_table
 from reelfit.llm import jobs
 from reelfit.llm.corpus import read_corpus
+from reelfit.llm.secret_candidates import candidate_features
 from reelfit.llm.secret_examples import FINDINGS_SCHEMA, starter_findings
 from reelfit.llm.secret_scan import PLACEHOLDER, SecretForest, redact_secrets, scan_secrets
 from tests.llm.support import assert_same, documents, odd_rows, prose
 from tests.support import given_data
 
 HEX = Random(9).randbytes(20).hex()
-PEM = "-----{} RSA PRIVATE KEY-----"
+PEM, PGP = "-----{} RSA PRIVATE KEY-----", "-----{} PGP PRIVATE KEY BLOCK-----"
 
 SECRETS = [
     ('token = "{}"', HEX),
@@ -27,6 +33,19 @@ SECRETS = [
     ("postgres://app:{}@db.example.com/main", "Tq8v2LmZ4x"),
     ("AWS_SECRET_ACCESS_KEY={}", "q7Lm2/Xv9Kd4Rt8Bn3+Wc6Hy1Fp5Js0Ga2Ue7Zi4"),
     ("my key:\n{}\nthanks", f"{PEM.format('BEGIN')}\nQ7Lm2Xv9Kd4R\n{HEX}\n{PEM.format('END')}"),
+    ('password = "{}" next', "k3v9q1,zx7mQp4L"),
+    ("password = '{}'", "k3v9q1;zx7m\\'Qp 4L"),
+    ("Server=db;Password={};Timeout=30", "k3v9q1,zx7mQp4L"),
+    ("password =  {}", "k3v9q1zx7mQp4L"),
+    ("password:\t{}", "k3v9q1zx7mQp4L"),
+    ("'password' => '{}',", "k3v9q1zx7mQp4L"),
+    ("password => {}", "k3v9q1zx7mQp4L"),
+    ("<user>me</user><password>{}</password>", "k3v9q1zx7mQp4L"),
+    ("mysql --password {} --host db", "k3v9q1zx7mQp4L"),
+    ('passphrase = "{}"', "purple otter juggles quietly"),
+    ("pwd={}", "x7Q2z"),
+    ("{}\nthanks", f"{PGP.format('BEGIN')}\nVersion: 2\n\nQ7Lm{HEX}\n=Xv9K\n{PGP.format('END')}"),
+    ("{}\nand there the paste ended", f"{PEM.format('BEGIN')}\nQ7Lm2Xv9Kd4R{HEX}\nQ7Lm2=="),
 ]
 LOOK_ALIKES = [
     f"fixed in commit {HEX}",
@@ -39,6 +58,9 @@ LOOK_ALIKES = [
     "order 4929381756203948 has shipped",
     "Note: something happened",
     "https://example.com/list?filter=default&token=YOUR_TOKEN_HERE",
+    "sorted(names, key=str.lower)",
+    "token = lexer.advance()",
+    "connect(user, password=None)",
 ]
 
 
@@ -93,6 +115,31 @@ def test_accuracy_on_held_out_findings(spark, forest):
     assert shares[1] > 0.97 and shares[0] < 0.03
 
 
+def test_source_code_without_secrets_is_nearly_left_alone(spark, forest):
+    sources = sorted(Path(os.__file__).parent.glob("*.py"))
+    docs = documents(spark, [(1, path.read_text(), "en", path.name) for path in sources])
+    scans = scan_secrets(docs, forest, "source")
+    n_candidates, n_secrets = scans.selectExpr("sum(n_candidates)", "sum(n_secrets)").first()
+    assert n_candidates > 10_000 and n_secrets <= 5
+
+
+def test_the_expressions_give_mllibs_probabilities(spark, monkeypatch):
+    fitted, fit = [], RandomForestClassifier.fit
+
+    def recording(estimator, examples):
+        fitted.append(fit(estimator, examples))
+        return fitted[0]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording)
+    forest = SecretForest.fit(starter_findings(spark, 600), n_trees=7, depth=5)
+    features = candidate_features(*map(F.col, ("value", "before", "after", "path")))
+    unseen = starter_findings(spark, 300, seed=2).select(
+        array_to_vector(features).alias("features"), forest.probability(features).alias("own")
+    )
+    rows = fitted[0].transform(unseen).collect()
+    assert [row.own for row in rows] == pytest.approx([row.probability[1] for row in rows])
+
+
 def test_a_forest_learns_from_the_paths_of_reviewed_findings(spark):
     reviewed = [(HEX, "key=", None, path, path == ".env") for path in (".env", "tests/a.py")] * 20
     unusable = [(None, "", "", "", True), (HEX, "", "", "", None)]
