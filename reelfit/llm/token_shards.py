@@ -6,8 +6,9 @@
     <location>/_manifest.json
 
 Each task writes one range of document ids. A task that is run again writes to a new name, and the
-manifest, which is written last, lists only the files of attempts that succeeded. Executors reach
-the location through PyArrow, so it may be a shared mount, HDFS or an object store.
+manifest, which is written last, lists only the files of attempts that succeeded. Executors need to
+seek, so they reach the location through PyArrow, with its credentials. Hadoop's mounts and scheme
+names are resolved first: it may be a shared disk, HDFS, S3, Google Cloud Storage or Azure storage.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def write_token_shards(
     ``level`` is that of the compression. Raises ``FileExistsError`` if ``location`` is taken.
     """
     spark = docs.sparkSession
-    folder = files.qualified(spark, files.OwnFolder(spark, location).path)
+    folder = files.for_pyarrow(spark, files.OwnFolder(spark, location).path)
     # Sorting by the source partition too lets the copies of one row spread over several shards.
     rows = docs.select(row_key(), whole_text(), F.spark_partition_id().alias("source"))
     ordered = rows.orderBy("row_key", "source").select("row_key.doc_id", "text")
@@ -79,7 +80,7 @@ def read_token_shards(
     else:
         requests = _requests(wanted, [shard for shard in shards if shard["first_id"] is not None])
     return requests.mapInArrow(
-        partial(_read_shards, folder=files.qualified(spark, location)),
+        partial(_read_shards, folder=files.for_pyarrow(spark, location)),
         "doc_id bigint, start bigint, n_tokens bigint, ids binary",
     )
 
