@@ -25,6 +25,7 @@ from reelfit.llm.batches import TOKEN_ID, in_slices, pack, unpack
 from reelfit.llm.corpus import doc_id, stored, whole_text
 from reelfit.llm.packing_plan import Pattern, plan_windows
 from reelfit.llm.tokenization import Tokenizer
+from reelfit.operators.lookup import Lookup
 from reelfit.operators.ordering import number_rows
 
 _SLOT = """chunk_length bigint, first_chunk bigint, per_window bigint, skip bigint, length bigint,
@@ -58,18 +59,26 @@ def pack_documents(
     """
     encoded = stored(_encoded(docs, tokenizer, end_id))
     chunks = _numbered_chunks(encoded, max(tiers.sizes))
-    patterns = plan_windows(dict(chunks.groupBy("chunk_length").count().collect()), tiers.sizes)
+    n_by_length = dict(chunks.groupBy("chunk_length").count().collect())
+    patterns = plan_windows(n_by_length, tiers.sizes)
     slots = small_table(docs.sparkSession, _slot_rows(patterns, tiers), _SLOT)
     pieces = _placed(chunks, slots, tiers)
     fields = pieces.drop("doc_no").schema
     listed = pieces.groupBy("doc_no").agg(F.collect_list(F.struct(*fields.names)).alias("pieces"))
-    both = encoded.join(listed.hint("shuffle_hash"), "doc_no").select("doc_id", "ids", "pieces")
+    # Each cut of a chunk ends a sequence, and only one sequence is shorter than the lowest tier.
+    n_tokens = sum(length * n for length, n in n_by_length.items())
+    most_pieces = sum(n_by_length.values()) + n_tokens // min(tiers.sizes) + 1
+    strategy = Lookup(pieces, "doc_no", most_pieces).shuffle_strategy
+    both = encoded.join(listed.hint(strategy), "doc_no").select("doc_id", "ids", "pieces")
     schema = StructType([encoded.schema["doc_id"], *fields, encoded.schema["ids"]])
     return both.mapInArrow(partial(_cut, dtype=tokenizer.encoder().dtype), schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """A row per sequence, with its packed ``ids`` and the ``offsets`` where attention restarts."""
+    """A row per sequence, with its packed ``ids`` and the ``offsets`` where attention restarts.
+
+    Null and repeated ids stay in ``doc_ids``, in the order of their pieces. No pieces give no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("step_id", "tier", "sequence_id")
