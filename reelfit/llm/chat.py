@@ -3,6 +3,9 @@
 Prefix sums of the turns' tokens choose the spans. Every window starts with the conversation's
 system turn and repeats a little of what came before it. The loss mask covers each assistant text in
 the one window where it is new, and never where it is repeated.
+
+A long conversation is worked on in blocks. Each block finds the span that would open at each of its
+turns. Following those from the first turn, across blocks by pointer jumping, tells which do.
 """
 
 from __future__ import annotations
@@ -13,43 +16,58 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfit.llm.chat_template import ASSISTANT, BEGIN, SYSTEM, parse_turns, render_turn, unescape
-from reelfit.llm.corpus import whole_text
-from reelfit.llm.expressions import running_sums
-from reelfit.operators.lookup import Lookup, attach_by_shuffle
+from reelfit.llm.chat_template import (
+    ASSISTANT,
+    BEGIN,
+    MARKED_ROLES,
+    SYSTEM,
+    escape,
+    parse_turns,
+    render_turn,
+    unescape,
+)
+from reelfit.llm.corpus import stored, whole_text
+from reelfit.llm.expressions import count_leading, let, running_sums
+from reelfit.llm.merge_counts import MergeTable
+from reelfit.operators.lookup import Lookup, attach, attach_by_shuffle
 from reelfit.operators.ordering import number_rows
 
-# Each marker of the template is meant to be one token.
-_TOKENS_PER_WINDOW, _TOKENS_PER_TURN = 1, 2
+# A tokenizer's vocabulary, or a function that gives at least the tokens of a text.
+TokenCounter = MergeTable | Callable[[Column], Column]
+
+_MARKERS_PER_TURN = 2
 
 
 @dataclass(frozen=True)
 class WindowBudget:
     """How many tokens a window may have, and how much of the earlier turns it may repeat.
 
-    Conversations are laid out in blocks of ``block_turns``, each by a task of its own, so their
-    length has no limit. A new window begins with every block.
+    Conversations are laid out in blocks of at least ``block_turns``, each by a task of its own, so
+    their length has no limit. That only places the work, and changes no window.
     """
 
     max_tokens: int = 1024
     history_turns: int = 2
     history_tokens: int = 384
-    block_turns: int = 256
+    block_turns: int = 1024
 
     def __post_init__(self) -> None:
-        if not 0 <= self.history_turns < self.block_turns:
-            raise ValueError("history_turns must lie between 0 and block_turns")
+        if min(self.max_tokens, self.history_turns, self.history_tokens) < 0:
+            raise ValueError("a budget cannot be negative")
 
+    @property
+    def most_turns(self) -> int:
+        """How many new turns a window can have at most."""
+        return self.max_tokens // _MARKERS_PER_TURN + 2
 
-def estimate_tokens(text: Column) -> Column:
-    """A count without a tokenizer: a token per four ASCII letters, and per other visible sign."""
-    return F.regexp_count(text, F.lit(r"[A-Za-z]{1,4}|[^ ]"))
+    @property
+    def block_size(self) -> int:
+        """The turns in a block. A window and its history reach no further than the next one."""
+        return max(self.block_turns, self.most_turns, self.history_turns)
 
 
 def format_conversations(
-    turns: DataFrame,
-    budget: WindowBudget = WindowBudget(),
-    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    turns: DataFrame, budget: WindowBudget = WindowBudget(), counter: TokenCounter = F.octet_length
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, giving one row per window.
 
@@ -57,26 +75,35 @@ def format_conversations(
     ``n_repeated`` (its leading turns that an earlier window has), ``n_tokens``, ``over_budget``,
     the ``text``, and the ``loss_spans`` in it as ``start`` and ``length`` in code points from 0.
 
-    ``count_tokens`` gets the text, and may as well return a column of exact counts. A turn that
-    cannot fit gets a window of its own, marked ``over_budget``. A null role or text is empty, a
-    null ``turn`` comes last, and rows without ``conv_id`` form one conversation. Rows with the same
-    ``turn`` are all kept, ordered by role and text. Only a system turn that comes first is
-    retained.
+    With a ``MergeTable``, the tokenizer never gives a window's text more than ``n_tokens``. It
+    gives one less wherever the brackets of two markers merge. With a function, each marker counts
+    as one token; the default, a token per byte, is safe for any byte-level tokenizer that has the
+    markers.
+
+    A turn that cannot fit gets a window of its own, marked ``over_budget``. A null role or text is
+    empty, a null ``turn`` comes last, and rows without ``conv_id`` form one conversation. Rows with
+    the same ``turn`` are all kept, ordered by role and text. Only a system turn that comes first is
+    retained. Other columns are ignored, and an empty table gives no windows.
     """
-    blocks = _blocks(_positioned(turns, count_tokens), budget)
-    room = budget.max_tokens - _TOKENS_PER_WINDOW - F.coalesce("system.tokens", F.lit(0))
-    spans = blocks.select("*", F.inline(_choose_spans(F.col("turns"), room, budget)))
+    opening_tokens = len(BEGIN) if isinstance(counter, MergeTable) else 1
+    room = budget.max_tokens - opening_tokens - F.coalesce("system.tokens", F.lit(0))
+    blocks = _blocks(_positioned(turns, counter), budget)
+    blocks = stored(blocks.withColumn("spans", _possible_spans(F.col("turns"), room, budget)))
+    entered = attach(blocks, _entries(blocks, budget)).fillna(0, "entry")
+    # A block's first window opens at its entry, and each further one where the last has ended.
+    opens = "span.position = coalesce(try_element_at(so_far, -1).next, entry)"
+    chosen = f"(so_far, span) -> IF({opens}, array_append(so_far, span), so_far)"
+    spans = entered.selectExpr("*", f"inline(aggregate(spans, slice(spans, 1, 0), {chosen}))")
     span = F.slice("turns", F.col("first") + 1, F.col("last") - F.col("first") + 1)
-    is_opening = (F.col("block_no") == 0) & (F.col("first_new") == 0)
     windows = spans.select(
-        "conv_id",
-        F.when(is_opening, 0).otherwise(F.expr("turns[first_new].position")).alias("first_turn"),
+        "block.conv_id",
+        F.col("position").alias("first_turn"),
         F.concat(
             F.array_compact(F.array("system")),
             F.filter(span, lambda turn: ~turn["is_system"])["content"],
         ).alias("shown"),
     )
-    n_tokens = F.expr(f"aggregate(shown.tokens, {_TOKENS_PER_WINDOW}L, (a, b) -> a + b)")
+    n_tokens = F.expr(f"aggregate(shown.tokens, {opening_tokens}L, (a, b) -> a + b)")
     rendered = F.expr("transform(shown, turn -> turn.opener || turn.body || turn.closer)")
     return windows.select(
         "conv_id",
@@ -96,6 +123,7 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, line feed, text and line feed of its ``n_turns`` turns.
     ``loss_sha256`` covers the ``loss_chars`` code points under the loss mask, unescaped, and
     ``formatted_chars`` counts those of all windows. A digest needs its conversation in one task.
+    Windows without ``conv_id`` are one conversation, and no windows give no rows.
     """
     new_turns = F.slice(parse_turns(F.col("text")), F.col("n_repeated") + 1, "n_turns")
     lines = F.transform(
@@ -122,20 +150,18 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def _positioned(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+def _positioned(turns: DataFrame, counter: TokenCounter) -> DataFrame:
     """Each turn's rendered ``content`` and ``position``, and its conversation's ``system`` turn."""
-    n_tokens = F.coalesce(count_tokens(whole_text()).cast("long"), F.lit(0)) + _TOKENS_PER_TURN
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         whole_text(),
-        n_tokens.alias("tokens"),
         # This parts only identical rows, so that even their copies spread over several tasks.
         F.spark_partition_id().alias("source"),
     )
     order = ["conversation", F.asc_nulls_last("turn"), "role", "text", "source"]
-    numbered = number_rows(rows, order)
+    numbered = _with_tokens(number_rows(rows, order), counter)
 
     def content(position: Column) -> Column:
         rendered = render_turn(F.col("role"), F.col("text"))
@@ -155,33 +181,51 @@ def _positioned(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> D
     )
 
 
+def _with_tokens(numbered: DataFrame, counter: TokenCounter) -> DataFrame:
+    """Add the ``tokens`` of each turn as it is rendered."""
+    role, text = F.col("role"), F.col("text")
+    if isinstance(counter, MergeTable):
+        parts = (render_turn(role, text)[part] for part in ("opener", "body", "closer"))
+        counts = counter.count(numbered, "row_no", F.concat(*parts))
+        return attach(numbered, Lookup.stored(counts, "row_no"))
+    of_role, of_text = (F.greatest(counter(escape(part)), F.lit(0)) for part in (role, text))
+    named_role = F.when(role.isin(*MARKED_ROLES), 0).otherwise(of_role + 1)
+    return numbered.withColumn("tokens", (of_text + named_role + _MARKERS_PER_TURN).cast("long"))
+
+
 def _blocks(positioned: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Per block its ``turns``, led by the history from the block before, with their prefix sums.
+    """Per ``block`` its ``turns`` and all that its windows may reach, with their prefix sums.
 
     The system turn has no share in the sums, since every window makes room for it.
     """
     position = F.col("position")
-    own_and_next = (F.floor((position + n) / budget.block_turns) for n in (0, budget.history_turns))
-    is_system = (position == 0) & F.col("system").isNotNull()
+    reached = (F.greatest(position - budget.most_turns, F.lit(0)), position + budget.history_turns)
+    block_nos = F.sequence(*(F.floor(end / budget.block_size) for end in reached))
     members = positioned.select(
         "conv_id",
-        F.explode(F.array_distinct(F.array(*own_and_next))).alias("block_no"),
+        F.explode(block_nos).alias("block_no"),
         "position",
         "content",
-        is_system.alias("is_system"),
-        F.when(position % budget.block_turns == 0, F.col("system")).alias("system"),
+        ((position == 0) & F.col("system").isNotNull()).alias("is_system"),
+        F.when(position % budget.block_size == 0, F.col("system")).alias("system"),
     )
     tokens = F.when(F.col("is_system"), 0).otherwise(F.col("content.tokens"))
     through = F.sum(tokens).over(Window.partitionBy("conv_id", "block_no").orderBy("position"))
     summed = members.withColumn("through", through).withColumn("before", F.col("through") - tokens)
     turn = F.struct("position", "before", "through", "is_system", "content")
-    return summed.groupBy("conv_id", "block_no").agg(
+    blocks = summed.groupBy("conv_id", "block_no").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"), F.max("system").alias("system")
     )
+    return blocks.selectExpr("struct(conv_id, block_no) AS block", "turns", "system")
 
 
-def _choose_spans(turns: Column, room: Column, budget: WindowBudget) -> Column:
-    """Each window's ``first``, ``first_new`` and ``last`` index into the turns of a block."""
+def _possible_spans(turns: Column, room: Column, budget: WindowBudget) -> Column:
+    """For each ``position`` of a block's own, the window whose new turns would start there.
+
+    That is its ``first`` and ``last`` index into the turns, and the position of the ``next``
+    window.
+    """
+    most_held = budget.history_turns + budget.block_size + budget.most_turns
 
     def opened_at(new: Column) -> Column:
         def fits(first: Column) -> Column:
@@ -189,26 +233,48 @@ def _choose_spans(turns: Column, room: Column, budget: WindowBudget) -> Column:
             history = turns[new]["before"] - before
             return (history <= budget.history_tokens) & (turns[new]["through"] - before <= room)
 
+        def last_from(first: Column) -> Column:
+            limit = turns[first]["before"] + room
+            n_within = count_leading(turns, most_held, lambda turn: turn["through"] <= limit)
+            shortest = F.least(new + turns[new]["is_system"].cast("int"), F.size(turns) - 1)
+            return let(F.greatest(n_within - 1, shortest), lambda last: described(first, last))
+
+        def described(first: Column, last: Column) -> Column:
+            position, following = turns[new]["position"], turns[last]["position"] + 1
+            fields = {"position": position, "first": first, "last": last, "next": following}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
         earlier = F.sequence(F.greatest(new - budget.history_turns, F.lit(0)), new)
-        first = F.coalesce(F.array_min(F.filter(earlier, fits)), new)
-        return F.struct(first.alias("first"), new.alias("first_new"))
+        return let(F.coalesce(F.array_min(F.filter(earlier, fits)), new), last_from)
 
-    def add_turn(spans: Column, i: Column) -> Column:
-        current = F.try_element_at(spans, F.lit(-1))
-        overflows = turns[i]["through"] - turns[current["first"]]["before"] > room
-        has_turns = turns[i]["before"] > turns[current["first_new"]]["before"]
-        is_own = turns[i]["position"] >= F.col("block_no") * budget.block_turns
-        opens = is_own & (current.isNull() | (overflows & has_turns))
-        return F.when(opens, F.array_append(spans, opened_at(i))).otherwise(spans)
+    def is_own(i: Column) -> Column:
+        return F.floor(turns[i]["position"] / budget.block_size) == F.col("block.block_no")
 
-    def closed(spans: Column) -> Column:
-        def last(i: Column) -> Column:
-            return F.coalesce(F.get(spans, i + 1)["first_new"], F.size(turns)) - 1
+    return F.transform(F.filter(F.sequence(F.lit(0), F.size(turns) - 1), is_own), opened_at)
 
-        return F.transform(spans, lambda span, i: span.withField("last", last(i)))
 
-    none = F.array().cast("array<struct<first: int, first_new: int>>")
-    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), none, add_turn, closed)
+def _entries(blocks: DataFrame, budget: WindowBudget) -> Lookup:
+    """For each ``block`` after a conversation's first, the ``entry`` at which a window first opens.
+
+    A jump leads from a possible entry to the one that it implies in the next block. Each round
+    follows the jumps from the entries found so far, and then doubles their length.
+    """
+    size = budget.block_size
+    onward = f"transform(ends, p -> coalesce(get(ends, int(p - block.block_no * {size})), p))"
+    exits = f"aggregate(sequence(1, {size.bit_length()}), spans.next, (ends, unused) -> {onward})"
+    jumps = stored(
+        blocks.where(f"element_at(turns.position, -1) >= (block.block_no + 1) * {size}")
+        .selectExpr("block.*", f"posexplode(slice({exits}, 1, {budget.most_turns})) AS (i, exit)")
+        .selectExpr("struct(conv_id) AS conversation", f"block_no * {size} + i AS entry", "exit")
+    )
+    found = jumps.where("entry = 0").selectExpr("conversation", "exit AS entry")
+    while not jumps.isEmpty():
+        ahead = found.join(jumps, found.columns).select("conversation", "exit")
+        onward_jumps = jumps.toDF("conversation", "exit", "later_exit")
+        doubled = jumps.join(onward_jumps, ["conversation", "exit"]).drop("exit")
+        found, jumps = stored(found.union(ahead)), stored(doubled.toDF(*jumps.columns))
+    block = f"struct(conversation.conv_id, entry DIV {size} AS block_no) AS block"
+    return Lookup(found.selectExpr(block, "entry"), "block")
 
 
 def _loss_spans(shown: Column, rendered: Column) -> Column:

@@ -19,6 +19,7 @@ BEGIN = "<s>"
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 
 _MARKERS = {SYSTEM: ("[SYS]", "[/SYS]"), USER: ("[INST]", "[/INST]"), ASSISTANT: ("[RESP]", "</s>")}
+MARKED_ROLES = tuple(_MARKERS)
 _OTHER_ROLE, _OTHER_TEXT, _OTHER_END = "[ROLE]", "[TEXT]", "[/TEXT]"
 
 # What follows the first character of a control string, escaped or not.

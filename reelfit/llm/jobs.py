@@ -8,16 +8,19 @@ folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfit.functions.literals import small_table
 from reelfit.llm.batches import TOKEN_ID
 from reelfit.llm.bpe import decode_documents, encode_documents
-from reelfit.llm.chat import format_conversations
+from reelfit.llm.chat import audit_windows, format_conversations
 from reelfit.llm.collocations import find_collocations
-from reelfit.llm.corpus import read_corpus
+from reelfit.llm.corpus import read_corpus, stored
 from reelfit.llm.exact_dedup import find_copies
+from reelfit.llm.merge_counts import MergeTable
 from reelfit.llm.minhash import MinHash
 from reelfit.llm.near_dedup import find_near_copies
 from reelfit.llm.packing import pack_documents
@@ -29,8 +32,14 @@ from reelfit.llm.spelling import group_spellings, word_occurrences
 from reelfit.llm.token_counts import count_tokens
 from reelfit.llm.token_shards import read_token_shards, write_token_shards
 from reelfit.llm.tokenization import Tokenizer
-from reelfit.llm.toxicity import fit_toxicity, labelled_texts
-from reelfit.storage.scratch import new_folder
+from reelfit.llm.toxicity import (
+    Outcome,
+    ToxicitySettings,
+    cross_validate,
+    fit_toxicity,
+    labelled_texts,
+)
+from reelfit.storage.scratch import frees_scratch, new_folder
 
 WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -39,6 +48,17 @@ SHARD_END_ID, PACKING_END_ID = 0, 2
 
 CONTEXT_TOKENS = 4096
 
+TOXICITY_CANDIDATES = tuple(
+    ToxicitySettings(**features, penalty=penalty)
+    for features in (
+        {"min_ratio": 2.0, "min_evidence": 16.0},
+        {"min_ratio": 2.0, "min_evidence": 16.0, "uses_clean_ngrams": True},
+        {"min_ratio": 2.0, "min_evidence": 8.0},
+        {"min_ratio": 8.0, "min_evidence": 8.0},
+    )
+    for penalty in (0.5, 5.0)
+)
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of the tokenizer file of that name."""
@@ -109,20 +129,45 @@ def token_shards(
     return read_token_shards(spark, location).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def chat_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Format every conversation as training windows with loss masks."""
-    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+    return budgeted_windows(read_corpus(spark, data_dir, "conversations"), tokenizer_dir)
+
+
+def chat_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Format every conversation, and digest it as it is read back from its windows."""
+    return audit_windows(chat_windows(spark, data_dir, tokenizer_dir))
+
+
+def budgeted_windows(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The windows of ``chat_windows`` for any turns, within 1024 byte-level BPE tokens."""
+    vocabulary = MergeTable.load(tokenizer_file(BYTE_BPE, tokenizer_dir))
+    return format_conversations(turns, counter=vocabulary)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from four fifths of the labels."""
-    docs = read_corpus(spark, data_dir)
-    labels = read_corpus(spark, data_dir, "labels").where(~_is_held_out())
-    scores = fit_toxicity(labelled_texts(docs, labels)).score(docs)
+    scores = fit_toxicity(_training_texts(spark, data_dir)).score(read_corpus(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
+@frees_scratch
+def toxicity_tuning(
+    spark: SparkSession, data_dir: str, candidates: Sequence[ToxicitySettings] = TOXICITY_CANDIDATES
+) -> DataFrame:
+    """Cross-validate classifier settings within the training labels; no held-out one is read."""
+    examples = stored(_training_texts(spark, data_dir))
+    rows = [
+        (s.min_ratio, s.min_evidence, s.uses_clean_ngrams, s.penalty, *cross_validate(examples, s))
+        for s in candidates
+    ]
+    settings = "min_ratio double, min_evidence double, uses_clean_ngrams boolean, penalty double"
+    return small_table(spark, rows, f"{settings}, {' bigint, '.join(Outcome._fields)} bigint")
+
+
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 80% of their four-word shingles, directly or in a chain."""
     groups = find_near_copies(read_corpus(spark, data_dir), MinHash(shingle_words=4))
@@ -158,7 +203,7 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Encode every document as sentence pieces, decode it again, and digest the ids and the text."""
+    """Encode every document as sentence pieces, decode it again, and digest both results."""
     tokenizer = load_pieces(spark, tokenizer_file(PIECE_BPE, tokenizer_dir))
     encoded = encode_pieces(read_corpus(spark, data_dir), tokenizer).withColumns(
         {
@@ -175,6 +220,11 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_spellings(word_occurrences(read_corpus(spark, data_dir)))
 
 
+def _training_texts(spark: SparkSession, folder: str) -> DataFrame:
+    labels = read_corpus(spark, folder, "labels").where(~_is_held_out())
+    return labelled_texts(read_corpus(spark, folder), labels)
+
+
 def _is_held_out() -> Column:
     """A fixed fifth of the ids. A null id is never held out, and matches no label either."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

@@ -117,3 +117,16 @@ WITH RECURSIVE words AS (
     SELECT reached.word, form, form_n FROM reached JOIN forms ON root = forms.word AND form_n > 0
 ), roots AS (SELECT word, arg_max(root, root_n) AS root FROM reached GROUP BY word)
 SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)"""
+
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS lines,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(lines) AS turns_sha256, length(loss) AS loss_chars,
+    sha256(loss) AS loss_sha256
+FROM joined"""

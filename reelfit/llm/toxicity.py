@@ -2,16 +2,18 @@
 
 This is the NB-weighted model of Wang and Manning (2012) with a logistic loss. The ratios come from
 all labelled texts. The damped counts of the n-grams that mark toxic texts are multiplied by their
-ratios, and MLlib fits the weights. Other n-grams are left out, so that friendly padding cannot
-outweigh an insult. Only the text enters a score.
+ratios, and MLlib fits the weights. By default other n-grams are left out, so that friendly padding
+cannot outweigh an insult. Only the text enters a score.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +42,16 @@ class ToxicitySettings:
 
     Lower-cased n-grams of ``ngram_sizes`` code points are hashed into ``hash_bits`` bits. One
     becomes a feature if toxic texts are ``min_ratio`` times as likely to have it, and the G
-    statistic of that difference exceeds ``min_evidence``. The weights, with an L2 ``penalty``, are
-    fitted on a sample of the labelled texts that holds about ``max_fit_values`` values at most.
+    statistic of that difference exceeds ``min_evidence``. With ``uses_clean_ngrams``, so does one
+    that marks clean texts in that way. The weights, with an L2 ``penalty``, are fitted on a sample
+    of the labelled texts that holds about ``max_fit_values`` values at most.
     """
 
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7)
     hash_bits: int = 22
     min_ratio: float = 2.0
     min_evidence: float = 16.0
+    uses_clean_ngrams: bool = False
     penalty: float = 5.0
     max_fit_values: int = 8_000_000
 
@@ -80,6 +84,15 @@ class ToxicityModel:
         return rows.mapInArrow(partial(_score, model=self), "doc_id bigint, score double")
 
 
+class Outcome(NamedTuple):
+    """The toxic texts that were caught and missed, and the clean ones flagged and left alone."""
+
+    n_caught: int
+    n_missed: int
+    n_false_alarms: int
+    n_left_alone: int
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> DataFrame:
     """The ``text`` and ``label`` of the documents whose id has a 0 or 1 in a column of ``labels``.
 
@@ -124,10 +137,25 @@ def fit_toxicity(
     return ToxicityModel(settings, features, weights, fitted.intercept)
 
 
+def cross_validate(examples: DataFrame, settings: ToxicitySettings, n_folds: int = 3) -> Outcome:
+    """How the settings do on the examples when each fold is scored by a model of the other folds.
+
+    Folds go by a hash of the text, so no text is scored by a model that has seen a copy of it.
+    """
+    fold, counts = F.pmod(F.xxhash64(whole_text(), F.lit("fold")), F.lit(n_folds)), Counter()
+    for no in range(n_folds):
+        model = fit_toxicity(examples.where(fold != no), settings)
+        scores = model.score(examples.where(fold == no).selectExpr("label AS doc_id", "text"))
+        verdicts = scores.groupBy("doc_id", F.col("score") >= 0.5).count()
+        for label, is_flagged, n in verdicts.collect():
+            counts[label, is_flagged] += n
+    return Outcome(counts[1, True], counts[1, False], counts[0, True], counts[0, False])
+
+
 def _telling_ngrams(
     texts: DataFrame, n_texts: np.ndarray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes that mark toxic texts, and in how many texts of each class they are."""
+    """The sorted hashes that become features, and in how many texts of each class they are."""
     if not n_texts.all():
         return np.zeros(0, np.uint32), np.zeros((2, 0))
     per_task = texts.mapInArrow(
@@ -138,6 +166,8 @@ def _telling_ngrams(
     apart = _log_likelihood(clean, n_clean) + _log_likelihood(toxic, n_toxic)
     evidence = 2 * (apart - _log_likelihood(clean + toxic, n_clean + n_toxic))
     is_typical = toxic / n_toxic >= settings.min_ratio * clean / n_clean
+    if settings.uses_clean_ngrams:
+        is_typical |= clean / n_clean >= settings.min_ratio * toxic / n_toxic
     # There is at most one row per hash, however many texts there are.
     telling = counts.where(is_typical & (evidence > settings.min_evidence)).toArrow()
     hashes, *per_class = (column.to_numpy() for column in telling.sort_by("hash").columns)

@@ -13,7 +13,16 @@ from reelfit.llm import jobs
 from reelfit.llm.chat import WindowBudget, audit_windows, format_conversations
 from reelfit.llm.chat_template import escape, parse_turns, unescape
 from reelfit.llm.corpus import read_corpus
-from tests.llm.support import assert_same, prose
+from reelfit.llm.jobs_sql import CONVERSATION_DIGESTS
+from reelfit.llm.merge_counts import MergeTable
+from tests.llm.support import (
+    AWKWARD_TEXTS,
+    assert_matches_sql,
+    assert_same,
+    library_ids,
+    prose,
+    tokenizer_path,
+)
 from tests.support import given_data
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -42,6 +51,49 @@ def test_supplied_conversations_are_read_back_whole(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_the_round_trip_matches_its_statement(spark):
+    folder = given_data("sf0.01")
+    digests = jobs.chat_round_trip(spark, folder).drop("formatted_chars")
+    assert_matches_sql(digests, folder, CONVERSATION_DIGESTS)
+
+
+def test_no_unmarked_window_exceeds_the_budget_under_the_tokenizer(spark):
+    given = read_corpus(spark, given_data("sf0.01"), "conversations")
+    odd = [(-1, i, role, text) for i, text in enumerate(AWKWARD_TEXTS) for role in ("user", "t.")]
+    windows = jobs.budgeted_windows(given.union(small_table(spark, odd, TURNS))).collect()
+    for window in windows:
+        n_tokens = len(library_ids(jobs.BYTE_BPE, window.text))
+        assert n_tokens <= window.n_tokens and window.over_budget == (window.n_tokens > 1024)
+        assert window.conv_id == -1 or n_tokens >= window.n_tokens - window.n_turns
+    assert any(window.first_turn and not window.over_budget for window in windows)
+
+
+def test_counts_by_expressions_equal_the_librarys(spark):
+    random, vocabulary = Random(3), MergeTable.load(tokenizer_path(jobs.BYTE_BPE))
+    texts = [text for text in AWKWARD_TEXTS if text and "<|" not in text and len(text) < 1000]
+    texts += ["".join(random.choices("aab  't1.=é日\n", k=40)) for _ in range(200)] + ["w" * 1024]
+    rows = small_table(spark, enumerate([*texts, "w" * 1025, "", None]), "no int, text string")
+    expected = [len(library_ids(jobs.BYTE_BPE, text)) for text in texts] + [1025]
+    assert_same(vocabulary.count(rows, "no", F.col("text")).collect(), enumerate(expected))
+    with pytest.raises(ValueError, match="byte-level"):
+        MergeTable.load(tokenizer_path(jobs.WORD_BPE))
+
+
+def test_the_size_of_the_blocks_changes_no_window(spark):
+    random = Random(6)
+    rows = [
+        (conv_id, i, random.choice(["system", "assistant"]), "x" * random.choice([0, 0, 1, 3, 30]))
+        for conv_id, n_turns in ((1, 300), (None, 120), (2, 17), (3, 18), (4, 34))
+        for i in range(n_turns)
+    ]
+    turns = small_table(spark, rows + [(5, i, "user", "") for i in range(200)], TURNS)
+    in_one_block, *in_many = (
+        sorted(map(repr, format_conversations(turns, WindowBudget(30, 3, 8, size)).collect()))
+        for size in (1000, 1, 64)
+    )
+    assert in_many == [in_one_block] * 2
+
+
 def test_windows_of_a_small_conversation(spark):
     said = [("system", "S"), ("user", "u1"), ("assistant", "a1"), ("user", "u2")]
     said += [("assistant", "a2"), ("user", "x" * 30), ("assistant", "a3")]
@@ -76,7 +128,7 @@ def test_a_long_conversation_keeps_budget_system_turn_and_history_across_blocks(
         assert [tuple(turn) for turn in window.said] == [row[2:] for row in [rows[0], *span]]
         assert window.n_tokens <= 100 and window.n_repeated == (3 if window.first_turn else 0)
         n_seen += len(span) - n_history
-        if n_seen % 50 and n_seen < len(rows):
+        if n_seen < len(rows):
             assert window.n_tokens + len(rows[n_seen][3]) + 2 > 100
     assert n_seen == len(rows)
 

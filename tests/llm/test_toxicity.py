@@ -1,6 +1,8 @@
 """The toxicity classifier."""
 
+import math
 import zlib
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 from reelfit.functions.literals import small_table
 from reelfit.llm import jobs
 from reelfit.llm.corpus import read_corpus
-from reelfit.llm.toxicity import ToxicitySettings, fit_toxicity, labelled_texts
+from reelfit.llm.toxicity import ToxicitySettings, cross_validate, fit_toxicity, labelled_texts
 from tests.llm.support import assert_same, documents, odd_rows, prose
 from tests.support import given_data
 
@@ -38,6 +40,50 @@ def test_held_out_accuracy_on_supplied_documents(spark, monkeypatch):
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
+@pytest.mark.parametrize("uses_clean_ngrams", [False, True])
+def test_features_ratios_and_scores_equal_a_plain_calculation(spark, uses_clean_ngrams):
+    random = Random(7)
+    settings = ToxicitySettings(ngram_sizes=(4,), uses_clean_ngrams=uses_clean_ngrams)
+    labels = np.array([1] * 60 + [0] * 140)
+    tones = [random.choices([INSULT, "kindly", ""], [1 + 9 * y, 9 - 8 * y, 9], k=2) for y in labels]
+    texts = [" ".join([prose(random, 12), *tone]) for tone in tones]
+    grams, sizes = [Counter(settings.ngrams(text).tolist()) for text in texts], np.array([140, 60])
+    ratios = {}
+    for gram in sorted(set().union(*grams)):
+        having = np.bincount(labels, [gram in own for own in grams])
+        table = np.array([having, sizes - having])
+        evidence = 2 * np.log((table / np.outer(table.sum(axis=1), sizes / 200)) ** table).sum()
+        clean, toxic = having / sizes
+        if evidence > 16 and (toxic >= 2 * clean or uses_clean_ngrams and clean >= 2 * toxic):
+            ratios[gram] = math.log((having[1] + 1) / 62 / ((having[0] + 1) / 142))
+    assert (min(ratios.values()) < 0) == uses_clean_ngrams
+
+    damping = np.sqrt(1 + np.array([[len(text)] for text in texts]) / 3000)
+    scaled = np.log2(1 + [[own[gram] for gram in ratios] for own in grams] / damping)
+    design = np.column_stack([scaled * list(ratios.values()), np.ones(200)])
+    weights, fitted = np.sqrt(140 / sizes)[labels], np.zeros(len(ratios) + 1)
+    penalty = np.diag([settings.penalty * weights.mean()] * len(ratios) + [0])
+    for _ in range(30):
+        expected = 1 / (1 + np.exp(-design @ fitted))
+        slope = design.T @ (weights * (expected - labels)) + penalty @ fitted
+        curvature = design.T * (weights * expected * (1 - expected)) @ design + penalty
+        fitted -= np.linalg.solve(curvature, slope)
+
+    model = fit_toxicity(small_table(spark, zip(texts, labels), EXAMPLES), settings)
+    scores = sorted(model.score(documents(spark, enumerate(texts))).collect())
+    assert model.features.tolist() == list(ratios)
+    assert model.weights == pytest.approx(fitted[:-1] * list(ratios.values()), rel=2e-3)
+    assert [row.score for row in scores] == pytest.approx(expected, abs=1e-3)
+
+
+def test_cross_validation_scores_every_example_once_without_its_label(spark):
+    random = Random(8)
+    examples = [(f"{prose(random, 9)} {INSULT * (i % 2)}", i % 2) for i in range(120)]
+    examples += [("an insult that nobody else uses", 1)] * 9
+    outcome = cross_validate(small_table(spark, examples, EXAMPLES), ToxicitySettings(), n_folds=2)
+    assert outcome == (60, 9, 0, 60)
+
+
 def test_a_sampled_fit_finds_new_spellings_anywhere_in_a_text(spark):
     random = Random(6)
     examples = [(f"{prose(random, 30)} {INSULT * (i % 2)}", i % 2) for i in range(300)]
