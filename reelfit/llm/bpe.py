@@ -1,8 +1,9 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through one of pieces.
 
 Spark splits the texts into words, the tokenizer sees each distinct word once, and the ids are
-joined back onto the words by position. The most frequent words, which include every hot key, are
-broadcast. Only the occurrences of the others are shuffled, and their ids fill the gaps they left.
+joined back onto the words by position. The most frequent short words are broadcast. Only the
+occurrences of the others are shuffled, and their ids fill the gaps they left. A word that is both
+long and hot, such as a footer's URL, is split by Spark's adaptive skew join.
 
 The two broadcast tables are joined onto the elements of each document's array, in Arrow. A Spark
 row per word and per token, and gathering those rows again, would take three times as long in all.

@@ -1,4 +1,4 @@
-"""Collocations: phrases whose parts seldom occur apart, read off the de Bruijn graph of a corpus."""
+"""Collocations: phrases whose parts seldom occur apart, read off a corpus's de Bruijn graph."""
 
 from __future__ import annotations
 
@@ -28,18 +28,17 @@ def find_collocations(
     top: int = 2000,
     spread: Spread = Spread(),
 ) -> DataFrame:
-    """Each language's ``top`` phrases: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``
-    and ``score``.
-
-    A candidate has 2 to ``max_words`` words and occurs ``a >= min_count`` times among the
-    language's ``n`` words. Cut in two, its parts occur ``l`` and ``r`` times, and the cut scores
-    their Dice coefficient in whole millionths. The lowest cut counts, and of equal ones the first.
-    A candidate is dropped if a longer one contains it and has ``nested_percent`` of its count.
-    Ranks go by score, then by ``a``, then by the phrase's bytes.
-
-    Only ``text`` and ``lang`` are read, so null and repeated ids don't matter. A null text is empty,
-    a null language ``und``, a long text is read whole, and repeated rows all count. A language
-    without candidates, like an empty table, gives no rows.
+    """Each language's ``top`` phrases, by ``lang`` and ``rank``, with their counts and ``score``.
+
+    A candidate ``phrase`` has 2 to ``max_words`` words and occurs ``a >= min_count`` times among
+    the language's ``n`` words. Cut in two, its parts occur ``l`` and ``r`` times, and the cut
+    scores their Dice coefficient in whole millionths. The lowest cut counts, and of equal ones the
+    first. A candidate is dropped if a longer one contains it and has ``nested_percent`` of its
+    count. Ranks go by score, then by ``a``, then by the phrase's bytes.
+
+    Only ``text`` and ``lang`` are read, so null and repeated ids don't matter. A null text is
+    empty, a null language ``und``, a long text is read whole, and repeated rows all count. A
+    language without candidates, like an empty table, gives no rows.
     """
     graph = build_graph(docs, max_words, min_count, spread)
     scored = _at_weakest_cut(stored(_unnested(graph, nested_percent)), graph.nodes)

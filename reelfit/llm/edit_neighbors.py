@@ -1,11 +1,11 @@
 """The one-edit neighbourhoods of words over a reduced alphabet, as 64-bit join keys.
 
-A key is a polynomial hash of a reduced word. That of a neighbour follows from the word's prefix sums
-in a few steps, so even a very long word costs time in proportion to its length.
+A key is a polynomial hash of a reduced word. That of a neighbour follows from the word's prefix
+sums in a few steps, so even a very long word costs time in proportion to its length.
 
-One edit leaves a half of the other word as it is. A hash of that half's original letters is added to
-the key, which parts the many words that reduce to the same few symbols. A word is therefore filed
-under two keys. Hashes that collide only add candidates.
+One edit leaves a half of the other word as it is. A hash of that half's original letters is added
+to the key, which parts the many words that reduce to the same few symbols. A word is therefore
+filed under two keys. Hashes that collide only add candidates.
 """
 
 from __future__ import annotations
@@ -44,15 +44,16 @@ class ReducedWords:
         return self._reduced[:, -1:] + np.hstack(self._halves(self._length))
 
     def neighbor_keys(self) -> np.ndarray:
-        """A key for every way to replace, delete or insert a symbol. A symbol may replace itself."""
+        """A key for every way to replace, delete or insert a symbol, which may replace itself."""
         n, alphabet = self._length, np.arange(1, self._n_symbols + 1, dtype=np.uint64)
         before, whole = self._reduced, self._reduced[:, -1:]
         blanked = whole - self._symbols * self._powers[:n] + self._intact_half(n, n)
         deleted = before[:, :-1] + (whole - before[:, 1:]) * self._inverses[1]
         widened = before + (whole - before) * self._powers[1] + self._intact_half(n + 1, n + 1)
         filled = (
-            (gaps[:, :, None] + self._powers[: gaps.shape[1], None] * alphabet).reshape(len(gaps), -1)
+            gaps + self._powers[: gaps.shape[1]] * symbol
             for gaps in (blanked, widened)
+            for symbol in alphabet
         )
         return np.hstack([deleted + self._intact_half(n - 1, n), *filled])
 

@@ -1,9 +1,9 @@
 """The weighted de Bruijn graph of a corpus, per language.
 
 Its edges are the longest phrases that are counted, say of four words, weighted by their
-occurrences. An edge leads from the node of its first three words to that of its last three. Only the
-edges are read from the texts. A node's count is the weight that flows out of it plus the pieces that
-end at it, and the nodes are in turn the edges of the next smaller graph.
+occurrences. An edge leads from the node of its first three words to that of its last three. Only
+the edges are read from the texts. A node's count is the weight that flows out of it plus the pieces
+that end at it, and the nodes are in turn the edges of the next smaller graph.
 
 Nearly all edges occur once, so tasks sum up what they have and exchange it in compressed bundles,
 by a hash of the whole phrase. However frequent a word, a phrase or a language is, every bucket gets
@@ -103,7 +103,8 @@ def _counts(texts: DataFrame, edge_words: int, min_count: int, spread: Spread) -
             rows = rows.groupBy("lang", "bucket").applyInArrow(summing, schema)
         rows = stored(rows)
         n_words = f"IF(phrase = '', 0, {order}) AS n_words"
-        found.append(rows.where("phrase IS NOT NULL").selectExpr("lang", "phrase", n_words, "count"))
+        frequent = rows.where("phrase IS NOT NULL")
+        found.append(frequent.selectExpr("lang", "phrase", n_words, "count"))
     return reduce(DataFrame.union, found)
 
 
@@ -112,8 +113,8 @@ def _read_edges(
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text", size):
         languages = pa.table(batch).group_by(["lang", "radix"], use_threads=False)
-        per_language = languages.aggregate([("text", "list")]).select(["lang", "radix", "text_list"])
-        for lang, radix, texts in zip(*per_language.columns):
+        listed = languages.aggregate([("text", "list")])
+        for lang, radix, texts in zip(listed["lang"], listed["radix"], listed["text_list"]):
             for tally in from_texts(texts.values, order):
                 origin = xxhash.xxh3_64_intdigest(unpack(tally.grams)[0]) % radix.as_py() ** n_hops
                 yield from _bundles(tally, lang.as_py(), radix.as_py(), origin, 1).to_batches()
@@ -166,8 +167,8 @@ def _compacted(edges: DataFrame, nodes: DataFrame, edge_words: int) -> DataFrame
         f"substring_index(phrase, ' ', {edge_words - 1}) AS source",
         f"substring_index(phrase, ' ', {1 - edge_words}) AS target",
     )
-    saturated = nodes.where(F.col("n_words") == edge_words - 1).withColumnRenamed("phrase", "target")
-    feeders = ends.join(saturated, ["lang", "target", "count"], "left_semi").selectExpr(
+    targets = nodes.where(F.col("n_words") == edge_words - 1).withColumnRenamed("phrase", "target")
+    feeders = ends.join(targets, ["lang", "target", "count"], "left_semi").selectExpr(
         "lang", "target AS source", "count", "phrase AS head"
     )
     first_step = ends.join(feeders, ["lang", "source", "count"], "left").selectExpr(

@@ -59,7 +59,7 @@ class PieceModel:
                 self._ids[piece], self._costs[piece] = no, -score
             elif kind == BYTE and trainer.get(_BYTE_FALLBACK):
                 self._byte_ids[int(piece[1:-1], 16)] = no
-        self._fixed = {piece for piece, kind in zip(self.pieces, self.kinds) if kind == USER_DEFINED}
+        self._fixed = {piece for piece, no in self._ids.items() if self.kinds[no] == USER_DEFINED}
         longest_first = sorted(self._fixed, key=len, reverse=True)
         self._symbol = re.compile("|".join([*map(re.escape, longest_first), "."]), re.DOTALL)
 
@@ -117,7 +117,7 @@ class PieceModel:
 
 
 def without_normalization(content: bytes) -> bytes:
-    """A model file that takes texts as they are. Of a field that is given twice, the last counts."""
+    """A model file that takes texts as they are. Of a field given twice, the last counts."""
     rules = [_CHARACTER_MAP << 3 | 2, 0, _ADDS_SPACE << 3, False, _SQUEEZES_SPACES << 3, False]
     return content + bytes([_NORMALIZER << 3 | 2, len(rules), *rules])
 

@@ -34,7 +34,7 @@ from reelfit.llm.piece_model import (
 )
 from reelfit.llm.tokenization import Tokenizer
 
-# What decoding with ``surrogateescape`` leaves in place of each byte that is no part of a character.
+# What decoding with ``surrogateescape`` leaves of each byte that is no part of a character.
 _STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
 
 
@@ -65,13 +65,14 @@ def encode_pieces(
 def decode_pieces(rows: DataFrame, tokenizer: Tokenizer, check_every: int = 32) -> DataFrame:
     """The rows with the ``text`` of their packed ``ids`` in place of those and of any earlier text.
 
-    Control ids give nothing, and null ids an empty text. A byte piece that is no part of a character
-    gives U+FFFD, and an id outside the vocabulary fails the task. The library checks one row in
-    ``check_every``.
+    Control ids give nothing, and null ids an empty text. A byte piece that is no part of a
+    character gives U+FFFD, and an id outside the vocabulary fails the task. The library checks one
+    row in ``check_every``.
     """
     given = rows.drop("text").withColumn("ids", F.coalesce("ids", F.lit(b"")))
     # Not every column name can pass through Arrow.
-    plain = given.toDF(*(name if name == "ids" else f"_{i}" for i, name in enumerate(given.columns)))
+    names = (name if name == "ids" else f"_{i}" for i, name in enumerate(given.columns))
+    plain = given.toDF(*names)
     decode = partial(_decode, tokenizer=tokenizer, check_every=check_every)
     decoded = plain.mapInArrow(decode, plain.drop("ids").schema.toNullable().add("text", "string"))
     return decoded.toDF(*given.drop("ids").columns, "text")
@@ -161,7 +162,7 @@ def _encode(
                 raise ValueError("the vocabulary has no begin and end ids")
             ids = np.insert(ids, np.repeat(borders, 2)[1:-1], marks * len(batch))
             borders = borders + 2 * np.arange(len(borders))
-        yield pa.record_batch([batch["doc_id"], pack(ids.astype(TOKEN_ID), borders)], ["doc_id", "ids"])
+        yield batch.select(["doc_id"]).append_column("ids", pack(ids.astype(TOKEN_ID), borders))
 
 
 def _decode(
@@ -172,7 +173,8 @@ def _decode(
         ids, borders = unpack(batch["ids"], TOKEN_ID)
         texts = codec.decode(ids, borders)
         lists = [ids[borders[row] : borders[row + 1]].tolist() for row in checked]
-        _require_equal(lists, texts.take(checked).to_pylist(), list(map(codec.library.decode, lists)))
+        expected = list(map(codec.library.decode, lists))
+        _require_equal(lists, texts.take(checked).to_pylist(), expected)
         yield batch.drop_columns("ids").append_column("text", texts)
 
 

@@ -58,10 +58,10 @@ def group_spellings(
     """A row of ``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n`` per vocabulary word.
 
     The vocabulary has the values of ``word`` with ``min_length`` code points and ``n >= min_count``
-    occurrences; nulls and other columns are ignored. ``n_near`` of them are one inserted, deleted or
-    replaced code point away. The most common of those, and of equals the first in code point order,
-    is the word's ``form`` if it occurs ``min_ratio`` times as often. ``root`` is where following
-    forms ends. Without occurrences there are no rows.
+    occurrences; nulls and other columns are ignored. ``n_near`` of them are one inserted, deleted
+    or replaced code point away. The most common of those, and of equals the first in code point
+    order, is the word's ``form`` if it occurs ``min_ratio`` times as often. ``root`` is where
+    following forms ends. Without occurrences there are no rows.
     """
     if min_ratio <= 1:
         raise ValueError("min_ratio must exceed 1, or two words could be each other's form")
@@ -107,10 +107,12 @@ def near_words(words: DataFrame, reduction: Reduction = Reduction()) -> DataFram
 
     def with_remnant(rows: DataFrame) -> DataFrame:
         """Two near words agree once a letter is left out of one of them, or of both."""
-        remnants = "transform(sequence(1, length(word) + 1), i -> xxhash64(overlay(word, '', i, 1)))"
+        without_letter = "xxhash64(overlay(word, '', i, 1))"
+        remnants = f"transform(sequence(1, length(word) + 1), i -> {without_letter})"
         remnant = f"explode(IF(is_crowded, array_distinct({remnants}), array(0L))) AS remnant"
         return attach(rows, crowded).selectExpr(*rows.columns, remnant)
 
     others = with_remnant(filed).withColumnsRenamed({"word": "other", "n": "other_n"})
     candidates = with_remnant(sought).join(others.hint("merge"), ["key", "remnant"])
-    return candidates.where(F.levenshtein("word", "other", 1) == 1).select("word", "other", "other_n")
+    verified = candidates.where(F.levenshtein("word", "other", 1) == 1)
+    return verified.select("word", "other", "other_n")

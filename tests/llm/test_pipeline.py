@@ -59,18 +59,28 @@ def test_every_stage_takes_effect_and_none_is_run_twice(spark, tmp_path, monkeyp
 
 
 @pytest.mark.parametrize(
-    "job",
+    "job, columns",
     [
-        corpus_pipeline.run,
-        jobs.bpe_round_trip,
-        jobs.token_counts,
-        jobs.token_shards,
-        jobs.chat_windows,
-        jobs.toxicity_scores,
+        (jobs.exact_dedup, "doc_id keep_id group_size kept text_sha256"),
+        (
+            jobs.quality_rules,
+            "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept",
+        ),
+        (jobs.bpe_round_trip, "doc_id n_tokens ids_sha256 decoded_sha256"),
+        (jobs.token_counts, "doc_id n_bytes n_tokens over_limit"),
+        (jobs.chat_windows, "conv_id first_turn n_turns n_repeated n_tokens over_budget text"),
+        (jobs.chat_round_trip, "conv_id n_turns turns_sha256 loss_chars loss_sha256"),
+        (jobs.token_shards, "doc_id start n_tokens ids_crc32"),
+        (jobs.toxicity_scores, "doc_id held_out score predicted"),
+        (jobs.near_dedup, "doc_id n_shingles component_id kept"),
+        (jobs.packed_sequences, "doc_id start length ids_crc32 doc_tokens sequence_id offset"),
+        (jobs.secret_findings, "doc_id n_candidates n_secrets secrets redacted_text"),
+        (corpus_pipeline.run, "doc_id start length ids_crc32 doc_tokens sequence_id offset"),
     ],
 )
-def test_empty_tables_give_empty_results(spark, no_corpus, job):
-    assert job(spark, no_corpus).collect() == []
+def test_empty_tables_give_empty_results_with_the_usual_columns(spark, no_corpus, job, columns):
+    result, leading = job(spark, no_corpus), columns.split()
+    assert result.collect() == [] and result.columns[: len(leading)] == leading
 
 
 def test_the_command_line_passes_options_on_or_refuses_them(spark, no_corpus, tmp_path):
