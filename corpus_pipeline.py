@@ -6,8 +6,8 @@ Parquet and read again, so neither a lost executor nor a stopped run costs an ea
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-Null and empty texts go in the first stage and repeated rows in the second. Null ids, languages and
-sources pass like any other value, and an empty table gives no sequences.
+No stage shortens a text, however long, and none minds further columns, whatever their names. Given
+an empty table, each returns one with its usual columns.
 """
 
 from __future__ import annotations
@@ -33,28 +33,48 @@ from reelfit.storage.stages import Stages
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and the outliers of each language and source."""
+    """Drop short and repetitive documents, and the outliers of each language and source.
+
+    Null and empty texts go. A null language or source is a group like any other, and repeated rows
+    all count and share one verdict.
+    """
     return drop_low_quality(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are identical apart from white space."""
+    """Keep one of the documents that are identical apart from white space.
+
+    The longest stays, and on a tie the one with the smallest id. A null text counts as empty, and
+    of repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    The smallest id stays, with null as the largest, and of repeated rows one. Null and wordless
+    texts are like no other, and all stay.
+    """
     return drop_near_copies(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder. Every document stays, with ``n_chars`` counted anew."""
+    """Replace credentials by a placeholder. Every document stays, with ``n_chars`` counted anew.
+
+    The documents need a ``source``, which serves as their path and may be null. A null text stays
+    null, and repeated rows are redacted alike.
+    """
     redacted = redact_secrets(docs, SecretForest.fit(starter_findings(spark)), path="source")
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences: one row per piece, with its ids."""
+    """Pack the documents' tokens into sequences: one row per piece, with its ids.
+
+    A null or empty text is just the end id, a long one is cut into several pieces, and repeated
+    rows are all packed. Documents of equal length are placed in an order that their content fixes.
+    """
     return packed_pieces(docs)
 
 
