@@ -3,7 +3,7 @@
 Spark splits the texts into words, the tokenizer sees each distinct word once, and the ids are
 joined back onto the words by position. The most frequent short words are broadcast. Only the
 occurrences of the others are shuffled, and their ids fill the gaps they left. A word that is both
-long and hot, such as a footer's URL, is split by Spark's adaptive skew join.
+long and hot, such as a footer's URL, is salted in proportion to its count.
 
 The two broadcast tables are joined onto the elements of each document's array, in Arrow. A Spark
 row per word and per token, and gathering those rows again, would take three times as long in all.
@@ -24,15 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from reelfit.functions.literals import literal_table
 from reelfit.llm.batches import TOKEN_ID, borders_of, in_slices, pack, unpack
 from reelfit.llm.corpus import row_key, stored, whole_text
 from reelfit.llm.tokenization import Encoder, JsonModel, Tokenizer
+from reelfit.operators.lookup import KeySample, shuffle_partitions
 from reelfit.storage.scratch import frees_scratch
 
 # At most so many words, of at most so many bytes each, are broadcast.
 BROADCAST_WORDS = 500_000
 _LONGEST_BROADCAST_WORD = 32
 
+# A shuffled word gets a salt for each such part of a partition that it would fill.
+_SALTS_PER_PARTITION = 8
+_FEWEST_WORDS_PER_SALT = 1000
+
 _ELEMENTS_PER_JOIN = 1 << 20
 
 # A byte-level vocabulary spells these bytes as themselves, and the rest in order from U+0100.
@@ -99,6 +105,26 @@ def word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return words.groupBy("word").count().mapInArrow(encode, "word string, count bigint, ids binary")
 
 
+def join_words(words: DataFrame, table: DataFrame) -> DataFrame:
+    """Shuffle-join a ``word_table`` onto the occurrences that it counted, spreading hot words.
+
+    The counts are exact, so nothing is sampled. Hot words are named by a hash, since a word may be
+    of any length, and there are under ``_SALTS_PER_PARTITION`` of them per shuffle partition.
+    """
+    spark, word_hash = table.sparkSession, F.xxhash64("word")
+    n_words = table.agg(F.sum("count")).first()[0] or 0
+    per_salt = n_words / (_SALTS_PER_PARTITION * shuffle_partitions(spark))
+    n_salts = F.ceil(F.col("count") / max(per_salt, _FEWEST_WORDS_PER_SALT))
+    hot = table.where(n_salts > 1).groupBy(word_hash.alias("hot_key"))
+    salts = [row.asDict() for row in hot.agg(F.max(n_salts).alias("n_salts")).collect()]
+    if not salts:
+        return words.join(table.hint("merge"), "word")
+    keys = KeySample("hash", 0, literal_table(spark, salts, "hot_key bigint, n_salts int"))
+    salted = keys.salt(words.withColumn("hash", word_hash)).drop("hash")
+    copies = keys.replicate(table.withColumn("hash", word_hash)).drop("hash")
+    return salted.join(copies.hint("merge"), ["word", "salt"]).drop("salt")
+
+
 def piece_table(tokenizer: tokenizers.Tokenizer) -> tuple[pa.Table, bytes]:
     """The bytes that each id adds to a text, and the separator with which they all start."""
     tokens, ids = zip(*tokenizer.get_vocab().items())
@@ -148,7 +174,7 @@ def _is_frequent(table: DataFrame, most_words: int) -> Column:
 @frees_scratch
 def _ids_in_order(words: DataFrame, table: DataFrame) -> DataFrame:
     """Per ``row_key``, the ids of these words as ``fillings``, in the order of their positions."""
-    found = stored(words.join(table.hint("merge"), "word").select("row_key", "position", "ids"))
+    found = stored(join_words(words, table).select("row_key", "position", "ids"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     return stored(found.groupBy("row_key").agg(in_order.alias("fillings")))
 
