@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfit.functions.columns import is_usable
 from reelfit.operators import merges
 from reelfit.operators.merges import PAIR, RATING_COLUMNS
-from reelfit.operators.ordering import last_per_key
 from reelfit.operators.quality import unusable_rows
 from reelfit.plans.inputs import Inputs
 from reelfit.sources import parsing
 from reelfit.storage.bundles import find_bundle, save_bundle
-from reelfit.storage.scratch import frees_scratch, new_folder
+from reelfit.storage.scratch import frees_scratch, materialize, new_folder
 
 _EVENT = ("event_id", *RATING_COLUMNS)
 _FOLDED_SHARE = 0.25
@@ -60,7 +59,7 @@ def feed_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def ratings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into a table of each user's current rating per movie.
 
-    Saves ``current_ratings``, the ``changes`` that ``merges.merge_events`` lays over them when they
+    Saves ``current_ratings``, the ``changes`` that ``merges.with_changes`` lays over them when they
     are read, and a ``quarantine`` of the feed's unusable events. A delivery rewrites only the
     changes, until they have grown to a quarter of the table and are folded into it.
     """
@@ -71,15 +70,14 @@ def ratings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     kept, feed = saved.only("current_ratings"), inputs.table("rating_feed")
     events = feed.where(is_usable()).select(*_EVENT)
     tables = {"quarantine": unusable_rows(feed).distinct()}
-    if "changes" in saved:
-        if saved.only("changes").size_in_bytes() > _FOLDED_SHARE * kept.size_in_bytes():
-            folded = merges.merge_events(saved["current_ratings"], saved["changes"])
-            kept, tables["current_ratings"] = None, folded
-        else:
-            events = events.unionByName(saved["changes"])
-    tables["changes"] = last_per_key(events, PAIR, ["rated_at", "event_id"])
-    new = save_bundle(spark, location, tables, append_to=kept)
-    return merges.with_merge_outcome(merges.merge_events(new["current_ratings"], new["changes"]))
+    current, pending = saved["current_ratings"], saved["changes"] if "changes" in saved else None
+    pending_bytes = 0 if pending is None else saved.only("changes").size_in_bytes()
+    changes = merges.changes_by(current, events, pending)
+    if pending_bytes > _FOLDED_SHARE * kept.size_in_bytes():
+        kept, tables["current_ratings"] = None, merges.with_changes(current, materialize(changes))
+        changes = changes.limit(0)
+    new = save_bundle(spark, location, tables | {"changes": changes}, append_to=kept)
+    return merges.with_merge_outcome(merges.with_changes(new["current_ratings"], new["changes"]))
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

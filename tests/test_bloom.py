@@ -9,6 +9,7 @@ from reelfit.functions.literals import small_table
 from reelfit.operators import merges
 from reelfit.operators.bloom import BloomFilter
 from reelfit.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from reelfit.storage.scratch import materialize
 from tests.support import configured, rows_of, shuffled_rows
 
 
@@ -45,9 +46,12 @@ def test_keys_that_join_as_equal_pass(spark):
         merges.with_known_ids,
         lambda events, stored: merges.not_stored(events, stored, merges.PAIR),
         lambda events, stored: merges.not_stored(events, stored, merges.RATING_COLUMNS),
-        lambda events, stored: merges.merge_events(stored, events).where("source_id % 97 = 0"),
+        lambda events, stored: merges.changes_by(stored, events),
+        lambda events, stored: merges.with_changes(
+            stored, materialize(merges.changes_by(stored, events))
+        ),
     ],
-    ids=["known ids", "new pairs", "new rows", "upsert"],
+    ids=["known ids", "new pairs", "new rows", "upsert", "read after upsert"],
 )
 def test_a_delivery_too_large_to_broadcast_shuffles_few_stored_rows(spark, merge):
     rating = "id AS user_id, nullif(id DIV 2, 7) AS movie_id, 3D AS rating, NULL :: timestamp_ntz"
