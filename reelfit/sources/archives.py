@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import astuple, dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -43,19 +44,21 @@ def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``archive_id``, ``file_name`` and ``zip_bytes`` of the ``*.zip`` files under a folder.
 
     Archives are numbered from 1 in the order of their paths. A file too large to hold in one row
-    comes in many, each with the ``zip_offset`` of its bytes and the file's ``zip_length``. Spark
-    passes over files of zero bytes, so those get no row.
+    comes in many, each with the ``zip_offset`` of its bytes and the file's ``zip_length``. A file
+    of zero bytes, as a failed upload leaves, gets a row like any other damaged archive.
     """
     reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     files = reader.load(folder, "binaryFile", pathGlobFilter=ZIP_FILES, recursiveFileLookup=True)
-    if files.isEmpty():
+    listed = files.inputFiles()
+    if not listed:
         raise FileNotFoundError(f"no zip files under {folder}")
     files = files.selectExpr("_metadata.file_path AS uri", "path", "length", "content")
-    numbered = number_rows(files.select("uri", "path", "length"), ["path"], "archive_id")
+    numbered = number_rows(_with_empty_files(files.drop("content"), listed), ["path"], "archive_id")
     file_name = F.substring_index("path", "/", -1).alias("file_name")
     names = Lookup(numbered.select("uri", "archive_id", file_name), "uri")
     limit = int(spark.conf.get(INLINE_BYTES_SETTING, str(_DEFAULT_INLINE_BYTES)))
     rows = files.where(F.col("length") <= limit).selectExpr("uri", "content AS zip_bytes")
+    rows = rows.union(numbered.where("length = 0").selectExpr("uri", "X'' AS zip_bytes"))
     if not numbered.where(F.col("length") > limit).isEmpty():
         chunks = read_chunks(spark, folder, ZIP_FILES, limit + 1)
         large = chunks.toDF("uri", "zip_length", "zip_offset", "zip_bytes")
@@ -96,6 +99,17 @@ def archive_lines(archives: DataFrame, members: Members = Members()) -> DataFram
     )
 
 
+def _with_empty_files(scanned: DataFrame, listed: list[str]) -> DataFrame:
+    """Add ``uri``, ``path`` and ``length`` of the files of zero bytes, which a scan passes over."""
+    if scanned.count() == len(listed):
+        return scanned
+    # The listing spells out an empty authority, and the scan leaves it out.
+    uris = (uri.replace(":///", ":/", 1) for uri in listed)
+    rows = [(uri, unquote(uri), 0) for uri in uris]
+    as_if_empty = scanned.sparkSession.createDataFrame(rows, scanned.schema)
+    return scanned.unionByName(as_if_empty.join(scanned, "uri", "left_anti"))
+
+
 def _unzip(archives: DataFrame, members: Members, with_text: bool) -> DataFrame:
     schema = StructType.fromDDL(_UNZIPPED)
     options = dict(members=astuple(members), with_text=with_text, schema=to_arrow_schema(schema))

@@ -61,6 +61,27 @@ def test_the_size_limit_changes_no_row(spark, tmp_path, mounted):
     assert "CRC" in reasons["bad checksum.zip"]
 
 
+@pytest.mark.parametrize("is_mounted, limit", [(False, 1 << 30), (True, 0)])
+def test_a_file_of_zero_bytes_is_quarantined(spark, tmp_path, mounted, is_mounted, limit):
+    # The failed uploads are made up for the test.
+    sound = zipped({Members.ratings: "1::1::3::1", Members.movies: "1::A (2000)::War"})
+    (tmp_path / "in").mkdir()
+    for name, content in {"a é+5%.zip": b"", "b é+5%.zip": sound, "c.ZIP": b"", "d": b""}.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    folder = mounted if is_mounted else str(tmp_path)
+    with configured(spark, {INLINE_BYTES_SETTING: str(limit)}):
+        assert ingestion.archive_import(spark, f"{folder}/in", f"{folder}/out").count() == 1
+    quarantine = rows_of(load_bundle(spark, f"{folder}/out")["quarantine"])
+    assert [tuple(row[:2]) for row in quarantine] == [(1, "a é+5%.zip"), (3, "c.ZIP")]
+    assert all("damaged" in row[-1] for row in quarantine)
+
+
+def test_a_delivery_of_one_empty_file_is_unreadable_rather_than_missing(spark, tmp_path):
+    (tmp_path / "only.zip").touch()
+    checks = ingestion.archive_check(spark, str(tmp_path))
+    assert checks.collect() == [(1, False, False, None, None, None)]
+
+
 @pytest.mark.parametrize("limit", [0, 1 << 30])
 def test_a_failed_read_fails_the_job(spark, tmp_path, limit):
     # The archive is sound, but Hadoop's checksums are those of another file, so its reads raise.
