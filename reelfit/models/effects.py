@@ -24,7 +24,7 @@ from reelfit.functions.literals import double
 from reelfit.models.genre_effects import GenreEffect, GenreEffects, fit_genre_effects
 from reelfit.models.totals import TrainingTotals, training_totals
 from reelfit.operators.features import Catalog
-from reelfit.operators.lookup import Lookup, attach, layout_columns
+from reelfit.operators.lookup import Lookup, attach, layout_columns, one_per_key
 from reelfit.storage.bundles import Bundle, save_bundle
 
 
@@ -273,7 +273,7 @@ def predict_together(
         f"prediction_{i}": double(model.movies.mu) + F.col(f"b_movie_{i}") + F.col(f"b_user_{i}")
         for i, model in enumerate(models)
     }
-    return attach(rows, *effects, *also).withColumns(predictions)
+    return attach(rows, *one_per_key([*effects, *also])).withColumns(predictions)
 
 
 def _movie_effect(totals: TrainingTotals, b_genre: Column, shrinkage: float) -> Column:

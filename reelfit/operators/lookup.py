@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,6 +162,22 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     return joined.select(*facts.columns, *(offered if how in ("left", "inner") else ()))
 
 
+def one_per_key(lookups: Sequence[Lookup]) -> list[Lookup]:
+    """The lookups of each key side by side in one stored table, for a left ``attach``.
+
+    The broadcast limit holds per table, so many tables that are each just under it would exhaust
+    the driver and the tasks. Merged, they are held to the limit together and share one hash table.
+    """
+
+    def merged(key: str) -> Lookup:
+        first, *others = (lookup for lookup in lookups if lookup.key == key)
+        tables = (lookup.table.hint("merge") for lookup in others)
+        wide = reduce(lambda left, right: left.join(right, key, "full"), tables, first.table)
+        return Lookup.stored(wide, key) if others else first
+
+    return [merged(key) for key in dict.fromkeys(lookup.key for lookup in lookups)]
+
+
 def attach_by_shuffle(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """``attach`` for tables that grow with the data: they are neither measured nor broadcast."""
     joined = facts
