@@ -4,9 +4,10 @@ Each level of a tree needs the count and the residual sum of the examples by nod
 One Spark aggregate yields them for all fits at once, so comparing 27 models takes as many jobs as
 fitting one. Only those histograms reach the driver, where ``tree_growth`` picks the splits.
 
-The examples are a table of blocks (see ``tree_blocks``) that is written to the shared folder and
-cached. A pass replays the few trees that have been finished since, so a lost executor costs no more
-than reading its files again. Now and then the blocks are written anew with current residuals.
+The examples are an RDD of blocks (see ``tree_blocks``) that is written to the shared folder and
+cached. A pass replays the few trees that have been finished since. Every few rounds the blocks are
+cached anew with current residuals, and now and then written anew, so a lost executor costs no more
+than reading its files again and replaying some trees.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
-from pyspark import cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,7 @@ from reelfit.functions.literals import constant, small_table
 from reelfit.models import tree_blocks
 from reelfit.models.tree_blocks import Coding, Ensemble, Request, Tree
 from reelfit.models.tree_growth import TREE_TYPES, Grower, TreeSettings
-from reelfit.storage import files
-from reelfit.storage.scratch import new_folder
+from reelfit.storage.arrays import StoredBlocks, as_blocks
 
 cloudpickle.register_pickle_by_value(tree_blocks)
 
@@ -43,20 +43,19 @@ BASE_FEATURES = (
 )
 
 _CODED = ("genre_bits", *BASE_FEATURES)
-_BLOCK = "fit bigint, codes binary, residuals binary, row_hashes binary"
 _ENSEMBLE = """name string, edges array<array<double>>, flag_bits array<int>,
     trees array<struct<feature array<smallint>, threshold array<smallint>, left array<int>,
         value array<double>, gain array<float>>>"""
 
-# Five and ten rounds at the default depth.
-_PASSES_PER_REWRITE, _PASSES_PER_REPORT = 30, 60
+# Four, twenty and ten rounds at the default depth.
+_PASSES_PER_REFRESH, _PASSES_PER_REWRITE, _PASSES_PER_REPORT = 24, 120, 60
 
 # A task gets enough examples to outweigh its start, and few enough to cache with ease.
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 200_000, 2_000_000
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 200_000, 8_000_000
 
 # The histograms of so few tasks go straight to the driver. Those of more are added up by shuffles,
 # each of which merges so many into one.
-_DIRECT_TASKS, _FAN_IN = 32, 256
+_DIRECT_TASKS, _FAN_IN = 16, 256
 
 
 @dataclass(frozen=True)
@@ -89,12 +88,16 @@ def boost(
         return [fit.start for fit in fits]
     sizes = [fit.n_rows if no in growing() else 0 for no, fit in enumerate(fits)]
     draws_rows = [fit.settings.row_share < 1 for fit in fits]
-    packed, n_tasks = _packed(examples, [fit.start.coding for fit in fits], sizes, draws_rows)
-    blocks, n_passes = _Blocks(packed, n_tasks), 0
+    codings = [fit.start.coding for fit in fits]
+    packing = partial(tree_blocks.pack, codings=codings, draws_rows=draws_rows)
+    blocks = _Blocks(examples.sparkSession, as_blocks(_dealt_out(examples, sizes), packing))
+    n_passes = 0
     try:
         while active := growing():
-            if n_passes % _PASSES_PER_REWRITE == 0:
-                blocks.advance({no: each.trees_after(n_applied[no]) for no, each in active.items()})
+            rewrites = n_passes % _PASSES_PER_REWRITE == 0
+            if rewrites or n_passes % _PASSES_PER_REFRESH == 0:
+                pending = {no: each.trees_after(n_applied[no]) for no, each in active.items()}
+                blocks.advance(pending, rewrites)
                 n_applied = [len(each.ensemble.trees) for each in growers]
             requests = {no: each.request(n_applied[no]) for no, each in active.items()}
             sums = blocks.histograms(requests)
@@ -117,10 +120,14 @@ def rmse_per_round(
     examples: DataFrame, ensembles: Sequence[Ensemble], sizes: Sequence[int]
 ) -> dict[tuple[int, int], float]:
     """The RMSE by fit and number of trees, in one pass over examples of the given ``sizes``."""
-    blocks, _ = _packed(examples, [each.coding for each in ensembles], sizes, [False] * len(sizes))
-    errors = partial(tree_blocks.squared_errors, ensembles=dict(enumerate(ensembles)))
+    codings, draws_rows = [each.coding for each in ensembles], [False] * len(ensembles)
+
+    def errors(batches):
+        return tree_blocks.squared_errors(tree_blocks.pack(batches, codings, draws_rows), ensembles)
+
     totals = (
-        blocks.mapInArrow(errors, "fit bigint, errors array<double>")
+        _dealt_out(examples, sizes)
+        .mapInArrow(errors, "fit bigint, errors array<double>")
         .select("fit", F.posexplode("errors").alias("index", "error"))
         .groupBy("fit", "index")
         .agg(F.sum("error"))
@@ -149,67 +156,67 @@ def from_table(table: DataFrame) -> dict[str, Ensemble]:
 
 
 class _Blocks:
-    """The current table of blocks. Each version is removed as soon as the next one is written."""
+    """The current blocks. Each version is given up as soon as the next one is complete."""
 
-    def __init__(self, packed: DataFrame, n_tasks: int) -> None:
-        self._table, self._n_tasks = packed, n_tasks
-        self._folders: list[files.OwnFolder] = []
+    def __init__(self, spark: SparkSession, packed: RDD) -> None:
+        self._spark, self._versions = spark, [packed]
+        self._stored: StoredBlocks | None = None
 
-    def advance(self, pending: Mapping[int, Ensemble]) -> None:
+    def advance(self, pending: Mapping[int, Ensemble], rewrites: bool) -> None:
         """Keep only the given fits, and take what their trees predict off their residuals."""
-        spark = self._table.sparkSession
-        folder = files.OwnFolder(spark, new_folder(spark, "tree-blocks"))
-        self._folders.append(folder)
-        advanced = self._table.mapInArrow(partial(tree_blocks.advance, pending=pending), _BLOCK)
-        advanced.write.option("parquet.enable.dictionary", False).parquet(f"{folder.path}/blocks")
-        self.release(n_kept=1)
-        stored = spark.read.schema(_BLOCK).parquet(f"{folder.path}/blocks")
-        self._table = stored.coalesce(self._n_tasks).persist()
+        advanced = self._versions[-1].mapPartitions(partial(tree_blocks.advance, pending=pending))
+        if rewrites:
+            stored = StoredBlocks(self._spark, advanced, "tree-blocks")
+            self.release()
+            self._stored, advanced = stored, stored.read()
+        self._versions.append(advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER))
 
     def histograms(self, requests: Mapping[int, Request]) -> dict[int, dict[int, np.ndarray]]:
         """The requested histograms over all blocks, by fit and node."""
-        summing = partial(tree_blocks.histograms, requests=requests)
-        partial_sums = self._table.mapInArrow(summing, "fit bigint, node bigint, sums binary")
-        if self._n_tasks > _DIRECT_TASKS:
-            partial_sums = _added_by_shuffles(partial_sums, self._n_tasks)
-        totals = defaultdict(lambda: defaultdict(float))
-        for fit, node, sums in zip(*partial_sums.toArrow().columns):
-            totals[fit.as_py()][node.as_py()] += np.frombuffer(sums.as_buffer())
-        return totals
-
-    def release(self, n_kept: int = 0) -> None:
-        """Give back the cache, and the disk of all but the newest so many versions."""
-        self._table.unpersist()
-        while len(self._folders) > n_kept:
-            self._folders.pop(0).remove()
-
-
-def _added_by_shuffles(partial_sums: DataFrame, n_parts: int) -> DataFrame:
-    sums = partial_sums.select(F.spark_partition_id().alias("part"), "*")
+        sums = self._versions[-1].mapPartitions(partial(tree_blocks.histograms, requests=requests))
+        if self._stored.n_parts > _DIRECT_TASKS:
+            sums = _added_by_shuffles(sums, len(requests))
+        totals = defaultdict(float)
+        for fit, cells in sums.collect():
+            totals[fit] += tree_blocks.expanded(cells).reshape(len(requests[fit].nodes), -1)
+        self._uncache(n_kept=1)
+        return {fit: dict(zip(requests[fit].nodes, cells)) for fit, cells in totals.items()}
+
+    def release(self) -> None:
+        """Give back the cache and the disk."""
+        self._uncache(n_kept=0)
+        if self._stored is not None:
+            self._stored.close()
+
+    def _uncache(self, n_kept: int) -> None:
+        while len(self._versions) > n_kept:
+            self._versions.pop(0).unpersist()
+
+
+def _added_by_shuffles(sums: RDD, n_fits: int) -> RDD:
+    n_tasks = n_parts = sums.getNumPartitions()
+    sums = sums.mapPartitionsWithIndex(lambda part, own: (((fit, part), c) for fit, c in own))
     while n_parts > 1:
         n_parts = math.ceil(n_parts / _FAN_IN)
-        groups = sums.withColumn("part", F.col("part") % n_parts).groupBy("part", "fit", "node")
-        sums = groups.applyInArrow(tree_blocks.add_up, sums.schema.toNullable())
-    return sums.drop("part")
+        keyed = sums.map(lambda each, n=n_parts: ((each[0][0], each[0][1] % n), each[1]))
+        sums = keyed.groupByKey(min(n_parts * n_fits, n_tasks)).mapValues(tree_blocks.add_up)
+    return sums.map(lambda each: (each[0][0], each[1]))
 
 
-def _packed(
-    examples: DataFrame, codings: Sequence[Coding], sizes: Sequence[int], draws_rows: Sequence[bool]
-) -> tuple[DataFrame, int]:
-    """The blocks of the fits that have a size, and the number of their equally large partitions.
+def _dealt_out(examples: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The examples of the fits that have a size, in equally large partitions.
 
-    The fits lie one after another, so that a task has few of them and returns few histograms.
+    The fits lie one after another, so that a task has few of them and returns few histograms. More
+    tasks than cores come in full waves, or cores would idle at the end of every pass.
     """
     n_rows, n_cores = max(sum(sizes), 1), examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(math.ceil(n_rows / _FEWEST_TASK_ROWS), n_cores), math.ceil(n_rows / _MOST_TASK_ROWS)
-    )
+    n_needed = math.ceil(n_rows / _MOST_TASK_ROWS)
+    n_worthwhile = max(math.ceil(n_rows / _FEWEST_TASK_ROWS), n_needed)
+    n_tasks = min(math.ceil(n_needed / n_cores) * n_cores, n_worthwhile)
     start, size = (
         constant(list(values), "array<bigint>")[F.col("fit")]
         for values in (accumulate(sizes, initial=0), sizes)
     )
     task = (start + F.pmod("row_hash", size)) / n_rows * n_tasks
     rows = examples.where(size > 0).select("fit", "rating", "row_hash", *_CODED)
-    ordered = rows.repartitionById(n_tasks, task.cast("int")).sortWithinPartitions("fit")
-    packing = partial(tree_blocks.pack, codings=codings, draws_rows=draws_rows)
-    return ordered.mapInArrow(packing, _BLOCK), n_tasks
+    return rows.repartitionById(n_tasks, task.cast("int"))

@@ -1,8 +1,8 @@
 """What a task does with its share of the tree examples: pack, route and sum them.
 
-A *block* is one row of a Spark table with up to ``BLOCK_ROWS`` examples of one fit: a byte per
-feature, and the residuals. The module imports nothing from this package, so that it can travel with
-the tasks to executors where the package isn't installed.
+A *block* is one value of an RDD with up to ``BLOCK_ROWS`` examples of one fit: a byte per feature,
+and the residuals. The module imports nothing from this package, so that it can travel with the
+tasks to executors where the package isn't installed.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import gc
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +18,9 @@ import pyarrow as pa
 BLOCK_ROWS = 1 << 16
 N_CODES = 256
 
+# The fit, the codes with a column per example, the residuals and, if rows are drawn, their hashes.
+Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+
 # The lowest bit of a byte of flags says whether they are known.
 _FLAGS_PER_BYTE = 7
 
@@ -79,16 +81,18 @@ class Tree(NamedTuple):
     value: np.ndarray
     gain: np.ndarray
 
-    def leaves(self, bins: Sequence[np.ndarray]) -> np.ndarray:
-        """Each example's leaf. Trying every split on whole columns of bytes beats walking down."""
-        features, thresholds, lefts = (part.tolist() for part in self[:3])
-        number = np.min_scalar_type(len(lefts)).type
-        splits = list(zip(features, thresholds, lefts))
-        return np.broadcast_to(_leaves_below(0, splits, bins, number), len(bins[0]))
+    def route(self, bins: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+        """The label of each example's leaf, given a small unsigned number for every node.
+
+        Trying every split on whole columns of bytes beats walking down.
+        """
+        splits = list(zip(*(part.tolist() for part in self[:3])))
+        return np.broadcast_to(_labels_below(0, splits, bins, labels), len(bins[0]))
 
     def predict(self, bins: Sequence[np.ndarray]) -> np.ndarray:
         """What the tree adds to each example's prediction."""
-        return self.value[self.leaves(bins)]
+        numbers = np.arange(len(self.left), dtype=np.min_scalar_type(len(self.left)))
+        return _taken(self.value, self.route(bins, numbers))
 
 
 class Ensemble(NamedTuple):
@@ -117,16 +121,6 @@ class Request(NamedTuple):
     draw_key: int
 
 
-class _Block(NamedTuple):
-    fit: int
-    codes: np.ndarray
-    residuals: np.ndarray
-    row_hashes: np.ndarray
-
-    def as_row(self) -> pa.RecordBatch:
-        return _row(self.fit, **{name: getattr(self, name).tobytes() for name in self._fields[1:]})
-
-
 def on_grid(values: np.ndarray) -> np.ndarray:
     """The nearest values whose sums are free of rounding."""
     return np.rint(values / _RESOLUTION) * _RESOLUTION
@@ -134,100 +128,117 @@ def on_grid(values: np.ndarray) -> np.ndarray:
 
 def pack(
     batches: Iterable[pa.RecordBatch], codings: Sequence[Coding], draws_rows: Sequence[bool]
-) -> Iterator[pa.RecordBatch]:
-    """Blocks from ``fit``, ``rating``, ``row_hash`` and the coding's inputs, sorted by ``fit``."""
-    for fit, runs in groupby(_runs_of_one_fit(batches), lambda run: run["fit"][0].as_py()):
-        for rows in _tables_of_block_size(runs):
-            _, ratings, hashes, *features = (column.combine_chunks() for column in rows.columns)
-            hashes = hashes.to_numpy()[: len(rows) if draws_rows[fit] else 0]
-            codes = codings[fit].encode(*features)
-            yield _Block(fit, codes, on_grid(ratings.to_numpy()), hashes).as_row()
+) -> Iterator[Block]:
+    """Blocks from ``fit``, ``rating``, ``row_hash`` and the coding's inputs, in any order."""
+    for fit, rows in _tables_of_block_size(batches):
+        _, ratings, hashes, *features = (column.combine_chunks() for column in rows.columns)
+        hashes = hashes.to_numpy().view(np.uint64)[: len(rows) if draws_rows[fit] else 0]
+        yield fit, codings[fit].encode(*features), on_grid(ratings.to_numpy()), hashes
 
 
-def advance(
-    batches: Iterable[pa.RecordBatch], pending: Mapping[int, Ensemble]
-) -> Iterator[pa.RecordBatch]:
+def advance(blocks: Iterable[Block], pending: Mapping[int, Ensemble]) -> Iterator[Block]:
     """The blocks of the given fits, with what their trees predict taken off the residuals."""
-    for block in _blocks(batches, pending):
-        yield block._replace(residuals=_replay(block, pending[block.fit])[1]).as_row()
+    for fit, codes, residuals, hashes in blocks:
+        if fit in pending:
+            yield fit, codes, _replay(codes, residuals, pending[fit]), hashes
 
 
 def histograms(
-    batches: Iterable[pa.RecordBatch], requests: Mapping[int, Request]
-) -> Iterator[pa.RecordBatch]:
-    """Per ``fit`` and ``node``, the task's ``sums``: examples and residuals by feature and code."""
+    blocks: Iterable[Block], requests: Mapping[int, Request]
+) -> Iterator[tuple[int, bytes]]:
+    """Per fit, the task's examples and residuals by node, feature and code, compressed."""
     # Spark collects a worker's garbage after every task. Walking through the imported libraries
     # would take longer than such a task does.
     if not gc.get_freeze_count():
         gc.freeze()
     sums = defaultdict(float)
-    for block in _blocks(batches, requests):
-        sums[block.fit] += _histograms(block, requests[block.fit])
-    rows = [
-        {"fit": fit, "node": node, "sums": cells.tobytes()}
-        for fit, per_node in sums.items()
-        for node, cells in zip(requests[fit].nodes, per_node)
-    ]
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+    for fit, *arrays in blocks:
+        if fit in requests:
+            sums[fit] += _histograms(*arrays, requests[fit])
+    for fit, cells in sums.items():
+        yield fit, compressed(cells)
+
+
+def compressed(sums: np.ndarray) -> bytes:
+    """Histograms in few bytes. Most bytes of their cells are zero, and these are put together."""
+    planes = sums.reshape(-1, 1).view(np.uint8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
 
+def expanded(sums: bytes) -> np.ndarray:
+    """The cells of ``compressed`` histograms, bit for bit."""
+    planes = pa.decompress(sums[8:], int.from_bytes(sums[:8], "little"), "zstd")
+    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), 1).view(np.float64).ravel()
 
-def add_up(group: pa.Table) -> pa.Table:
-    """One row in place of a group of rows that differ only in their last column, ``sums``."""
-    total = sum(np.frombuffer(cells.as_buffer()) for cells in group["sums"])
-    return group.slice(0, 1).drop_columns("sums").append_column("sums", [[total.tobytes()]])
+
+def add_up(parts: Iterable[bytes]) -> bytes:
+    """The sum of compressed histograms."""
+    return compressed(sum(map(expanded, parts)))
 
 
 def squared_errors(
-    batches: Iterable[pa.RecordBatch], ensembles: Mapping[int, Ensemble]
+    blocks: Iterable[Block], ensembles: Sequence[Ensemble]
 ) -> Iterator[pa.RecordBatch]:
     """Per block its ``fit`` and its ``errors``: the sum of squared residuals after each tree."""
-    for block in _blocks(batches, ensembles):
-        coding, trees = ensembles[block.fit]
-        bins, residuals, errors = coding.bins(block.codes), block.residuals.copy(), []
+    for fit, codes, residuals, _ in blocks:
+        coding, trees = ensembles[fit]
+        bins, residuals, errors = coding.bins(codes), residuals.copy(), []
         for tree in trees:
             residuals -= tree.predict(bins)
             errors.append(np.square(residuals).sum())
-        yield _row(block.fit, errors=np.array(errors))
+        yield pa.RecordBatch.from_pylist([{"fit": fit, "errors": np.array(errors)}])
 
 
-def _leaves_below(
-    node: int, splits: list[tuple[int, int, int]], bins: Sequence[np.ndarray], number: type
+def _labels_below(
+    node: int, splits: list[tuple[int, int, int]], bins: Sequence[np.ndarray], labels: np.ndarray
 ) -> np.ndarray:
     feature, threshold, left = splits[node]
     if not left:
-        return number(node)
-    low, high = (_leaves_below(child, splits, bins, number) for child in (left, left + 1))
-    return low ^ (low ^ high) * (bins[feature] > threshold).view(np.uint8)
+        return labels[node]
+    low = _labels_below(left, splits, bins, labels)
+    chosen = _labels_below(left + 1, splits, bins, labels)
+    chosen ^= low
+    chosen *= (bins[feature] > threshold).view(np.uint8)
+    chosen ^= low
+    return chosen
 
 
-def _histograms(block: _Block, request: Request) -> np.ndarray:
+def _histograms(
+    codes: np.ndarray, residuals: np.ndarray, row_hashes: np.ndarray, request: Request
+) -> np.ndarray:
     """An array by node, then count or residual sum, then row of the codes, then code."""
-    bins, residuals = _replay(block, request.pending)
     n_nodes = len(request.nodes)
-    starts = np.full(len(request.tree.left), -1)
-    starts[request.nodes] = np.arange(n_nodes) * N_CODES
-    starts, matrix = starts[request.tree.leaves(bins)], block.codes
-    takes_part = starts >= 0
+    slots = np.full(len(request.tree.left), n_nodes, np.min_scalar_type(n_nodes))
+    slots[request.nodes] = np.arange(n_nodes)
+    slots = request.tree.route(request.pending.coding.bins(codes), slots)
+    takes_part = slots < n_nodes
     if request.row_share < 1:
-        takes_part &= _uniform(block.row_hashes, request.draw_key) < request.row_share
+        takes_part &= _uniform(row_hashes, request.draw_key) < request.row_share
     if not takes_part.all():
         rows = np.flatnonzero(takes_part)
-        starts, residuals, matrix = starts[rows], residuals[rows], matrix.take(rows, axis=1)
-    sums = np.empty((n_nodes, 2, len(matrix), N_CODES))
-    for no, codes in enumerate(matrix):
-        cells = starts + codes
+        slots, residuals, codes = (_taken(values, rows) for values in (slots, residuals, codes))
+    # Below the root most examples are in no requested node, and need no current residual.
+    residuals = _replay(codes, residuals, request.pending)
+    starts, cells = slots.astype(np.intp) * N_CODES, np.empty(len(slots), np.intp)
+    sums = np.empty((n_nodes, 2, len(codes), N_CODES))
+    for no, own in enumerate(codes):
+        np.add(starts, own, cells)
         for kind, weights in enumerate((None, residuals)):
             sums[:, kind, no] = np.bincount(cells, weights, n_nodes * N_CODES).reshape(n_nodes, -1)
     return sums
 
 
-def _replay(block: _Block, pending: Ensemble) -> tuple[list[np.ndarray], np.ndarray]:
-    """A block's bins, and its residuals after further trees."""
-    bins, residuals = pending.coding.bins(block.codes), block.residuals.copy()
+def _replay(codes: np.ndarray, residuals: np.ndarray, pending: Ensemble) -> np.ndarray:
+    """The residuals after further trees."""
+    bins, residuals = pending.coding.bins(codes), residuals.copy()
     for tree in pending.trees:
         residuals -= tree.predict(bins)
-    return bins, residuals
+    return residuals
+
+
+def _taken(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Values along the last axis. The indices are in range, and checking so doubles the time."""
+    return values.take(indices, axis=-1, mode="wrap")
 
 
 def _uniform(row_hashes: np.ndarray, key: int) -> np.ndarray:
@@ -238,34 +249,18 @@ def _uniform(row_hashes: np.ndarray, key: int) -> np.ndarray:
     return mixed / 2.0**64
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], fits: Mapping[int, object]) -> Iterator[_Block]:
+def _tables_of_block_size(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    held = defaultdict(list)
     for batch in batches:
-        for fit, codes, residuals, hashes in zip(batch["fit"].to_pylist(), *batch.columns[1:]):
-            if fit in fits:
-                values = np.frombuffer(residuals.as_buffer())
-                matrix = np.frombuffer(codes.as_buffer(), np.uint8).reshape(-1, len(values))
-                yield _Block(fit, matrix, values, np.frombuffer(hashes.as_buffer(), np.uint64))
-
-
-def _runs_of_one_fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts = np.flatnonzero(np.diff(batch["fit"].to_numpy(), prepend=-1))
-        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
-
-
-def _tables_of_block_size(runs: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held = []
-    for run in runs:
-        rows = pa.Table.from_batches([*held, run])
-        while len(rows) > BLOCK_ROWS:
-            yield rows[:BLOCK_ROWS]
-            rows = rows[BLOCK_ROWS:]
-        held = rows.to_batches()
-    yield pa.Table.from_batches(held)
-
-
-def _row(fit: int, **values: object) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"fit": fit, **values}])
+        fits = batch["fit"].to_numpy()
+        for fit in batch["fit"].unique().to_pylist():
+            rows = pa.Table.from_batches([*held[fit], batch.filter(fits == fit)])
+            while len(rows) > BLOCK_ROWS:
+                yield fit, rows[:BLOCK_ROWS]
+                rows = rows[BLOCK_ROWS:]
+            held[fit] = rows.to_batches()
+    for fit, rest in held.items():
+        yield fit, pa.Table.from_batches(rest)
 
 
 def _filled(values: pa.Array) -> np.ndarray:

@@ -36,6 +36,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/reelfit/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> files.OwnFolder:
+    """A new folder that goes with the enclosing ``scratch_space``, or else with the application."""
+    if space := _space.get():
+        return files.OwnFolder(spark, f"{space}/{purpose}-{uuid.uuid4().hex}")
+    folder = files.OwnFolder(spark, new_folder(spark, purpose))
+    folder.remove_at_exit()
+    return folder
+
+
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a table once and return it as a Parquet scan, with its lineage cut.
 

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from reelfit.functions.literals import small_table
-from reelfit.models import ensembles, tree_growth
+from reelfit.models import ensembles, tree_blocks, tree_growth
 from reelfit.models.binning import bin_edges
 from reelfit.models.ensembles import BASE_FEATURES, Fit, boost
 from reelfit.models.tree_blocks import Coding, Ensemble
@@ -120,6 +120,38 @@ def test_no_layout_changes_a_single_bit(examples, start, monkeypatch, limits):
     assert nodes_of(*grown(examples.repartition(5), start, settings)) == nodes_of(expected)
 
 
+def test_blocks_that_are_cached_anew_give_the_same_trees(spark, examples, start, monkeypatch):
+    [expected], cached = grown(examples, start, FEW), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    monkeypatch.setattr(ensembles, "_PASSES_PER_REFRESH", 4)
+    assert nodes_of(*grown(examples, start, FEW)) == nodes_of(expected)
+    assert set(cached()) <= before
+
+
+def test_tasks_come_in_full_waves(spark, examples):
+    n_cores = spark.sparkContext.defaultParallelism
+    dealt_out = ensembles._dealt_out(examples, [ensembles._MOST_TASK_ROWS * n_cores + 1])
+    assert dealt_out.rdd.getNumPartitions() == 2 * n_cores
+
+
+def test_trees_are_replayed_only_on_the_examples_that_a_pass_sums(examples, start, monkeypatch):
+    rows = examples.select("fit", "rating", "row_hash", "genre_bits", *BASE_FEATURES).toArrow()
+    blocks = list(tree_blocks.pack(rows.to_batches(), [start.coding], [False]))
+    grower, n_replayed, predict = Grower(start, TreeSettings(2, 2)), [], tree_blocks.Tree.predict
+
+    def counting(tree, bins):
+        n_replayed.append(len(bins[0]))
+        return predict(tree, bins)
+
+    monkeypatch.setattr(tree_blocks.Tree, "predict", counting)
+    while not grower.is_done:
+        request = grower.request(0)
+        [(_, sums)] = tree_blocks.histograms(blocks, {0: request})
+        per_node = np.split(tree_blocks.expanded(sums), len(request.nodes))
+        grower.absorb(dict(zip(request.nodes, per_node)))
+    assert n_replayed[0] == N_ROWS and 0 < n_replayed[1] <= N_ROWS / 2
+
+
 def test_a_wide_level_takes_several_passes(examples, start, monkeypatch):
     deep = TreeSettings(n_rounds=1, max_depth=9)
     [expected] = grown(examples, start, deep)
