@@ -1,33 +1,42 @@
 """Each movie's nearest neighbours by the cosine of its users' residuals, exactly.
 
 This is a sparse product of the rating matrix with itself, of which only the best few cells per row
-are wanted. Movies are dealt into *tiles* of bounded work. A tile receives the lists of the users
-who rated its movies, multiplies them out in arrays, and returns each movie's best neighbours, so
-the pairs within a user's ratings never become rows. Three kinds of skew are handled apart:
-
-* Fewer users than a pair must share cannot qualify it alone. So many of the heaviest users, such as
-  a guest account, propose no pairs at all. Their residuals travel with each movie and are added to
-  the pairs that the others propose.
-* Any other long list is cut into slices, which different tasks deliver.
-* A movie whose raters' lists would overfill a tile gets tiles of its own, each for some of the
-  raters, and their partial sums are added up by a shuffle.
+are wanted. Tasks multiply it out in arrays and return each movie's best neighbours, so the pairs
+within a user's ratings never become rows.
+
+Fewer users than a pair must share cannot qualify it alone. So many of the heaviest users, such as a
+guest account, propose no pairs at all. Their residuals travel with each movie and are added to the
+pairs that the others propose.
+
+The cells reach the tasks in whichever of two ways moves less:
+
+* Movies are dealt into *blocks*, which are stored once, and a task reads each pair of blocks. The
+  disk holds every cell once, however many products it takes part in.
+* Where blocks would be too many for how little they share, or one movie would overfill one, movies
+  are dealt into *tiles* of bounded work, and a shuffle brings each the lists of its movies' raters.
+  A long list is cut into slices, which different tasks deliver. A movie whose raters' lists would
+  overfill a tile gets tiles of its own, whose partial sums are added up by another shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfit.functions.metrics import COMPARED_DECIMALS
-from reelfit.models import similarity_tiles
+from reelfit.models import similarity_blocks, similarity_tiles
 from reelfit.models.effects import EffectModel
 from reelfit.operators.lookup import Lookup, attach
+from reelfit.storage.arrays import StoredBlocks, as_blocks, as_rows
 from reelfit.storage.scratch import materialize
 
+cloudpickle.register_pickle_by_value(similarity_blocks)
 cloudpickle.register_pickle_by_value(similarity_tiles)
 
 # A movie whose residuals are shorter than this has no direction.
@@ -36,16 +45,21 @@ _SHORTEST_LENGTH = 1e-9
 # Setting a user apart widens every list, which pays if it spares this share of all products.
 _HEAVY_SHARE = 0.1
 
+# Shuffling a cell to a tile costs about as much as reading so many from a stored block.
+_READS_PER_DELIVERY = 4
+
+_PAIRS = "movie_id bigint, neighbor_id bigint, n_shared bigint, similarity double"
 _SUMS = """movie_id bigint, neighbor_id bigint, n_listed bigint, listed double, n_apart bigint,
     apart double"""
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """The products that a tile works out, and the movies in a slice. Neither changes a result."""
+    """A tile's products, a slice's movies and a block's cells. None of them changes a result."""
 
     tile_products: int = 4_000_000
     slice_movies: int = 512
+    block_cells: int = 4_000_000
 
 
 def movie_residuals(ratings: DataFrame, effects: EffectModel) -> DataFrame:
@@ -67,21 +81,15 @@ def nearest_movies(
     """
     if min(k, min_shared) < 1:
         raise ValueError(f"k={k} and min_shared={min_shared} must be positive")
-    sums = tile_inputs(residuals, min_shared, tiling).groupBy("home", "piece")
-
-    def multiply_out(tile):
-        return similarity_tiles.neighbor_sums(tile, k, min_shared, COMPARED_DECIMALS)
-
+    cells, n_products = _listed_cells(_unit_vectors(residuals, min_shared), min_shared - 1)
+    if n_blocks := _count_blocks(cells, n_products, tiling):
+        pairs = _pairs_from_blocks(cells, n_blocks, k, min_shared)
+    else:
+        pairs = _pairs_from_tiles(_delivered(cells, n_products, tiling), k, min_shared)
     rounded = F.round("similarity", COMPARED_DECIMALS)
     closest_first = Window.partitionBy("movie_id").orderBy(rounded.desc(), "neighbor_id")
     return (
-        sums.applyInArrow(multiply_out, _SUMS)
-        .groupBy("movie_id", "neighbor_id")
-        .agg(
-            F.expr("sum(n_listed) + max(n_apart) AS n_shared"),
-            F.expr("sum(listed) + max(apart) AS similarity"),
-        )
-        .where((F.col("n_shared") >= min_shared) & (rounded > 0))
+        pairs.where((F.col("n_shared") >= min_shared) & (rounded > 0))
         .withColumn("rank_no", F.row_number().over(closest_first))
         .where(F.col("rank_no") <= k)
         .select("movie_id", "rank_no", "neighbor_id", "n_shared", "similarity")
@@ -93,7 +101,55 @@ def tile_inputs(residuals: DataFrame, min_shared: int, tiling: Tiling) -> DataFr
 
     A tile is named by ``home`` and ``piece``. The piece is -1 if it has its movies' whole sums.
     """
-    cells, n_products = _listed_cells(_unit_vectors(residuals, min_shared), min_shared - 1)
+    return _delivered(*_listed_cells(_unit_vectors(residuals, min_shared), min_shared - 1), tiling)
+
+
+def _count_blocks(cells: DataFrame, n_products: float, tiling: Tiling) -> int:
+    """Into how many blocks to deal the movies, or 0 if tiles serve better."""
+    per_movie = cells.groupBy("movie_id").count()
+    n_cells, most_raters = per_movie.agg(F.sum("count"), F.max("count")).first()
+    if not n_cells or most_raters > tiling.block_cells:
+        return 0
+    n_cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_products / tiling.tile_products, n_cores)
+    n_blocks = math.ceil(max(n_cells / tiling.block_cells, math.sqrt(2 * n_tasks)))
+    return n_blocks if n_blocks * n_cells <= _READS_PER_DELIVERY * n_products else 0
+
+
+def _pairs_from_blocks(cells: DataFrame, n_blocks: int, k: int, min_shared: int) -> DataFrame:
+    """Each movie's best neighbours within every block."""
+    spark, block = cells.sparkSession, F.pmod(F.xxhash64("movie_id"), n_blocks).cast("int")
+    apart = (name for name in cells.columns if name.startswith("apart_"))
+    ids = (F.col(name).cast("long") for name in ("user_id", "movie_id"))
+    dealt_out = cells.repartitionById(n_blocks, block)
+    rows = dealt_out.select(block.alias("block"), *ids, "weight", *apart)
+    limits = {"k": k, "min_shared": min_shared, "decimals": COMPARED_DECIMALS}
+    stored = StoredBlocks(spark, as_blocks(rows, similarity_blocks.pack), "movie-blocks")
+    with closing(stored):
+        blocks, union = [stored.read(no) for no in range(n_blocks)], spark.sparkContext.union
+        pairs = (own.cartesian(union(blocks[no:])) for no, own in enumerate(blocks))
+        best = union([row.map(partial(similarity_blocks.best_pairs, **limits)) for row in pairs])
+        return materialize(as_rows(spark, best, _PAIRS))
+
+
+def _pairs_from_tiles(delivered: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Pairs with their whole sums, among which are each movie's best."""
+
+    def multiply_out(tile):
+        return similarity_tiles.neighbor_sums(tile, k, min_shared, COMPARED_DECIMALS)
+
+    return (
+        delivered.groupBy("home", "piece")
+        .applyInArrow(multiply_out, _SUMS)
+        .groupBy("movie_id", "neighbor_id")
+        .agg(
+            F.expr("sum(n_listed) + max(n_apart) AS n_shared"),
+            F.expr("sum(listed) + max(apart) AS similarity"),
+        )
+    )
+
+
+def _delivered(cells: DataFrame, n_products: float, tiling: Tiling) -> DataFrame:
     n_tiles = max(math.ceil(n_products / tiling.tile_products), 1)
     # Tiles stay even as long as no movie takes more than a quarter of one.
     n_pieces = F.ceil(4 * F.sum("n_movies") / tiling.tile_products).alias("n_pieces")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 import math
 import os
+import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -141,6 +143,23 @@ def shuffled_rows(result: DataFrame) -> int:
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
 
 
+@contextmanager
+def counting_bytes(spark: SparkSession) -> Iterator[Counter]:
+    """How many bytes the jobs inside the ``with`` block ``shuffled`` and sent ``to_driver``."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = filter(tracker.getStageInfo, {no for job in jobs for no in job.stageIds})
+    for stage in map(store.lastStageAttempt, numbers):
+        counts.update(shuffled=stage.shuffleWriteBytes(), to_driver=stage.resultSize())
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def rank(value):
         if value is None or value != value:

@@ -1,13 +1,15 @@
 """Nearest movies, against a dense product of the whole rating matrix."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from reelfit.functions.literals import small_table
+from reelfit.models import similarity_blocks
 from reelfit.models.similarity import Tiling, nearest_movies, tile_inputs
-from tests.support import assert_rows
+from tests.support import assert_rows, counting_bytes
 
 GUEST, REGULAR, BLOCKBUSTER = 0, 1, 0
 TINY = Tiling(tile_products=4000, slice_movies=16)
@@ -70,6 +72,22 @@ def test_the_guest_proposes_no_pair_and_other_heavy_work_is_split(spark, matrix)
     assert max(products.values()) < 2 * TINY.tile_products
 
 
+@pytest.mark.parametrize("block_cells", [700, 100], ids=["blocks", "a movie overfills a block"])
+def test_no_block_size_changes_the_neighbors(spark, matrix, monkeypatch, block_cells):
+    monkeypatch.setattr(similarity_blocks, "_PRODUCTS_PER_RUN", 200)
+    monkeypatch.setattr(similarity_blocks, "_PAIRS_BEFORE_PRUNING", 20)
+    found = nearest_movies(as_table(spark, matrix), 3, 4, replace(TINY, block_cells=block_cells))
+    assert_rows(found, dense_neighbors(matrix, 3, 4))
+
+
+def test_the_disk_holds_cells_and_not_their_products(spark):
+    dense = np.random.default_rng(2).normal(size=(20, 400))
+    with counting_bytes(spark) as counts:
+        found = nearest_movies(as_table(spark, dense), tiling=Tiling(40_000)).toArrow()
+    assert_rows(found, dense_neighbors(dense, 10, 5))
+    assert 0 < counts["shuffled"] < 200 * dense.size
+
+
 def test_settings_out_of_range_are_refused(spark, matrix):
     with pytest.raises(ValueError, match="min_shared=0"):
         nearest_movies(as_table(spark, matrix), min_shared=0)
