@@ -13,6 +13,7 @@ from reelfit.models.effects import EffectModel
 from reelfit.models.tastes import Tastes, TasteSettings, fit_tastes
 from reelfit.operators.lookup import Lookup
 from reelfit.storage.bundles import Bundle, save_bundle
+from reelfit.storage.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,7 +28,8 @@ class PersonalModel:
         cls, ratings: DataFrame, effects: EffectModel, settings: TasteSettings = TasteSettings()
     ) -> PersonalModel:
         """Fit on what ``effects``, itself fitted on these ratings, leaves over."""
-        residuals = effects.predict(ratings).withColumn("residual", F.expr("rating - prediction"))
+        columns = "user_id", "movie_id", "rating - prediction AS residual"
+        residuals = materialize(effects.predict(ratings).selectExpr(*columns))
         return cls(effects, fit_tastes(residuals, effects, settings))
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -1,18 +1,23 @@
 """Tastes: users and movies placed in a small space, so that their product explains a residual.
 
 They are fitted by alternating least squares (Koren, Bell and Volinsky, 2009). MLlib's ``ALS`` would
-gather all ratings of a shared account or a blockbuster in one task, so the sweeps are aggregates.
+gather all ratings of a shared account or a blockbuster in one task. Here the sweeps run over stored
+blocks that share out such ratings, and shuffle nothing (see ``taste_sides``). Every block reads the
+other side's tastes, so where those far outnumber a block's ratings, the sweeps are aggregates.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from contextlib import closing
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.models.effects import EffectModel
+from reelfit.models.taste_sides import BlockedSide
+from reelfit.operators.blocked_join import KeyBlocks, count_blocks
 from reelfit.operators.lookup import Lookup, attaching_to
 from reelfit.storage.scratch import materialize
 
@@ -47,26 +52,72 @@ class Tastes:
 def fit_tastes(
     residuals: DataFrame, effects: EffectModel, settings: TasteSettings = TasteSettings()
 ) -> Tastes:
-    """Fit on the ``user_id``, ``movie_id`` and ``residual`` of the ratings behind ``effects``."""
-    rows = materialize(residuals.select("user_id", "movie_id", "residual"))
-    [(initial_error,)] = rows.selectExpr("coalesce(sum(residual * residual), 0D)").collect()
+    """Fit on the ``user_id``, ``movie_id`` and ``residual`` of the ratings behind ``effects``.
+
+    They are read several times, so store them first if they are costly to compute.
+    """
+    rows = residuals.select("user_id", "movie_id", "residual")
+    n_rows, error = rows.selectExpr("count(*)", "coalesce(sum(residual * residual), 0D)").first()
     movies = effects.movies.lookup.select(
         *(
             (F.xxhash64("movie_id", F.lit(i)) / 2.0**64).alias(f"movie_id_taste_{i}")
             for i in range(settings.n_dimensions)
         )
     )
+    sides, least_gain = (effects.users, movies), settings.tolerance * max(error, 1.0)
+    n_keys = max(side.max_rows or side.table.count() for side in sides)
+    if n_blocks := count_blocks(rows, [side.key for side in sides], n_rows, n_keys):
+        keys = (KeyBlocks.of(rows.dropna(), side.key, n_rows, n_blocks) for side in sides)
+        tastes = _fit_in_blocks(rows.dropna(), *sides, *keys, settings, least_gain)
+    else:
+        tastes = _fit_by_aggregates(rows, *sides, settings, least_gain)
+    if tastes is None:
+        raise RuntimeError(f"the tastes haven't settled after {settings.max_sweeps} sweeps")
+    return tastes
+
+
+def _fit_in_blocks(
+    rows: DataFrame,
+    users: Lookup,
+    movies: Lookup,
+    user_keys: KeyBlocks,
+    movie_keys: KeyBlocks,
+    settings: TasteSettings,
+    least_gain: float,
+) -> Tastes | None:
+    saved, squares = -math.inf, movies.table.agg(F.sum(_squares(movies))).first()[0] or 0.0
+    with (
+        closing(BlockedSide(rows, user_keys, movie_keys)) as by_user,
+        closing(BlockedSide(rows, movie_keys, user_keys)) as by_movie,
+    ):
+        by_movie.start_from(movies)
+        for _ in range(settings.max_sweeps):
+            explained, _ = by_user.place(by_movie, settings.shrinkage)
+            saved, saved_before = explained - settings.shrinkage * squares, saved
+            if saved - saved_before <= least_gain:
+                users = replace(users, table=by_user.table())
+                return Tastes(users, replace(movies, table=by_movie.table()))
+            _, squares = by_movie.place(by_user, settings.shrinkage)
+    return None
+
+
+def _fit_by_aggregates(
+    rows: DataFrame, users: Lookup, movies: Lookup, settings: TasteSettings, least_gain: float
+) -> Tastes | None:
     saved = -math.inf
     with attaching_to(rows) as attached:
         for _ in range(settings.max_sweeps):
-            users, explained = _place(effects.users, attached(movies), settings.shrinkage)
-            squares = sum(F.col(name) ** 2 for name in movies.table.columns[1:])
-            gains = explained.union(movies.table.select(-settings.shrinkage * squares))
+            users, explained = _place(users, attached(movies), settings.shrinkage)
+            gains = explained.union(movies.table.select(-settings.shrinkage * _squares(movies)))
             saved, saved_before = gains.agg(F.sum("explained")).collect()[0][0] or 0.0, saved
-            if saved - saved_before <= settings.tolerance * max(initial_error, 1.0):
+            if saved - saved_before <= least_gain:
                 return Tastes(users, movies)
             movies, _ = _place(movies, attached(users), settings.shrinkage)
-    raise RuntimeError(f"the tastes haven't settled after {settings.max_sweeps} sweeps")
+    return None
+
+
+def _squares(tastes: Lookup) -> Column:
+    return sum(F.col(name) ** 2 for name in tastes.table.columns[1:])
 
 
 def _place(own: Lookup, residuals: DataFrame, shrinkage: float) -> tuple[Lookup, DataFrame]:
