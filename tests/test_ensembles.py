@@ -17,6 +17,7 @@ from reelfit.models.tree_growth import Grower, TreeSettings
 from reelfit.storage import files
 from reelfit.storage.scratch import materialize, shared_folder
 from tests import brute_force
+from tests.support import counting_bytes
 
 N_ROWS, FLAG_BITS = 1500, [0, 3, 4, 5, 6, 7, 9, 11, 62]
 FEW = TreeSettings(n_rounds=3, max_depth=3)
@@ -152,6 +153,13 @@ def test_trees_are_replayed_only_on_the_examples_that_a_pass_sums(examples, star
     assert n_replayed[0] == N_ROWS and 0 < n_replayed[1] <= N_ROWS / 2
 
 
+def test_histograms_reach_the_driver_in_a_fraction_of_their_size(spark, examples, start):
+    with counting_bytes(spark) as counts:
+        [ensemble] = grown(examples, start, TreeSettings(n_rounds=2))
+    n_summed = sum((tree.left > 0).sum() for tree in ensemble.trees) / 2
+    assert 0 < counts["to_driver"] < n_summed * 2 * 9 * tree_blocks.N_CODES * 8 / 4
+
+
 def test_a_wide_level_takes_several_passes(examples, start, monkeypatch):
     deep = TreeSettings(n_rounds=1, max_depth=9)
     [expected] = grown(examples, start, deep)
