@@ -82,10 +82,23 @@ def test_no_pass_replays_a_tree_of_the_default_depth(spark, monkeypatch):
         return histograms(blocks, requests)
 
     monkeypatch.setattr(ensembles._Blocks, "histograms", recording)
+    monkeypatch.setattr(ensembles, "_MANY_CORE_ROWS", 0)
     boost(spark.createDataFrame(made_up_examples(500, 20)), [Fit(START, TreeSettings(3), 500)])
     assert n_pending == [0] * 18
 
 
+def test_few_examples_are_not_cached_anew_every_round(spark, monkeypatch):
+    n_applied, advance = [], ensembles._Blocks.advance
+
+    def recording(blocks, pending, rewrites):
+        n_applied.append(len(pending[0].trees))
+        advance(blocks, pending, rewrites)
+
+    monkeypatch.setattr(ensembles._Blocks, "advance", recording)
+    boost(spark.createDataFrame(made_up_examples(500, 20)), [Fit(START, TreeSettings(5), 500)])
+    assert n_applied == [0, 4]
+
+
 def test_scoring_every_round_shuffles_no_examples(spark):
     examples = spark.createDataFrame(made_up_examples(20_000, 20))
     [ensemble] = boost(examples, [Fit(START, TreeSettings(1, 1), 20_000)])
