@@ -2,7 +2,8 @@
 
 A *block* is one value of an RDD with up to ``BLOCK_ROWS`` examples of one fit: a byte per feature,
 and the residuals. Most features describe the movie. Examples that agree in all of those form a
-*run*, for which they are stored once and enter the histograms once.
+*run*, for which they are stored once and enter the histograms once. A block holds similar movies,
+so many splits send all of it to one side, and the other branch is never tried.
 
 The module imports nothing from this package, so that it can travel with the tasks to executors
 where the package isn't installed.
@@ -35,6 +36,12 @@ Block = tuple[int, Runs, np.ndarray, np.ndarray]
 # and the user's count and effect. Any other choice would give the same sums, from shorter runs.
 _OWN_ROWS = [1, 2, 5, 6]
 
+# The rows by which blocks are cut, in turn: the release year, and the movie's effect and count.
+_CUT_ROWS = (0, 4, 3)
+
+# More than all the arrays that the work on one block holds at a time.
+_WORKING_BYTES = 1 << 24
+
 # The lowest bit of a byte of flags says whether they are known.
 _FLAGS_PER_BYTE = 7
 
@@ -83,15 +90,48 @@ class Coding(NamedTuple):
 
 
 class Bins(dict):
-    """The bins of some examples by feature. A flag is unpacked when a split first asks for it."""
+    """The bins of some examples by feature, each unpacked when a split first asks for it."""
 
     def __init__(self, coding: Coding, codes: Sequence[np.ndarray]) -> None:
-        super().__init__(enumerate(codes[: len(coding.edges)]))
+        super().__init__()
         self._codes, self._flags = codes, dict(enumerate(coding.flag_places(), len(coding.edges)))
+        self.n_examples = len(codes[0])
 
     def __missing__(self, feature: int) -> np.ndarray:
+        return self.setdefault(feature, self._unpacked(feature))
+
+    def goes_right(self, feature: int, threshold: int) -> np.ndarray | bool:
+        """Which examples a split sends to the right; one answer if it is known to hold for all."""
+        return self[feature] > threshold
+
+    def _unpacked(self, feature: int) -> np.ndarray:
+        if feature not in self._flags:
+            return self._codes[feature]
         row, mask = self._flags[feature]
-        return self.setdefault(feature, self._codes[row] & mask)
+        return self._codes[row] & mask
+
+
+class _RunBins(Bins):
+    """The bins of a block. A movie's feature is spread over its run only if a split parts runs."""
+
+    def __init__(self, coding: Coding, runs: Runs) -> None:
+        shared, self._sizes, own = runs
+        codes = list(shared)
+        for row, values in zip(_OWN_ROWS, own):
+            codes.insert(row, values)
+        super().__init__(coding, codes)
+        self.update(zip(_OWN_ROWS, own))
+        self.n_examples = own.shape[1]
+
+    def __missing__(self, feature: int) -> np.ndarray:
+        return self.setdefault(feature, self._unpacked(feature).repeat(self._sizes))
+
+    def goes_right(self, feature: int, threshold: int) -> np.ndarray | bool:
+        if feature not in _OWN_ROWS:
+            n_right = np.count_nonzero(self._unpacked(feature) > threshold)
+            if n_right in (0, len(self._sizes)):
+                return bool(n_right)
+        return self[feature] > threshold
 
 
 class Tree(NamedTuple):
@@ -113,12 +153,14 @@ class Tree(NamedTuple):
         Trying every split on whole columns of bytes beats walking down.
         """
         splits = list(zip(*(part.tolist() for part in self[:3])))
-        return np.broadcast_to(_labels_below(0, splits, bins, labels), len(bins[0]))
+        found = _labels_below(0, splits, bins, labels)
+        return found if found.ndim else np.full(bins.n_examples, found)
 
     def predict(self, bins: Bins) -> np.ndarray:
         """What the tree adds to each example's prediction."""
-        numbers = np.arange(len(self.left), dtype=np.min_scalar_type(len(self.left)))
-        return _taken(self.value, self.route(bins, numbers))
+        # Counted from one, siblings differ only in their lowest bit, which is the cheapest to set.
+        numbers = np.arange(1, len(self.left) + 1, dtype=np.min_scalar_type(len(self.left)))
+        return _taken(np.append(0.0, self.value), self.route(bins, numbers))
 
 
 class Ensemble(NamedTuple):
@@ -172,9 +214,10 @@ def pack(
     for fit in list(by_fit):
         codes, ratings, hashes = (np.concatenate(parts, -1) for parts in zip(*by_fit.pop(fit)))
         shared_rows = _shared_rows(len(codes))
-        order = np.lexsort([codes[row] for row in shared_rows])
-        for rows in np.array_split(order, math.ceil(len(order) / BLOCK_ROWS)):
+        for rows in _similar_movies(codes, np.arange(len(ratings))):
             own = _taken(codes, rows)
+            order = np.lexsort(own[shared_rows])
+            rows, own = _taken(rows, order), _taken(own, order)
             starts = _run_starts(*own[shared_rows])
             sizes = np.diff(starts, append=len(rows)).astype(np.int32)
             runs = _taken(own[shared_rows], starts), sizes, own[_OWN_ROWS]
@@ -183,6 +226,7 @@ def pack(
 
 def advance(blocks: Iterable[Block], pending: Mapping[int, Ensemble]) -> Iterator[Block]:
     """The blocks of the given fits, with what their trees predict taken off the residuals."""
+    _settle_worker()
     for fit, runs, residuals, hashes in blocks:
         if fit in pending:
             yield fit, runs, _replay(runs, residuals, pending[fit]), hashes
@@ -192,10 +236,7 @@ def histograms(
     blocks: Iterable[Block], requests: Mapping[int, Request]
 ) -> Iterator[tuple[int, bytes]]:
     """Per fit, compressed sums by node, then count or residual, then row of the codes and code."""
-    # Spark collects a worker's garbage after every task. Walking through the imported libraries
-    # would take longer than such a task does.
-    if not gc.get_freeze_count():
-        gc.freeze()
+    _settle_worker()
     sums = {}
     for fit, runs, residuals, hashes in blocks:
         if fit in requests:
@@ -238,16 +279,45 @@ def squared_errors(
         yield pa.RecordBatch.from_pylist([{"fit": fit, "errors": np.array(errors)}])
 
 
+def _settle_worker() -> None:
+    """Spare a worker two costs that would each rival the work of a short task.
+
+    Spark collects its garbage after every task, which would walk through all imported libraries.
+    And glibc hands a block's arrays back to the system, only to fault them in again for the next
+    block, until it has seen a larger array freed.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+    np.empty(_WORKING_BYTES, np.uint8)
+
+
+def _similar_movies(codes: np.ndarray, rows: np.ndarray, depth: int = 0) -> Iterator[np.ndarray]:
+    """The rows in blocks of equal size, as the leaves of a k-d tree over their movies' features."""
+    n_blocks = math.ceil(len(rows) / BLOCK_ROWS)
+    if n_blocks == 1:
+        yield rows
+    elif n_blocks:
+        values = _taken(codes[_CUT_ROWS[depth % len(_CUT_ROWS)]], rows)
+        rows = _taken(rows, np.argsort(values, kind="stable"))
+        for half in np.split(rows, [len(rows) * (n_blocks // 2) // n_blocks]):
+            yield from _similar_movies(codes, half, depth + 1)
+
+
 def _labels_below(
     node: int, splits: list[tuple[int, int, int]], bins: Bins, labels: np.ndarray
 ) -> np.ndarray:
     feature, threshold, left = splits[node]
     if not left:
         return labels[node]
+    goes_right = bins.goes_right(feature, threshold)
+    if isinstance(goes_right, bool):
+        return _labels_below(left + goes_right, splits, bins, labels)
     low = _labels_below(left, splits, bins, labels)
-    chosen = _labels_below(left + 1, splits, bins, labels)
-    chosen ^= low
-    chosen *= (bins[feature] > threshold).view(np.uint8)
+    change = _labels_below(left + 1, splits, bins, labels)
+    change ^= low
+    chosen = goes_right.view(np.uint8).astype(labels.dtype, copy=False)
+    if change.ndim or change != 1:
+        chosen = chosen * change
     chosen ^= low
     return chosen
 
@@ -262,21 +332,26 @@ def _add_block(
     (shared, sizes, own), n_nodes = runs, len(request.nodes)
     slots = np.full(len(request.tree.left), n_nodes, np.min_scalar_type(n_nodes))
     slots[request.nodes] = np.arange(n_nodes)
-    slots = request.tree.route(request.pending.coding.bins(_codes(*runs)), slots).copy()
+    slots = request.tree.route(_RunBins(request.pending.coding, runs), slots)
     takes_part = slots < n_nodes
-    if request.row_share < 1:
-        takes_part &= _uniform(row_hashes, request.draw_key) < request.row_share
-    run = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
-    if not takes_part.all():
+    if not takes_part.any():
+        return
+    if n_nodes == 1 and request.row_share == 1 and takes_part.all():
+        starts = np.cumsum(sizes) - sizes
+    else:
         rows = np.flatnonzero(takes_part)
+        if request.row_share < 1:
+            draws = _uniform(_taken(row_hashes, rows), request.draw_key)
+            rows = rows.compress(draws < request.row_share)
+        run = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
         slots, residuals, own, run = (_taken(each, rows) for each in (slots, residuals, own, run))
-    starts = _run_starts(run, slots)
-    shared, sizes = _taken(shared, run[starts]), np.diff(starts, append=len(run))
+        starts = _run_starts(run, slots)
+        shared, sizes = _taken(shared, _taken(run, starts)), np.diff(np.append(starts, len(run)))
     # Below the root most examples are in no requested node, and need no current residual.
     residuals = _replay((shared, sizes, own), residuals, request.pending)
     _add_codes(sums, _OWN_ROWS, own, slots, residuals, 1)
     per_run = np.add.reduceat(residuals, starts)
-    _add_codes(sums, _shared_rows(len(sums)), shared, slots[starts], per_run, sizes)
+    _add_codes(sums, _shared_rows(len(sums)), shared, _taken(slots, starts), per_run, sizes)
 
 
 def _add_codes(
@@ -289,29 +364,23 @@ def _add_codes(
 ) -> None:
     weights, cells = np.empty(len(slots), complex), np.empty(len(slots), np.intp)
     weights.real, weights.imag = residuals, counts
-    offsets = slots.astype(np.min_scalar_type(sums.shape[1])) * N_CODES
+    if sums.shape[1] > N_CODES:
+        codes = codes.astype(np.min_scalar_type(sums.shape[1]))
+        codes += slots.astype(codes.dtype) * N_CODES
     for row, own in zip(rows, codes):
-        cells[:] = offsets + own
+        cells[:] = own
         np.add.at(sums[row], cells, weights)
 
 
 def _replay(runs: Runs, residuals: np.ndarray, pending: Ensemble) -> np.ndarray:
     """The residuals after further trees."""
     if pending.trees:
-        bins = pending.coding.bins(_codes(*runs))
+        bins = _RunBins(pending.coding, runs)
         for tree in pending.trees:
             residuals = residuals - tree.predict(bins)
     return residuals
 
 
-def _codes(shared: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
-    """All rows of the codes, with a value per example."""
-    codes = list(np.repeat(shared, sizes, axis=1))
-    for row, values in zip(_OWN_ROWS, own):
-        codes.insert(row, values)
-    return codes
-
-
 def _shared_rows(n_rows: int) -> list[int]:
     return [row for row in range(n_rows) if row not in _OWN_ROWS]
 

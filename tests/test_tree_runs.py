@@ -107,3 +107,32 @@ def test_scoring_every_round_shuffles_no_examples(spark):
     squares = (F.col("rating") - ensembles.prediction(ensemble)) ** 2
     assert scores == {(0, 1): pytest.approx(examples.agg(F.sqrt(F.avg(squares))).first()[0])}
     assert counts["shuffled"] < 20_000
+
+
+def full_tree(depth: int, features: list[int]) -> tree_blocks.Tree:
+    nodes, random = np.arange(2 ** (depth + 1) - 1), np.random.default_rng(1)
+    left = np.where(nodes < len(nodes) // 2, 2 * nodes + 1, 0)
+    splits = random.choice(features, len(nodes)), random.integers(1, 200, len(nodes))
+    return tree_blocks.Tree(*splits, left, nodes * 16.0, np.zeros(len(nodes)))
+
+
+def test_a_block_skips_the_branches_that_none_of_its_movies_takes(monkeypatch):
+    rows, tree = made_up_examples(8 * BLOCK_ROWS, 5000), full_tree(6, [0, 3, 4])
+    blocks = list(tree_blocks.pack(rows.to_batches(), [START.coding], [False]))
+    visited, visit = [], tree_blocks._labels_below
+    monkeypatch.setattr(tree_blocks, "_labels_below", lambda *a: visited.append(a[0]) or visit(*a))
+    list(tree_blocks.advance(blocks, {0: START._replace(trees=(tree,))}))
+    assert len(blocks) == 8 and len(visited) < len(blocks) * len(tree.left) / 3
+
+
+@pytest.mark.parametrize("depth", [0, 6, 7, 9])
+def test_blocks_reach_the_leaves_that_a_walk_down_does(depth):
+    rows, tree = made_up_examples(3 * BLOCK_ROWS, 500), full_tree(depth, list(range(7)))
+    codes, node = START.coding.encode(*rows.columns[3:]), np.zeros(len(rows), int)
+    for _ in range(depth):
+        bins = codes[tree.feature[node], np.arange(len(rows))]
+        node = tree.left[node] + (bins > tree.threshold[node])
+    blocks = tree_blocks.pack(rows.to_batches(), [START.coding], [False])
+    advanced = tree_blocks.advance(blocks, {0: START._replace(trees=(tree,))})
+    found = np.sort(np.concatenate([residuals for _, _, residuals, _ in advanced]))
+    assert np.array_equal(found, np.sort(rows["rating"].to_numpy() - tree.value[node]))
