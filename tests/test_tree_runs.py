@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfit.models import ensembles, tree_blocks
+from reelfit.models.binning import bin_edges
 from reelfit.models.ensembles import BASE_FEATURES, Fit, boost
 from reelfit.models.tree_blocks import BLOCK_ROWS, N_CODES, Coding, Ensemble
 from reelfit.models.tree_growth import Grower, TreeSettings
@@ -136,3 +137,24 @@ def test_blocks_reach_the_leaves_that_a_walk_down_does(depth):
     advanced = tree_blocks.advance(blocks, {0: START._replace(trees=(tree,))})
     found = np.sort(np.concatenate([residuals for _, _, residuals, _ in advanced]))
     assert np.array_equal(found, np.sort(rows["rating"].to_numpy() - tree.value[node]))
+
+
+@pytest.mark.parametrize("row_share", [1.0, 0.8])
+def test_stored_examples_give_the_same_trees_from_half_the_shuffle(spark, monkeypatch, row_share):
+    monkeypatch.setattr(ensembles, "_MOST_TASK_ROWS", 8000)
+    table = spark.createDataFrame(made_up_examples(20_000, 2000))
+    table = table.withColumn("movie_id", F.xxhash64("b_movie"))
+    fit, found = Fit(START, TreeSettings(1, 3, row_share=row_share), 20_000), []
+    for examples in table, ensembles.stored_examples(table, fit.settings):
+        with counting_bytes(spark) as counts:
+            [(_, [tree])] = boost(examples, [fit])
+        found.append((np.array(tree), counts["shuffled"]))
+    (expected, of_rows), (tree, of_codes) = found
+    assert np.array_equal(tree, expected) and 0 < of_codes < of_rows / 2
+
+
+def test_only_the_edges_of_the_bins_reach_the_driver(spark):
+    rows = spark.range(100_000).selectExpr("0 AS fit", "sinh(id / 4096D) AS spread")
+    with counting_bytes(spark) as counts:
+        [[edges]] = bin_edges(rows, ["spread"], [3])
+    assert edges == pytest.approx([np.sinh(49_999.5 / 4096)]) and counts["to_driver"] < 200_000
