@@ -1,6 +1,7 @@
 """Choosing, refreshing and recommending with a model."""
 
 from datetime import datetime
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -100,6 +101,18 @@ def test_a_refresh_is_published_only_if_it_is_better(spark, tmp_path, monkeypatc
     assert merged["quarantined_events"].count() == merged["quarantined_lines"].count() == 1
 
 
+def test_a_refresh_fits_both_models_side_by_side(spark, empty_data, monkeypatch):
+    both = Barrier(2, timeout=120)
+
+    def meeting(*_):
+        both.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(BoostedModel, "fit", meeting)
+    with pytest.raises(InterruptedError):
+        deployment.model_refresh_run(spark, empty_data, trees=FEW)
+
+
 def test_blocks_give_the_same_recommendations_as_scoring_all_pairs(spark, odd_data):
     ratings = Inputs(spark, odd_data).usable_ratings()
     effects = EffectModel.fit(ratings, Shrinkage(5, 5))
