@@ -56,7 +56,7 @@ class NeighborhoodModel:
         peer_shrinkage: float = 25.0,
     ) -> NeighborhoodModel:
         """Fit on what ``effects``, itself fitted on these ratings and catalogue, leaves over."""
-        residuals = materialize(_residuals(ratings, effects))
+        residuals = materialize(_residuals(ratings, effects), "zstd")
         peers, unexplained = {}, F.col("held_out_residual")
         for kind in _PEER_GROUPS:
             effect = (F.sum(unexplained) / (F.count("*") + peer_shrinkage)).alias(f"b_{kind}")
@@ -114,6 +114,8 @@ def _residuals(ratings: DataFrame, effects: EffectModel) -> DataFrame:
 
     movie = withheld("movie", "b_movie - b_genre", "rating - mu - b_genre", effects.shrinkage.movie)
     user = withheld("user", "b_user", "rating - mu - b_movie", effects.shrinkage.user)
+    # Peer groups need only the year, which takes up next to nothing in a shuffle.
+    ratings = ratings.withColumn("rated_at", F.trunc("rated_at", "year"))
     scored = effects.predict(ratings, ["release_year", "b_genre", "movie_ratings", "user_ratings"])
     return scored.selectExpr(
         "user_id",

@@ -39,3 +39,14 @@ def test_further_sweeps_shuffle_nothing(spark, fitted):
         return counts["shuffled"]
 
     assert 0 < shuffled(3) < 1.05 * shuffled(1)
+
+
+def test_ratings_reach_their_blocks_in_little_more_than_their_residuals(spark):
+    n_rows = 50_000
+    rows = spark.range(n_rows, numPartitions=2).selectExpr(
+        *("pmod(hash(id), 3000) AS user_id", "pmod(hash(id, 1), 3000) AS movie_id", "sin(id) AS r")
+    )
+    keys = (blocked_join.KeyBlocks(key, 3, hot=(5,)) for key in ("user_id", "movie_id"))
+    with counting_bytes(spark) as counts:
+        blocked_join.BlockedRows(rows, *keys).close()
+    assert 0 < counts["shuffled"] < 12 * n_rows
