@@ -15,7 +15,7 @@ a tile become rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,13 +67,16 @@ def best_unrated(
     )
     names = [field.split()[0] for field in _BLOCK.split(",")]
     blocks = {row.block: dict(zip(names, row)) for row in summaries.collect()}
-    places = Lookup(movies.select("movie_id", "block", "tile"), "movie_id")
-    per_tile = attach(rated.select("user_id", "movie_id"), places, how="inner")
-    seen = materialize(
-        per_tile.groupBy("user_id", "block", "tile").agg(F.collect_set("movie_id").alias("rated"))
-    )
     n_visitors = {}
 
+    def seen_in(visited: Collection[int]) -> DataFrame:
+        """What each user has rated in each tile of these blocks. Other ratings stay unmoved."""
+        listed = movies.where(F.col("block").isin(*visited)).select("movie_id", "block", "tile")
+        places = Lookup(listed, "movie_id", sum(blocks[block]["n_movies"] for block in visited))
+        per_tile = attach(rated.select("user_id", "movie_id"), places, how="inner")
+        ids = F.collect_set("movie_id").alias("rated")
+        return per_tile.groupBy("user_id", "block", "tile").agg(ids)
+
     def score(visitors: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
         listed = constant(list(blocks.values()), f"array<struct<{_BLOCK}>>")
         visits = visitors.select("*", F.inline(F.filter(listed, wanted)))
@@ -81,6 +84,7 @@ def best_unrated(
         n_visitors.update(counts)
         n_groups = [(block, math.ceil(n / block_size)) for block, n in counts.items()]
         groups = small_table(users.sparkSession, n_groups, "block bigint, n_groups int")
+        seen = seen_in(counts)
         return _score_tiles(visits, movies, seen, Lookup(groups, "block", len(n_groups)), k)
 
     def may_reach_floor(block: Column) -> Column:
@@ -132,7 +136,7 @@ def _score_tiles(
         attach(visits, groups, how="inner")
         .selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile")
         .withColumn("group", F.pmod(F.hash("user_id"), "n_groups"))
-        .join(seen, ["user_id", "block", "tile"], "left")
+        .join(seen.hint("merge"), ["user_id", "block", "tile"], "left")
         .select(*cell, "user_id", "level", "taste", "floor", "rated")
     )
     copies = (

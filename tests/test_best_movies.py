@@ -5,7 +5,7 @@ import pytest
 
 from reelfit.functions.literals import small_table
 from reelfit.models.best_movies import BestMovies, best_unrated
-from tests.support import assert_rows
+from tests.support import assert_rows, counting_bytes
 
 
 def checked_search(
@@ -61,3 +61,15 @@ def test_ties_outliers_and_users_who_have_seen_nearly_everything(spark, k):
     rated = [(0, movie) for movie in range(300)] * 2 + [(1, movie) for movie in range(2, 300)]
     rated += [(2, int(movie)) for movie in np.flatnonzero(effects >= 0)]
     checked_search(spark, levels, user_tastes, effects, movie_tastes, rated, k=k, block_size=16)
+
+
+def test_ratings_in_blocks_that_nobody_visits_are_not_shuffled(spark):
+    n_rated = 400_000
+    users = spark.range(200).selectExpr("id AS user_id", "3D AS level", "array(0D) AS taste")
+    movies = spark.range(4000).selectExpr("id AS movie_id", "-id / 1D AS b_movie")
+    movies = movies.selectExpr("*", "array(0D) AS taste")
+    rated = spark.range(n_rated).selectExpr("id % 200 AS user_id", "2000 + id DIV 200 AS movie_id")
+    with counting_bytes(spark) as counts:
+        ranked = best_unrated(users, movies, rated, k=1).ranked.collect()
+    assert sorted(map(tuple, ranked)) == [(user, 0, 3.0, 1) for user in range(200)]
+    assert counts["shuffled"] < 2 * n_rated
