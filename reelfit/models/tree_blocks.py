@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import gc
 import math
+import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -280,15 +281,22 @@ def histograms(
 
 
 def compressed(sums: np.ndarray) -> bytes:
-    """Histograms in few bytes. Most bytes of their cells are zero, and these are put together."""
-    planes = sums.reshape(-1, 1).view(np.uint8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    """Histograms in few bytes: which cells are filled, and their first, second and later bytes."""
+    is_filled = sums.ravel() != 0
+    planes = sums.compress(is_filled).reshape(-1, 1).view(np.uint8).T
+    parts = (part.tobytes() for part in (np.packbits(is_filled), *planes))
+    frames = b"".join(pa.compress(part, "zstd", asbytes=True) for part in parts)
+    return struct.pack("<qq", sums.size, planes.size) + frames
 
 
 def expanded(sums: bytes) -> np.ndarray:
-    """The cells of ``compressed`` histograms, bit for bit."""
-    planes = pa.decompress(sums[8:], int.from_bytes(sums[:8], "little"), "zstd")
-    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), 1).view(np.float64).ravel()
+    """The cells of ``compressed`` histograms, without any loss."""
+    n_cells, n_bytes = struct.unpack_from("<qq", sums)
+    n_flags, cells = math.ceil(n_cells / 8), np.zeros(n_cells)
+    parts = np.frombuffer(pa.decompress(sums[16:], n_flags + n_bytes, "zstd"), np.uint8)
+    filled = np.flatnonzero(np.unpackbits(parts[:n_flags]).view(bool))
+    cells[filled] = np.stack(parts[n_flags:].reshape(8, -1), 1).view(np.float64).ravel()
+    return cells
 
 
 def add_up(parts: Iterable[bytes]) -> bytes:

@@ -203,3 +203,12 @@ def test_ensembles_survive_a_table(spark, examples, start):
     for name, ensemble in named.items():
         assert restored[name].coding == ensemble.coding
         assert nodes_of(restored[name]) == nodes_of(ensemble)
+
+
+@pytest.mark.parametrize("share", [0, 0.1, 0.4])
+def test_empty_cells_of_a_histogram_take_under_a_bit_each(share):
+    random = np.random.default_rng(0)
+    cells = tree_blocks.on_grid(random.normal(0, 3, 80_003)) * (random.random(80_003) < share)
+    sent = tree_blocks.compressed(cells)
+    assert np.array_equal(tree_blocks.expanded(sent), cells)
+    assert len(sent) < 4.9 * np.count_nonzero(cells) + len(cells) / 8
