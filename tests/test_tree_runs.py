@@ -158,3 +158,22 @@ def test_only_the_edges_of_the_bins_reach_the_driver(spark):
     with counting_bytes(spark) as counts:
         [[edges]] = bin_edges(rows, ["spread"], [3])
     assert edges == pytest.approx([np.sinh(49_999.5 / 4096)]) and counts["to_driver"] < 200_000
+
+
+def examples_by_fit_and_task(all_settings: list[TreeSettings], n_tasks: int) -> np.ndarray:
+    n_rows, n_fits = 1024, len(all_settings)
+    places = pa.array(range(0, tree_blocks.N_PLACES, tree_blocks.N_PLACES // n_rows))
+    [rows] = made_up_examples(n_rows, 20).append_column("place", places).to_batches()
+    batches = [rows.set_column(0, "fit", pa.array([fit] * n_rows)) for fit in range(n_fits)]
+    fits = [Fit(START, settings, n_rows) for settings in all_settings]
+    spans, counts = ensembles._spans(fits, [n_rows] * n_fits, n_tasks), np.zeros((n_fits, n_tasks))
+    dealt_out = tree_blocks.deal(batches, [START.coding] * n_fits, [False] * n_fits, spans)
+    for task, (fit, _, ratings, _) in dealt_out:
+        counts[fit, task] += len(ratings)
+    return counts
+
+
+def test_no_task_idles_once_the_shallow_fits_are_finished():
+    deep, shallow = TreeSettings(), TreeSettings(max_depth=3)
+    counts = examples_by_fit_and_task([deep, deep, shallow, shallow], n_tasks=4)
+    assert counts.tolist() == [[512, 512, 0, 0], [0, 0, 512, 512]] * 2
