@@ -177,3 +177,8 @@ def test_no_task_idles_once_the_shallow_fits_are_finished():
     deep, shallow = TreeSettings(), TreeSettings(max_depth=3)
     counts = examples_by_fit_and_task([deep, deep, shallow, shallow], n_tasks=4)
     assert counts.tolist() == [[512, 512, 0, 0], [0, 0, 512, 512]] * 2
+
+
+def test_fits_that_draw_rows_or_stop_early_are_shared_by_all_tasks():
+    all_settings = [TreeSettings(), TreeSettings(min_gain=0.001), TreeSettings(row_share=0.8)]
+    assert examples_by_fit_and_task(all_settings, n_tasks=4).tolist() == [[256] * 4] * 3
