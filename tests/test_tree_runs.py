@@ -182,3 +182,17 @@ def test_no_task_idles_once_the_shallow_fits_are_finished():
 def test_fits_that_draw_rows_or_stop_early_are_shared_by_all_tasks():
     all_settings = [TreeSettings(), TreeSettings(min_gain=0.001), TreeSettings(row_share=0.8)]
     assert examples_by_fit_and_task(all_settings, n_tasks=4).tolist() == [[256] * 4] * 3
+
+
+def test_a_large_task_sorts_its_examples_a_part_at_a_time(monkeypatch):
+    monkeypatch.setattr(tree_blocks, "_MOST_SORTED_ROWS", 1000)
+    rows = made_up_examples(2500, 20)
+    blocks = list(tree_blocks.pack(rows.to_batches(500), [START.coding], [True]))
+    assert [len(ratings) for _, _, ratings, _ in blocks] == [1000, 1000, 500]
+    hashes = np.concatenate([hashes for *_, hashes in blocks]).view(np.int64)
+    assert sorted(hashes) == sorted(rows["row_hash"].to_pylist())
+
+
+def test_twelve_million_examples_a_core_take_one_wave(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    assert ensembles._count_tasks(spark, 12_000_000 * n_cores) == n_cores
