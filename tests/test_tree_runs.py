@@ -1,6 +1,7 @@
 """Tree examples that share their movie's features."""
 
 import pickle
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -196,3 +197,36 @@ def test_a_large_task_sorts_its_examples_a_part_at_a_time(monkeypatch):
 def test_twelve_million_examples_a_core_take_one_wave(spark):
     n_cores = spark.sparkContext.defaultParallelism
     assert ensembles._count_tasks(spark, 12_000_000 * n_cores) == n_cores
+
+
+def additions_per_example(monkeypatch, tree: tree_blocks.Tree, nodes: list[int]) -> float:
+    rows, n_added, add = made_up_examples(BLOCK_ROWS, 50), [], np.add
+    blocks = list(tree_blocks.pack(rows.to_batches(), [START.coding], [False]))
+
+    def counting(sums, cells, weights):
+        n_added.append(len(cells))
+        add.at(sums, cells, weights)
+
+    counted = SimpleNamespace(at=counting, reduceat=add.reduceat)
+    monkeypatch.setattr(tree_blocks, "np", SimpleNamespace(**vars(np) | {"add": counted}))
+    list(tree_blocks.histograms(blocks, {0: tree_blocks.Request(START, tree, nodes, 1.0, 0)}))
+    return sum(n_added) / len(rows)
+
+
+def test_the_root_sums_two_features_of_an_example_at_once(monkeypatch):
+    assert 2 <= additions_per_example(monkeypatch, full_tree(0, [0]), [0]) < 2.1
+
+
+def test_splits_by_user_do_not_multiply_the_sums_of_a_movies_features(monkeypatch):
+    tree, leaves = full_tree(3, [1, 5, 6]), list(range(7, 15))
+    assert 5 <= additions_per_example(monkeypatch, tree, leaves) < 5.1
+
+
+def test_a_block_skips_the_branches_that_none_of_its_users_takes(monkeypatch):
+    rows, tree = made_up_examples(1000, 20), full_tree(6, [5, 6])
+    tree = tree._replace(threshold=np.zeros_like(tree.threshold))
+    blocks = list(tree_blocks.pack(rows.to_batches(), [START.coding], [False]))
+    visited, visit = [], tree_blocks._labels_below
+    monkeypatch.setattr(tree_blocks, "_labels_below", lambda *a: visited.append(a[0]) or visit(*a))
+    list(tree_blocks.advance(blocks, {0: START._replace(trees=(tree,))}))
+    assert visited == [0, 2, 6, 14, 30, 62, 126]
