@@ -230,3 +230,26 @@ def test_a_block_skips_the_branches_that_none_of_its_users_takes(monkeypatch):
     monkeypatch.setattr(tree_blocks, "_labels_below", lambda *a: visited.append(a[0]) or visit(*a))
     list(tree_blocks.advance(blocks, {0: START._replace(trees=(tree,))}))
     assert visited == [0, 2, 6, 14, 30, 62, 126]
+
+
+@pytest.mark.parametrize("extreme", [-128, 127, -(2.0**-32), 128, -128.5, 1e30, np.inf, np.nan])
+def test_compact_residuals_lose_no_bit(extreme):
+    rows = made_up_examples(1000, 20)
+    [(fit, runs, _, hashes)] = tree_blocks.pack(rows.to_batches(), [START.coding], [False])
+    residuals = tree_blocks.on_grid(np.append(np.random.default_rng(0).normal(0, 9, 999), extreme))
+    blocks = tree_blocks.compacted([(fit, runs, residuals, hashes)])
+    [(_, _, found, _)] = tree_blocks.advance(blocks, {fit: START})
+    assert np.array_equal(found, residuals, equal_nan=True)
+
+
+def test_a_pass_moves_under_ten_bytes_an_example(spark, monkeypatch):
+    n_bytes, histograms = [], ensembles._Blocks.histograms
+
+    def measuring(blocks, requests):
+        n_bytes.append(len(pickle.dumps(blocks._versions[-1].collect())))
+        return histograms(blocks, requests)
+
+    monkeypatch.setattr(ensembles._Blocks, "histograms", measuring)
+    examples = spark.createDataFrame(made_up_examples(20_000, 20))
+    boost(examples, [Fit(START, TreeSettings(1, 1), 20_000)])
+    assert 0 < max(n_bytes) < 10 * 20_000
